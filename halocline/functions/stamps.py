@@ -14,8 +14,6 @@ from halocline.functions.measurements import SECONDS_PER_DAY, utc_date
 # The progress of a store into which nothing has been loaded.
 BEFORE_ALL = "00000000000000"
 
-STAMP_PATTERN = "[0-9]{14}"
-
 # Each part's first character, from 1, and its width.
 _PARTS = {
     "year": (1, 4),
@@ -27,6 +25,11 @@ _PARTS = {
 }
 
 
+def is_stamp(text: Column) -> Column:
+    """Whether a text is exactly 14 ASCII digits."""
+    return text.rlike(r"\A[0-9]{14}\z")
+
+
 def parts(stamp: Column) -> dict[str, Column]:
     """The six integers of a stamp, by name, without any calendar check."""
     return {name: stamp.substr(*place).try_cast("int") for name, place in _PARTS.items()}

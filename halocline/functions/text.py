@@ -21,7 +21,7 @@ def chars_to_text(chars: Column) -> Column:
 
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty text."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def file_name(path: Column) -> Column:

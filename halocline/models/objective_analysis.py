@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions import curves, geo
+from halocline.functions import geo
 from halocline.functions.geo import EARTH_RADIUS_KM
 from halocline.models import least_squares
-from halocline.operators import levels, profiles
+from halocline.operators import interpolation, levels, profiles
 from halocline.operators.maps import CELL
 from halocline.workspace import materialize
 
@@ -37,7 +37,7 @@ _MIN_NOISE_SHARE = 0.02
 
 def analyse(
     records: DataFrame,
-    pressures: Sequence[int] = (curves.SURFACE_PRESSURE, 500),
+    pressures: Sequence[int] = (interpolation.SURFACE_PRESSURE, 500),
     degrees: int = 3,
     radius_km: float = 1000.0,
 ) -> DataFrame:
@@ -76,11 +76,11 @@ def analyse(
 
 def _cell_means(records: DataFrame, pressures: Sequence[int], degrees: int) -> DataFrame:
     day = profiles.observed_on()
-    fixes = profiles.fixes(records, **levels.standard_arrays(pressures)).withColumns(
+    fixes = profiles.fixes(records, *levels.QUANTITIES).withColumns(
         {"year": F.year(day), "month": F.month(day), **geo.map_cell(degrees)}
     )
     about = ["pres", "year", "month", *CELL, "latitude", "longitude"]
-    values = levels.explode_standard(fixes, pressures).unpivot(about, ["temp", "psal"], "variable", "value")
+    values = interpolation.to_pressures(fixes, pressures).unpivot(about, ["temp", "psal"], "variable", "value")
     return values.dropna(subset="value").groupBy(*_MAP, *CELL).agg(
         F.avg("latitude").alias("latitude"),
         F.avg(geo.wrap_longitude(F.col("longitude"))).alias("longitude"),
@@ -112,6 +112,8 @@ def _with_tiles(cells: DataFrame, radius_km: float) -> DataFrame:
         cells.withColumn("tile_lat", F.explode(edges(latitude, reach)))
         .where(F.col("tile_lat").between(-90, 89))
         .withColumn("tile_lon", F.explode(western_edges))
+        # Tiles are much work for few bytes, so their partitions must not be merged by size.
+        .repartition(cells.sparkSession.sparkContext.defaultParallelism, *_MAP, *_TILE)
     )
 
 

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions import curves, geo
+from halocline.functions import geo
 from halocline.functions.measurements import DAYS_PER_YEAR
 from halocline.models import least_squares
-from halocline.operators import levels, maps, profiles
+from halocline.operators import interpolation, maps, profiles
 from halocline.operators.profiles import PROFILE_KEY
 from halocline.workspace import materialize
 
@@ -34,8 +34,7 @@ def clusters(
 
     `distance` is to the mean of the profile's own cluster; `surface_temp` is at the first pressure.
     """
-    measured = F.concat(*levels.standard_arrays(pressures).values())
-    rows = materialize(_with_all_values(records, measured))
+    rows = materialize(_complete_vectors(records, pressures, ["temp", "psal"]))
     places = range(2 * len(pressures))
     raw = [F.col("values")[i] for i in places]
     means, spreads = rows.agg(F.array(*map(F.avg, raw)), F.array(*map(F.stddev_pop, raw))).first()
@@ -43,7 +42,8 @@ def clusters(
     points = rows.withColumn("scaled", F.array(*scaled))
     points = points.withColumn("features", array_to_vector(F.col("scaled")))
 
-    if means[0] is None:
+    if not any(spreads):
+        # K-means needs at least two different points.
         labelled = points.withColumn("cluster", F.lit(0))
     else:
         method = KMeans(k=n_clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster")
@@ -64,7 +64,7 @@ def vertical_modes(
 
     Spark aggregates the covariance matrix; only that matrix is decomposed locally.
     """
-    rows = _with_all_values(records, curves.at_pressures("temp", pressures))
+    rows = _complete_vectors(records, pressures, ["temp"])
     temps = [F.col("values")[i] for i in range(len(pressures))]
     n, means, triangle = rows.agg(
         F.count("*"), F.array(*map(F.avg, temps)), least_squares.covariances(temps)
@@ -114,5 +114,12 @@ def trends(records: DataFrame, degrees: int = 10) -> DataFrame:
     )
 
 
-def _with_all_values(records: DataFrame, values: Column) -> DataFrame:
-    return profiles.current(records, values=values).where(F.forall("values", F.isnotnull))
+def _complete_vectors(
+    records: DataFrame, pressures: Sequence[int], quantities: Sequence[str]
+) -> DataFrame:
+    """The current profiles that have each quantity at each pressure, with those as `values`."""
+    current = profiles.current(records, "pres", *quantities)
+    values = [F.max(F.when(F.col("pres") == p, F.col(q))) for q in quantities for p in pressures]
+    # The rows of a profile are still in one partition, so this needs no further shuffle.
+    by_profile = interpolation.to_pressures(current, pressures, quantities).groupBy(*PROFILE_KEY)
+    return by_profile.agg(F.array(*values).alias("values")).where(F.forall("values", F.isnotnull))

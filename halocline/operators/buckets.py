@@ -30,8 +30,6 @@ DEFAULT_BUCKET_SIZE = 1000
 # A link covers the entries `first` to `last`, numbered from 0 in date order. If the open
 # bucket must reach one of them, `closes` buckets end and the next one must reach `then`.
 _LINK = "first bigint, last bigint, then bigint, closes bigint"
-# On arriving at the link that starts at `first`, `bucket` is open and must reach `target`.
-_STATE = "first bigint, target bigint, bucket bigint"
 
 
 def next_cutoff(pending: DataFrame, size: int = DEFAULT_BUCKET_SIZE) -> str | None:
@@ -49,24 +47,21 @@ def first_bucket(entries: DataFrame, progress: str, size: int = DEFAULT_BUCKET_S
 
 
 def bucket_dates(
-    pending: DataFrame, size: int = DEFAULT_BUCKET_SIZE, dates_per_task: int = 2**20
+    pending: DataFrame, size: int = DEFAULT_BUCKET_SIZE, dates_per_task: int = 2**17
 ) -> DataFrame:
     """One row per distinct `date_update`, with its `bucket`, from 1, and that bucket's `cutoff`."""
     if size < 0:
         raise ValueError("The bucket size cannot be negative.")
     step = size + 1
     dates = pending.groupBy("date_update").agg(F.count("*").alias("n_entries"))
-    placed = materialize(ordering.with_position(dates, ["date_update"], "first", "n_entries"))
+    placed, n_entries = ordering.with_position(dates, ["date_update"], "first", "n_entries")
     last = F.col("first") + F.col("n_entries") - 1
-    links = placed.select(
-        "first", last.alias("last"), (last + step).alias("then"), F.lit(1).cast("bigint").alias("closes")
-    )
-    n_entries = placed.agg(F.sum("n_entries")).first()[0] or 0
+    links = placed.withColumns({"last": last, "then": last + step, "closes": F.lit(1).cast("bigint")})
     fan_in = max(2, dates_per_task // step)
-    states = _follow_chain(links, step, step * fan_in, fan_in, n_entries)
+    walked = _follow_chain(links.drop("n_entries"), step, step * fan_in, fan_in, n_entries)
     # A bucket has at most `step` dates.
     cutoff = F.max("date_update").over(Window.partitionBy("bucket"))
-    return placed.join(states, "first").select("date_update", "bucket", cutoff.alias("cutoff"))
+    return walked.select("date_update", "bucket", cutoff.alias("cutoff"))
 
 
 def plan(entries: DataFrame, progress: str, size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
@@ -102,15 +97,19 @@ def count_per_bucket(dates: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def _follow_chain(links: DataFrame, step: int, span: int, fan_in: int, n_entries: int) -> DataFrame:
-    """The state on arriving at each link. A block holds the links that start in one `span`."""
+    """Add the state on arriving at each link: the open `bucket` and the `target` it must reach.
+
+    A block holds the links that start within one `span` of entries.
+    """
     blocks = links.withColumn("block", F.floor(F.col("first") / span))
     if n_entries <= span:
         seeded = blocks.withColumns({"target": F.lit(step - 1), "bucket": F.lit(1)})
     else:
         shortcuts = blocks.groupBy("block").applyInArrow(lambda b: _shortcuts(b, step), _LINK)
         coarse = _follow_chain(materialize(shortcuts), step, span * fan_in, fan_in, n_entries)
-        seeded = blocks.join(coarse, "first", "left")
-    return seeded.groupBy("block").applyInArrow(lambda block: _walk(block), _STATE)
+        seeded = blocks.join(coarse.select("first", "target", "bucket"), "first", "left")
+    schema = f"{links.schema.toNullable().toDDL()}, target bigint, bucket bigint"
+    return seeded.groupBy("block").applyInArrow(_walk, schema)
 
 
 def _shortcuts(block: pa.Table, step: int) -> pa.Table:
@@ -135,9 +134,8 @@ def _walk(block: pa.Table) -> pa.Table:
         targets.append(then[link])
         buckets.append(buckets[-1] + closes[link])
     state = np.searchsorted(targets, first)
-    return pa.table(
-        {"first": first, "target": np.take(targets, state), "bucket": np.take(buckets, state)}
-    )
+    links = {name: block[name] for name in block.column_names if name != "block"}
+    return pa.table({**links, "target": np.take(targets, state), "bucket": np.take(buckets, state)})
 
 
 def _link_columns(block: pa.Table) -> list[np.ndarray]:

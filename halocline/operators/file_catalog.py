@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions import text
 from halocline.operators.converter import FILE_CONVERTER
-from halocline.operators.relational import join_lookup
+from halocline.operators.relational import join_lookup, unnest
 from halocline.sources import netcdf
 from halocline.sources.archive import Archive, open_listed
 from halocline.workspace import materialize
@@ -50,31 +50,19 @@ def variables(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame
 
     With `names`, just those variables in the order given; one that a file lacks has no type.
     """
-    listed = F.col("variables")
+    listed, shown = F.arrays_zip("variables", "shapes"), F.col("variables.name")
     if names is not None:
-        by_name = F.map_from_arrays("variables.name", "variables")
-
-        def look_up(name: Column) -> Column:
-            found = F.try_element_at(by_name, name)
-            return F.struct(
-                name.alias("name"),
-                found.data_type.alias("data_type"),
-                found.dimensions.alias("dimensions"),
-            )
-
-        listed = F.transform(F.lit(list(names)).cast("array<string>"), look_up)
-
-    readable = netcdf.read_headers(files).where("readable")
-    rows = readable.select("path", "dimensions", F.posexplode(listed).alias("position", "declared"))
-    name, axes = F.col("declared.name"), F.col("declared.dimensions")
-    sizes = F.transform(axes, lambda axis: F.concat_ws("=", axis, F.col("dimensions")[axis]))
-    signature = F.concat(name, F.lit("("), F.array_join(sizes, ", "), F.lit(")"))
+        by_name, shown = F.map_from_arrays(shown, listed), F.lit(list(names)).cast("array<string>")
+        listed = F.transform(shown, lambda name: F.try_element_at(by_name, name))
+
+    readable = netcdf.read_declarations(files).where("readable")
+    columns = {"variable": shown, "declared": listed.variables, "shape": listed.shapes}
+    rows = unnest(readable.withColumns(columns), list(columns), "position")
+    sizes = F.zip_with("declared.dimensions", "shape", lambda axis, n: F.concat_ws("=", axis, n))
+    in_brackets = F.concat(F.lit("("), F.array_join(sizes, ", "), F.lit(")"))
+    signature = F.concat_ws("", "variable", F.when(F.size("shape") > 0, in_brackets))
     return rows.select(
-        "path",
-        "position",
-        name.alias("variable"),
-        F.when(F.size(axes) > 0, signature).otherwise(name).alias("name_and_dimensions"),
-        "declared.data_type",
+        "path", "position", "variable", signature.alias("name_and_dimensions"), "declared.data_type"
     )
 
 

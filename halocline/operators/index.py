@@ -16,12 +16,13 @@ turned into *classified lines*, which everything else here takes:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions import text
-from halocline.functions.stamps import STAMP_PATTERN
+from halocline.functions import stamps, text
 from halocline.operators.relational import join_lookup
 
 INDEX_KEY = ["index_url", "modified"]
@@ -39,8 +40,6 @@ FIELDS = (
 )
 ROOT_MARKER = "# FTP root number 1"
 
-_ENTRY_PATTERN = rf"\A[^,]++(?:,[^,]*+){{{len(FIELDS) - 2}}},{STAMP_PATTERN}\z"
-
 
 def classify_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
     """Classify rows of `index_url`, `byte_offset` and `line`.
@@ -48,15 +47,16 @@ def classify_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
     `root` replaces the header's root, to read the same files from a mirror.
     """
     line, offset = F.col("line"), F.col("byte_offset")
+    is_comment = line.startswith("#")
     headers = lines.groupBy("index_url").agg(
-        F.min(F.when(_is_content(line), F.struct(offset, line))).alias("columns"),
-        F.min_by(line, F.when(_names_root(line), offset)).alias("root_comment"),
+        F.min(F.when(~is_comment & (line != ""), F.struct(offset, line))).alias("columns"),
+        F.min_by(line, F.when(is_comment & line.contains(ROOT_MARKER), offset)).alias("comment"),
     )
     headers = headers.select(
         "index_url",
         F.col("columns.byte_offset").alias("columns_at"),
         F.col("columns.line").alias("column_line"),
-        _root(F.col("root_comment"), root).alias("root"),
+        _root(F.col("comment"), root).alias("root"),
     )
     placed = lines.withColumns({"modified": F.lit(None).cast("string"), "position": offset})
     return _with_kind(join_lookup(placed, headers, "index_url"))
@@ -66,19 +66,17 @@ def classify_snapshots(snapshots: DataFrame, root: str | None = None) -> DataFra
     """Split rows of `index_url`, `modified` and `content` into classified lines.
 
     Each snapshot is handled within its row, so this needs no shuffle and works on streams.
-    A snapshot without content gives one empty line, which keeps it visible in reports.
+    Every snapshot ends with an empty line, which keeps those without content visible in reports.
     """
-    lines = F.col("lines")
-    split = snapshots.select(
-        *INDEX_KEY, F.split(F.coalesce("content", F.lit("")), r"\r?\n|\r\z").alias("lines")
-    )
-    with_header = split.withColumns(
-        {
-            "column_line": F.get(F.filter(lines, _is_content), 0),
-            "root": _root(F.get(F.filter(lines, _names_root), 0), root),
-        }
-    ).withColumn("columns_at", F.array_position(lines, F.col("column_line")) - 1)
-    return _with_kind(with_header.select("*", F.posexplode(lines).alias("position", "line")))
+    content = F.col("content")
+    # The header is searched for in the raw text, where each search ends after a few lines.
+    comment = F.regexp_substr(content, F.lit(f"(?dm)^(?=#).*{ROOT_MARKER}.*"))
+    column_line = F.regexp_extract(content, r"(?dm)^(?!#|\r?$)(.*?)\r?$", 1)
+    ended = F.replace(F.concat_ws("", content, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    split = snapshots.withColumns(
+        {"root": _root(comment, root), "column_line": column_line, "lines": F.split(ended, "\n")}
+    ).withColumn("columns_at", F.array_position("lines", F.col("column_line")) - 1)
+    return _with_kind(split.select("*", F.posexplode_outer("lines").alias("position", "line")))
 
 
 def is_data() -> Column:
@@ -88,7 +86,7 @@ def is_data() -> Column:
 
 def is_entry() -> Column:
     """Whether a classified line can be loaded: it has a root, eight fields, a file and a stamp."""
-    return is_data() & F.col("root").isNotNull() & F.col("line").rlike(_ENTRY_PATTERN)
+    return reduce(and_, _requirements().values(), is_data())
 
 
 def is_reviewed(path: Column) -> Column:
@@ -119,13 +117,7 @@ def pending(listed: DataFrame, progress: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no entries, each with the first `problem` that applies."""
-    line = F.col("line")
-    problem = (
-        F.when(F.col("root").isNull(), "no_root")
-        .when(F.size(text.split_fields(line)) != len(FIELDS), "field_count")
-        .when(text.first_field(line) == "", "empty_file")
-        .otherwise("bad_update")
-    )
+    problem = F.coalesce(*(F.when(~met, name) for name, met in _requirements().items()))
     rejected = lines.where(is_data() & ~is_entry())
     return rejected.select(*INDEX_KEY, "position", "line", problem.alias("problem"))
 
@@ -155,12 +147,15 @@ def named_columns(lines: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     return regular.select(*INDEX_KEY, "position", "line", *columns)
 
 
-def _is_content(line: Column) -> Column:
-    return (line != "") & ~line.startswith("#")
-
-
-def _names_root(line: Column) -> Column:
-    return line.startswith("#") & line.contains(ROOT_MARKER)
+def _requirements() -> dict[str, Column]:
+    """What makes a data line an entry, under the names of the problems if it is not so."""
+    line = F.col("line")
+    return {
+        "no_root": F.col("root").isNotNull(),
+        "field_count": F.size(text.split_fields(line)) == len(FIELDS),
+        "empty_file": ~line.startswith(","),
+        "bad_update": stamps.is_stamp(text.last_field(line)),
+    }
 
 
 def _root(comment: Column, override: str | None) -> Column:

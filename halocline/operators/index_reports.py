@@ -109,7 +109,7 @@ def in_update_order(entries: DataFrame, descending: bool = False) -> DataFrame:
     # The line's own position lets a range edge fall among the repeats of one entry.
     order = [direction(name) for name in ("date_update", "path", "line_at")]
     listed = entries.select("path", "date_update", F.col("position").alias("line_at"))
-    numbered = ordering.with_position(listed, order, "position")
+    numbered, _ = ordering.with_position(listed, order, "position")
     return numbered.select("position", "path", "date_update")
 
 

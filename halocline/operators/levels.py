@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from halocline.functions import curves, measurements, seawater
 from halocline.functions.measurements import is_valid, valid_or_null, valid_values
-from halocline.operators import profiles
+from halocline.operators import interpolation, profiles
 from halocline.operators.profiles import PROFILE_KEY
-from halocline.operators.relational import unnest
 
 QUANTITIES = ("pres", "temp", "psal")
 
@@ -55,17 +54,12 @@ class Region:
         )
 
 
-def zipped_levels() -> Column:
-    """A row's levels as structs: one per pressure, with nulls past the other arrays' ends."""
-    return F.slice(F.arrays_zip(*QUANTITIES), 1, F.size("pres"))
-
-
 def explode_levels(rows: DataFrame, *kept: str | Column) -> DataFrame:
-    """One row per `level`, with `pres`, `temp` and `psal` null unless valid."""
-    narrow = rows.select(*kept, zipped_levels().alias("levels"))
-    exploded = narrow.select("*", F.posexplode("levels").alias("level", "at"))
+    """One row per `level`, a place in `pres`, with `pres`, `temp` and `psal` null unless valid."""
+    zipped = F.slice(F.arrays_zip(*QUANTITIES), 1, F.size("pres"))
+    exploded = rows.select(*kept, *QUANTITIES).select("*", F.posexplode(zipped).alias("level", "at"))
     masked = {name: valid_or_null(name, F.col("at")[name]) for name in QUANTITIES}
-    return exploded.withColumns(masked).drop("levels", "at")
+    return exploded.withColumns(masked).drop("at")
 
 
 def level_table(records: DataFrame) -> DataFrame:
@@ -83,66 +77,53 @@ def extract(records: DataFrame, region: Region) -> DataFrame:
     return in_depth.dropna(how="all", subset=["temp", "psal"])
 
 
-def standard_arrays(pressures: Sequence[int]) -> dict[str, Column]:
-    """A row's `temps` and `psals` at the given pressures, to be derived from the store's rows."""
-    return {f"{name}s": curves.at_pressures(name, pressures) for name in ("temp", "psal")}
-
-
-def explode_standard(rows: DataFrame, pressures: Sequence[int]) -> DataFrame:
-    """Turn `standard_arrays` into one row per pressure that has a `temp` or a `psal`."""
-    arrays = rows.withColumnsRenamed({"temps": "temp", "psals": "psal"})
-    levels = unnest(arrays.withColumn("pres", F.lit(list(pressures))), QUANTITIES, "place")
-    return levels.drop("place").dropna(how="all", subset=["temp", "psal"])
-
-
 def on_standard_levels(
-    records: DataFrame, pressures: Sequence[int] = curves.STANDARD_PRESSURES
+    records: DataFrame, pressures: Sequence[int] = interpolation.STANDARD_PRESSURES
 ) -> DataFrame:
     """Each current profile interpolated to common pressures. Nothing is extrapolated."""
-    return explode_standard(profiles.current(records, **standard_arrays(pressures)), pressures)
+    return interpolation.to_pressures(profiles.current(records, *QUANTITIES), pressures)
 
 
 def mixed_layer(records: DataFrame, threshold: float = 0.2) -> DataFrame:
     """The first point at which each profile leaves its near-surface temperature by `threshold`."""
-    top = float(curves.SURFACE_PRESSURE)
-
-    def describe(points: Column, surface: Column) -> Column:
-        beyond = F.filter(points, lambda at: (at.pres > top) & (F.abs(at.value - surface) > threshold))
-        deepest = F.try_element_at(points, F.lit(-1)).pres
-        return F.struct(surface.alias("surface"), F.get(beyond, 0).alias("base"), deepest.alias("end"))
-
-    layer = curves.bind(
-        curves.curve("temp"),
-        lambda points: curves.bind(
-            curves.value_at(points, F.lit(top)), lambda surface: describe(points, surface)
-        ),
-    )
-    described = profiles.current(records, layer=layer).where(F.col("layer.surface").isNotNull())
+    surface = F.col("surface_temp")
+
+    def is_beyond(at: Column) -> Column:
+        return (at.pres > interpolation.SURFACE_PRESSURE) & (F.abs(at.value - surface) > threshold)
+
+    def describe(points: Column) -> Column:
+        base, deepest = F.get(F.filter(points, is_beyond), 0), F.try_element_at(points, F.lit(-1))
+        return F.struct(
+            surface.alias("reference_temp"),
+            base.alias("base"),
+            deepest.pres.alias("deepest_pres"),
+        )
+
+    layer = F.when(surface.isNotNull(), curves.bind(curves.curve("temp"), describe))
+    described = profiles.current(interpolation.with_surface_temp(records), layer=layer).dropna()
     return described.select(
         *PROFILE_KEY,
-        F.col("layer.surface").alias("reference_temp"),
+        "layer.reference_temp",
         F.col("layer.base.pres").alias("base_pres"),
         F.col("layer.base.value").alias("base_temp"),
-        F.col("layer.end").alias("deepest_pres"),
+        "layer.deepest_pres",
     )
 
 
 def checks(records: DataFrame, spike_degrees: float = 2.0) -> DataFrame:
     """Count each current profile's fills, impossible values, inversions and spikes."""
-    n_values = sum(map(F.size, QUANTITIES))
-    n_valid = sum(F.size(valid_values(name, F.col(name))) for name in QUANTITIES)
+    valid = {f"valid_{name}": valid_values(name, F.col(name)) for name in QUANTITIES}
+    n_values, n_valid = sum(map(F.size, QUANTITIES)), sum(map(F.size, valid))
     present = F.filter(F.concat(*QUANTITIES), lambda x: ~F.isnan(x) & (x != measurements.FILL))
     counts = profiles.current(
-        records,
+        records.withColumns(valid),
         n_levels=F.size("pres"),
         n_values=n_values,
-        n_present=F.size(present),
         n_valid=n_valid,
-        n_inversions=_inversions(valid_values("pres", F.col("pres"))),
-        n_temp_spikes=curves.bind(
-            valid_values("temp", F.col("temp")), lambda temps: _spikes(temps, spike_degrees)
-        ),
-        stuck_psal=curves.bind(valid_values("psal", F.col("psal")), _is_stuck),
+        n_present=F.when(n_valid == n_values, n_values).otherwise(F.size(present)),
+        n_inversions=_inversions(F.col("valid_pres")),
+        n_temp_spikes=_spikes(F.col("valid_temp"), spike_degrees),
+        stuck_psal=_is_stuck(F.col("valid_psal")),
     )
     return counts.select(
         *PROFILE_KEY,
@@ -155,28 +136,21 @@ def checks(records: DataFrame, spike_degrees: float = 2.0) -> DataFrame:
     )
 
 
-def density_and_heat(records: DataFrame, layers: Sequence[int] = (100, 300, 700)) -> DataFrame:
-    """Each current profile's `density` at every level, and the heat above each of the `layers`.
+def density_and_heat(records: DataFrame, layers: Sequence[int] = (300, 700)) -> DataFrame:
+    """One row per level of each current profile, with its `density` and its profile's heat.
 
-    A density, in kg/m3, is null unless the level's three values are valid. A heat content, in
-    GJ/m2, is null unless valid temperatures lie both above and below the layer's bottom.
+    A density, in kg/m3, is null unless the level's three values are valid. There is one heat
+    content, in GJ/m2, for the water above each pressure in `layers`. It is null unless valid
+    temperatures lie both above and below that pressure.
     """
-
-    def density(at: Column) -> Column:
-        usable = is_valid("pres", at.pres) & is_valid("temp", at.temp) & is_valid("psal", at.psal)
-        return F.when(usable, seawater.density(at.psal, at.temp, at.pres))
-
-    def heat(points: Column) -> Column:
-        contents = {bottom: seawater.heat_content(curves.integral(points, bottom)) for bottom in layers}
-        return F.struct(*(value.alias(f"heat_{bottom}") for bottom, value in contents.items()))
-
-    derived = profiles.current(records, *QUANTITIES).select(
-        *PROFILE_KEY,
-        "pres",
-        F.transform(zipped_levels(), density).alias("density"),
-        curves.bind(curves.curve("temp"), heat).alias("heat"),
-    )
-    return derived.select(*PROFILE_KEY, "pres", "density", "heat.*")
+    heat = {
+        f"heat_above_{bottom}": seawater.heat_content(curves.integral(F.col("points"), bottom))
+        for bottom in layers
+    }
+    current = profiles.current(records, *QUANTITIES).withColumn("points", curves.curve("temp"))
+    density = seawater.density(F.col("psal"), F.col("temp"), F.col("pres"))
+    levels = explode_levels(current.withColumns(heat), *PROFILE_KEY, *heat)
+    return levels.select(*PROFILE_KEY, "level", *QUANTITIES, density.alias("density"), *heat)
 
 
 def _located_levels(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def over_blocks(
     summaries = rows.groupBy(*keys).agg(*(s.summarise(place).alias(c) for c, s in steps.items()))
     carries = summaries.withColumns({c: s.carry(F.col(c), across) for c, s in steps.items()})
     finished = [step.finish(F.col(carry), within) for carry, step in steps.items()]
-    return rows.join(carries, keys).withColumns(dict(zip(columns, finished))).drop(*steps)
+    # The join and the window share one shuffle of the rows.
+    return rows.join(carries.hint("merge"), keys).withColumns(dict(zip(columns, finished))).drop(*steps)
 
 
 def range_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -103,10 +104,11 @@ def range_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 def with_position(
     rows: DataFrame, order: Sequence[str | Column], name: str, weight: str | None = None
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Number all rows from 0 in one total order, without a window over the whole table.
 
     With `weight`, a row takes up that many positions and gets the first of them.
+    Returns the numbered rows and how many positions they take.
     """
     blocks = range_blocks(rows, *order)
     # One number per partition.
@@ -118,7 +120,7 @@ def with_position(
         inside = F.sum(weight).over(_up_to(within, 0)) - F.col(weight)
     else:
         inside = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return blocks.withColumn(name, block_start + inside).drop(BLOCK)
+    return blocks.withColumn(name, block_start + inside).drop(BLOCK), sum(sizes.values())
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halocline.functions import curves, geo
-from halocline.operators import profiles
+from halocline.functions import geo
+from halocline.operators import interpolation, profiles
 from halocline.operators.components import connected_components
 from halocline.operators.profiles import PROFILE_KEY
 from halocline.operators.relational import join_lookup
@@ -89,9 +89,9 @@ def close_pairs(
         & (gap("juld") <= grid.reach("juld"))
         & (geo.vector_length([gap(axis) for axis in _SPACE]) <= grid.reach("x"))
     )
-    met = grid.with_reached_cells(searchers).join(visits, "cell").where(promising)
+    met = grid.with_reached_cells(searchers).join(visits.hint("merge"), "cell").where(promising)
     distance = geo.arc_km([F.col(axis) for axis in _SPACE], [other[axis] for axis in _SPACE])
-    pairs = met.join(placed, ["cell", "other_float"]).select(
+    pairs = met.join(placed.hint("merge"), ["cell", "other_float"]).select(
         *searchers.columns,
         other,
         F.abs(F.col("juld") - other.juld).alias("days_apart"),
@@ -100,10 +100,10 @@ def close_pairs(
     return pairs.where((F.col("days_apart") <= days) & (F.col("distance_km") <= radius_km))
 
 
-def search_points(records: DataFrame, **derived: Column) -> DataFrame:
+def search_points(records: DataFrame, *columns: str) -> DataFrame:
     """The store's fixes with their place on the unit sphere."""
     vector = geo.unit_vector(F.col("latitude"), F.col("longitude"))
-    placed = profiles.fixes(records, **derived).withColumns(dict(zip(_SPACE, vector)))
+    placed = profiles.fixes(records, *columns).withColumns(dict(zip(_SPACE, vector)))
     return materialize(placed.drop("latitude", "longitude"))
 
 
@@ -111,7 +111,7 @@ def encounters(
     records: DataFrame, radius_km: float = 50.0, days: float = 10.0, pressure: float = 500.0
 ) -> DataFrame:
     """Every close pair of two floats' fixes, once, with both salinities at one pressure."""
-    points = search_points(records, salinity=curves.at_pressure("psal", pressure))
+    points = search_points(interpolation.with_value_at(records, "salinity", "psal", pressure), "salinity")
     return close_pairs(points, points, radius_km, days, once=True).select(
         F.col("platform_number").alias("platform_a"),
         F.col("cycle_number").alias("cycle_a"),
@@ -163,7 +163,7 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
         pairs = close_pairs(searchers, targets, radius_km, days)
         choice = F.struct("distance_km", "other.platform_number", "other.cycle_number")
         nearest = pairs.groupBy(*PROFILE_KEY).agg(F.min(choice).alias("nearest"))
-        searched = materialize(searchers.join(nearest, PROFILE_KEY, "left"))
+        searched = materialize(searchers.join(nearest.hint("merge"), PROFILE_KEY, "left"))
         searchers = searched.where(F.col("nearest").isNull()).drop("nearest")
         if radius_km > geo.HALF_CIRCUMFERENCE_KM or searchers.isEmpty():
             break

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from halocline.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.halocline.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+_DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+_ROW_OVERHEAD_BYTES = 128
 
 
 def join_lookup(
@@ -22,10 +23,8 @@ def join_lookup(
     shuffled at all. A large one is joined by sorting; as it is then a plain scan rather than
     an aggregate, adaptive execution is free to split the hot partitions of `rows`.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     lookup = materialize(lookup)
-    n_bytes = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.join(lookup.hint("broadcast" if n_bytes <= int(limit) else "merge"), on, how)
+    return rows.join(lookup.hint("broadcast" if _is_small(lookup) else "merge"), on, how)
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -68,3 +67,12 @@ def unnest(
     kept = [name for name in rows.columns if name not in arrays]
     exploded = rows.select(*kept, F.posexplode(F.arrays_zip(*zipped)).alias(position, "_element"))
     return exploded.select(*kept, position, *(f"_element.{name}" for name in arrays))
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit. No more than the limit is read to tell."""
+    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    limit = int(setting)
+    leading = table.coalesce(1).limit(max(limit, 0) // _ROW_OVERHEAD_BYTES + 1)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

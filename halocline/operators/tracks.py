@@ -52,7 +52,7 @@ def legs(records: DataFrame) -> DataFrame:
 
 
 def simplified(
-    records: DataFrame, tolerance: float = 0.25, points_per_task: int = 1_000_000
+    records: DataFrame, tolerance: float = 0.25, points_per_task: int = 100_000
 ) -> DataFrame:
     """Thin each track by the Douglas-Peucker method, to within `tolerance` degrees.
 

@@ -18,6 +18,14 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A job's statement, preceded by the terms that all statements share."""
-    shared, own = (files(__package__).joinpath(f"{part}.sql").read_text() for part in (_SHARED, name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    """A job's statement, ready to run."""
+    return with_shared_terms(_read(name))
+
+
+def with_shared_terms(select: str) -> str:
+    """Put the terms that all statements share, such as `entries` and `fixes`, before a query."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{select})"
+
+
+def _read(name: str) -> str:
+    return files(__package__).joinpath(f"{name}.sql").read_text()

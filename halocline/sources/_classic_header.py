@@ -7,15 +7,25 @@ from __future__ import annotations
 
 import math
 import struct
+from collections.abc import Callable
+from itertools import compress
+from operator import add
 from typing import NamedTuple
 
-# The type codes of the format, and each type's big-endian NumPy form.
-TYPE_NAMES = {1: "byte", 2: "char", 3: "short", 4: "int", 5: "float", 6: "double"}
-DTYPES = {"byte": ">i1", "char": ">u1", "short": ">i2", "int": ">i4", "float": ">f4", "double": ">f8"}
+# The types of the format in the order of their codes, from 1, with their big-endian NumPy forms.
+DTYPES = {
+    "byte": ">i1",
+    "char": ">u1",
+    "short": ">i2",
+    "int": ">i4",
+    "float": ">f4",
+    "double": ">f8",
+}
+_TYPE_NAMES = dict(enumerate(DTYPES, 1))
 _WIDTHS = {name: int(dtype[-1]) for name, dtype in DTYPES.items()}
 
-_DIMENSION_TAG, _VARIABLE_TAG, _ATTRIBUTE_TAG = 10, 11, 12
-_MAX_REMEMBERED_LAYOUTS = 16
+_DIMENSIONS, _VARIABLES, _ATTRIBUTES = 10, 11, 12
+_MAX_TEMPLATES, _MAX_MEMORIES = 16, 2048
 
 
 class Attribute(NamedTuple):
@@ -25,147 +35,153 @@ class Attribute(NamedTuple):
 
 
 class Declaration(NamedTuple):
-    position: int
+    name: str
     data_type: str
     dimensions: tuple[str, ...]
     attributes: list[Attribute]
 
 
-class _Layout(NamedTuple):
-    """A variable list without its offsets, and a pattern that cuts such a list apart."""
-
-    variables: dict[str, Declaration]
-    pattern: struct.Struct
-    declared: tuple[bytes, ...]
-
-
-class _Cursor:
-    def __init__(self, content: bytes, at: int) -> None:
-        self.content, self.at = content, at
-
-    def number(self) -> int:
-        (value,) = struct.unpack_from(">i", self.content, self.at)
-        if value < 0:
-            raise ValueError("negative count")
-        self.at += 4
-        return value
-
-    def padded(self, length: int) -> bytes:
-        start = self.at
-        self.at += length + -length % 4
-        return self.content[start : start + length]
-
-    def name(self) -> str:
-        return self.padded(self.number()).decode()
-
-    def items(self, tag: int) -> range:
-        found, count = self.number(), self.number()
-        if found != tag and (found or count):
-            raise ValueError("unexpected list tag")
-        return range(count)
+class _Geometry(NamedTuple):
+    """Per variable: its shape, the bytes per outermost position, and the bytes that it spans."""
 
-    def attributes(self) -> list[Attribute]:
-        found = []
-        for _ in self.items(_ATTRIBUTE_TAG):
-            name, data_type = self.name(), TYPE_NAMES[self.number()]
-            raw = self.padded(self.number() * _WIDTHS[data_type])
-            found.append(Attribute(name, data_type, raw))
-        return found
-
-    def layout(self, positions: range, dimension_names: tuple[str, ...], version: int) -> _Layout:
-        variables, declared = {}, []
-        for position in positions:
-            start, name = self.at, self.name()
-            dimensions = tuple(dimension_names[self.number()] for _ in range(self.number()))
-            attributes, data_type = self.attributes(), TYPE_NAMES[self.number()]
-            variables[name] = Declaration(position, data_type, dimensions, attributes)
-            declared.append(self.content[start : self.at])
-            self.at += 4 + 4 * version
-        if len(variables) < len(positions):
-            raise ValueError("repeated variable name")
-        offset = "I" if version == 1 else "Q"
-        pattern = struct.Struct(">" + "".join(f"{len(text)}s4x{offset}" for text in declared))
-        return _Layout(variables, pattern, tuple(declared))
+    variables: tuple[Declaration, ...]
+    shapes: list[list[int]]
+    slabs: list[int]
+    extents: list[int]
+    record_size: int
 
 
 class Dataset:
     """A file whose header is well formed and whose declared values are all present.
 
-    Files from one producer repeat the same variable list with other offsets. `layouts`
-    remembers the lists that a task has met, so that most headers cost one comparison.
+    Files from one producer repeat the same three header lists with other numbers in them. A task
+    keeps what it has parsed in `memory`, so that most lists cost a single comparison.
     """
 
-    def __init__(self, content: bytes, layouts: dict[tuple, list[_Layout]]) -> None:
+    def __init__(self, content: bytes, memory: dict) -> None:
         if content[:4] not in (b"CDF\x01", b"CDF\x02"):
             raise ValueError("not classic NetCDF")
-        self._content, self.version = content, content[3]
-        cursor = _Cursor(content, 4)
-        n_records = cursor.number()
-        dimensions = [(cursor.name(), cursor.number()) for _ in cursor.items(_DIMENSION_TAG)]
-        self.sizes = {name: size or n_records for name, size in dimensions}
-        self._record = tuple(name for name, size in dimensions if size == 0)
-        if len(self.sizes) < len(dimensions) or len(self._record) > 1:
-            raise ValueError("conflicting dimensions")
-        self.attributes = cursor.attributes()
-        self.variables, self._offsets = self._read_variables(cursor, layouts)
-        self._record_size = self._check_extents(cursor.at, n_records)
-
-    def _read_variables(self, cursor: _Cursor, layouts: dict) -> tuple[dict, tuple[int, ...]]:
-        positions, names = cursor.items(_VARIABLE_TAG), tuple(self.sizes)
-        known = layouts.setdefault((positions, names, self.version), [])
-        start, room = cursor.at, len(self._content) - cursor.at
-        for layout in known:
-            if layout.pattern.size <= room:
-                pieces = layout.pattern.unpack_from(self._content, start)
-                if pieces[0::2] == layout.declared:
-                    break
-        else:
-            layout = cursor.layout(positions, names, self.version)
-            pieces = layout.pattern.unpack_from(self._content, start)
-            known[:] = [layout, *known][:_MAX_REMEMBERED_LAYOUTS]
-        cursor.at = start + layout.pattern.size
-        return layout.variables, pieces[1::2]
-
-    def _check_extents(self, header_end: int, n_records: int) -> int:
-        """Refuse a file that ends before its values do. Returns the bytes per record."""
-        sizes = {**self.sizes, **dict.fromkeys(self._record, 1)}
-        fixed, recorded = [], []
-        for (_, data_type, dimensions, _), offset in zip(self.variables.values(), self._offsets):
-            length = math.prod(map(sizes.get, dimensions), start=_WIDTHS[data_type])
-            if not self._record or self._record[0] not in dimensions:
-                fixed.append((offset, length))
-            elif self._record[0] not in dimensions[1:]:
-                recorded.append((offset, length))
-            else:
-                raise ValueError("the record dimension must come first")
-        record_size = sum(length + -length % 4 for _, length in recorded)
-        if len(recorded) == 1:
-            record_size = recorded[0][1]
-        if n_records:
-            fixed += [(at, length + (n_records - 1) * record_size) for at, length in recorded]
-        if any(at < header_end or at + length > len(self._content) for at, length in fixed):
+        if len(memory) > _MAX_MEMORIES:
+            memory.clear()
+        self._content, self._at, self._memory, self.version = content, 4, memory, content[3]
+
+        n_records = self._number()
+        self._names, declared_sizes = self._list(_DIMENSIONS, lambda: (self._name(), "i"))
+        self._attributes = self._list(_ATTRIBUTES, self._attribute)
+        context = self.version, self._names
+        self.variables, self._offsets = self._list(_VARIABLES, self._declaration, context)
+        self.sizes = {name: size or n_records for name, size in zip(self._names, declared_sizes)}
+        self._record = (self._names[declared_sizes.index(0)],) if 0 in declared_sizes else None
+
+        key = id(self.variables), declared_sizes, n_records
+        if key not in memory:
+            memory[key] = self._measure(declared_sizes, n_records)
+        self._geometry = memory[key]
+        extents = self._geometry.extents
+        first = min(compress(self._offsets, extents), default=self._at)
+        end = max(compress(map(add, self._offsets, extents), extents), default=0)
+        if first < self._at or end > len(content):
             raise ValueError("values lie outside the file")
-        return record_size
 
-    def values(self, name: str, first_only: bool = False) -> tuple[list[int], bytes] | None:
+    @property
+    def attributes(self) -> list[Attribute]:
+        """The global attributes."""
+        return [Attribute(*about, raw) for about, raw in zip(*self._attributes)]
+
+    @property
+    def shapes(self) -> list[list[int]]:
+        """The sizes of each variable's dimensions."""
+        return self._geometry.shapes
+
+    def values(self, position: int, first_only: bool = False) -> tuple[list[int], bytes] | None:
         """A variable's shape and raw values; None if its first position is wanted but absent."""
-        position, data_type, dimensions, _ = self.variables[name]
-        shape = [self.sizes[dimension] for dimension in dimensions]
-        if first_only and not shape[0]:
-            return None
-        count = shape[0] if shape and not first_only else 1
-        start, length = self._offsets[position], math.prod(shape[1:], start=_WIDTHS[data_type])
-        if count > 1 and dimensions[:1] == self._record:
-            starts = range(start, start + count * self._record_size, self._record_size)
-            raw = b"".join([self._content[at : at + length] for at in starts])
-        else:
-            raw = self._content[start : start + count * length]
-        return shape[int(first_only) :], raw
-
-
-def try_open(content: bytes | None, layouts: dict) -> Dataset | None:
+        start, geometry = self._offsets[position], self._geometry
+        shape, slab = geometry.shapes[position], geometry.slabs[position]
+        if first_only:
+            return (shape[1:], self._content[start : start + slab]) if shape[0] else None
+        end = start + geometry.extents[position]
+        if self.variables[position].dimensions[:1] != self._record:
+            return shape, self._content[start:end]
+        records = range(start, end, geometry.record_size)
+        return shape, b"".join([self._content[at : at + slab] for at in records])
+
+    def _measure(self, declared_sizes: tuple[int, ...], n_records: int) -> _Geometry:
+        variables = self.variables
+        if (
+            min(declared_sizes, default=0) < 0
+            or declared_sizes.count(0) > 1
+            or len(self.sizes) < len(declared_sizes)
+            or len({v.name for v in variables}) < len(variables)
+            or any((name,) == self._record for v in variables for name in v.dimensions[1:])
+        ):
+            raise ValueError("conflicting declarations")
+        shapes = [[self.sizes[name] for name in v.dimensions] for v in variables]
+        slabs = [math.prod(s[1:], start=_WIDTHS[v.data_type]) for v, s in zip(variables, shapes)]
+        extents = [math.prod(shape[:1], start=slab) for shape, slab in zip(shapes, slabs)]
+        recorded = [i for i, v in enumerate(variables) if v.dimensions[:1] == self._record]
+        # Slabs within a record are padded, unless there is only one.
+        record_size = sum(slabs[i] + (-slabs[i] % 4 if len(recorded) > 1 else 0) for i in recorded)
+        for i in recorded:
+            extents[i] = (n_records - 1) * record_size + slabs[i] if n_records else 0
+        return _Geometry(variables, shapes, slabs, extents, record_size)
+
+    def _list(self, tag: int, read_entry: Callable, context: tuple = ()) -> tuple[tuple, tuple]:
+        """A list's entries, each split into its usual beginning and the value that ends it.
+
+        `read_entry` parses such a beginning and gives the struct format of the value.
+        """
+        found, count = self._number(), self._number()
+        if found != tag and (found or count):
+            raise ValueError("unexpected list tag")
+        start, templates = self._at, self._memory.setdefault((tag, count, context), [])
+        for pattern, beginnings, entries in templates:
+            if start + pattern.size <= len(self._content):
+                pieces = pattern.unpack_from(self._content, start)
+                if pieces[0::2] == beginnings:
+                    self._at += pattern.size
+                    return entries, pieces[1::2]
+
+        parsed, formats = [], [">"]
+        for _ in range(count):
+            at = self._at
+            entry, value_format = read_entry()
+            parsed.append(entry)
+            formats.append(f"{self._at - at}s{value_format}")
+            self._at += struct.calcsize(f">{value_format}")
+        entries, pattern = tuple(parsed), struct.Struct("".join(formats))
+        pieces = pattern.unpack_from(self._content, start)
+        templates[:] = [(pattern, pieces[0::2], entries), *templates][:_MAX_TEMPLATES]
+        return entries, pieces[1::2]
+
+    def _declaration(self) -> tuple[Declaration, str]:
+        name = self._name()
+        dimensions = tuple(self._names[self._number()] for _ in range(self._number()))
+        listed = zip(*self._list(_ATTRIBUTES, self._attribute))
+        attributes = [Attribute(*about, raw) for about, raw in listed]
+        declaration = Declaration(name, _TYPE_NAMES[self._number()], dimensions, attributes)
+        return declaration, "4xI" if self.version == 1 else "4xQ"
+
+    def _attribute(self) -> tuple[tuple[str, str], str]:
+        name, data_type = self._name(), _TYPE_NAMES[self._number()]
+        length = self._number() * _WIDTHS[data_type]
+        return (name, data_type), f"{length}s{-length % 4}x"
+
+    def _name(self) -> str:
+        length, start = self._number(), self._at
+        self._at += length + -length % 4
+        return self._content[start : start + length].decode()
+
+    def _number(self) -> int:
+        (value,) = struct.unpack_from(">i", self._content, self._at)
+        if value < 0:
+            raise ValueError("negative count")
+        self._at += 4
+        return value
+
+
+def try_open(content: bytes | None, memory: dict) -> Dataset | None:
     """The dataset in `content`, or None if it is absent, cut short or in another format."""
     try:
-        return Dataset(content, layouts) if content else None
+        return Dataset(content, memory) if content else None
     except (ValueError, LookupError, struct.error):
         return None

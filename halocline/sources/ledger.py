@@ -31,6 +31,16 @@ class Table(NamedTuple):
         """The same table with further columns, which are null in rows written without them."""
         return Table(self.name, f"{self.schema}, {columns}")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the declared columns; those that they lack are null."""
+        given = set(rows.columns)
+        return rows.select(
+            *(
+                (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in StructType.fromDDL(self.schema)
+            )
+        )
+
 
 class Ledger:
     """The tables under `folder`. Commits and stream offsets are kept in `checkpoint_folder`."""
@@ -69,7 +79,7 @@ class Ledger:
         """A table's committed rows, or those written after a version. A new table is empty."""
         if paths := self.parts(table, since):
             return self.spark.read.schema(table.schema).parquet(*paths)
-        return self.spark.range(0).limit(0).select().to(StructType.fromDDL(table.schema))
+        return table.conform(self.spark.range(0).limit(0).select())
 
     def begin(self) -> Transaction:
         """Start a set of changes."""
@@ -108,7 +118,7 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows under the table's declared schema, and return them as written."""
         path = child(self.ledger.folder, table.name, uuid.uuid4().hex)
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(path)
+        table.conform(rows).write.parquet(path)
         return self.attach(table, path)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

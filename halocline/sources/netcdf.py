@@ -22,11 +22,36 @@ from halocline.sources.variables import Variable, whole_variable
 
 _SPARK_TYPES = {"byte": "tinyint", "char": "string", "short": "smallint"}
 _LIMITS = ("_FillValue", "valid_min", "valid_max")
+_VARIABLES_COLUMN = "variables array<struct<name string, data_type string, dimensions array<string>>>"
 
-_Datasets = list[Dataset | None]
 _Slice = tuple[list[int], bytes]
 
 
+class _Batch:
+    """The files of one Arrow batch, None where unreadable, and their distinct variable lists."""
+
+    def __init__(self, datasets: list[Dataset | None], schema: pa.Schema) -> None:
+        self.datasets, self._schema = datasets, schema
+        distinct = {id(d.variables): d.variables for d in datasets if d}
+        places = {key: place for place, key in enumerate(distinct)}
+        self.layouts = list(distinct.values())
+        self.layout_of_file = [d and places[id(d.variables)] for d in datasets]
+
+    def per_file(self, column: str, describe: Callable[[Dataset], object]) -> pa.Array:
+        return pa.array([d and describe(d) for d in self.datasets], self._schema.field(column).type)
+
+    def per_layout(self, column: str, describe: Callable[[tuple], object]) -> pa.Array:
+        described = pa.array(map(describe, self.layouts), self._schema.field(column).type)
+        return described.take(pa.array(self.layout_of_file, pa.int32()))
+
+    def slices(self, variable: Variable) -> list[_Slice | None]:
+        positions = {i: _position(layout, variable) for i, layout in enumerate(self.layouts)}
+        return [
+            None if position is None else dataset.values(position, variable.first_only)
+            for dataset, position in zip(self.datasets, map(positions.get, self.layout_of_file))
+        ]
+
+
 def read_variables(
     files: DataFrame, variables: Iterable[str | Variable] | Mapping[str, Variable]
 ) -> DataFrame:
@@ -41,18 +66,20 @@ def read_variables(
         variables = {item.name.lower(): item for item in map(whole_variable, variables)}
     wanted = list(variables.values())
 
-    def decode(datasets: _Datasets, schema: pa.Schema) -> list[pa.Array]:
-        layouts, layout_of_file = _distinct_layouts(datasets)
-        missing = [[v.name for v in wanted if v.name not in layout] for layout in layouts]
-        mistyped = [
-            [v.name for v in wanted if v.name in layout and not _declares(layout, v)]
-            for layout in layouts
-        ]
+    def missing(layout: tuple[Declaration, ...]) -> list[str]:
+        names = {declaration.name for declaration in layout}
+        return [variable.name for variable in wanted if variable.name not in names]
+
+    def mistyped(layout: tuple[Declaration, ...]) -> list[str]:
+        lacking = [variable.name for variable in wanted if _position(layout, variable) is None]
+        return [name for name in lacking if name not in missing(layout)]
+
+    def decode(batch: _Batch) -> list[pa.Array]:
         return [
-            pa.array([d and d.sizes.get("N_PROF", 0) for d in datasets], pa.int32()),
-            pa.array(missing, schema.field("missing").type).take(layout_of_file),
-            pa.array(mistyped, schema.field("mistyped").type).take(layout_of_file),
-            *(_nested_array(v, [_cut(dataset, v) for dataset in datasets]) for v in wanted),
+            batch.per_file("n_profiles", lambda dataset: dataset.sizes.get("N_PROF", 0)),
+            batch.per_layout("missing", missing),
+            batch.per_layout("mistyped", mistyped),
+            *(_nested_array(variable, batch.slices(variable)) for variable in wanted),
         ]
 
     added = ["n_profiles int", "missing array<string>", "mistyped array<string>"]
@@ -66,28 +93,31 @@ def read_headers(files: DataFrame) -> DataFrame:
     All four are null unless the file is `readable`. Numeric attributes have no `text`.
     """
 
-    def decode(datasets: _Datasets, schema: pa.Schema) -> list[pa.Array]:
-        layouts, layout_of_file = _distinct_layouts(datasets)
-        variables = [
-            [(name, d.data_type, d.dimensions) for name, d in layout.items()] for layout in layouts
-        ]
-        sizes = [d and list(d.sizes.items()) for d in datasets]
-        attributes = [d and [(a.name, _text(a)) for a in d.attributes] for d in datasets]
+    def decode(batch: _Batch) -> list[pa.Array]:
         return [
-            pa.array([d and d.version for d in datasets], pa.int32()),
-            pa.array(sizes, schema.field("dimensions").type),
-            pa.array(attributes, schema.field("attributes").type),
-            pa.array(variables, schema.field("variables").type).take(layout_of_file),
+            batch.per_file("format_version", lambda dataset: dataset.version),
+            batch.per_file("dimensions", lambda dataset: list(dataset.sizes.items())),
+            batch.per_file("attributes", lambda d: [(a.name, _text(a)) for a in d.attributes]),
+            batch.per_layout("variables", _signatures),
         ]
 
     added = (
         "format_version int, dimensions map<string, int>, "
-        "attributes array<struct<name string, text string>>, "
-        "variables array<struct<name string, data_type string, dimensions array<string>>>"
+        f"attributes array<struct<name string, text string>>, {_VARIABLES_COLUMN}"
     )
     return _scan(files, added, decode)
 
 
+def read_declarations(files: DataFrame) -> DataFrame:
+    """One row per file, with its `variables` and their `shapes`; null unless it is `readable`."""
+
+    def decode(batch: _Batch) -> list[pa.Array]:
+        shapes = batch.per_file("shapes", lambda dataset: dataset.shapes)
+        return [batch.per_layout("variables", _signatures), shapes]
+
+    return _scan(files, f"{_VARIABLES_COLUMN}, shapes array<array<int>>", decode)
+
+
 def read_numbers(files: DataFrame) -> DataFrame:
     """One row per readable file and numeric variable, documented or not.
 
@@ -95,24 +125,23 @@ def read_numbers(files: DataFrame) -> DataFrame:
     file's own attributes, null where they are not a single number.
     """
 
-    def decode(datasets: _Datasets, schema: pa.Schema) -> list[pa.Array]:
-        layouts, layout_of_file = _distinct_layouts(datasets)
-        numeric = [
-            [(name, d.data_type, *_limits(d)) for name, d in layout.items() if d.data_type != "char"]
-            for layout in layouts
-        ]
-        of_file = [numeric[i] if i is not None else [] for i in layout_of_file.to_pylist()]
-        arrays = [
-            np.frombuffer(dataset.values(name)[1], DTYPES[data_type])
-            for dataset, variables in zip(datasets, of_file)
-            for name, data_type, *_ in variables
-        ]
-        values = pa.array(np.concatenate([np.empty(0), *arrays], dtype=np.float64))
+    def about(layout: tuple[Declaration, ...]) -> list[tuple]:
+        return [(d.name, d.data_type, *_limits(d)) for d in layout if d.data_type != "char"]
+
+    def numbers(dataset: Dataset | None) -> list[np.ndarray]:
         return [
-            pa.array(numeric, schema.field("about").type).take(layout_of_file),
-            _lists(_lists(values, list(map(len, arrays))), list(map(len, of_file))),
+            np.frombuffer(dataset.values(position)[1], DTYPES[declared.data_type])
+            for position, declared in enumerate(dataset.variables if dataset else ())
+            if declared.data_type != "char"
         ]
 
+    def decode(batch: _Batch) -> list[pa.Array]:
+        of_file = list(map(numbers, batch.datasets))
+        arrays = [array for own in of_file for array in own]
+        values = pa.array(np.concatenate([np.empty(0), *arrays], dtype=np.float64))
+        nested = _lists(_lists(values, list(map(len, arrays))), list(map(len, of_file)))
+        return [batch.per_layout("about", about), nested]
+
     added = (
         "about array<struct<variable string, data_type string, "
         "fill_value double, valid_min double, valid_max double>>, values array<array<double>>"
@@ -128,51 +157,35 @@ def spark_type(variable: Variable) -> str:
     return "array<" * depth + _SPARK_TYPES.get(variable.data_type, variable.data_type) + ">" * depth
 
 
-def _scan(
-    files: DataFrame, added: str, decode: Callable[[_Datasets, pa.Schema], list[pa.Array]]
-) -> DataFrame:
+def _scan(files: DataFrame, added: str, decode: Callable[[_Batch], list[pa.Array]]) -> DataFrame:
     kept = files.drop("content").schema
     new = StructType.fromDDL(f"absent boolean, readable boolean, {added}")
     schema = StructType(kept.fields + new.fields)
     arrow_schema, kept_names = to_arrow_schema(schema), kept.names
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts = {}
+        memory = {}
         for batch in batches:
             content = batch.column("content")
-            datasets = [try_open(data, layouts) for data in content.to_pylist()]
+            datasets = [try_open(data, memory) for data in content.to_pylist()]
             columns = [
                 *map(batch.column, kept_names),
                 content.is_null(),
                 pa.array([dataset is not None for dataset in datasets], pa.bool_()),
-                *decode(datasets, arrow_schema),
+                *decode(_Batch(datasets, arrow_schema)),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=arrow_schema.names)
 
     return files.mapInArrow(decode_files, schema)
 
 
-def _distinct_layouts(datasets: _Datasets) -> tuple[list[dict[str, Declaration]], pa.Array]:
-    """The variable lists of a batch, and which of them each file has."""
-    layouts = {id(d.variables): d.variables for d in datasets if d}
-    places = {key: place for place, key in enumerate(layouts)}
-    of_file = [d and places[id(d.variables)] for d in datasets]
-    return list(layouts.values()), pa.array(of_file, pa.int32())
-
-
-def _declares(layout: dict[str, Declaration], variable: Variable) -> bool:
-    found = layout.get(variable.name)
-    return (
-        found is not None
-        and found.data_type == variable.data_type
-        and found.dimensions == variable.dimensions
-    )
+def _signatures(layout: tuple[Declaration, ...]) -> list[tuple]:
+    return [(declared.name, declared.data_type, declared.dimensions) for declared in layout]
 
 
-def _cut(dataset: Dataset | None, variable: Variable) -> _Slice | None:
-    if dataset and _declares(dataset.variables, variable):
-        return dataset.values(variable.name, variable.first_only)
-    return None
+def _position(layout: tuple[Declaration, ...], variable: Variable) -> int | None:
+    signatures, wanted = _signatures(layout), (variable.name, variable.data_type, variable.dimensions)
+    return signatures.index(wanted) if wanted in signatures else None
 
 
 def _nested_array(variable: Variable, slices: list[_Slice | None]) -> pa.Array:

@@ -29,7 +29,7 @@ class Access:
     timeout_seconds: float = 60.0
     attempts: int = 3
     retry_seconds: float = 1.0
-    ftp_client: Callable[[], ftplib.FTP] = ftplib.FTP
+    ftp_client: Callable[[], ftplib.FTP] = field(default=ftplib.FTP, repr=False)
 
 
 class Downloader:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from halocline.plans import sql
 from tests.support.tables import SCHEMAS
 
 
@@ -17,3 +19,8 @@ def query(data_dir: str, statement: str) -> pa.Table:
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(source)])
         return connection.sql(statement).to_arrow_table()
+
+
+def with_terms(data_dir: str, select: str) -> pd.DataFrame:
+    """Run a query that may use the terms which the jobs' own statements share."""
+    return query(data_dir, sql.with_shared_terms(select)).to_pandas()

@@ -1,0 +1,66 @@
+"""An object that answers like an FTP client, from memory and without any socket."""
+
+from __future__ import annotations
+
+import ftplib
+import io
+import sys
+from contextlib import nullcontext
+from dataclasses import dataclass, field
+from types import SimpleNamespace
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass
+class FakeFtp:
+    """`failures` holds how many times each path's transfer breaks before it works."""
+
+    files: dict[str, bytes]
+    stamps: dict[str, str] = field(default_factory=dict)
+    failures: dict[str, int] = field(default_factory=dict)
+    account: tuple[str, ...] = ()
+    n_connections: int = 0
+    _transfer: tuple[io.BytesIO, int] | None = None
+
+    def __call__(self) -> FakeFtp:
+        return self
+
+    def connect(self, host: str, port: int, timeout: float) -> None:
+        self.n_connections += 1
+
+    def login(self, *account: str) -> None:
+        if account != self.account:
+            raise ftplib.error_perm("530 Login incorrect")
+
+    def voidcmd(self, command: str) -> str:
+        verb, _, path = command.partition(" ")
+        if verb == "MDTM":
+            self.size(path)
+        return f"213 {self.stamps.get(path, '20200101000000')}.123"
+
+    def size(self, path: str) -> int:
+        if path not in self.files:
+            raise ftplib.error_perm("550 No such file")
+        return len(self.files[path])
+
+    def transfercmd(self, command: str, rest: int | None) -> nullcontext:
+        path = command.removeprefix("RETR ")
+        size = self.size(path)
+        if self.failures.get(path):
+            self.failures[path] -= 1
+            raise ConnectionResetError("reset by the test")
+        stream = io.BytesIO(self.files[path])
+        stream.seek(rest or 0)
+        self._transfer = stream, size
+        return nullcontext(SimpleNamespace(makefile=lambda mode: nullcontext(stream)))
+
+    def voidresp(self) -> None:
+        stream, size = self._transfer
+        if stream.tell() < size:
+            raise ftplib.error_temp("426 Transfer aborted")
+
+    def close(self) -> None:
+        self._transfer = None
