@@ -46,11 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     source = sync.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="load from landed tables")
     source.add_argument("--global-index", metavar="URL", nargs="+", help="load from live listings")
-    sync.add_argument("--weekly-index", metavar="URL", nargs="+", default=[], help="listings to poll")
+    sync.add_argument("--weekly-index", metavar="URL", nargs="+", default=[], help="what to poll")
     sync.add_argument("--store", metavar="FOLDER", required=True)
     sync.add_argument("--checkpoint", metavar="FOLDER", required=True)
     sync.add_argument("--every", metavar="INTERVAL", help='keep polling, for example every "1 day"')
-    sync.add_argument("--root", metavar="URL", help="a mirror to use in place of the listings' root")
+    sync.add_argument("--root", metavar="URL", help="a mirror that replaces the listings' root")
     sync.add_argument("--bucket-size", type=int, default=DEFAULT_BUCKET_SIZE)
     sync.add_argument("--buckets-per-load", type=int, help="buckets between two checkpoints")
     sync.add_argument("--connections", type=int, help="the number of parallel downloads")

@@ -27,10 +27,11 @@ def curve(quantity: str) -> Column:
         ),
     )
     valid = F.filter(levels, lambda at: is_valid("pres", at.pres) & is_valid(quantity, at.value))
-    return bind(
-        F.sort_array(valid),
-        lambda points: F.filter(points, lambda at, i: ~at.pres.eqNullSafe(F.get(points, i - 1).pres)),
-    )
+
+    def without_repeats(points: Column) -> Column:
+        return F.filter(points, lambda at, i: ~at.pres.eqNullSafe(F.get(points, i - 1).pres))
+
+    return bind(F.sort_array(valid), without_repeats)
 
 
 def integral(points: Column, bottom: float) -> Column:

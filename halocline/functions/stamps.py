@@ -47,7 +47,8 @@ def from_time(moment: Column) -> Column:
     day = utc_date(moment)
     seconds = F.pmod(F.unix_seconds(moment), F.lit(SECONDS_PER_DAY))
     clock = F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60
-    return F.format_string("%04d%02d%02d%02d%02d%02d", F.year(day), F.month(day), F.day(day), *clock)
+    calendar = F.year(day), F.month(day), F.day(day)
+    return F.format_string("%04d%02d%02d%02d%02d%02d", *calendar, *clock)
 
 
 def compare(left: Column, right: Column) -> Column:

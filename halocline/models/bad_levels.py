@@ -75,7 +75,9 @@ class BadLevelModel:
         examples = materialize(labelled.select("features", label))
         if examples.where(F.col("label") == 1).isEmpty():
             return cls(None)
-        learner = DecisionTreeClassifier(maxDepth=depth, maxBins=256, minInstancesPerNode=3, seed=seed)
+        learner = DecisionTreeClassifier(
+            maxDepth=depth, maxBins=256, minInstancesPerNode=3, seed=seed
+        )
         return cls(learner.fit(examples))
 
     def predict(self, described: DataFrame) -> DataFrame:
@@ -100,5 +102,5 @@ def _features() -> Column:
     # Next to a spike the steps are large too, but there a step further out is as large.
     roughness = F.greatest(F.abs(into), F.abs(out)) - F.greatest(F.abs(before), F.abs(after))
     pressure_steps = step("above", "here", "pres"), step("here", "below", "pres")
-    values = F.array(spike, roughness, into, out, *pressure_steps, "here.pres", "here.temp", "spread")
-    return array_to_vector(values)
+    context = "here.pres", "here.temp", "spread"
+    return array_to_vector(F.array(spike, roughness, into, out, *pressure_steps, *context))

@@ -54,7 +54,7 @@ def analyse(
     # This table, and that of the covariances, has one row per variable and pressure.
     backgrounds = F.broadcast(materialize(observed.groupBy(*_FIELD).agg(fit.alias("fit"))))
     anomaly = F.col("value") - least_squares.prediction(F.col("fit"), shape)
-    anomalies = observed.join(backgrounds, _FIELD).withColumn("anomaly", anomaly).drop("fit", "value")
+    anomalies = observed.join(backgrounds, _FIELD).withColumn("anomaly", anomaly).drop("fit")
 
     tiles = _with_tiles(anomalies, radius_km)
     covariances = F.broadcast(materialize(_fit_covariances(tiles, radius_km)))
@@ -80,7 +80,8 @@ def _cell_means(records: DataFrame, pressures: Sequence[int], degrees: int) -> D
         {"year": F.year(day), "month": F.month(day), **geo.map_cell(degrees)}
     )
     about = ["pres", "year", "month", *CELL, "latitude", "longitude"]
-    values = interpolation.to_pressures(fixes, pressures).unpivot(about, ["temp", "psal"], "variable", "value")
+    interpolated = interpolation.to_pressures(fixes, pressures)
+    values = interpolated.unpivot(about, ["temp", "psal"], "variable", "value")
     return values.dropna(subset="value").groupBy(*_MAP, *CELL).agg(
         F.avg("latitude").alias("latitude"),
         F.avg(geo.wrap_longitude(F.col("longitude"))).alias("longitude"),
@@ -168,7 +169,8 @@ def _binned_products(tile: pa.Table, radius_km: float) -> pa.Table:
 
 
 def _solve_tile(tile: pa.Table, degrees: int, radius_km: float) -> pa.Table:
-    latitude, longitude, anomaly, counts = _numbers(tile, "latitude", "longitude", "anomaly", "n_profiles")
+    """Estimate the anomaly and its error in each cell of a tile that has samples within reach."""
+    latitude, longitude, anomaly = _numbers(tile, "latitude", "longitude", "anomaly")
     south, west, scale, variance, signal = (
         tile[name][0].as_py() for name in (*_TILE, "scale_km", "variance", "signal")
     )
@@ -177,13 +179,15 @@ def _solve_tile(tile: pa.Table, degrees: int, radius_km: float) -> pa.Table:
     cell_lat, cell_lon = south + rows * degrees, west + columns * degrees
     row, column, own = _places_in_tile(tile, degrees)
     n_profiles = np.zeros(side * side, np.int64)
-    n_profiles[row[own] * side + column[own]] = counts[own]
+    n_profiles[row[own] * side + column[own]] = tile["n_profiles"].to_numpy()[own]
 
     to_cells = _distances(cell_lat + degrees / 2, cell_lon + degrees / 2, latitude, longitude)
     mapped = to_cells.min(axis=1) <= radius_km
-    among = signal * np.exp(-((_distances(latitude, longitude, latitude, longitude) / scale) ** 2) / 2)
+    among, towards = (
+        signal * np.exp(-((distances / scale) ** 2) / 2)
+        for distances in (_distances(latitude, longitude, latitude, longitude), to_cells[mapped])
+    )
     np.fill_diagonal(among, 1.0)
-    towards = signal * np.exp(-((to_cells[mapped] / scale) ** 2) / 2)
     weights = np.linalg.solve(among, towards.T).T
     unexplained = (1 - (weights * towards).sum(axis=1)).clip(min=0)
     return pa.table(
@@ -210,7 +214,9 @@ def _places_in_tile(tile: pa.Table, degrees: int) -> tuple[np.ndarray, np.ndarra
     return north // degrees, east // degrees, np.flatnonzero(inside)
 
 
-def _distances(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
+def _distances(
+    lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray
+) -> np.ndarray:
     """Straight-line distances, with which a Gaussian is a valid covariance on the sphere."""
     north_a, north_b = np.radians(lat_a)[:, None], np.radians(lat_b)
     east = np.radians(lon_a[:, None] - lon_b)

@@ -1,4 +1,4 @@
-"""The index's ocean letter, learned from position, to fill in missing letters and find wrong ones."""
+"""The index's ocean letter, learned from position, to fill in gaps and expose wrong letters."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ OCEANS = ["A", "I", "P"]
 
 
 def placed_entries(entries: DataFrame) -> DataFrame:
-    """The entries with a valid position, as numbers. `ocean` is null unless it is a known letter."""
+    """The entries with a valid position, as numbers. An unknown `ocean` letter becomes null."""
     parsed = {name: text.decimal_value(F.col(name)) for name in ("latitude", "longitude")}
     ocean = F.when(F.col("ocean").isin(OCEANS), F.col("ocean"))
     return entries.withColumns({**parsed, "ocean": ocean}).where(has_position())

@@ -6,10 +6,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halocline.functions import geo
 from halocline.functions.measurements import DAYS_PER_YEAR
@@ -70,19 +72,22 @@ def vertical_modes(
         F.count("*"), F.array(*map(F.avg, temps)), least_squares.covariances(temps)
     ).first()
 
+    spark = records.sparkSession
+    if n < 2 or not any(triangle):
+        return spark.createDataFrame([], _MODES_SCHEMA)
+
+    covariance = least_squares.symmetric(np.array(triangle), len(pressures)) * n / (n - 1)
+    variances, vectors = np.linalg.eigh(covariance)
     modes = []
-    if n >= 2 and any(triangle):
-        covariance = least_squares.symmetric(np.array(triangle), len(pressures)) * n / (n - 1)
-        variances, vectors = np.linalg.eigh(covariance)
-        for mode in range(1, n_modes + 1):
-            variance, vector = max(float(variances[-mode]), 0.0), vectors[:, -mode]
-            loadings = vector * np.sign(vector[np.abs(vector).argmax()])
-            share = variance / float(covariance.trace())
-            modes += [
-                (mode, pressure, loading, variance, share, mean, n)
-                for pressure, loading, mean in zip(pressures, loadings.tolist(), means)
-            ]
-    return records.sparkSession.createDataFrame(modes, _MODES_SCHEMA)
+    for mode in range(1, n_modes + 1):
+        variance, vector = max(variances[-mode], 0.0), vectors[:, -mode]
+        loadings = vector * np.sign(vector[np.abs(vector).argmax()])
+        modes += [
+            (mode, pressure, loading, variance, variance / covariance.trace(), mean, n)
+            for pressure, loading, mean in zip(pressures, loadings, means)
+        ]
+    schema = StructType.fromDDL(_MODES_SCHEMA)
+    return spark.createDataFrame(pa.table(list(zip(*modes)), schema.names), schema)
 
 
 def trends(records: DataFrame, degrees: int = 10) -> DataFrame:

@@ -29,7 +29,8 @@ DEFAULT_BUCKET_SIZE = 1000
 
 # A link covers the entries `first` to `last`, numbered from 0 in date order. If the open
 # bucket must reach one of them, `closes` buckets end and the next one must reach `then`.
-_LINK = "first bigint, last bigint, then bigint, closes bigint"
+_LINK_COLUMNS = ["first", "last", "then", "closes"]
+_LINK = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
 
 
 def next_cutoff(pending: DataFrame, size: int = DEFAULT_BUCKET_SIZE) -> str | None:
@@ -56,7 +57,8 @@ def bucket_dates(
     dates = pending.groupBy("date_update").agg(F.count("*").alias("n_entries"))
     placed, n_entries = ordering.with_position(dates, ["date_update"], "first", "n_entries")
     last = F.col("first") + F.col("n_entries") - 1
-    links = placed.withColumns({"last": last, "then": last + step, "closes": F.lit(1).cast("bigint")})
+    closes = F.lit(1).cast("bigint")
+    links = placed.withColumns({"last": last, "then": last + step, "closes": closes})
     fan_in = max(2, dates_per_task // step)
     walked = _follow_chain(links.drop("n_entries"), step, step * fan_in, fan_in, n_entries)
     # A bucket has at most `step` dates.
@@ -88,10 +90,9 @@ def plan(entries: DataFrame, progress: str, size: int = DEFAULT_BUCKET_SIZE) ->
 
 def count_per_bucket(dates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each bucket of `bucket_dates`, how many rows of each named table have a date in it."""
-    tagged = [rows.select("date_update", F.lit(name).alias("table")) for name, rows in tables.items()]
-    per_date = reduce(DataFrame.union, tagged).groupBy("date_update").agg(
-        *(F.count_if(F.col("table") == name).alias(name) for name in tables)
-    )
+    tagged = (t.select("date_update", F.lit(name).alias("table")) for name, t in tables.items())
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    per_date = reduce(DataFrame.union, tagged).groupBy("date_update").agg(*counts)
     labelled = per_date.join(dates, "date_update")
     return labelled.groupBy("bucket", "cutoff").agg(*(F.sum(name).alias(name) for name in tables))
 
@@ -121,7 +122,7 @@ def _shortcuts(block: pa.Table, step: int) -> pa.Table:
         link = np.searchsorted(last, exits[inside])
         exits[inside] = then[link]
         closed[inside] += closes[link]
-    return pa.table({"first": first[ways_in], "last": last[ways_in], "then": exits, "closes": closed})
+    return pa.table([first[ways_in], last[ways_in], exits, closed], _LINK_COLUMNS)
 
 
 def _walk(block: pa.Table) -> pa.Table:
@@ -139,4 +140,4 @@ def _walk(block: pa.Table) -> pa.Table:
 
 
 def _link_columns(block: pa.Table) -> list[np.ndarray]:
-    return [block[name].to_numpy() for name in ("first", "last", "then", "closes")]
+    return [block[name].to_numpy() for name in _LINK_COLUMNS]

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns, the ends of each link.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

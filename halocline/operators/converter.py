@@ -95,7 +95,7 @@ class Converter:
         return self.records(self.extract_listed(entries, archive), *keep)
 
     def extract(self, files: DataFrame) -> DataFrame:
-        """Swap the files' `content` for raw values and `problems`, which is empty if all is well."""
+        """Swap the files' `content` for raw values and a list of `problems`, usually empty."""
         read = netcdf.read_variables(files, self._variables)
         faults = F.concat(
             F.transform("missing", lambda name: _problem(name, "missing_variable")),

@@ -51,7 +51,8 @@ def missing_cycles(records: DataFrame, cycles_per_block: int = _CYCLES_PER_BLOCK
 def missions(records: DataFrame, cycles_per_block: int = _CYCLES_PER_BLOCK) -> DataFrame:
     """The periods during which a float kept one mission setting, numbered in cycle order."""
     mission = F.col("config_mission_number")
-    current = profiles.current(records, "config_mission_number", deepest=max_pressure(F.col("pres")))
+    deepest = max_pressure(F.col("pres"))
+    current = profiles.current(records, "config_mission_number", deepest=deepest)
     known = materialize(current.where((F.col("cycle_number") != FILL) & (mission != FILL)))
     linked = _along_cycles(known, cycles_per_block, before=ordering.previous(mission))
     starts_period = (~mission.eqNullSafe(F.col("before"))).cast("int")

@@ -139,12 +139,13 @@ def named_columns(lines: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
             "_header": text.split_fields(F.col("column_line")),
         }
     )
-    columns = [
-        text.null_if_empty(F.get(fields, F.array_position(header, name).cast("int") - 1)).alias(name)
-        for name in names
-    ]
+
+    def field_under(name: str) -> Column:
+        place = F.array_position(header, name).cast("int") - 1
+        return text.null_if_empty(F.get(fields, place)).alias(name)
+
     regular = split.where(F.size(fields) == F.size(header))
-    return regular.select(*INDEX_KEY, "position", "line", *columns)
+    return regular.select(*INDEX_KEY, "position", "line", *map(field_under, names))
 
 
 def _requirements() -> dict[str, Column]:

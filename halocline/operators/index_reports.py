@@ -14,7 +14,9 @@ from halocline.operators.relational import first_rows
 def line_numbers(lines: DataFrame, block_bytes: int = 2**23) -> DataFrame:
     """Number the lines of large listings from 0, in blocks of `block_bytes` of each file."""
     blocks = lines.withColumn(ordering.BLOCK, F.floor(F.col("position") / block_bytes))
-    numbered = ordering.over_blocks(blocks, ["index_url"], ["position"], place=ordering.row_number())
+    numbered = ordering.over_blocks(
+        blocks, ["index_url"], ["position"], place=ordering.row_number()
+    )
     return numbered.select("index_url", (F.col("place") - 1).alias("line_no"), "kind", "line")
 
 

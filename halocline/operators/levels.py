@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions import curves, measurements, seawater
-from halocline.functions.measurements import is_valid, valid_or_null, valid_values
+from halocline.functions.measurements import valid_or_null, valid_values
 from halocline.operators import interpolation, profiles
 from halocline.operators.profiles import PROFILE_KEY
 
@@ -23,7 +23,7 @@ QUANTITIES = ("pres", "temp", "psal")
 
 @dataclass(frozen=True)
 class Region:
-    """A box in space, time and depth. It runs eastward from `west`, across the date line if need be.
+    """A box in space, time and depth. It runs eastward from `west` and may cross the date line.
 
     `until` is excluded and all other ends are included. Times must carry a time zone.
     """
@@ -57,7 +57,8 @@ class Region:
 def explode_levels(rows: DataFrame, *kept: str | Column) -> DataFrame:
     """One row per `level`, a place in `pres`, with `pres`, `temp` and `psal` null unless valid."""
     zipped = F.slice(F.arrays_zip(*QUANTITIES), 1, F.size("pres"))
-    exploded = rows.select(*kept, *QUANTITIES).select("*", F.posexplode(zipped).alias("level", "at"))
+    narrow = rows.select(*kept, *QUANTITIES)
+    exploded = narrow.select("*", F.posexplode(zipped).alias("level", "at"))
     masked = {name: valid_or_null(name, F.col("at")[name]) for name in QUANTITIES}
     return exploded.withColumns(masked).drop("at")
 
@@ -154,8 +155,9 @@ def density_and_heat(records: DataFrame, layers: Sequence[int] = (300, 700)) ->
 
 
 def _located_levels(rows: DataFrame) -> DataFrame:
-    position = [F.when(profiles.has_position(), F.col(c)).alias(c) for c in ("latitude", "longitude")]
-    levels = explode_levels(rows, *PROFILE_KEY, profiles.observed_at().alias("observed_at"), *position)
+    time, known = profiles.observed_at().alias("observed_at"), profiles.has_position()
+    position = [F.when(known, F.col(name)).alias(name) for name in ("latitude", "longitude")]
+    levels = explode_levels(rows, *PROFILE_KEY, time, *position)
     return levels.select(*PROFILE_KEY, "level", "observed_at", "latitude", "longitude", *QUANTITIES)
 
 
@@ -173,7 +175,9 @@ def _inversions(pressures: Column) -> Column:
 def _spikes(values: Column, threshold: float) -> Column:
     def sticks_out(value: Column, i: Column) -> Column:
         above, below = value - F.get(values, i - 1), value - F.get(values, i + 1)
-        return (above > threshold) & (below > threshold) | (above < -threshold) & (below < -threshold)
+        is_peak = (above > threshold) & (below > threshold)
+        is_trough = (above < -threshold) & (below < -threshold)
+        return is_peak | is_trough
 
     return F.size(F.filter(values, sticks_out))
 

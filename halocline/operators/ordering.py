@@ -90,7 +90,8 @@ def over_blocks(
     carries = summaries.withColumns({c: s.carry(F.col(c), across) for c, s in steps.items()})
     finished = [step.finish(F.col(carry), within) for carry, step in steps.items()]
     # The join and the window share one shuffle of the rows.
-    return rows.join(carries.hint("merge"), keys).withColumns(dict(zip(columns, finished))).drop(*steps)
+    carried = rows.join(carries.hint("merge"), keys)
+    return carried.withColumns(dict(zip(columns, finished))).drop(*steps)
 
 
 def range_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:

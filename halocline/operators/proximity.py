@@ -55,7 +55,8 @@ class _Grid:
     def with_reached_cells(self, points: DataFrame) -> DataFrame:
         spread = points
         for axis in _AXES:
-            steps = F.sequence(self.step(axis, -self.reach(axis)), self.step(axis, self.reach(axis)))
+            reach = self.reach(axis)
+            steps = F.sequence(self.step(axis, -reach), self.step(axis, reach))
             spread = spread.withColumn(f"{axis}_step", F.explode(steps))
         cell = F.xxhash64(*(f"{axis}_step" for axis in _AXES))
         return spread.select(*points.columns, cell.alias("cell"))
@@ -111,7 +112,8 @@ def encounters(
     records: DataFrame, radius_km: float = 50.0, days: float = 10.0, pressure: float = 500.0
 ) -> DataFrame:
     """Every close pair of two floats' fixes, once, with both salinities at one pressure."""
-    points = search_points(interpolation.with_value_at(records, "salinity", "psal", pressure), "salinity")
+    with_salinity = interpolation.with_value_at(records, "salinity", "psal", pressure)
+    points = search_points(with_salinity, "salinity")
     return close_pairs(points, points, radius_km, days, once=True).select(
         F.col("platform_number").alias("platform_a"),
         F.col("cycle_number").alias("cycle_a"),

@@ -82,7 +82,8 @@ def simplified(
             F.when(point.seq < pivot.seq, pivot).otherwise(right).alias("right"),
         )
 
-    chosen = materialize(reduce(DataFrame.union, (part.select(*_FLOAT, "point.*") for part in kept)))
+    parts = [part.select(*_FLOAT, "point.*") for part in kept]
+    chosen = materialize(reduce(DataFrame.union, parts))
     blocks = chosen.withColumn(ordering.BLOCK, F.floor(F.col("seq") / points_per_task))
     return ordering.over_blocks(blocks, _FLOAT, ["seq"], point_no=ordering.row_number()).select(
         *PROFILE_KEY,
@@ -108,12 +109,14 @@ def _with_pivots(undecided: DataFrame, tolerance: float) -> DataFrame:
     """The fixes of the stretches that must be split, each with its stretch's farthest fix."""
     stretch = [*_FLOAT, "start"]
     point, left, right = F.col("point"), F.col("left"), F.col("right")
-    offset = _segment_distance(point.x - left.x, point.y - left.y, right.x - left.x, right.y - left.y)
+    run, rise = right.x - left.x, right.y - left.y
+    offset = _segment_distance(point.x - left.x, point.y - left.y, run, rise)
     measured = undecided.withColumns({"start": left.seq, "offset": offset})
     greatest = measured.groupBy(*stretch).agg(F.max("offset").alias("greatest"))
     bent = join_lookup(measured, greatest.where(F.col("greatest") > tolerance), stretch)
     farthest = bent.where(F.col("offset") >= F.col("greatest") - _TIE_DEGREES)
-    return join_lookup(measured, farthest.groupBy(*stretch).agg(F.min(point).alias("pivot")), stretch)
+    pivots = farthest.groupBy(*stretch).agg(F.min(point).alias("pivot"))
+    return join_lookup(measured, pivots, stretch)
 
 
 def _segment_distance(x: Column, y: Column, run: Column, rise: Column) -> Column:
@@ -128,7 +131,7 @@ def _finish_stretches(undecided: DataFrame, tolerance: float) -> DataFrame:
         inner = stretch["point"].combine_chunks()
         order = np.argsort(inner.field("seq").to_numpy())
         left, right = stretch["left"][0].as_py(), stretch["right"][0].as_py()
-        x, y = (np.r_[left[axis], inner.field(axis).to_numpy()[order], right[axis]] for axis in "xy")
+        x, y = (np.r_[left[c], inner.field(c).to_numpy()[order], right[c]] for c in ("x", "y"))
         kept = _douglas_peucker(x, y, tolerance)
         return stretch.select([*_FLOAT, "point"]).take(order[kept - 1])
 

@@ -20,7 +20,8 @@ _POSITION_TOLERANCE = 0.00055
 def with_doubts(entries: DataFrame) -> DataFrame:
     """Add `doubts` to the entries of large listings: what looks wrong but allows a load."""
     key = ["index_url", "file"]
-    counted = entries.groupBy(*key).agg(F.min("position").alias("first_at"), F.count("*").alias("n"))
+    first_at = F.min("position").alias("first_at")
+    counted = entries.groupBy(*key).agg(first_at, F.count("*").alias("n"))
     repeated = counted.where(F.col("n") > 1).drop("n")
 
     date, latitude, longitude = F.col("date"), F.col("latitude"), F.col("longitude")
@@ -62,12 +63,15 @@ def file_mismatches(entries: DataFrame, archive: Archive) -> DataFrame:
         agrees[name] = held[name].isNull() | (held[name] == F.col(name))
 
     checks = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("index_value"), _holds(ok).alias("ok"))
+        F.struct(
+            F.lit(name).alias("field"), F.col(name).alias("index_value"), _holds(ok).alias("ok")
+        )
         for name, ok in agrees.items()
     ]
     compared = open_listed(entries, archive, facts).where(held.isNotNull())
     verdicts = compared.select("index_url", "position", "path", F.inline(F.array(*checks)))
-    return verdicts.where(~F.col("ok")).select("index_url", "position", "field", "path", "index_value")
+    failed = verdicts.where(~F.col("ok"))
+    return failed.select("index_url", "position", "field", "path", "index_value")
 
 
 def _holds(condition: Column) -> Column:

@@ -89,7 +89,8 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = [name for name in both.columns if name not in PROFILE_KEY]
     # A null id sorts first, so at equal dates the stored row stays.
     winner = F.max_by(F.struct(*values), F.struct("date_update", "record_id", "path"))
-    merged = both.groupBy(*PROFILE_KEY).agg(winner.alias("row"), F.bool_or(is_stored).alias("known"))
+    known = F.bool_or(is_stored)
+    merged = both.groupBy(*PROFILE_KEY).agg(winner.alias("row"), known.alias("known"))
     action = (
         F.when(~F.col("known"), "inserted")
         .when(F.col("row.record_id").isNull(), "updated")
@@ -136,7 +137,7 @@ def _differs(left: str | Column, right: str | Column) -> Column:
 
 
 def _changed_levels() -> Column:
-    sides = [F.col(f"{side}.{q}").alias(f"{side}_{q}") for side in ("old", "new") for q in _MEASURED]
+    sides = [F.col(side)[q].alias(f"{side}_{q}") for side in ("old", "new") for q in _MEASURED]
 
     def changed(level: Column) -> Column:
         return F.greatest(*(_differs(level[f"old_{q}"], level[f"new_{q}"]) for q in _MEASURED))

@@ -17,7 +17,8 @@ from halocline.operators.converter import (
     from_entry,
     skipped,
 )
-from halocline.sources import exports
+from halocline.sources import exports, text_files
+from halocline.sources.archive import UrlArchive, read_folder
 from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import read_progress, read_table, write_table
 from halocline.sources.variables import first_profile, whole_variable
@@ -81,10 +82,14 @@ PROFILE_DIGEST = Converter(
 )
 
 
-def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the file behind every entry of the full listings, and report how that went."""
-    feed = TableFeed(spark, data_dir)
-    return file_catalog.fetch_report(feed.global_entries(), feed.archive())
+def fetch_files(spark: SparkSession, data_dir: str, *, mirror: str | None = None) -> DataFrame:
+    """Fetch the file behind every entry of the full listings, and report how that went.
+
+    With `mirror`, the files are fetched from under that folder or URL instead of their table.
+    """
+    feed = TableFeed(spark, data_dir, mirror)
+    archive = UrlArchive() if mirror else feed.archive()
+    return file_catalog.fetch_report(feed.global_entries(), archive)
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def pending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_converter(
     spark: SparkSession, data_dir: str, *, converter: Converter = REVIEWED_SALINITY
 ) -> DataFrame:
-    """Apply any converter to the full listings; by default, get reviewed files' adjusted salinity."""
+    """Apply a converter to the full listings; by default, one for reviewed files' salinity."""
     return _convert_listed(spark, data_dir, converter)
 
 
@@ -134,10 +139,19 @@ def unlisted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_catalog.unlisted(_files(spark, data_dir), entries)
 
 
-def listed_longitudes_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of all profiles of each file in users' path lists, as JSON arrays."""
-    feed = TableFeed(spark, data_dir)
-    return file_contents.positions_as_json(feed.table("path_lists"), feed.archive())
+def listed_longitudes_json(
+    spark: SparkSession, data_dir: str, *, text_path: str | None = None
+) -> DataFrame:
+    """The positions of all profiles of each file in users' path lists, as JSON arrays.
+
+    With `text_path`, the lists are the text files there, and their paths are opened directly.
+    """
+    if text_path:
+        lists, archive = text_files.read_path_lists(spark, text_path), UrlArchive()
+    else:
+        feed = TableFeed(spark, data_dir)
+        lists, archive = feed.table("path_lists"), feed.archive()
+    return file_contents.positions_as_json(lists, archive)
 
 
 def list_scan_profiles(
@@ -149,12 +163,21 @@ def list_scan_profiles(
 
 
 def folder_longitudes_export(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    output: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Export every profile file's longitudes as text and as JSON lines, and read both back."""
+    """Export every profile file's longitudes as text and as JSON lines, and read both back.
+
+    With `folder`, the tree of files there is scanned instead of the table.
+    """
+    files = read_folder(spark, folder, "*.nc") if folder else _files(spark, data_dir)
     output = output or new_folder(spark, "longitudes")
     as_json, as_text = child(output, "json"), child(output, "text")
-    exports.write_json(file_contents.series(_files(spark, data_dir), "LONGITUDE"), as_json)
+    exports.write_json(file_contents.series(files, "LONGITUDE"), as_json)
     # The second export is made from the first, so that the archive is scanned once.
     exports.write_text(exports.read_json(spark, as_json), as_text, single_file)
 

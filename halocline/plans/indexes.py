@@ -11,9 +11,10 @@ from halocline.functions.stamps import BEFORE_ALL
 from halocline.operators import buckets, index, index_changes, index_reports, validation
 from halocline.operators.buckets import DEFAULT_BUCKET_SIZE
 from halocline.operators.index import INDEX_KEY
+from halocline.sources import text_files
 from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import read_progress, read_table, write_table
-from halocline.workspace import new_folder
+from halocline.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -26,15 +27,23 @@ def index_entries(
     `root` replaces the headers' roots, for a mirror. Indexes without a root give no entries
     and are written to the table `rootless_indexes`.
     """
-    lines, output = TableFeed(spark, data_dir, root).all_lines(), output or new_folder(spark, "entries")
+    output = output or new_folder(spark, "entries")
+    lines = TableFeed(spark, data_dir, root).all_lines()
     if n_rootless := write_table(index.rootless_indexes(lines), output, "rootless_indexes").count():
         logger.warning("%d indexes name no root; they are listed in %s", n_rootless, output)
     return index.entries(lines).select(*INDEX_KEY, "path", "date_update")
 
 
-def index_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the full listings, numbered in file order and told apart by kind."""
-    return index_reports.line_numbers(TableFeed(spark, data_dir).global_lines())
+def index_line_numbers(
+    spark: SparkSession, data_dir: str, *, text_path: str | None = None
+) -> DataFrame:
+    """Every line of the full listings, numbered in file order and told apart by kind.
+
+    With `text_path`, the index files there are read instead of the table.
+    """
+    feed = TableFeed(spark, data_dir)
+    lines = _lines_of_files(spark, text_path) if text_path else feed.global_lines()
+    return index_reports.line_numbers(lines)
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +51,14 @@ def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_reports.summarise(TableFeed(spark, data_dir).all_lines())
 
 
-def index_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All indexes as one table of eight text columns, matched by the names in each header."""
-    return index.named_columns(TableFeed(spark, data_dir).all_lines()).drop("position", "line")
+def index_table(spark: SparkSession, data_dir: str, *, text_path: str | None = None) -> DataFrame:
+    """All indexes as one table of eight text columns, matched by the names in each header.
+
+    With `text_path`, the index files there are read instead of the tables.
+    """
+    feed = TableFeed(spark, data_dir)
+    lines = _lines_of_files(spark, text_path) if text_path else feed.all_lines()
+    return index.named_columns(lines).drop("position", "line")
 
 
 def index_preview(spark: SparkSession, data_dir: str, *, rows: int = 3) -> DataFrame:
@@ -58,9 +72,18 @@ def count_by_institution(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.groupBy("institution").agg(F.count("*").alias("n_lines"))
 
 
-def weekly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines per institution in each seven-day snapshot."""
-    return index_reports.institution_counts(TableFeed(spark, data_dir).snapshot_lines())
+def weekly_index_report(
+    spark: SparkSession, data_dir: str, *, text_path: str | None = None
+) -> DataFrame:
+    """The lines per institution in each seven-day snapshot.
+
+    With `text_path`, the index files there are read whole instead of the table.
+    """
+    if text_path:
+        snapshots = text_files.read_snapshots(spark, text_path)
+    else:
+        snapshots = read_table(spark, data_dir, "weekly_indexes")
+    return index_reports.institution_counts(index.classify_snapshots(snapshots))
 
 
 def files_per_float(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +129,9 @@ def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Sort the full listings' data lines into `quarantine` and `accepted`, and list all problems."""
-    lines, output = TableFeed(spark, data_dir).global_lines(), output or new_folder(spark, "validation")
+    """Sort the full listings' lines into `quarantine` and `accepted`, and list all problems."""
+    output = output or new_folder(spark, "validation")
+    lines = TableFeed(spark, data_dir).global_lines()
     rejected = write_table(index.rejected_lines(lines), output, "quarantine")
     accepted = write_table(validation.with_doubts(index.entries(lines)), output, "accepted")
     line = ["index_url", F.col("position").alias("byte_offset")]
@@ -125,7 +149,8 @@ def merge_weekly_into_global(
 ) -> DataFrame:
     """Write `merged_listing`: the full listings brought up to date by all seven-day snapshots."""
     feed = TableFeed(spark, data_dir)
-    merged = index_changes.merge_listings(feed.global_entries(), index.entries(feed.snapshot_lines()))
+    weekly_entries = index.entries(feed.snapshot_lines())
+    merged = index_changes.merge_listings(feed.global_entries(), weekly_entries)
     return write_table(merged, output or new_folder(spark, "listing"), "merged_listing")
 
 
@@ -133,3 +158,7 @@ def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that first appear with a date that the loader has already passed."""
     snapshots = read_table(spark, data_dir, "weekly_indexes")
     return index_changes.late_listings(snapshots, read_progress(spark, data_dir))
+
+
+def _lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    return index.classify_lines(materialize(text_files.read_index_lines(spark, path)))

@@ -6,7 +6,7 @@ given the same `output` again, a job goes on from where that store stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halocline.functions.stamps import BEFORE_ALL
@@ -33,7 +33,7 @@ def global_backfill(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     buckets_per_load: int | None = None,
 ) -> DataFrame:
-    """Load everything listed after the checkpoint; return the new rows with their bucket's cutoff."""
+    """Load all that is listed after the checkpoint; return the new rows with their cutoffs."""
     store = _continued_store(spark, data_dir, output)
     before = store.version
     backfill(TableFeed(spark, data_dir), store, bucket_size, buckets_per_load)
@@ -58,7 +58,11 @@ def backfill_restart(
 
     store = ProfileStore(spark, output)
     listed = index.pending(feed.global_entries(), BEFORE_ALL)
-    tables = {"n_entries": listed, "n_stored": store.profiles(), "n_skipped": store.read(SKIPPED_FILES)}
+    tables = {
+        "n_entries": listed,
+        "n_stored": store.profiles(),
+        "n_skipped": store.read(SKIPPED_FILES),
+    }
     audit = buckets.count_per_bucket(buckets.bucket_dates(listed, bucket_size), tables)
     return audit.withColumn("final_progress", F.lit(store.progress))
 
@@ -75,7 +79,7 @@ def weekly_update(spark: SparkSession, data_dir: str, *, output: str | None = No
 def follow_weekly_index(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load a snapshot into an empty store at each change that the polls see; report per snapshot."""
+    """Load a snapshot at each change that the polls see, into a store that starts empty."""
     store = ProfileStore(spark, output or new_folder(spark, "store"))
     start_following(TableFeed(spark, data_dir), store).awaitTermination()
     loads = store.read(weekly.SNAPSHOT_LOADS).groupBy(*INDEX_KEY).agg(
@@ -104,7 +108,7 @@ def weekly_new_versions(
     feed, store = TableFeed(spark, data_dir), _continued_store(spark, data_dir, output)
     appended = weekly.append_new_versions(feed.snapshot_lines(), feed.archive(), store)
     return appended.select(
-        *VERSION_KEY, "path", "juld", F.size("pres").alias("n_levels"), "n_listings", "first_modified"
+        *VERSION_KEY, "path", "juld", _n_levels(), "n_listings", "first_modified"
     )
 
 
@@ -114,9 +118,7 @@ def reload_missed_files(
     """Append and list the files that the checkpoint has passed but the store does not hold."""
     feed, store = TableFeed(spark, data_dir), _continued_store(spark, data_dir, output)
     appended = maintenance.reload_missed(feed.global_entries(), feed.archive(), store)
-    return appended.select(
-        "path", "date_update", *PROFILE_KEY, "juld", F.size("pres").alias("n_levels")
-    )
+    return appended.select("path", "date_update", *PROFILE_KEY, "juld", _n_levels())
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -162,4 +164,8 @@ def _continued_store(spark: SparkSession, data_dir: str, output: str | None) ->
 
 def _outline(records: DataFrame, detail: str) -> DataFrame:
     place = ["juld", "latitude", "longitude"]
-    return records.select(*PROFILE_KEY, detail, "date_update", *place, F.size("pres").alias("n_levels"))
+    return records.select(*PROFILE_KEY, detail, "date_update", *place, _n_levels())
+
+
+def _n_levels() -> Column:
+    return F.size("pres").alias("n_levels")

@@ -13,8 +13,8 @@ _SHARED = "shared_terms"
 
 def names() -> list[str]:
     """The jobs that have a statement."""
-    found = (file.name for file in files(__package__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in found if name.endswith(".sql")} - {_SHARED})
+    found = [file.name for file in files(__package__).iterdir() if file.name.endswith(".sql")]
+    return sorted({name.removesuffix(".sql") for name in found} - {_SHARED})
 
 
 def statement(name: str) -> str:

@@ -58,7 +58,8 @@ def stream_entry_arrivals(
 ) -> DataFrame:
     """Whether each announced file version reached the archive on time, late or never."""
     ledger = _ledger(spark, output)
-    snapshots, files = (stream_table(spark, data_dir, t) for t in ("weekly_indexes", "archive_files"))
+    snapshots = stream_table(spark, data_dir, "weekly_indexes")
+    files = stream_table(spark, data_dir, "archive_files")
     arrivals.start_matching(snapshots, files, ledger).awaitTermination()
     return arrivals.punctuality(ledger)
 

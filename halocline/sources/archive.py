@@ -87,8 +87,11 @@ def open_listed(
 
     A file is fetched and read once however often it is listed, and only the result is shuffled.
     """
+    opened = read(archive.files(listed))
+    # Paths share long prefixes, so they sort much faster behind their hash.
+    left, right = (side.withColumn("_hash", F.xxhash64("path")) for side in (listed, opened))
     # Decoded sizes cannot be told from compressed ones, so that side must not be broadcast.
-    return listed.join(read(archive.files(listed)).hint("merge"), "path", "left")
+    return left.join(right.hint("merge"), ["_hash", "path"], "left").drop("_hash")
 
 
 def _download(batches: Iterator[pa.RecordBatch], access: Access) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,9 @@ from halocline.sources.variables import Variable, whole_variable
 
 _SPARK_TYPES = {"byte": "tinyint", "char": "string", "short": "smallint"}
 _LIMITS = ("_FillValue", "valid_min", "valid_max")
-_VARIABLES_COLUMN = "variables array<struct<name string, data_type string, dimensions array<string>>>"
+_VARIABLES_COLUMN = (
+    "variables array<struct<name string, data_type string, dimensions array<string>>>"
+)
 
 _Slice = tuple[list[int], bytes]
 
@@ -184,7 +186,8 @@ def _signatures(layout: tuple[Declaration, ...]) -> list[tuple]:
 
 
 def _position(layout: tuple[Declaration, ...], variable: Variable) -> int | None:
-    signatures, wanted = _signatures(layout), (variable.name, variable.data_type, variable.dimensions)
+    signatures = _signatures(layout)
+    wanted = variable.name, variable.data_type, variable.dimensions
     return signatures.index(wanted) if wanted in signatures else None
 
 

@@ -46,7 +46,8 @@ class RemoteFeed:
         """Download the full listings once, in parallel byte ranges."""
         access, step = self.access, self.range_bytes
         measured = self._urls(self.global_urls).mapInArrow(
-            lambda batches: _measure(batches, access), "index_url string, modified string, size bigint"
+            lambda batches: _measure(batches, access),
+            "index_url string, modified string, size bigint",
         )
         starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
         ranges = self._spread(materialize(measured).withColumn("start", F.explode(starts)))
@@ -57,7 +58,9 @@ class RemoteFeed:
 
     def polls(self) -> DataFrame:
         """Ask for the stamp of every seven-day listing, once per micro-batch."""
-        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        ticks = self.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        )
         return self._poll(self._urls(self.weekly_urls, ticks))
 
     def newest_snapshots(self) -> DataFrame:
@@ -84,7 +87,8 @@ class RemoteFeed:
     def _poll(self, urls: DataFrame) -> DataFrame:
         access = self.access
         answers = urls.mapInArrow(
-            lambda batches: _ask(batches, access), "index_url string, micros bigint, modified string"
+            lambda batches: _ask(batches, access),
+            "index_url string, micros bigint, modified string",
         )
         return answers.select(
             F.xxhash64("index_url", "micros").alias("poll_id"),

@@ -104,7 +104,8 @@ def start_reporting_slots(
     slots = (
         records.withColumn("seen", profiles.observed_at())
         .where(seen.isNotNull())
-        .groupBy("platform_number", F.floor(F.unix_seconds(seen) / SESSION_GAP_SECONDS).alias("slot"))
+        .withColumn("slot", F.floor(F.unix_seconds(seen) / SESSION_GAP_SECONDS))
+        .groupBy("platform_number", "slot")
         .agg(
             F.min(seen).alias("first_seen"),
             F.max(seen).alias("last_seen"),

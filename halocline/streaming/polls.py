@@ -16,7 +16,9 @@ from halocline.workspace import materialize
 
 # A late poll has to find its place among all earlier ones, so the state is the whole history.
 # It is kept as a table: as one state value per listing it would grow without bound.
-POLLS = KeyedTable(Table("polls", f"{SCHEMAS['index_polls']}, previous_modified string"), ["poll_id"])
+POLLS = KeyedTable(
+    Table("polls", f"{SCHEMAS['index_polls']}, previous_modified string"), ["poll_id"]
+)
 
 
 def start_change_detection(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halocline.operators.relational import keep_latest
+from halocline.session import default_settings
 from halocline.sources.ledger import Ledger, Table, Transaction
 from halocline.workspace import child
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_committing(
     stream: DataFrame,
@@ -41,7 +44,17 @@ def start_committing(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-    return writer.start(checkpointLocation=child(ledger.checkpoint_folder, "streams", name))
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return writer.start(checkpointLocation=child(ledger.checkpoint_folder, "streams", name))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State never expires here, so it belongs on disk, in as many parts as there are cores."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
 
 
 @dataclass(frozen=True)
@@ -74,7 +87,8 @@ class KeyedTable:
             changes.append(self._versioned, rows)
         else:
             stored = ledger.read(self._versioned)
-            changes.replace(self._versioned, self._newest(rows.select(stored.columns).union(stored)))
+            both = rows.select(stored.columns).union(stored)
+            changes.replace(self._versioned, self._newest(both))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self.keys, ["written_at_version"]).select(rows.columns)

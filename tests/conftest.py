@@ -5,9 +5,18 @@ from pathlib import Path
 
 import pytest
 
+from halocline.operators.relational import BROADCAST_LIMIT_SETTING
 from halocline.session import build_session
 from tests.support import tables
 
+# Small data then takes the paths of large data: many partitions and no broadcasts.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -43,14 +52,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Make small data take the paths of large data: many partitions and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.halocline.broadcastLimitBytes": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

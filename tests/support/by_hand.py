@@ -29,7 +29,10 @@ class Entry(NamedTuple):
 def values(file: File | None, name: str):
     """A variable's values, or None unless the file has it in its documented form."""
     found, documented = file and file.variables.get(name), _DOCUMENTED[name]
-    if found and (found.data_type, found.dimensions) == (documented.data_type, documented.dimensions):
+    if found and (found.data_type, found.dimensions) == (
+        documented.data_type,
+        documented.dimensions,
+    ):
         return found.values
     return None
 
@@ -118,14 +121,18 @@ class Folder:
             return enumerate(text.removesuffix("\r") for text in (content or "").split("\n"))
 
         return {
-            (row["index_url"], row["modified"]): parse_index(row["index_url"], lines(row["content"]))
+            (row["index_url"], row["modified"]): parse_index(
+                row["index_url"], lines(row["content"])
+            )
             for row in self.rows("weekly_indexes")
         }
 
     @cached_property
     def changes(self) -> list[tuple[str, str]]:
         """The snapshot that each change among the polls names."""
-        polls = {row["poll_id"]: row for row in self.rows("index_polls") if row["modified"] is not None}
+        polls = {
+            row["poll_id"]: row for row in self.rows("index_polls") if row["modified"] is not None
+        }
         last, found = {}, []
         for poll in sorted(polls.values(), key=lambda row: (row["polled_at"], row["poll_id"])):
             if last.get(poll["index_url"]) != poll["modified"]:
@@ -135,7 +142,10 @@ class Folder:
 
     @cached_property
     def listed(self) -> list[tuple[str, str]]:
-        lines = [(row["list_name"], (row["line"] or "").strip(PADDING)) for row in self.rows("path_lists")]
+        lines = [
+            (row["list_name"], (row["line"] or "").strip(PADDING))
+            for row in self.rows("path_lists")
+        ]
         return [(name, path) for name, path in lines if path in self.readable]
 
     def converted(self, entries: list[Entry]) -> list[tuple[Entry, dict]]:

@@ -236,7 +236,9 @@ def profile_file(
         "SCIENTIFIC_CALIB_EQUATION": text(calibration, 256, [["p", "t", ""], ["p2", "t2", "s2"]]),
         "SCIENTIFIC_CALIB_COEFFICIENT": text(calibration, 256, [["1", "2", "3"], ["", "5", "6"]]),
         "SCIENTIFIC_CALIB_COMMENT": text(calibration, 256, "d\xe9rive"),
-        "SCIENTIFIC_CALIB_DATE": text(calibration, 14, [["2020", "2022", ""], ["2020", "2021", ""]]),
+        "SCIENTIFIC_CALIB_DATE": text(
+            calibration, 14, [["2020", "2022", ""], ["2020", "2021", ""]]
+        ),
     }
     sensors = {
         "PRES": (4.1 + 30 * level, 0, 12000),

@@ -15,14 +15,24 @@ from tests.support.netcdf_files import File, Var, profile_file, write
 NAN, INF = math.nan, math.inf
 ROOT = "ftp://one.example/dac"
 COLUMNS = "file,date,latitude,longitude,ocean,profiler_type,institution,date_update"
-HEADER = ["# Title : test", f"# FTP root number 1 : {ROOT} ", "# FTP root number 2 : ftp://b", COLUMNS]
+HEADER = [
+    "# Title : test",
+    f"# FTP root number 1 : {ROOT} ",
+    "# FTP root number 2 : ftp://b",
+    COLUMNS,
+]
 CHECKPOINT = "20220101000000"
 
 _TEXT, _TIME, _LEVELS = pa.string(), pa.timestamp("us", "UTC"), pa.list_(pa.float64())
 SCHEMAS = {
     "global_index": {"index_url": _TEXT, "byte_offset": pa.int64(), "line": _TEXT},
     "weekly_indexes": {"index_url": _TEXT, "modified": _TEXT, "content": _TEXT},
-    "index_polls": {"poll_id": pa.int64(), "index_url": _TEXT, "polled_at": _TIME, "modified": _TEXT},
+    "index_polls": {
+        "poll_id": pa.int64(),
+        "index_url": _TEXT,
+        "polled_at": _TIME,
+        "modified": _TEXT,
+    },
     "archive_files": {"path": _TEXT, "arrived_at": _TIME, "content": pa.binary()},
     "path_lists": {"list_name": _TEXT, "line": _TEXT},
     "progress_log": {"seq": pa.int64(), "progress": _TEXT},
@@ -46,12 +56,14 @@ SCHEMAS = {
 
 
 def add_rows(folder: Path | str, **tables: list) -> str:
-    """Add one file of rows, as tuples or dicts, to each named table. All tables are made to exist."""
+    """Add one file of rows, as tuples or dicts, to each named table. Others start empty."""
     for name, columns in SCHEMAS.items():
         table = Path(folder, f"{name}.parquet")
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            rows = [r if isinstance(r, dict) else dict(zip(columns, r)) for r in tables.get(name, [])]
+            rows = [
+                r if isinstance(r, dict) else dict(zip(columns, r)) for r in tables.get(name, [])
+            ]
             part = table / f"part-{len(list(table.iterdir()))}.parquet"
             pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), part)
     return str(folder)
@@ -113,7 +125,9 @@ def write_awkward(folder: Path) -> str:
             for n, (path, content) in enumerate(zip(paths, files.values()))
         ],
         "path_lists": [("all", path) for path in paths]
-        + [("odd", t) for t in (None, "", " ", f"\t{paths[0]} \0", paths[0], paths[1].upper(), "x")],
+        + [
+            ("odd", t) for t in (None, "", " ", f"\t{paths[0]} \0", paths[0], paths[1].upper(), "x")
+        ],
         "stored_profiles": numbered(_odd_records() + _drifters()),
         "progress_log": [(2, "20220701000000"), (3, CHECKPOINT), (1, "20200101000000")],
     }
@@ -165,7 +179,9 @@ def _files() -> dict[str, bytes | None]:
             scalar=Var("byte", (), -5, {"valid_min": ("double", [0])}),
             Temp=Var("int", ("N_HISTORY",), [1, 2, 3]),
         ),
-        "R9003_001": File({"N_PROF": 3}, {"DIRECTION": Var("char", ("N_PROF",), "ADA")}, {}, "N_PROF"),
+        "R9003_001": File(
+            {"N_PROF": 3}, {"DIRECTION": Var("char", ("N_PROF",), "ADA")}, {}, "N_PROF"
+        ),
         "R9003_002": File({}, {}),
         "R9003_003": File({"N_PROF": 2}, {}),
     }
@@ -194,12 +210,27 @@ def _by_profile_records(file: File) -> File:
 
 def _odd_lines(file: str) -> list[str]:
     """Lines that are garbled on purpose."""
-    unreal = ["20221301000000", "20230229000000", "20220101240000", "20220101000060", "00000101000000"]
+    unreal = [
+        "20221301000000",
+        "20230229000000",
+        "20220101240000",
+        "20220101000060",
+        "00000101000000",
+    ]
     return [
-        *(line(file, stamp) for stamp in [*unreal, "0" * 14, "9" * 14, CHECKPOINT, "15821010000000"]),
+        *(
+            line(file, stamp)
+            for stamp in [*unreal, "0" * 14, "9" * 14, CHECKPOINT, "15821010000000"]
+        ),
         *(line(file, stamp) for stamp in ("", "2022", "2" * 15, "٢" * 14, f"{CHECKPOINT} ")),
-        *(line(file, date=date) for date in ("", "x", "20230101000000", "20240229000000", unreal[0])),
-        *(line(file, latitude=text) for text in ("", "90", "90.001", "+1", "1.", "1e1", "NaN", " 1")),
+        *(
+            line(file, date=date)
+            for date in ("", "x", "20230101000000", "20240229000000", unreal[0])
+        ),
+        *(
+            line(file, latitude=text)
+            for text in ("", "90", "90.001", "+1", "1.", "1e1", "NaN", " 1")
+        ),
         *(line(file, institution=text) for text in ("", "vm", "VM ", '"VM', "\U0001f30a", "Ｖ")),
         line(file, date="20230101000000", institution="LATE"),
         line(file, latitude="", longitude=""),
@@ -247,7 +278,11 @@ def _snapshots(files: list[str]) -> list[tuple]:
         "",
         text(),
     ]
-    others = [text(*_odd_lines(files[0]), lines[0] + "\r\r"), "\n".join([COLUMNS, *lines]), text(*lines)]
+    others = [
+        text(*_odd_lines(files[0]), lines[0] + "\r\r"),
+        "\n".join([COLUMNS, *lines]),
+        text(*lines),
+    ]
     return [
         *(("week a", f"2022080{n}000000", content) for n, content in enumerate(contents, 1)),
         *(("week b", f"202208010{n}0000", content) for n, content in enumerate(others, 1)),
@@ -269,22 +304,45 @@ def _odd_records() -> list[dict]:
         {"pres": [10.0], "temp": [-2.5], "psal": [41.0]},
         {"pres": [20.0, 0.0, 20.0, 10.0, 10.0, -0.0], "temp": [1.0, 2.0, 9.0, NAN, 5.0, 6.0]},
         {"pres": [None, 5.0, NAN, 99999.0, 12000.0, 12000.5], "temp": [1.0, None, INF, 4.0, 5.0]},
-        {"pres": [5.0, 15.0], "temp": [10.0, 13.0, 10.0, 99999.0, 7.9, 10.0], "psal": [35.0, 1.0, 35.0]},
+        {
+            "pres": [5.0, 15.0],
+            "temp": [10.0, 13.0, 10.0, 99999.0, 7.9, 10.0],
+            "psal": [35.0, 1.0, 35.0],
+        },
         {"temp": [20.0, 20.0, 20.2, 19.8, 20.0], "psal": [99999.0] * 5},
         {"pres": [5.0, 15.0, 30.0, 30.0, 40.0], "temp": [-0.1, -0.1, -0.1, 9.0, 1.0]},
     ]
-    places = [(90.0, 180.0), (89.9, -10.0), (-90.0, 0.0), (0.0, 179.9), (0.0, -179.9), (-0.0, -180.0)]
+    places = [
+        (90.0, 180.0),
+        (89.9, -10.0),
+        (-90.0, 0.0),
+        (0.0, 179.9),
+        (0.0, -179.9),
+        (-0.0, -180.0),
+    ]
     places += [(90.001, 0.0), (NAN, 0.0), (0.0, 99999.0), (-60.0, -120.0), (30.0, 60.0), (0.0, 0.1)]
     times = [0.0, -0.001, 999998.999999999, 999999.0, NAN, INF, 25383.0, 25382.999999, 26297.999999]
     return [
         *(record("levels", n, **case) for n, case in enumerate(level_cases)),
         *(record("places", n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)),
-        *(record("mirror", n + 1, latitude=y, longitude=x - 0.05) for n, (y, x) in enumerate(places)),
+        *(
+            record("mirror", n + 1, latitude=y, longitude=x - 0.05)
+            for n, (y, x) in enumerate(places)
+        ),
         *(record("times", n, juld=juld) for n, juld in enumerate(times)),
-        *(record("gaps", n, juld=25000.0) for n in (-3, 0, 2, 3, 7, 99998, 99999, 200000, 2**31 - 1)),
+        *(
+            record("gaps", n, juld=25000.0)
+            for n in (-3, 0, 2, 3, 7, 99998, 99999, 200000, 2**31 - 1)
+        ),
         *(record("quiet", n, juld=j) for n, j in ((1, 100.0), (2, 130.0), (99999, 160.00002))),
-        *(record("missions", n, config_mission_number=m) for n, m in enumerate([1, None, 1, 2, 99999, 1])),
-        *(record(name, 1, project_name=name, platform_type=None) for name in ("", " ", "\U0001f30a", "Ｖ")),
+        *(
+            record("missions", n, config_mission_number=m)
+            for n, m in enumerate([1, None, 1, 2, 99999, 1])
+        ),
+        *(
+            record(name, 1, project_name=name, platform_type=None)
+            for name in ("", " ", "\U0001f30a", "Ｖ")
+        ),
         record("lost", 1, latitude=99999.0, project_name=None, float_serial_no='a"b,\\\né'),
         record("9001", 1),
         record("9001", 1, latitude=-0.0, temp=[NAN, 0.0, None]),
@@ -294,7 +352,10 @@ def _odd_records() -> list[dict]:
         record("9001", 2, date_update="20220602000000"),
         record("9001", 3, date_update="20230101000000"),
         record("9001", 4, date_update="20200101000000"),
-        *(record("stamps", 1, date_update=s) for s in ("", "x", "19491231235959", "20210230000000")),
+        *(
+            record("stamps", 1, date_update=s)
+            for s in ("", "x", "19491231235959", "20210230000000")
+        ),
     ]
 
 
@@ -305,7 +366,9 @@ def _drifters() -> list[dict]:
         north, east = chance.uniform(2, 4), 179 + chance.uniform(-1, 1)
         for cycle in range(45):
             north, east = north + chance.gauss(0, 0.2), east + chance.gauss(0.03, 0.2)
-            row = record(f"drift{number}", cycle, latitude=north, longitude=(east + 180) % 360 - 180)
+            row = record(
+                f"drift{number}", cycle, latitude=north, longitude=(east + 180) % 360 - 180
+            )
             row["juld"] += 300 + chance.uniform(0, 3)
             for name in ("temp", "psal"):
                 row[name] = [value + chance.gauss(0, 0.5) for value in row[name]]

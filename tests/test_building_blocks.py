@@ -50,13 +50,17 @@ def test_block_windows_equal_plain_windows(skewed, natural):
         "peak": (ordering.max_before(value), F.max(value).over(plain.rowsBetween(-600, -1))),
     }
     actual = ordering.over_blocks(blocks, ["group"], ["at"], **{n: p[0] for n, p in pairs.items()})
-    assert_same_rows(actual.drop(ordering.BLOCK), skewed.withColumns({n: p[1] for n, p in pairs.items()}))
+    assert_same_rows(
+        actual.drop(ordering.BLOCK), skewed.withColumns({n: p[1] for n, p in pairs.items()})
+    )
 
 
 @pytest.mark.parametrize("threshold", ["1000", "-1"])
 def test_first_rows_with_and_without_sparks_own_partial_limit(skewed, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
-    ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("at")))
+    ranked = skewed.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("group").orderBy("at"))
+    )
     assert_same_rows(first_rows(skewed, ["group"], ["at"], 9, "rank"), ranked.where("rank <= 9"))
 
 
@@ -92,7 +96,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     random.Random(2).shuffle(chain)
     star, ring = range(500, 600), range(700, 720)
     links = [*zip(chain, chain[1:]), *((550, n) for n in star), *zip(ring, [*ring[1:], ring[0]])]
-    expected = [(node, min(nodes)) for nodes in (chain, star, ring) for node in nodes if node != min(nodes)]
+    expected = [
+        (node, min(nodes)) for nodes in (chain, star, ring) for node in nodes if node != min(nodes)
+    ]
     assert_same_rows(connected_components(spark.createDataFrame(links)), expected)
 
 

@@ -12,7 +12,9 @@ from tests.support.netcdf_files import profile_file, write
 
 def test_jobs_lists_every_job(capsys):
     cli.main(["jobs"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())
+    assert [
+        line.split()[0] for line in capsys.readouterr().out.splitlines()
+    ] == list(catalog.jobs())
 
 
 def test_run_saves_a_jobs_result(spark, awkward, tmp_path):

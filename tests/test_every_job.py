@@ -4,13 +4,15 @@ import pytest
 
 from halocline.plans import catalog
 from tests.support import tables
+from tests.support.side_by_side import run_cases
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return tables.add_rows(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty = tables.add_rows(tmp_path_factory.mktemp("empty"))
+    return run_cases(request, lambda name: catalog.jobs()[name](spark, empty).collect())
 
 
 @pytest.mark.parametrize("name", catalog.jobs())
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert catalog.jobs()[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []

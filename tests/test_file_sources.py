@@ -3,10 +3,8 @@
 import os
 from urllib.parse import unquote
 
-from halocline.operators import file_contents, index, index_reports
 from halocline.plans import files, indexes
 from halocline.sources import text_files
-from halocline.sources.archive import UrlArchive, read_folder
 from tests.support import tables
 from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.netcdf_files import profile_file, write
@@ -28,9 +26,9 @@ def test_index_files_read_in_many_splits(spark, awkward, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     read = text_files.read_index_lines(spark, str(tmp_path))
     assert_same_rows(read.drop("index_url"), [(row["byte_offset"], row["line"]) for row in rows])
-    lines = index.classify_lines(read)
-    assert_same_rows(by_file_name(index_reports.line_numbers(lines)), numbers)
-    assert_same_rows(by_file_name(index.named_columns(lines).drop("position", "line")), table)
+    folder = {"text_path": str(tmp_path)}
+    assert_same_rows(by_file_name(indexes.index_line_numbers(spark, awkward, **folder)), numbers)
+    assert_same_rows(by_file_name(indexes.index_table(spark, awkward, **folder)), table)
 
 
 def test_index_file_with_carriage_returns(spark, tmp_path):
@@ -39,41 +37,49 @@ def test_index_file_with_carriage_returns(spark, tmp_path):
     assert_same_rows(read, [(0, "a"), (3, ""), (5, "b\rc"), (10, "d")])
 
 
-def test_snapshots_read_whole(spark, tmp_path):
+def test_snapshots_read_whole(spark, awkward, tmp_path):
     (tmp_path / "one.txt").write_bytes(b"# note\r\ninstitution,file\r\nVM,a\r\nVM,b\r\n,c")
     (tmp_path / "two.txt").write_bytes(b"file,institution\nd,OT\n")
     for name in ("one.txt", "two.txt"):
         os.utime(tmp_path / name, (1659357296, 1659357296))
-    lines = index.classify_snapshots(text_files.read_snapshots(spark, str(tmp_path)))
+    report = indexes.weekly_index_report(spark, awkward, text_path=str(tmp_path))
     expected = [
         ("one.txt", "20220801123456", "VM", 2, "VM"),
         ("one.txt", "20220801123456", None, 1, None),
         ("two.txt", "20220801123456", "OT", 1, "d"),
     ]
-    assert_same_rows(by_file_name(index_reports.institution_counts(lines)), expected)
+    assert_same_rows(by_file_name(report), expected)
 
 
-def test_folder_tree_and_path_list(spark, tmp_path):
-    deep = tmp_path / "tree" / "centre" / "float=1"
+def test_folder_tree_path_list_and_mirror(spark, awkward, tmp_path):
+    tree, whole = tmp_path / "tree", write(profile_file())
+    deep = tree / "vm" / "9001" / "profiles"
     deep.mkdir(parents=True)
-    for name, content in {"a.nc": write(profile_file()), "a.tmp": write(profile_file()), "b.nc": b"?"}.items():
-        (deep / name).write_bytes(content)
-    (tmp_path / "mine.txt").write_text(f" {deep}/a.nc \n\n{deep}/b.nc\n{deep}/c.nc\n")
+    sound = deep / "R9001_003D.nc"
+    for path, content in {sound: whole, deep / "a.tmp": whole, deep / "b.nc": b"?"}.items():
+        path.write_bytes(content)
+    (tmp_path / "mine.txt").write_text(f" {sound} \n\n{deep}/b.nc\n{deep}/c.nc\n")
 
-    series = file_contents.series(read_folder(spark, str(tmp_path / "tree")), "LONGITUDE")
-    assert_same_rows(series, [(f"file:{deep}/a.nc", [-18.032, -19.032])])
+    exported = files.folder_longitudes_export(spark, awkward, folder=str(tree)).drop("export")
+    assert_same_rows(exported, [(f"file:{sound}", 0, -18.032), (f"file:{sound}", 1, -19.032)] * 2)
 
-    listed = text_files.read_path_lists(spark, str(tmp_path / "mine.txt"))
-    positions = file_contents.positions_as_json(listed, UrlArchive())
-    expected = ("mine.txt", "a.nc", 2, "[-18.032,-19.032]", "[10.1234,11.1234]", -18.032, 11.1234)
-    assert_same_rows(positions, [expected])
+    positions = files.listed_longitudes_json(spark, awkward, text_path=str(tmp_path / "mine.txt"))
+    arrays = "[-18.032,-19.032]", "[10.1234,11.1234]"
+    assert_same_rows(positions, [("mine.txt", sound.name, 2, *arrays, -18.032, 11.1234)])
+
+    fetched = files.fetch_files(spark, awkward, mirror=str(tree)).where("status = 'fetched'")
+    assert_same_rows(fetched.select("path", "n_bytes").distinct(), [(str(sound), len(whole))])
 
 
 def test_indexes_without_a_root_are_reported_unless_a_mirror_is_given(spark, awkward, tmp_path):
     indexes.index_entries(spark, awkward, output=str(tmp_path))
     rootless = [tuple(row.values()) for row in tables.read_rows(tmp_path, "rootless_indexes")]
     expected = [("no root", None), ("empty root", None), ("no colon", None)]
-    expected += [("week a", "20220803000000"), ("week a", "20220806000000"), ("week b", "20220801020000")]
+    expected += [
+        ("week a", "20220803000000"),
+        ("week a", "20220806000000"),
+        ("week b", "20220801020000"),
+    ]
     assert_same_rows(rootless, expected)
 
     mirrored = indexes.index_entries(spark, awkward, root="/mirror")

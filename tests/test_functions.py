@@ -23,7 +23,9 @@ def evaluate(spark):
 
 
 def test_stamps_compare_like_the_times_they_name(evaluate):
-    pairs = list(product([stamps.BEFORE_ALL, "20191231235959", "20200101000000", "20200101000001"], repeat=2))
+    pairs = list(
+        product([stamps.BEFORE_ALL, "20191231235959", "20200101000000", "20200101000001"], repeat=2)
+    )
     for comparison in (operator.lt, operator.le, operator.eq, operator.ge, operator.gt):
         assert evaluate(comparison, *pairs) == [comparison(int(a), int(b)) for a, b in pairs]
     assert evaluate(stamps.compare, *pairs) == [(a > b) - (a < b) for a, b in pairs]
@@ -53,7 +55,12 @@ def test_json_arrays_are_valid_json(evaluate):
 
 def test_distances_from_a_millimetre_to_the_antipode(evaluate):
     degree = math.pi * 6371 / 180
-    legs = [(5.0, 5.0, 5.0, 5.0), (0.0, 0.0, 0.0, 1e-8), (0.0, 179.5, 0.0, -179.5), (10.0, 0.0, -10.0, 180.0)]
+    legs = [
+        (5.0, 5.0, 5.0, 5.0),
+        (0.0, 0.0, 0.0, 1e-8),
+        (0.0, 179.5, 0.0, -179.5),
+        (10.0, 0.0, -10.0, 180.0),
+    ]
     expected = [0, degree * 1e-8, degree, degree * 180]
     assert evaluate(geo.distance_km, *legs) == pytest.approx(expected, abs=1e-9)
 

@@ -24,7 +24,9 @@ def simplified_by_hand(data_dir):
         return abs(point - start - min(1, max(0, along)) * (end - start))
 
     def between(points, first, last):
-        distances = {i: distance(points[i], points[first], points[last]) for i in range(first + 1, last)}
+        distances = {
+            i: distance(points[i], points[first], points[last]) for i in range(first + 1, last)
+        }
         if (greatest := max(distances.values(), default=0)) <= 0.25:
             return set()
         pivot = min(i for i, found in distances.items() if found >= greatest - 1e-9)
@@ -49,7 +51,9 @@ def test_tracks_too_long_for_one_task_keep_the_same_points(spark, tmp_path):
     # Equal peaks tie, the loop ends where it began, and the last float circles the globe.
     shapes = {
         "peaks": [(n / 4, float(n in (20, 40, 60))) for n in range(80)],
-        "loop": [(math.cos(n % 60 * math.pi / 30), math.sin(n % 60 * math.pi / 30)) for n in range(61)],
+        "loop": [
+            (math.cos(n % 60 * math.pi / 30), math.sin(n % 60 * math.pi / 30)) for n in range(61)
+        ],
         "around": [((n * 17.0) % 360 - 180, n * n / 200) for n in range(70)],
     }
     rows = [
@@ -63,7 +67,10 @@ def test_tracks_too_long_for_one_task_keep_the_same_points(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "operator"), [("cycle_gaps", fleet.missing_cycles), ("mission_periods", fleet.missions)]
+    ("name", "operator"), [
+        ("cycle_gaps", fleet.missing_cycles),
+        ("mission_periods", fleet.missions),
+    ]
 )
 def test_series_of_cycles_across_many_blocks(spark, realistic, name, operator):
     actual = operator(read_records(spark, realistic), cycles_per_block=3)
@@ -87,7 +94,9 @@ def test_proximity_with_a_tethered_platform_a_crowd_and_copies(spark, tmp_path,
     rows = [near("tethered", n, 22.4, -37.5, 0.05) for n in range(600)]
     rows += [near(f"crowd{n}", 1, -40, 100, 1) for n in range(500)]
     rows += [near(f"lone{n}", 1, 0, 0, 89) for n in range(60)]
-    rows += [record(f"copy{n // 2}", n, juld=25020.0, latitude=22.0, longitude=-37.5) for n in range(12)]
+    rows += [
+        record(f"copy{n // 2}", n, juld=25020.0, latitude=22.0, longitude=-37.5) for n in range(12)
+    ]
     rows += [record(f"edge{n}", 1, juld=juld) for n, juld in enumerate([10.0, 20.0, 30.000001])]
     data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows))
     actual = getattr(analyses, name)(spark, data_dir)
@@ -95,7 +104,8 @@ def test_proximity_with_a_tethered_platform_a_crowd_and_copies(spark, tmp_path,
 
 
 def test_grid_gap_fill(spark, data_dir):
-    statement = """SELECT month, floor(map_lat)::INT, floor(map_lon)::INT, avg(surface_temp), count(*)
+    statement = """
+        SELECT month, floor(map_lat)::INT, floor(map_lon)::INT, avg(surface_temp), count(*)
         FROM surface_fixes GROUP BY ALL"""
     rows = as_tuples(duck.query(data_dir, sql.with_shared_terms(statement)))
     sampled, counts = ({row[:3]: row[n] for row in rows} for n in (3, 4))
@@ -103,7 +113,12 @@ def test_grid_gap_fill(spark, data_dir):
     for sweep in range(1, 9):
         offers = defaultdict(list)
         for (month, north, east), temp in temps.items():
-            for y, x in ((north + 1, east), (north - 1, east), (north, east + 1), (north, east - 1)):
+            for y, x in (
+                (north + 1, east),
+                (north - 1, east),
+                (north, east + 1),
+                (north, east - 1),
+            ):
                 if -90 <= y < 90:
                     offers[month, y, (x + 180) % 360 - 180].append(temp)
         temps = {cell: sum(values) / len(values) for cell, values in offers.items()} | sampled
@@ -119,7 +134,9 @@ def test_approx_coverage(spark, data_dir):
             count(DISTINCT platform_number)
         FROM records WHERE observed_at IS NOT NULL AND has_position
         GROUP BY GROUPING SETS ((y, x, t), (y, x), (t))"""
-    exact = {r[:3]: r[3:] for r in as_tuples(duck.query(data_dir, sql.with_shared_terms(statement)))}
+    exact = {
+        r[:3]: r[3:] for r in as_tuples(duck.query(data_dir, sql.with_shared_terms(statement)))
+    }
     estimated = as_tuples(analyses.approx_coverage(spark, data_dir))
     assert_same_rows([row[:4] for row in estimated], [(*key, n[0]) for key, n in exact.items()])
     for row in estimated:
@@ -130,7 +147,8 @@ def test_approx_coverage(spark, data_dir):
 def test_approx_level_quantiles(spark, data_dir):
     statement = """
         SELECT floor(map_lat / 10) * 10 AS lat, floor(l.pres / 100) * 100 AS depth, l.temp, l.psal
-        FROM current_profiles JOIN levels l USING (platform_number, cycle_number) WHERE has_position"""
+        FROM current_profiles JOIN levels l USING (platform_number, cycle_number)
+        WHERE has_position"""
     stacked = duck.with_terms(data_dir, statement).melt(["lat", "depth"]).dropna()
     groups = {key: sorted(g.value) for key, g in stacked.groupby(["variable", "lat", "depth"])}
     rows = as_tuples(analyses.approx_level_quantiles(spark, data_dir))
@@ -140,7 +158,9 @@ def test_approx_level_quantiles(spark, data_dir):
         assert row[3:6] == (n := len(values), values[0], values[-1])
         assert sorted(row[6:]) == list(row[6:])
         for q, estimate in zip((0.05, 0.5, 0.95), row[6:]):
-            assert estimate in values[max(0, math.floor((q - 0.01) * n) - 1) : math.ceil((q + 0.01) * n)]
+            assert estimate in values[
+                max(0, math.floor((q - 0.01) * n) - 1) : math.ceil((q + 0.01) * n)
+            ]
 
 
 def test_map_sample_draws_the_right_number_of_real_fixes(spark, data_dir):
@@ -173,8 +193,9 @@ def test_region_that_does_not_cross_the_date_line(spark, realistic):
     period = datetime(2020, 1, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
     region = levels.Region(0, 40, -60, 20, *period, 100, 900)
     statement = f"""FROM ({sql.statement("profile_levels")})
-        WHERE latitude BETWEEN 0 AND 40 AND longitude BETWEEN -60 AND 20 AND year(observed_at) = 2020
-            AND pres BETWEEN 100 AND 900 AND coalesce(temp, psal) IS NOT NULL"""
+        WHERE latitude BETWEEN 0 AND 40 AND longitude BETWEEN -60 AND 20
+            AND year(observed_at) = 2020 AND pres BETWEEN 100 AND 900
+            AND coalesce(temp, psal) IS NOT NULL"""
     expected = duck.query(realistic, statement)
     assert expected.num_rows > 0
     assert_same_rows(analyses.region_extract(spark, realistic, region=region), expected)
@@ -196,6 +217,8 @@ def test_density_and_heat_content(spark, data_dir):
         return float(degrees_by_decibars) * 1e4 / 9.80665 * 3991.87 / 1e9
 
     curves = duck.with_terms(data_dir, "FROM points WHERE quantity = 'temp' ORDER BY pres")
-    found = {tuple(row.values())[:2]: (row["heat_above_300"], row["heat_above_700"]) for row in rows}
+    found = {
+        tuple(row.values())[:2]: (row["heat_above_300"], row["heat_above_700"]) for row in rows
+    }
     for key, points in curves.groupby(["platform_number", "cycle_number"]):
         assert found[key] == pytest.approx((heat(points, 300), heat(points, 700)))

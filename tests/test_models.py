@@ -29,7 +29,9 @@ def complete_vectors(data_dir, quantities, pressures):
 
 def great_circle_km(lat_a, lon_a, lat_b, lon_b):
     a, b, east = np.radians(lat_a), np.radians(lat_b), np.radians(lon_b - lon_a)
-    across = np.hypot(np.cos(b) * np.sin(east), np.cos(a) * np.sin(b) - np.sin(a) * np.cos(b) * np.cos(east))
+    across = np.hypot(
+        np.cos(b) * np.sin(east), np.cos(a) * np.sin(b) - np.sin(a) * np.cos(b) * np.cos(east)
+    )
     return 6371 * np.arctan2(across, np.sin(a) * np.sin(b) + np.cos(a) * np.cos(b) * np.cos(east))
 
 
@@ -50,7 +52,9 @@ def test_water_mass_clusters(spark, data_dir, realistic):
 
 
 def test_identical_profiles_form_one_cluster_and_have_no_modes(spark, tmp_path):
-    data_dir = tables.add_rows(tmp_path, stored_profiles=numbered([record("a", n) for n in range(7)]))
+    data_dir = tables.add_rows(
+        tmp_path, stored_profiles=numbered([record("a", n) for n in range(7)])
+    )
     clusters = learning.water_mass_clusters(spark, data_dir).select("cluster", "distance")
     assert_same_rows(clusters, [(0, 0.0)] * 7)
     assert learning.temperature_modes(spark, data_dir).isEmpty()
@@ -61,9 +65,19 @@ def test_temperature_modes(spark, data_dir):
     _, spreads, vectors = np.linalg.svd(temps - temps.mean(), full_matrices=False)
     variances = spreads**2 / (len(temps) - 1)
     expected = [
-        (mode + 1, pres, loading, variances[mode], variances[mode] / variances.sum(), mean, len(temps))
+        (
+            mode + 1,
+            pres,
+            loading,
+            variances[mode],
+            variances[mode] / variances.sum(),
+            mean,
+            len(temps),
+        )
         for mode, vector in enumerate(vectors[:3])
-        for (pres, mean), loading in zip(temps.mean().items(), vector * np.sign(max(vector, key=abs)))
+        for (pres, mean), loading in zip(
+            temps.mean().items(), vector * np.sign(max(vector, key=abs))
+        )
     ]
     assert_same_rows(learning.temperature_modes(spark, data_dir), expected, tolerance=1e-8)
 
@@ -92,7 +106,9 @@ def test_salinity_model(spark, data_dir, realistic):
     assert_same_rows(found[usable.columns].values.tolist(), usable[held_out].values.tolist())
     assert found.predicted_psal.between(2, 41).all()
     naive_error = (found.psal - usable[~held_out].psal.mean()).abs().mean()
-    assert data_dir != realistic or (found.psal - found.predicted_psal).abs().mean() < naive_error / 4
+    assert data_dir != realistic or (
+        found.psal - found.predicted_psal
+    ).abs().mean() < naive_error / 4
 
 
 def test_salinity_model_never_sees_held_out_salinity(spark, realistic, tmp_path):
@@ -127,11 +143,15 @@ def test_ocean_code_model(spark, data_dir, realistic):
     statement = """
         SELECT index_url, place, CASE WHEN fields[5] IN ('A', 'I', 'P') THEN fields[5] END AS ocean
         FROM global_entries
-        WHERE regexp_full_match(fields[3] || ',' || fields[4], '-?[0-9]+([.][0-9]+)?,-?[0-9]+([.][0-9]+)?')
-            AND abs(try_cast(fields[3] AS DOUBLE)) <= 90 AND abs(try_cast(fields[4] AS DOUBLE)) <= 180
+        WHERE regexp_full_match(fields[3], '-?[0-9]+([.][0-9]+)?')
+            AND regexp_full_match(fields[4], '-?[0-9]+([.][0-9]+)?')
+            AND abs(try_cast(fields[3] AS DOUBLE)) <= 90
+            AND abs(try_cast(fields[4] AS DOUBLE)) <= 180
             AND (ocean IS NULL OR fields[2][-1] IN ('0', '5'))"""
     found = frame(learning.ocean_code_model(spark, data_dir))
-    assert_same_rows(found.values[:, :3].tolist(), duck.with_terms(data_dir, statement).values.tolist())
+    assert_same_rows(
+        found.values[:, :3].tolist(), duck.with_terms(data_dir, statement).values.tolist()
+    )
     assert set(found.predicted_ocean) <= set("AIP")
     known = found.dropna()
     assert (known.ocean == known.predicted_ocean).mean() > 0.95
@@ -146,21 +166,28 @@ def test_next_position_forecast(spark, data_dir, realistic):
     due = duck.with_terms(data_dir, statement).set_index(KEY).sort_index()
     found = frame(learning.next_position_forecast(spark, data_dir)).set_index(KEY).sort_index()
     assert found[["latitude", "longitude"]].equals(due[["latitude", "longitude"]])
-    assert (found.predicted_latitude.abs() <= 90).all() and (found.predicted_longitude.abs() <= 180).all()
+    assert (found.predicted_latitude.abs() <= 90).all() and (
+        found.predicted_longitude.abs() <= 180
+    ).all()
     actual = due.latitude, due.longitude
     errors = great_circle_km(found.predicted_latitude, found.predicted_longitude, *actual)
     assert np.allclose(found.error_km, errors, rtol=0, atol=1e-7)
-    assert np.allclose(found.stay_error_km, great_circle_km(due.last_lat, due.last_lon, *actual), rtol=0, atol=1e-7)
+    assert np.allclose(
+        found.stay_error_km, great_circle_km(due.last_lat, due.last_lon, *actual), rtol=0, atol=1e-7
+    )
     assert data_dir != realistic or found.error_km.median() < 0.7 * found.stay_error_km.median()
 
 
 def test_a_forecast_does_not_depend_on_its_own_or_later_positions(spark, realistic, tmp_path):
     original = frame(learning.next_position_forecast(spark, realistic)).set_index(KEY)
     rows = tables.read_rows(realistic, "stored_profiles")
-    moved = [r | {"latitude": -r["latitude"]} if r["juld"] >= FORECAST_START_JULD else r for r in rows]
+    moved = [
+        r | {"latitude": -r["latitude"]} if r["juld"] >= FORECAST_START_JULD else r for r in rows
+    ]
     data_dir = tables.add_rows(tmp_path, stored_profiles=moved)
     changed = frame(learning.next_position_forecast(spark, data_dir)).set_index(KEY)
-    statement = f"""SELECT platform_number, first(cycle_number ORDER BY juld, cycle_number) AS cycle_number
+    statement = f"""
+        SELECT platform_number, first(cycle_number ORDER BY juld, cycle_number) AS cycle_number
         FROM fixes WHERE juld >= {FORECAST_START_JULD} GROUP BY 1"""
     firsts = duck.with_terms(realistic, statement).set_index(KEY).index.intersection(original.index)
     assert len(firsts) > 3
@@ -202,12 +229,18 @@ def test_objective_analysis_map_accounts_for_every_profile(spark, data_dir):
         WHERE i.pres IN (10, 500) GROUP BY 1"""
     maps = frame(learning.objective_analysis_map(spark, data_dir))
     counts = maps.groupby(["pres", "variable"]).n_profiles.sum().reset_index()
-    assert_same_rows(counts.values.tolist(), duck.with_terms(data_dir, statement).melt("pres").values.tolist())
+    assert_same_rows(
+        counts.values.tolist(), duck.with_terms(data_dir, statement).melt("pres").values.tolist()
+    )
     assert np.isfinite(maps.value).all() and (maps.error >= 0).all()
 
 
 def test_salinity_drift_is_found_and_corrected(spark, tmp_path):
-    chance, drifts = random.Random(8), {"salty": 0.1, "fresh": -0.04, **dict.fromkeys("abcdefghij", 0.0)}
+    chance, drifts = random.Random(8), {
+        "salty": 0.1,
+        "fresh": -0.04,
+        **dict.fromkeys("abcdefghij", 0.0),
+    }
     rows = [record("alone", cycle, latitude=-50.0) for cycle in range(20)]
     for platform, drift in drifts.items():
         for cycle in range(60):

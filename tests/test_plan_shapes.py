@@ -35,13 +35,20 @@ def test_files_are_decoded_once_and_their_bytes_never_move(spark, realistic, pla
 
 
 @pytest.mark.parametrize(
-    "job", [indexes.index_table, files.variable_catalog, files.latest_calibrations, files.best_value_levels]
+    "job", [
+        indexes.index_table,
+        files.variable_catalog,
+        files.latest_calibrations,
+        files.best_value_levels,
+    ]
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, realistic, plan_of, job):
     assert not operators(plan_of(job(spark, realistic)), "Exchange")
 
 
-@pytest.mark.parametrize("job", [analyses.standard_levels, analyses.level_checks, analyses.mixed_layer_depth])
+@pytest.mark.parametrize(
+    "job", [analyses.standard_levels, analyses.level_checks, analyses.mixed_layer_depth]
+)
 def test_work_along_a_profile_is_native_and_needs_one_shuffle(spark, realistic, plan_of, job):
     plan = plan_of(job(spark, realistic))
     assert len(operators(plan, "Exchange")) == 1

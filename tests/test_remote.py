@@ -99,7 +99,9 @@ def test_synchronise_with_a_server_and_a_database(spark, tmp_path, monkeypatch):
         documents = read_documents(spark, collection)
         assert_same_rows(documents, store.profiles().select(documents.columns))
         assert_same_rows(store.read(SKIPPED_FILES).select("path"), [(f"{tables.ROOT}/gone.nc",)])
-        return sorted(row.platform_number for row in documents.collect()), database.load_progress(spark)
+        return sorted(
+            row.platform_number for row in documents.collect()
+        ), database.load_progress(spark)
 
     assert run() == (["a", "b"], "20220401000000")
     assert run() == (["a", "b"], "20220401000000")
@@ -137,4 +139,6 @@ def test_following_a_mirror_keeps_running_and_sees_a_listing_rewritten_in_place(
 
     once = ProfileStore(spark, str(tmp_path / "once"))
     weekly.load_newest(feed, once)
-    assert_same_rows(once.profiles().select("platform_number", "modified"), [("b", "19700101000002")])
+    assert_same_rows(
+        once.profiles().select("platform_number", "modified"), [("b", "19700101000002")]
+    )

@@ -3,24 +3,37 @@
 import pytest
 
 from halocline.plans import catalog, sql
+from tests.conftest import LIKE_A_CLUSTER
 from tests.support import duck
 from tests.support.compare import assert_same_rows
+from tests.support.side_by_side import run_cases
 
 
-def assert_matches_statement(spark, data_dir, name):
-    actual = catalog.jobs()[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def on_realistic(request, spark, realistic):
+    return run_cases(request, lambda name: catalog.jobs()[name](spark, realistic).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    session = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        session.conf.set(key, value)
+    return run_cases(request, lambda name: catalog.jobs()[name](session, awkward).toArrow())
+
+
+def assert_matches_statement(actual, data_dir, name):
     expected = duck.query(data_dir, sql.statement(name))
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_realistic_tables(spark, realistic, name):
-    assert_matches_statement(spark, realistic, name)
+def test_on_realistic_tables(on_realistic, realistic, name):
+    assert_matches_statement(on_realistic[name].result(), realistic, name)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", sql.names())
-def test_on_odd_rows_in_many_partitions(spark, awkward, name):
-    assert_matches_statement(spark, awkward, name)
+def test_on_odd_rows_in_many_partitions(on_awkward, awkward, name):
+    assert_matches_statement(on_awkward[name].result(), awkward, name)
