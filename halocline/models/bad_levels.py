@@ -5,15 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions.measurements import is_valid
+from halocline.models.binning import feature_vector, log_bin, weighted_examples
 from halocline.operators.file_contents import GOOD_FLAGS, complete_files
-from halocline.operators.relational import unnest
 from halocline.sources.variables import first_profile
-from halocline.workspace import materialize
 
 # The quality flags of doubtful and of bad values.
 BAD_FLAGS = ("3", "4")
@@ -27,9 +26,9 @@ def flagged_profiles(files: DataFrame) -> DataFrame:
 
 
 def described_levels(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per level with valid `pres` and `temp`, with `features` from its neighbours.
+    """One row per level with valid `pres` and `temp`, with `bins` for how it stands out.
 
-    Rows with `flags` also get each level's `flag`, on which no feature depends.
+    Rows with `flags` also get each level's `flag`, on which no bin depends.
     """
     flags = F.col("flags") if "flags" in rows.columns else F.array().cast("array<string>")
     numbered = F.transform(
@@ -42,16 +41,11 @@ def described_levels(rows: DataFrame, *kept: str) -> DataFrame:
         ),
     )
     valid = F.filter(numbered, lambda at: is_valid("pres", at.pres) & is_valid("temp", at.temp))
-    here, size = F.col("here"), F.size("here")
-    padded = F.concat(F.array(F.lit(None), F.lit(None)), here)
-    shifted = {
-        name: F.slice(padded, start, size)
-        for name, start in (("two_above", 1), ("above", 2), ("below", 4), ("two_below", 5))
-    }
-    spread = F.array_max("here.temp") - F.array_min("here.temp")
-    arrays = rows.select(*kept, valid.alias("here")).withColumns({**shifted, "spread": spread})
-    return unnest(arrays, ["here", *shifted], "place").select(
-        *kept, "here.level", "here.flag", _features().alias("features")
+    spread = F.array_max("valid.temp") - F.array_min("valid.temp")
+    arrays = rows.select(*kept, valid.alias("valid")).withColumn("spread", spread)
+    exploded = arrays.select("*", F.posexplode_outer("valid").alias("place", "here"))
+    return exploded.dropna(subset="place").select(
+        *kept, "here.level", "here.flag", F.struct(*_bins()).alias("bins")
     )
 
 
@@ -71,36 +65,48 @@ class BadLevelModel:
     @classmethod
     def fit(cls, labelled: DataFrame, depth: int = 8, seed: int = 1) -> BadLevelModel:
         """Learn from labelled levels."""
-        label = F.col("flagged_bad").cast("double").alias("label")
-        examples = materialize(labelled.select("features", label))
-        if examples.where(F.col("label") == 1).isEmpty():
+        merged = weighted_examples(labelled, _bins_of(labelled), F.col("flagged_bad").cast("int"))
+        if merged.where(F.col("mean") > 0).isEmpty():
             return cls(None)
-        learner = DecisionTreeClassifier(
-            maxDepth=depth, maxBins=256, minInstancesPerNode=3, seed=seed
-        )
-        return cls(learner.fit(examples))
+        n_bad = F.round(F.col("mean") * F.col("weight"))
+        by_class = F.posexplode(F.array(F.col("weight") - n_bad, n_bad)).alias("label", "n")
+        learner = DecisionTreeClassifier(weightCol="n", maxDepth=depth, maxBins=64, seed=seed)
+        return cls(learner.fit(merged.select("features", by_class).where(F.col("n") > 0)))
 
     def predict(self, described: DataFrame) -> DataFrame:
-        """Swap the `features` of described levels for a `score` and `predicted_bad`."""
+        """Swap the `bins` of described levels for a `score` and `predicted_bad`."""
         if self.tree is None:
             scored = described.withColumn("score", F.lit(0.0))
         else:
             chance = vector_to_array(F.col("probability"))[1]
-            scored = self.tree.transform(described).withColumn("score", chance)
+            with_features = described.select("*", feature_vector(_bins_of(described)))
+            scored = self.tree.transform(with_features).withColumn("score", chance)
         verdict = (F.col("score") >= self.threshold).alias("predicted_bad")
-        return scored.select(*described.drop("features").columns, "score", verdict)
-
-
-def _features() -> Column:
-    def step(upper: str, lower: str, quantity: str = "temp") -> Column:
-        return F.coalesce(F.col(lower)[quantity] - F.col(upper)[quantity], F.lit(0.0))
-
-    into, out = step("above", "here"), step("here", "below")
-    before, after = step("two_above", "above"), step("below", "two_below")
-    # How far the value lies outside the interval between its two neighbours.
-    spike = (F.abs(into) + F.abs(out) - F.abs(into + out)) / 2
-    # Next to a spike the steps are large too, but there a step further out is as large.
-    roughness = F.greatest(F.abs(into), F.abs(out)) - F.greatest(F.abs(before), F.abs(after))
-    pressure_steps = step("above", "here", "pres"), step("here", "below", "pres")
-    context = "here.pres", "here.temp", "spread"
-    return array_to_vector(F.array(spike, roughness, into, out, *pressure_steps, *context))
+        return scored.select(*described.drop("bins").columns, "score", verdict)
+
+
+def _bins() -> list[Column]:
+    def step(below: int, quantity: str = "temp") -> Column:
+        """The change into the valid level that lies so many places below; 0 beyond the ends."""
+        upper, lower = (F.get("valid", F.col("place") + n) for n in (below - 1, below))
+        return F.coalesce(lower[quantity] - upper[quantity], F.lit(0.0))
+
+    into, out = step(0), step(1)
+    degrees = {
+        # How far the value lies outside the interval between its two neighbours.
+        "spike": (F.abs(into) + F.abs(out) - F.abs(into + out)) / 2,
+        # Beside a spike one step is large too, but there the next step out is just as large.
+        "excess": F.greatest(F.abs(into) - F.abs(step(-1)), F.abs(out) - F.abs(step(2))),
+        "into": into,
+        "out": out,
+    }
+    return [
+        *(log_bin(value, 0.1, 2).alias(name) for name, value in degrees.items()),
+        log_bin(F.col("spread"), 0.001, 0.25).alias("spread"),
+        log_bin(F.col("here.pres"), 50, 1).alias("depth"),
+        *(F.signum(step(n, "pres")).alias(f"descent_{n}") for n in (0, 1)),
+    ]
+
+
+def _bins_of(described: DataFrame) -> list[Column]:
+    return [F.col("bins")[name] for name in described.select("bins.*").columns]

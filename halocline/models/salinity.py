@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions.measurements import DAYS_PER_YEAR, VALID_RANGES
+from halocline.models.binning import feature_vector, linear_bin, log_bin, weighted_examples
 from halocline.operators import levels, profiles
 from halocline.operators.profiles import PROFILE_KEY
-from halocline.workspace import materialize
 
 _TYPICAL_SALINITY = 35.0
 
@@ -34,9 +32,14 @@ class SalinityModel:
     @classmethod
     def fit(cls, rows: DataFrame, depth: int = 10, seed: int = 1) -> SalinityModel:
         """Learn from the usable levels that have a salinity."""
-        examples = materialize(rows.dropna(subset="psal").select(_features(), "psal"))
+        examples = weighted_examples(rows.dropna(subset="psal"), _bins(), F.col("psal"))
         learner = DecisionTreeRegressor(
-            labelCol="psal", maxDepth=depth, maxBins=64, minInstancesPerNode=10, seed=seed
+            labelCol="mean",
+            weightCol="weight",
+            maxDepth=depth,
+            maxBins=128,
+            minInstancesPerNode=3,
+            seed=seed,
         )
         return cls(None if examples.isEmpty() else learner.fit(examples))
 
@@ -46,10 +49,17 @@ class SalinityModel:
             return rows.withColumn("predicted_psal", F.lit(_TYPICAL_SALINITY))
         lowest, highest = map(F.lit, VALID_RANGES["psal"])
         predicted = F.greatest(lowest, F.least(highest, "prediction")).alias("predicted_psal")
-        return self.tree.transform(rows.select("*", _features())).select(*rows.columns, predicted)
+        scored = self.tree.transform(rows.select("*", feature_vector(_bins())))
+        return scored.select(*rows.columns, predicted)
 
 
-def _features() -> Column:
-    summer = F.sin(F.col("juld") * (2 * math.pi / DAYS_PER_YEAR)) * F.signum("latitude")
-    values = F.array("pres", "temp", "latitude", F.abs("latitude"), "longitude", summer)
-    return array_to_vector(values).alias("features")
+def _bins() -> list[Column]:
+    latitude = F.col("latitude")
+    return [
+        log_bin(F.col("pres"), 50, 3),
+        linear_bin(F.col("temp"), 1),
+        linear_bin(latitude, 2),
+        linear_bin(F.abs(latitude), 2),
+        linear_bin(F.col("longitude"), 5),
+        linear_bin(F.col("juld") % DAYS_PER_YEAR, DAYS_PER_YEAR / 2),
+    ]

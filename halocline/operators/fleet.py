@@ -13,7 +13,7 @@ from halocline.operators import ordering, profiles
 from halocline.operators.profiles import PROFILE_KEY
 from halocline.workspace import materialize
 
-_CYCLES_PER_BLOCK = 2**16
+_CYCLES_PER_BLOCK = 2**12
 
 
 def summaries(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from halocline.operators.index import INDEX_KEY
 from halocline.operators.relational import first_rows
 
 
-def line_numbers(lines: DataFrame, block_bytes: int = 2**23) -> DataFrame:
+def line_numbers(lines: DataFrame, block_bytes: int = 2**20) -> DataFrame:
     """Number the lines of large listings from 0, in blocks of `block_bytes` of each file."""
     blocks = lines.withColumn(ordering.BLOCK, F.floor(F.col("position") / block_bytes))
     numbered = ordering.over_blocks(

@@ -53,7 +53,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that are added to it."""
-    # The file source takes a single file only if it is named by a pattern.
+    # The file source takes a single file only by a pattern, and a pattern may silently match
+    # nothing. Opening the table in batch first raises the usual error for a wrong folder.
+    read_table(spark, data_dir, name)
     pattern = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     return reader.parquet(pattern)

@@ -4,7 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from halocline.plans import loads, streams
 from halocline.sources.ledger import Ledger, Table
@@ -57,6 +57,11 @@ def test_three_shuffled_deliveries_with_two_crashes_equal_one_batch(spark, awkwa
     assert Ledger(spark, output).version == 3
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_latest_positions(spark, str(tmp_path))
+
+
 def test_keyed_table_replaces_rows_across_appends_and_rewrites(spark, tmp_path):
     keyed = KeyedTable(Table("scores", "name string, score int"), ["name"], max_parts=2)
     ledger, expected = Ledger(spark, str(tmp_path)), {}
