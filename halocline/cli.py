@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--root", metavar="URL", help="a mirror that replaces the listings' root")
     sync.add_argument("--bucket-size", type=int, default=DEFAULT_BUCKET_SIZE)
     sync.add_argument("--buckets-per-load", type=int, help="buckets between two checkpoints")
+    sync.add_argument("--retry-skipped", action="store_true", help="first retry skipped files")
     sync.add_argument("--connections", type=int, help="the number of parallel downloads")
     sync.add_argument("--netrc", metavar="FILE", help="FTP logins; the default is anonymous")
     sync.add_argument(
@@ -92,6 +93,7 @@ def _sync(options: argparse.Namespace, spark: SparkSession | None) -> None:
         bucket_size=options.bucket_size,
         buckets_per_load=options.buckets_per_load,
         database=database,
+        retry_skipped=options.retry_skipped,
     )
     print(f"The store is loaded up to {store.progress}.")
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halocline.loading.store import REJECTED_LINES, Load, ProfileStore
+from halocline.loading.store import Load, ProfileStore
 from halocline.operators import buckets, index
 from halocline.operators.relational import join_lookup
 from halocline.sources.feeds import Feed
@@ -46,7 +46,7 @@ def written_loads(
 
     load = store.begin()
     if pending.isEmpty():
-        if not index.rejected_lines(lines).subtract(store.read(REJECTED_LINES)).isEmpty():
+        if not store.unreported(lines).isEmpty():
             load.report_rejected(lines)
             yield load
         return

@@ -52,6 +52,13 @@ class ProfileStore(Ledger):
         """All stored rows, or those written after a version."""
         return self.read(self.table, since)
 
+    def unreported(self, lines: DataFrame) -> DataFrame:
+        """The classified lines that cannot be loaded and that no load has reported yet."""
+        rejected = index.rejected_lines(lines)
+        if not self.parts(REJECTED_LINES):
+            return rejected
+        return rejected.subtract(self.read(REJECTED_LINES))
+
     def begin(self) -> Load:
         return Load(self)
 
@@ -104,9 +111,7 @@ class Load(Transaction):
 
     def report_rejected(self, lines: DataFrame) -> None:
         """Report the classified lines that cannot be loaded, unless an earlier load has."""
-        self.append(
-            REJECTED_LINES, index.rejected_lines(lines).subtract(self.store.read(REJECTED_LINES))
-        )
+        self.append(REJECTED_LINES, self.store.unreported(lines))
 
     def advance_to(self, stamp: str | None) -> None:
         """Move the checkpoint forward to a stamp. It never moves back."""

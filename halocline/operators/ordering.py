@@ -69,11 +69,12 @@ def group_sum(value: Column) -> Carried:
 
 def max_before(value: Column) -> Carried:
     """The greatest value among the earlier rows; null without one."""
-    return Carried(
-        lambda order: F.max(value),
-        lambda summary, blocks: F.max(summary).over(_up_to(blocks, -1)),
-        lambda carry, rows: F.greatest(carry, F.max(value).over(_up_to(rows, -1))),
-    )
+    return _extreme_before(value, F.max, F.greatest)
+
+
+def min_before(value: Column) -> Carried:
+    """The least value among the earlier rows; null without one."""
+    return _extreme_before(value, F.min, F.least)
 
 
 def over_blocks(
@@ -128,6 +129,14 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def _extreme_before(value: Column, extreme: Callable, of_two: Callable) -> Carried:
+    return Carried(
+        lambda order: extreme(value),
+        lambda summary, blocks: extreme(summary).over(_up_to(blocks, -1)),
+        lambda carry, rows: of_two(carry, extreme(value).over(_up_to(rows, -1))),
+    )
+
+
 def _neighbour(value: Column, edge: Callable, shift: Callable) -> Carried:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     boxed = F.struct(value.alias("value"))

@@ -8,51 +8,47 @@ reach. The many fixes of a tethered platform are therefore never paired with eac
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions import geo
 from halocline.operators import interpolation, profiles
 from halocline.operators.components import connected_components
-from halocline.operators.profiles import PROFILE_KEY
 from halocline.operators.relational import join_lookup
 from halocline.workspace import materialize
 
-_SPACE = ("x", "y", "z")
-_AXES = (*_SPACE, "juld")
+SPACE = ("x", "y", "z")
+_AXES = (*SPACE, "juld")
 
 # Reaches are padded by this much, so that rounding cannot hide a pair at the very limit.
 _SLACK = 1e-9
 
-# The search for nearest neighbours starts at a radius at which a fix shares its cell with at
-# most this many fixes of other floats on average, and widens it by a constant factor.
-_MAX_CROWDING = 16
-_WIDENING = 4
-_MIN_RADIUS_KM = 0.001
-
 
 @dataclass(frozen=True)
-class _Grid:
+class Grid:
     """Cells that are wide enough for a search to touch at most two along each axis."""
 
     radius_km: float
     days: float
 
     def reach(self, axis: str) -> float:
+        """How far a search extends along an axis."""
         return (self.days if axis == "juld" else geo.chord(self.radius_km)) + _SLACK
 
     def step(self, axis: str, shift: float = 0.0) -> Column:
+        """The number of the cell, along an axis, that holds a row's place moved by `shift`."""
         width = self.reach(axis) * (2 if axis == "juld" else 3)
         return F.floor((F.col(axis) + (1 + shift)) / width)
 
     def own_cell(self) -> Column:
+        """The key of a row's cell."""
         return F.xxhash64(*map(self.step, _AXES))
 
     def with_reached_cells(self, points: DataFrame) -> DataFrame:
+        """Repeat each point for every `cell` that its search touches."""
         spread = points
         for axis in _AXES:
             reach = self.reach(axis)
@@ -69,7 +65,7 @@ def close_pairs(
 
     Both sides come from `search_points`. With `once`, the searcher's float must be the lesser.
     """
-    grid = _Grid(radius_km, days)
+    grid = Grid(radius_km, days)
     placed = targets.select(
         grid.own_cell().alias("cell"),
         F.col("platform_number").alias("other_float"),
@@ -88,10 +84,10 @@ def close_pairs(
     promising = (
         (own_float < other_float if once else own_float != other_float)
         & (gap("juld") <= grid.reach("juld"))
-        & (geo.vector_length([gap(axis) for axis in _SPACE]) <= grid.reach("x"))
+        & (geo.vector_length([gap(axis) for axis in SPACE]) <= grid.reach("x"))
     )
     met = grid.with_reached_cells(searchers).join(visits.hint("merge"), "cell").where(promising)
-    distance = geo.arc_km([F.col(axis) for axis in _SPACE], [other[axis] for axis in _SPACE])
+    distance = geo.arc_km([F.col(axis) for axis in SPACE], [other[axis] for axis in SPACE])
     pairs = met.join(placed.hint("merge"), ["cell", "other_float"]).select(
         *searchers.columns,
         other,
@@ -104,7 +100,7 @@ def close_pairs(
 def search_points(records: DataFrame, *columns: str) -> DataFrame:
     """The store's fixes with their place on the unit sphere."""
     vector = geo.unit_vector(F.col("latitude"), F.col("longitude"))
-    placed = profiles.fixes(records, *columns).withColumns(dict(zip(_SPACE, vector)))
+    placed = profiles.fixes(records, *columns).withColumns(dict(zip(SPACE, vector)))
     return materialize(placed.drop("latitude", "longitude"))
 
 
@@ -150,64 +146,3 @@ def encounter_groups(records: DataFrame, radius_km: float = 50.0, days: float =
     sizes = floats.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = join_lookup(floats, sizes, "group_id")
     return sized.select("platform_number", "group_id", "group_size", "n_links")
-
-
-def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
-    """For every fix, the nearest fix of another float within the days, at any distance.
-
-    Whatever is nearest within a radius is nearest of all. So the search starts narrow, and only
-    the fixes that found nothing search again, ever wider, until the whole globe is covered.
-    """
-    searchers = points = search_points(records)
-    targets = materialize(_possible_winners(points))
-    radius_km, settled = _starting_radius(targets, days), []
-    while True:
-        pairs = close_pairs(searchers, targets, radius_km, days)
-        choice = F.struct("distance_km", "other.platform_number", "other.cycle_number")
-        nearest = pairs.groupBy(*PROFILE_KEY).agg(F.min(choice).alias("nearest"))
-        searched = materialize(searchers.join(nearest.hint("merge"), PROFILE_KEY, "left"))
-        searchers = searched.where(F.col("nearest").isNull()).drop("nearest")
-        if radius_km > geo.HALF_CIRCUMFERENCE_KM or searchers.isEmpty():
-            break
-        settled.append(searched.where(F.col("nearest").isNotNull()))
-        radius_km *= _WIDENING
-    return reduce(DataFrame.union, settled, searched).select(
-        *PROFILE_KEY,
-        F.col("nearest.platform_number").alias("other_platform"),
-        F.col("nearest.cycle_number").alias("other_cycle"),
-        "nearest.distance_km",
-    )
-
-
-def _possible_winners(points: DataFrame) -> DataFrame:
-    """Of fixes with the very same place and time, only those that can win a tie.
-
-    That is the least cycle of the two least floats: one of these two is another float's,
-    whoever searches.
-    """
-    least_cycles = points.groupBy(*_AXES, "platform_number").agg(
-        F.min("cycle_number").alias("cycle_number")
-    )
-    rank = F.row_number().over(Window.partitionBy(*_AXES).orderBy("platform_number"))
-    return least_cycles.withColumn("rank", rank).where(F.col("rank") <= 2).drop("rank")
-
-
-def _starting_radius(points: DataFrame, days: float) -> float:
-    """A radius at which the first search does little more than linear work, even in clusters."""
-    period = _Grid(0.0, days).step("juld")
-    n_points, n_periods = points.agg(F.count("*"), F.count_distinct(period)).first()
-    radius_km = 2 * geo.EARTH_RADIUS_KM / math.sqrt(n_points / n_periods if n_points else 1)
-    while radius_km > _MIN_RADIUS_KM:
-        crowding = _crowding(points, _Grid(radius_km, days))
-        if crowding <= _MAX_CROWDING:
-            break
-        radius_km /= math.sqrt(2 * crowding / _MAX_CROWDING)
-    return radius_km
-
-
-def _crowding(points: DataFrame, grid: _Grid) -> float:
-    """How many fixes of other floats share a fix's cell, on average."""
-    size = F.col("count").cast("double")
-    visits = points.groupBy(grid.own_cell().alias("cell"), "platform_number").count()
-    cells = visits.groupBy("cell").agg(F.sum(size).alias("n"), F.sum(size * size).alias("own"))
-    return cells.agg(F.sum(F.col("n") ** 2 - F.col("own")) / F.sum("n")).first()[0] or 0.0

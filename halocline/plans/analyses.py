@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halocline.operators import fleet, levels, maps, proximity, tracks
+from halocline.operators import fleet, levels, maps, nearest, proximity, tracks
 from halocline.sources.tables import read_records, write_table
 from halocline.workspace import new_folder
 
@@ -102,7 +102,7 @@ def nearby_profile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_other_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every profile, the closest one that another float took within ten days."""
-    return proximity.nearest_neighbours(read_records(spark, data_dir))
+    return nearest.nearest_neighbours(read_records(spark, data_dir))
 
 
 def float_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class TableArchive:
 
 @dataclass(frozen=True)
 class UrlArchive:
-    """Files fetched from where their paths point: FTP servers or any shared file system.
+    """Files fetched from where their paths point: FTP or web servers, or a shared file system.
 
     `connections` is the number of download tasks; the default is one per core.
     """

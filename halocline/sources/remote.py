@@ -26,7 +26,7 @@ _OVERSHOOT_BYTES = 2**16
 
 @dataclass(frozen=True)
 class RemoteFeed:
-    """Listings on FTP servers or shared file systems, and the files under their roots.
+    """Listings on servers or shared file systems, and the files under their roots.
 
     `root` replaces the root that the listings name, to load from a mirror.
     """

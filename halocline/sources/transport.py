@@ -1,4 +1,4 @@
-"""Reads URLs from inside a task: FTP servers, plain paths and the file systems of Arrow."""
+"""Reads URLs from inside a task: FTP and web servers, plain paths and Arrow's file systems."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ import ftplib
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
+from http import HTTPStatus
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from typing import TypeVar
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 
@@ -17,12 +20,19 @@ T = TypeVar("T")
 _FTP_FILE_UNAVAILABLE = "550"
 
 
+def _web_connection(origin: str, timeout: float) -> HTTPConnection:
+    address = urlsplit(origin)
+    connection = HTTPSConnection if address.scheme == "https" else HTTPConnection
+    return connection(address.netloc, timeout=timeout)
+
+
 @dataclass(frozen=True)
 class Access:
     """How to reach servers.
 
-    `logins` maps a host to its user and password; other hosts are visited anonymously. Logins
-    are never part of a URL, so they stay out of tables, plans and error messages.
+    `logins` maps an FTP host to its user and password; other hosts are visited anonymously.
+    Logins are never part of a URL, so they stay out of tables, plans and error messages.
+    The two client factories can be replaced, for example to go through a proxy.
     """
 
     logins: Mapping[str, tuple[str, str]] = field(default_factory=dict, repr=False)
@@ -30,6 +40,7 @@ class Access:
     attempts: int = 3
     retry_seconds: float = 1.0
     ftp_client: Callable[[], ftplib.FTP] = field(default=ftplib.FTP, repr=False)
+    web_client: Callable[[str, float], HTTPConnection] = field(default=_web_connection, repr=False)
 
 
 class Downloader:
@@ -40,7 +51,7 @@ class Downloader:
 
     def __init__(self, access: Access) -> None:
         self._access = access
-        self._servers: dict[str, _FtpServer | _FileSystem] = {}
+        self._servers: dict[str, _FtpServer | _WebServer | _FileSystem] = {}
 
     def __enter__(self) -> Downloader:
         return self
@@ -65,19 +76,17 @@ class Downloader:
         origin, path = _split_url(url)
         try:
             if origin not in self._servers:
-                is_ftp = origin.startswith("ftp://")
-                server = _FtpServer(origin, self._access) if is_ftp else _FileSystem(origin)
-                self._servers[origin] = server
+                self._servers[origin] = _connect(origin, self._access)
             return action(self._servers[origin], path)
         except FileNotFoundError:
             raise
-        except (*ftplib.all_errors, ValueError) as error:
-            if str(error).startswith(_FTP_FILE_UNAVAILABLE):
+        except (*ftplib.all_errors, HTTPException, ValueError) as error:
+            refused = isinstance(error, ftplib.error_perm)
+            if refused and str(error).startswith(_FTP_FILE_UNAVAILABLE):
                 raise FileNotFoundError(url) from error
             if origin in self._servers:
                 self._servers.pop(origin).close()
-            hopeless = isinstance(error, (ftplib.error_perm, ValueError))
-            if hopeless or attempt >= self._access.attempts:
+            if refused or isinstance(error, ValueError) or attempt >= self._access.attempts:
                 raise OSError(f"Cannot read {url}: {error}") from error
         time.sleep(self._access.retry_seconds * 2 ** (attempt - 1))
         return self._attempt(url, action, attempt + 1)
@@ -85,12 +94,24 @@ class Downloader:
 
 def _split_url(url: str) -> tuple[str, str]:
     if "://" not in url:
-        return "file://", url
+        return "file://", url.removeprefix("file:")
     scheme, _, rest = url.partition("://")
     host, _, path = rest.partition("/")
     return f"{scheme}://{host}", f"/{path}"
 
 
+def _connect(origin: str, access: Access) -> _FtpServer | _WebServer | _FileSystem:
+    if origin.startswith("ftp://"):
+        return _FtpServer(origin, access)
+    if origin.startswith(("http://", "https://")):
+        return _WebServer(origin, access)
+    return _FileSystem(origin)
+
+
+def _stamp(moment: datetime) -> str:
+    return moment.astimezone(UTC).strftime("%Y%m%d%H%M%S")
+
+
 class _FtpServer:
     def __init__(self, origin: str, access: Access) -> None:
         address = urlsplit(origin)
@@ -100,9 +121,9 @@ class _FtpServer:
         self._client.voidcmd("TYPE I")
 
     def read(self, path: str, start: int, length: int | None) -> bytes:
-        with self._client.transfercmd(f"RETR {path}", start or None) as channel:
-            with channel.makefile("rb") as stream:
-                data = stream.read(length)
+        transfer = self._client.transfercmd(f"RETR {path}", start or None)
+        with transfer as channel, channel.makefile("rb") as stream:
+            data = stream.read(length)
         try:
             self._client.voidresp()
         except ftplib.error_temp:
@@ -121,6 +142,42 @@ class _FtpServer:
         self._client.close()
 
 
+class _WebServer:
+    def __init__(self, origin: str, access: Access) -> None:
+        self._client = access.web_client(origin, access.timeout_seconds)
+
+    def read(self, path: str, start: int, length: int | None) -> bytes:
+        last = "" if length is None else start + length - 1
+        headers = {"Range": f"bytes={start}-{last}"} if start or length else {}
+        response, body = self._ask("GET", path, headers)
+        if response.status == HTTPStatus.OK:
+            return body[start:][:length]
+        return body if response.status == HTTPStatus.PARTIAL_CONTENT else b""
+
+    def size(self, path: str) -> int:
+        return int(self._header(path, "Content-Length"))
+
+    def modified(self, path: str) -> str:
+        return _stamp(parsedate_to_datetime(self._header(path, "Last-Modified")))
+
+    def close(self) -> None:
+        self._client.close()
+
+    def _header(self, path: str, name: str) -> str:
+        return self._ask("HEAD", path, {})[0].headers.get(name, "")
+
+    def _ask(self, method: str, path: str, headers: dict[str, str]) -> tuple[HTTPResponse, bytes]:
+        self._client.request(method, quote(path), headers=headers)
+        response = self._client.getresponse()
+        body = response.read()
+        if response.status in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
+            raise FileNotFoundError(path)
+        past_the_end = HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE
+        if response.status not in (HTTPStatus.OK, HTTPStatus.PARTIAL_CONTENT, past_the_end):
+            raise OSError(f"HTTP status {response.status}")
+        return response, body
+
+
 class _FileSystem:
     def __init__(self, origin: str) -> None:
         self._system, root = fs.FileSystem.from_uri(f"{origin}/")
@@ -135,7 +192,7 @@ class _FileSystem:
         return self._info(path).size
 
     def modified(self, path: str) -> str:
-        return self._info(path).mtime.astimezone(UTC).strftime("%Y%m%d%H%M%S")
+        return _stamp(self._info(path).mtime)
 
     def close(self) -> None:
         """Nothing is held open between reads."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from halocline.loading.backfill import backfill
-from halocline.loading.store import ProfileStore
+from halocline.loading.maintenance import reload_missed
+from halocline.loading.store import SKIPPED_FILES, ProfileStore
 from halocline.operators.buckets import DEFAULT_BUCKET_SIZE
 from halocline.operators.converter import PROFILE_CONVERTER, Converter
 from halocline.sources.documents import DocumentDatabase
@@ -24,12 +25,15 @@ def synchronise(
     buckets_per_load: int | None = None,
     converter: Converter = PROFILE_CONVERTER,
     database: DocumentDatabase | None = None,
+    retry_skipped: bool = False,
 ) -> ProfileStore:
     """Bring a store up to date from a feed, or from the folder of tables that `source` names.
 
     With an `interval`, such as "1 day", it then keeps polling and does not return. After a stop
     in either phase, call it again with the same folders: a finished backfill finds nothing to
     do, and following goes on from its last committed batch.
+
+    With `retry_skipped`, the files that earlier runs had to skip are first tried again.
     """
     settings = {"source": source, "store": store_folder, "checkpoint": checkpoint_folder}
     if missing := [name for name, value in settings.items() if not value]:
@@ -40,6 +44,8 @@ def synchronise(
     if database:
         store.start_from(database.load_progress(spark))
         store.publish()
+    if retry_skipped:
+        reload_missed(store.read(SKIPPED_FILES), feed.archive(), store)
     backfill(feed, store, bucket_size, buckets_per_load)
     start_following(feed, store, interval).awaitTermination()
     return store

@@ -1,4 +1,4 @@
-"""An object that answers like an FTP client, from memory and without any socket."""
+"""Objects that answer like FTP and HTTP clients, from memory and without any socket."""
 
 from __future__ import annotations
 
@@ -64,3 +64,32 @@ class FakeFtp:
 
     def close(self) -> None:
         self._transfer = None
+
+
+@dataclass
+class FakeWeb:
+    """A file whose content is a number answers with that status instead."""
+
+    files: dict[str, bytes | int]
+    takes_ranges: bool = True
+    _response: SimpleNamespace | None = None
+
+    def __call__(self, origin: str, timeout: float) -> FakeWeb:
+        return self
+
+    def request(self, method: str, path: str, headers: dict[str, str]) -> None:
+        content = self.files.get(path, 404)
+        status, body = (content, b"error page") if isinstance(content, int) else (200, content)
+        if status == 200 and self.takes_ranges and "Range" in headers:
+            first, last = headers["Range"].removeprefix("bytes=").split("-")
+            part = body[int(first) : int(last) + 1 if last else None]
+            status, body = (206, part) if part else (416, b"error page")
+        about = {"Content-Length": str(len(body)), "Last-Modified": "Tue, 02 Aug 2022 03:04:05 GMT"}
+        sent = body if method == "GET" else b""
+        self._response = SimpleNamespace(status=status, headers=about, read=lambda: sent)
+
+    def getresponse(self) -> SimpleNamespace:
+        return self._response
+
+    def close(self) -> None:
+        self._response = None

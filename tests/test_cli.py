@@ -12,9 +12,8 @@ from tests.support.netcdf_files import profile_file, write
 
 def test_jobs_lists_every_job(capsys):
     cli.main(["jobs"])
-    assert [
-        line.split()[0] for line in capsys.readouterr().out.splitlines()
-    ] == list(catalog.jobs())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(catalog.jobs())
 
 
 def test_run_saves_a_jobs_result(spark, awkward, tmp_path):
@@ -23,15 +22,21 @@ def test_run_saves_a_jobs_result(spark, awkward, tmp_path):
     assert_same_rows(spark.read.parquet(saved), indexes.index_summary(spark, awkward))
 
 
-def test_sync_loads_from_a_mirror(spark, tmp_path, capsys):
+def test_sync_loads_from_a_mirror_and_can_retry_what_it_skipped(spark, tmp_path, capsys):
+    lines = [*tables.HEADER, tables.line("a.nc"), tables.line("late.nc")]
+    (tmp_path / "full.txt").write_text("\n".join(lines))
     (tmp_path / "a.nc").write_bytes(write(profile_file()))
-    (tmp_path / "full.txt").write_text("\n".join([*tables.HEADER, tables.line("a.nc")]))
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
     source = ["--global-index", f"{tmp_path}/full.txt", "--root", str(tmp_path)]
-    cli.main(["sync", *source, "--store", store, "--checkpoint", checkpoint], spark)
+    command = ["sync", *source, "--store", store, "--checkpoint", checkpoint]
+    cli.main(command, spark)
     assert "20220601000000" in capsys.readouterr().out
     assert ProfileStore(spark, store, checkpoint).profiles().count() == 1
 
+    (tmp_path / "late.nc").write_bytes(write(profile_file(cycle=2)))
+    cli.main([*command, "--retry-skipped"], spark)
+    assert ProfileStore(spark, store, checkpoint).profiles().count() == 2
+
 
 @pytest.mark.parametrize(
     ("arguments", "message"),

@@ -103,6 +103,22 @@ def test_proximity_with_a_tethered_platform_a_crowd_and_copies(spark, tmp_path,
     assert_same_rows(actual, duck.query(data_dir, sql.statement(name)), tolerance=1e-7)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_nearest_among_many_floats_that_report_the_very_same_place(spark, tmp_path):
+    # Whole days put many pairs exactly ten days apart and on the edges of periods.
+    chance = random.Random(9)
+    rows = [
+        record(f"f{chance.randrange(300)}", n, juld=float(chance.randrange(25000, 25200)), **place)
+        for place in ({"latitude": 0.0, "longitude": 0.0}, {"latitude": -0.0, "longitude": 0.0}, {})
+        for n in range(500)
+    ]
+    rows += [record("early", n, juld=24000.0 + n) for n in range(3)]
+    rows += [record("outside", n, juld=24000.0 + 100 * n, latitude=12.0) for n in range(14)]
+    data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows))
+    expected = duck.query(data_dir, sql.statement("nearest_other_float"))
+    assert_same_rows(analyses.nearest_other_float(spark, data_dir), expected, tolerance=1e-7)
+
+
 def test_grid_gap_fill(spark, data_dir):
     statement = """
         SELECT month, floor(map_lat)::INT, floor(map_lon)::INT, avg(surface_temp), count(*)

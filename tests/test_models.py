@@ -106,9 +106,8 @@ def test_salinity_model(spark, data_dir, realistic):
     assert_same_rows(found[usable.columns].values.tolist(), usable[held_out].values.tolist())
     assert found.predicted_psal.between(2, 41).all()
     naive_error = (found.psal - usable[~held_out].psal.mean()).abs().mean()
-    assert data_dir != realistic or (
-        found.psal - found.predicted_psal
-    ).abs().mean() < naive_error / 4
+    error = (found.psal - found.predicted_psal).abs().mean()
+    assert data_dir != realistic or error < naive_error / 4
 
 
 def test_salinity_model_never_sees_held_out_salinity(spark, realistic, tmp_path):
@@ -166,9 +165,8 @@ def test_next_position_forecast(spark, data_dir, realistic):
     due = duck.with_terms(data_dir, statement).set_index(KEY).sort_index()
     found = frame(learning.next_position_forecast(spark, data_dir)).set_index(KEY).sort_index()
     assert found[["latitude", "longitude"]].equals(due[["latitude", "longitude"]])
-    assert (found.predicted_latitude.abs() <= 90).all() and (
-        found.predicted_longitude.abs() <= 180
-    ).all()
+    assert found.predicted_latitude.between(-90, 90).all()
+    assert found.predicted_longitude.between(-180, 180).all()
     actual = due.latitude, due.longitude
     errors = great_circle_km(found.predicted_latitude, found.predicted_longitude, *actual)
     assert np.allclose(found.error_km, errors, rtol=0, atol=1e-7)

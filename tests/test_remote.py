@@ -16,7 +16,7 @@ from halocline.streaming.polls import start_following
 from halocline.sync import synchronise
 from tests.support import tables
 from tests.support.compare import assert_same_rows
-from tests.support.fake_ftp import FakeFtp
+from tests.support.fake_clients import FakeFtp, FakeWeb
 from tests.support.netcdf_files import profile_file, write
 
 SERVER = "ftp://one.example"
@@ -41,6 +41,20 @@ def test_downloader_reuses_its_connection_and_retries_on_a_new_one():
             downloader.read(f"{SERVER}/c")
 
 
+@pytest.mark.parametrize("takes_ranges", [True, False])
+def test_downloader_reads_from_a_web_server(takes_ranges):
+    server = FakeWeb({"/a%20b": b"abcdef", "/busy": 503}, takes_ranges)
+    url = "https://one.example/a b"
+    with Downloader(Access(web_client=server, retry_seconds=0)) as downloader:
+        parts = [downloader.read(url, *span) for span in [(), (0, 2), (1, 99), (4,), (6, 1)]]
+        assert parts == [b"abcdef", b"ab", b"bcdef", b"ef", b""]
+        assert (downloader.size(url), downloader.modified(url)) == (6, "20220802030405")
+        with pytest.raises(FileNotFoundError):
+            downloader.read("https://one.example/none")
+        with pytest.raises(OSError, match="503"):
+            downloader.read("https://one.example/busy")
+
+
 def test_a_login_goes_only_to_its_own_host_and_is_never_shown():
     access = Access({"one.example": LOGIN}, ftp_client=FakeFtp({"/a": b"a"}, account=LOGIN))
     with Downloader(access) as downloader:
@@ -99,9 +113,8 @@ def test_synchronise_with_a_server_and_a_database(spark, tmp_path, monkeypatch):
         documents = read_documents(spark, collection)
         assert_same_rows(documents, store.profiles().select(documents.columns))
         assert_same_rows(store.read(SKIPPED_FILES).select("path"), [(f"{tables.ROOT}/gone.nc",)])
-        return sorted(
-            row.platform_number for row in documents.collect()
-        ), database.load_progress(spark)
+        floats = sorted(row.platform_number for row in documents.collect())
+        return floats, database.load_progress(spark)
 
     assert run() == (["a", "b"], "20220401000000")
     assert run() == (["a", "b"], "20220401000000")
