@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from halocline.operators.relational import join_lookup
 from halocline.sources.feeds import Feed
 from halocline.workspace import materialize, new_folder
 
+# About this many entries are loaded between two checkpoints.
+_ENTRIES_PER_LOAD = 1_000_000
+
 
 def backfill(
     feed: Feed,
@@ -38,24 +42,28 @@ def written_loads(
     """Write the loads of a backfill one by one; commit each before asking for the next.
 
     One bucket is far too little work for a cluster, so a load takes `buckets_per_load` of them
-    in a single Spark job and saves the last one's cutoff. By default the archive decides.
+    in a single Spark job and saves the last one's cutoff.
     """
     lines, archive, progress = feed.global_lines(), feed.archive(), store.progress
     pending = index.pending(index.entries(lines), progress).select("path", "date_update")
     pending = materialize(pending)
+    n_pending = pending.count()
+    if not n_pending and store.unreported(lines).isEmpty():
+        return
 
     load = store.begin()
-    if pending.isEmpty():
-        if not store.unreported(lines).isEmpty():
-            load.report_rejected(lines)
-            yield load
-        return
     load.report_rejected(lines)
+    if not n_pending:
+        yield load
+        return
 
-    if buckets_per_load is None and archive.files_per_load:
-        buckets_per_load = max(1, archive.files_per_load // (bucket_size + 1))
+    most_buckets = math.ceil(n_pending / (bucket_size + 1))
+    if buckets_per_load is None:
+        usual = math.ceil(_ENTRIES_PER_LOAD / (bucket_size + 1))
+        buckets_per_load = max(usual, math.ceil(most_buckets / (archive.max_loads or math.inf)))
     labelled = join_lookup(pending, buckets.bucket_dates(pending, bucket_size), "date_update")
-    for entries in _split_into_loads(labelled, buckets_per_load):
+    fits_one_load = most_buckets <= buckets_per_load
+    for entries in [labelled] if fits_one_load else _split_into_loads(labelled, buckets_per_load):
         extracted = load.extract(entries.select("path", "date_update", "cutoff"), archive)
         load.add(extracted)
         load.advance_past(extracted)
@@ -63,10 +71,7 @@ def written_loads(
         load = store.begin()
 
 
-def _split_into_loads(labelled: DataFrame, buckets_per_load: int | None) -> Iterator[DataFrame]:
-    if buckets_per_load is None:
-        yield labelled
-        return
+def _split_into_loads(labelled: DataFrame, buckets_per_load: int) -> Iterator[DataFrame]:
     # Written in bucket order, so that each load reads just its own row groups.
     spark = labelled.sparkSession
     folder = new_folder(spark, "backfill-plan")

@@ -21,8 +21,8 @@ _DOWNLOAD_BATCH_BYTES = 16 * 2**20
 class Archive(Protocol):
     """A set of files that can be looked up by path."""
 
-    files_per_load: int | None
-    """How many files a backfill should convert between checkpoints; None for all of them."""
+    max_loads: int | None
+    """Into how many loads a backfill may be cut, if every lookup has a high fixed cost."""
 
     def files(self, wanted: DataFrame) -> DataFrame:
         """One row of `path` and `content` for each existing file that `wanted.path` names.
@@ -36,12 +36,12 @@ class TableArchive:
     """Files held in a table of `path` and `content`, one row per path.
 
     Joining the table to the wanted paths would shuffle all its bytes. The paths are hashed
-    into a bitmap of bounded size instead, which filters the table while it is scanned. As
-    every load costs one such scan, a backfill makes just one unless `files_per_load` is set.
+    into a bitmap of bounded size instead, which filters the table while it is scanned. Every
+    load costs one such scan, so a backfill makes only a few, however large it is.
     """
 
     table: DataFrame
-    files_per_load: int | None = None
+    max_loads: int | None = 4
 
     def files(self, wanted: DataFrame) -> DataFrame:
         slot = F.pmod(F.xxhash64("path"), F.lit(_FILTER_WORDS * 64))
@@ -61,7 +61,7 @@ class UrlArchive:
 
     access: Access = field(default_factory=Access)
     connections: int | None = None
-    files_per_load: int | None = 1_000_000
+    max_loads: int | None = None
 
     def files(self, wanted: DataFrame) -> DataFrame:
         access = self.access

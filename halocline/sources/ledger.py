@@ -55,6 +55,8 @@ class Ledger:
         self._line("").limit(0).write.mode("ignore").text(self._log)
         lines = spark.read.text(self._log, recursiveFileLookup=True).collect()
         self._commits = sorted((json.loads(row.value) for row in lines), key=lambda c: c["version"])
+        if [c["version"] for c in self._commits] != list(range(1, self.version + 1)):
+            raise RuntimeError(f"Commits in {self._log} are missing, or two writers ran at once.")
 
     @property
     def version(self) -> int:
