@@ -10,10 +10,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ _BACKGROUND_RIDGE = 0.005
 # Noise is given at least this share of the variance, which also keeps the systems well conditioned.
 _MIN_NOISE_SHARE = 0.02
 
+_Columns = dict[str, np.ndarray]
+
 
 def analyse(
     records: DataFrame,
@@ -56,22 +58,19 @@ def analyse(
     anomaly = F.col("value") - least_squares.prediction(F.col("fit"), shape)
     anomalies = observed.join(backgrounds, _FIELD).withColumn("anomaly", anomaly).drop("fit")
 
-    tiles = _with_tiles(anomalies, radius_km)
+    tiles = materialize(_tiles(anomalies, radius_km))
     covariances = F.broadcast(materialize(_fit_covariances(tiles, radius_km)))
-    solved = (
-        tiles.join(covariances, _FIELD)
-        .groupBy(*_MAP, *_TILE)
-        .applyInArrow(
-            lambda tile: _solve_tile(tile, degrees, radius_km),
-            "variable string, pres int, year int, month int, scale_km double, "
-            "cell_lat int, cell_lon int, anomaly double, error double, n_profiles bigint",
-        )
+    solved = _per_tile(
+        tiles.join(covariances, _FIELD),
+        lambda tile: _solve_tile(tile, degrees, radius_km),
+        kept=[*_MAP, "scale_km"],
+        returns={"cell_lat": "int", "cell_lon": "int", "anomaly": "double", "error": "double"},
     )
+    counted = solved.join(observed.select(*_MAP, *CELL, "n_profiles"), [*_MAP, *CELL], "left")
     at_centre = _background_features(F.col("cell_lat") + degrees / 2)
     value = least_squares.prediction(F.col("fit"), at_centre) + F.col("anomaly")
-    return solved.join(backgrounds, _FIELD).select(
-        *_MAP, *CELL, value.alias("value"), "error", "n_profiles", "scale_km"
-    )
+    mapped = counted.fillna({"n_profiles": 0}).join(backgrounds, _FIELD)
+    return mapped.select(*_MAP, *CELL, value.alias("value"), "error", "n_profiles", "scale_km")
 
 
 def _cell_means(records: DataFrame, pressures: Sequence[int], degrees: int) -> DataFrame:
@@ -96,8 +95,8 @@ def _background_features(latitude: Column) -> list[Column]:
     return [*zones, F.sin(north), F.sin(north) * F.sin(season), F.sin(north) * F.cos(season)]
 
 
-def _with_tiles(cells: DataFrame, radius_km: float) -> DataFrame:
-    """Repeat each sampled cell for every tile that may lie within the radius."""
+def _tiles(cells: DataFrame, radius_km: float) -> DataFrame:
+    """One row per map and tile, with arrays of the sampled cells that may lie within the radius."""
     angle = radius_km / EARTH_RADIUS_KM
     latitude, longitude, reach = F.col("latitude"), F.col("longitude"), math.degrees(angle)
     wide = F.when(F.abs(latitude) + reach >= 90, 180.0).otherwise(
@@ -109,20 +108,41 @@ def _with_tiles(cells: DataFrame, radius_km: float) -> DataFrame:
         return F.sequence(first * _TILE_DEGREES, last * _TILE_DEGREES, F.lit(_TILE_DEGREES))
 
     western_edges = F.array_distinct(F.transform(edges(longitude, wide), geo.wrap_longitude))
+    north, east = (F.col(cell) - F.col(tile) for cell, tile in zip(CELL, _TILE))
+    inside = north.between(0, _TILE_DEGREES - 1) & east.between(0, _TILE_DEGREES - 1)
+    sample = F.struct("latitude", "longitude", "anomaly", inside.alias("inside"))
     return (
         cells.withColumn("tile_lat", F.explode(edges(latitude, reach)))
         .where(F.col("tile_lat").between(-90, 89))
         .withColumn("tile_lon", F.explode(western_edges))
         # Tiles are much work for few bytes, so their partitions must not be merged by size.
         .repartition(cells.sparkSession.sparkContext.defaultParallelism, *_MAP, *_TILE)
+        .groupBy(*_MAP, *_TILE)
+        .agg(F.collect_list(sample).alias("at"))
+        .select(*_MAP, *_TILE, "at.latitude", "at.longitude", "at.anomaly", "at.inside")
     )
 
 
+def _per_tile(
+    tiles: DataFrame, compute: Callable[[tuple], _Columns], kept: list[str], returns: dict[str, str]
+) -> DataFrame:
+    """The rows that `compute` makes of each tile, after the tile's `kept` columns."""
+
+    @F.pandas_udf(", ".join(f"{name} array<{data_type}>" for name, data_type in returns.items()))
+    def apply(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(map(compute, batch.itertuples()))
+
+    computed = tiles.select(*kept, apply(F.struct("*")).alias("result")).select(*kept, "result.*")
+    return computed.select(*kept, F.inline(F.arrays_zip(*returns)))
+
+
 def _fit_covariances(tiles: DataFrame, radius_km: float) -> DataFrame:
     """Per field, the total `variance`, its correlated share `signal`, and `scale_km`."""
-    products = tiles.groupBy(*_MAP, *_TILE).applyInArrow(
+    products = _per_tile(
+        tiles,
         lambda tile: _binned_products(tile, radius_km),
-        "variable string, pres int, distance double, n bigint, product double",
+        kept=_FIELD,
+        returns={"distance": "double", "n": "bigint", "product": "double"},
     )
     bins = products.groupBy(*_FIELD, "distance").agg(
         F.sum("n").alias("n"), F.sum("product").alias("product")
@@ -149,69 +169,43 @@ def _fit_covariances(tiles: DataFrame, radius_km: float) -> DataFrame:
     return chosen.select(*_FIELD, "choice.*").drop("explained")
 
 
-def _binned_products(tile: pa.Table, radius_km: float) -> pa.Table:
+def _binned_products(tile: tuple, radius_km: float) -> _Columns:
     """Products of the tile's own anomalies with their neighbours'; distance 0 holds the squares."""
-    latitude, longitude, anomaly = _numbers(tile, "latitude", "longitude", "anomaly")
-    _, _, own = _places_in_tile(tile, 1)
-    distances = _distances(latitude[own], longitude[own], latitude, longitude)
+    own = np.flatnonzero(tile.inside)
+    distances = _distances(tile.latitude[own], tile.longitude[own], tile.latitude, tile.longitude)
     bins = 1 + (distances * (_DISTANCE_BINS / radius_km)).astype(int)
     bins[np.arange(len(own)), own] = 0
     near, size = bins <= _DISTANCE_BINS, _DISTANCE_BINS + 1
-    products = np.bincount(bins[near], np.outer(anomaly[own], anomaly)[near], size)
-    return pa.table(
-        {
-            **{name: pa.repeat(tile[name][0], size) for name in _FIELD},
-            "distance": (np.arange(size) - 0.5).clip(min=0) * (radius_km / _DISTANCE_BINS),
-            "n": np.bincount(bins[near], minlength=size),
-            "product": products.astype(float),
-        }
-    )
+    products = np.outer(tile.anomaly[own], tile.anomaly)
+    return {
+        "distance": (np.arange(size) - 0.5).clip(min=0) * (radius_km / _DISTANCE_BINS),
+        "n": np.bincount(bins[near], minlength=size),
+        "product": np.bincount(bins[near], products[near], size).astype(float),
+    }
 
 
-def _solve_tile(tile: pa.Table, degrees: int, radius_km: float) -> pa.Table:
+def _solve_tile(tile: tuple, degrees: int, radius_km: float) -> _Columns:
     """Estimate the anomaly and its error in each cell of a tile that has samples within reach."""
-    latitude, longitude, anomaly = _numbers(tile, "latitude", "longitude", "anomaly")
-    south, west, scale, variance, signal = (
-        tile[name][0].as_py() for name in (*_TILE, "scale_km", "variance", "signal")
-    )
     side = _TILE_DEGREES // degrees
     rows, columns = np.divmod(np.arange(side * side, dtype=np.int32), side)
-    cell_lat, cell_lon = south + rows * degrees, west + columns * degrees
-    row, column, own = _places_in_tile(tile, degrees)
-    n_profiles = np.zeros(side * side, np.int64)
-    n_profiles[row[own] * side + column[own]] = tile["n_profiles"].to_numpy()[own]
-
-    to_cells = _distances(cell_lat + degrees / 2, cell_lon + degrees / 2, latitude, longitude)
+    cell_lat, cell_lon = tile.tile_lat + rows * degrees, tile.tile_lon + columns * degrees
+    samples = tile.latitude, tile.longitude
+    to_cells = _distances(cell_lat + degrees / 2, cell_lon + degrees / 2, *samples)
     mapped = to_cells.min(axis=1) <= radius_km
-    among, towards = (
-        signal * np.exp(-((distances / scale) ** 2) / 2)
-        for distances in (_distances(latitude, longitude, latitude, longitude), to_cells[mapped])
-    )
+
+    def correlation(distances: np.ndarray) -> np.ndarray:
+        return tile.signal * np.exp(-((distances / tile.scale_km) ** 2) / 2)
+
+    among, towards = correlation(_distances(*samples, *samples)), correlation(to_cells[mapped])
     np.fill_diagonal(among, 1.0)
     weights = np.linalg.solve(among, towards.T).T
     unexplained = (1 - (weights * towards).sum(axis=1)).clip(min=0)
-    return pa.table(
-        {
-            **{name: pa.repeat(tile[name][0], len(weights)) for name in (*_MAP, "scale_km")},
-            "cell_lat": cell_lat[mapped],
-            "cell_lon": cell_lon[mapped],
-            "anomaly": weights @ anomaly,
-            "error": np.sqrt(variance * unexplained),
-            "n_profiles": n_profiles[mapped],
-        }
-    )
-
-
-def _numbers(tile: pa.Table, *names: str) -> list[np.ndarray]:
-    return [tile[name].to_numpy() for name in names]
-
-
-def _places_in_tile(tile: pa.Table, degrees: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each sampled cell's row and column from the tile's corner, and which of them lie inside."""
-    cell_lat, cell_lon, south, west = _numbers(tile, *CELL, *_TILE)
-    north, east = cell_lat - south, cell_lon - west
-    inside = (north // _TILE_DEGREES == 0) & (east // _TILE_DEGREES == 0)
-    return north // degrees, east // degrees, np.flatnonzero(inside)
+    return {
+        "cell_lat": cell_lat[mapped],
+        "cell_lon": cell_lon[mapped],
+        "anomaly": weights @ tile.anomaly,
+        "error": np.sqrt(tile.variance * unexplained),
+    }
 
 
 def _distances(

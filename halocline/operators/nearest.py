@@ -81,7 +81,7 @@ def _nearest_at_shared_places(points: DataFrame, days: float) -> DataFrame | Non
     if places.isEmpty():
         return None
 
-    crowd = join_lookup(points, places, list(SPACE)).withColumn("fix", F.struct(*PROFILE_KEY))
+    crowd = join_lookup(points, places, SPACE).withColumn("fix", F.struct(*PROFILE_KEY))
     crowd = crowd.withColumn("direction", F.explode(F.lit([1, -1])))
     asks, time = F.col("asks"), F.col("time")
     events = (

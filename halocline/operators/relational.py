@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,22 +10,49 @@ from pyspark.sql import functions as F
 
 from halocline.workspace import materialize
 
+# Session settings: the largest lookup that is broadcast, and the rows that make a key hot.
 BROADCAST_LIMIT_SETTING = "spark.halocline.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+HOT_KEY_SETTING = "spark.halocline.hotKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 16 * 2**20, HOT_KEY_SETTING: 50_000}
+
 _ROW_OVERHEAD_BYTES = 128
+# Any further key holds less than a thousandth of the rows, and is joined without salt.
+_MAX_SALTED_KEYS = 1000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a table with one row per key.
 
     The lookup is computed and measured first. A small one is broadcast, so that `rows` are not
-    shuffled at all. A large one is joined by sorting; as it is then a plain scan rather than
-    an aggregate, adaptive execution is free to split the hot partitions of `rows`.
+    shuffled at all; a large one goes through `join_salted`.
     """
-    lookup = materialize(lookup)
-    return rows.join(lookup.hint("broadcast" if _is_small(lookup) else "merge"), on, how)
+    keys, lookup = [on] if isinstance(on, str) else list(on), materialize(lookup)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle that spreads the hot keys of `rows`.
+
+    A hot key's lookup row is repeated for every salt. A row's salt comes from its partition,
+    which, unlike a random number or a counter, is the same when a lost task runs again.
+    """
+    hashed, rows_per_salt = F.col("_hash"), _setting(rows, HOT_KEY_SETTING)
+    # Keys such as paths share long prefixes, so they also sort much faster behind their hash.
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    counts = left.groupBy(hashed).count().where(F.col("count") > rows_per_salt)
+    helpers = ["_hash"]
+    if hot := dict(counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)):
+        needed = [math.ceil(count / rows_per_salt) for count in hot.values()]
+        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(needed))
+        n_salts = F.when(hashed.isin(list(hot)), by_hash[hashed]).otherwise(1)
+        left = left.withColumn("_salt", F.spark_partition_id() % n_salts)
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        helpers.append("_salt")
+    return left.join(right.hint("merge"), [*helpers, *keys], how).drop(*helpers)
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,10 +97,13 @@ def unnest(
     return exploded.select(*kept, position, *(f"_element.{name}" for name in arrays))
 
 
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 def _is_small(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit. No more than the limit is read to tell."""
-    setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    limit = int(setting)
+    limit = _setting(table, BROADCAST_LIMIT_SETTING)
     leading = table.coalesce(1).limit(max(limit, 0) // _ROW_OVERHEAD_BYTES + 1)
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

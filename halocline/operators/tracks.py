@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,20 +126,21 @@ def _segment_distance(x: Column, y: Column, run: Column, rise: Column) -> Column
     return F.hypot(x - along * run, y - along * rise)
 
 
-def _finish_stretches(undecided: DataFrame, tolerance: float) -> DataFrame:
-    def finish(stretch: pa.Table) -> pa.Table:
-        inner = stretch["point"].combine_chunks()
-        order = np.argsort(inner.field("seq").to_numpy())
-        left, right = stretch["left"][0].as_py(), stretch["right"][0].as_py()
-        x, y = (np.r_[left[c], inner.field(c).to_numpy()[order], right[c]] for c in ("x", "y"))
-        kept = _douglas_peucker(x, y, tolerance)
-        return stretch.select([*_FLOAT, "point"]).take(order[kept - 1])
+def _finish_stretches(short: DataFrame, tolerance: float) -> DataFrame:
+    """The fixes to keep within stretches that are known to fit in a task."""
 
-    stretches = undecided.withColumn("start", F.col("left.seq")).groupBy(*_FLOAT, "start")
-    return stretches.applyInArrow(finish, undecided.select(*_FLOAT, "point").schema.toNullable())
+    @F.pandas_udf("array<int>")
+    def places_to_keep(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series([_douglas_peucker(x, y, tolerance) for x, y in zip(xs, ys)])
 
+    line = F.sort_array(F.concat(F.array("left", "right"), F.collect_list("point")))
+    stretches = short.groupBy(*_FLOAT, "left", "right").agg(line.alias("line"))
+    decided = stretches.withColumn("places", places_to_keep("line.x", "line.y"))
+    kept = F.transform("places", lambda place: F.get("line", place))
+    return decided.select(*_FLOAT, F.explode(kept).alias("point"))
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, tolerance: float) -> np.ndarray:
+
+def _douglas_peucker(x: np.ndarray, y: np.ndarray, tolerance: float) -> list[int]:
     """The places of the inner points to keep."""
     kept, stretches = [], [(0, len(x) - 1)]
     while stretches:
@@ -154,4 +155,4 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, tolerance: float) -> np.ndarr
             pivot = left + 1 + int(np.argmax(offsets >= greatest - _TIE_DEGREES))
             kept.append(pivot)
             stretches += [(left, pivot), (pivot, right)]
-    return np.array(kept, np.int64)
+    return kept

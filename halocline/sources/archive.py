@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halocline.operators.relational import join_salted
 from halocline.sources.transport import Access, Downloader
 
 # The path filter of a table archive has at most this many 64-bit words, however many paths
@@ -87,11 +88,7 @@ def open_listed(
 
     A file is fetched and read once however often it is listed, and only the result is shuffled.
     """
-    opened = read(archive.files(listed))
-    # Paths share long prefixes, so they sort much faster behind their hash.
-    left, right = (side.withColumn("_hash", F.xxhash64("path")) for side in (listed, opened))
-    # Decoded sizes cannot be told from compressed ones, so that side must not be broadcast.
-    return left.join(right.hint("merge"), ["_hash", "path"], "left").drop("_hash")
+    return join_salted(listed, read(archive.files(listed)), ["path"], "left")
 
 
 def _download(batches: Iterator[pa.RecordBatch], access: Access) -> Iterator[pa.RecordBatch]:

@@ -5,16 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from halocline.operators.relational import BROADCAST_LIMIT_SETTING
+from halocline.operators.relational import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from halocline.session import build_session
 from tests.support import tables
 
-# Small data then takes the paths of large data: many partitions and no broadcasts.
+# Small data then takes the paths of large data: many partitions, no broadcasts, and hot keys.
 LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     BROADCAST_LIMIT_SETTING: "-1",
+    HOT_KEY_SETTING: "3",
 }
 
 

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from halocline.operators.relational import BROADCAST_LIMIT_SETTING, join_lookup
+from halocline.operators.relational import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
 from halocline.plans import analyses, files, indexes
+from tests.conftest import LIKE_A_CLUSTER
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -65,20 +67,17 @@ def test_previews_are_cut_down_before_the_shuffle(spark, realistic, plan_of):
     assert any("Partial" in limit for limit in limits)
 
 
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, plan_of, configure):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
-    lookup = rows.groupBy("key").count()
-    assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, "key"))
-
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: "100000",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-    joined = join_lookup(rows, lookup, "key")
-    assert len(joined.collect()) == 60_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_is_not_broadcast_and_hot_keys_are_spread(spark, plan_of, configure, how):
+    # A third of the rows have the key 0, which is in the lookup, and another third have none.
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(6000, numPartitions=8).withColumn("key", key)
+    lookup = rows.where("key % 2 = 0").groupBy("key").count()
+    assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, "key", how))
+
+    configure({**LIKE_A_CLUSTER, BROADCAST_LIMIT_SETTING: "10000", HOT_KEY_SETTING: "250"})
+    joined = join_lookup(rows, lookup, "key", how)
+    assert "Broadcast" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    per_task = joined.groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 1000
