@@ -71,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="FOLDER", help="write the result instead of showing it")
     run.add_argument("--format", default="parquet", help="the format for --save")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    listing = commands.add_parser("jobs", help="list the ready-made jobs, or describe one")
+    listing.set_defaults(command=_list_jobs)
+    listing.add_argument("job", nargs="?", choices=jobs(), metavar="JOB")
     return parser
 
 
@@ -119,5 +121,11 @@ def _run(options: argparse.Namespace, spark: SparkSession | None) -> None:
 
 
 def _list_jobs(options: argparse.Namespace, spark: SparkSession | None) -> None:
-    for name, job in jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    if not options.job:
+        for name, job in jobs().items():
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        return
+    job = jobs()[options.job]
+    print(inspect.getdoc(job))
+    if job.__kwdefaults__:
+        print(f"\nOptions in Python: {', '.join(job.__kwdefaults__)}")

@@ -23,7 +23,10 @@ UPPER_INDO_PACIFIC = levels.Region(
 
 
 def profile_levels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write `levels`: the current profiles with one row per level and nulls in place of fills."""
+    """Write `levels`: the current profiles with one row per level and nulls in place of fills.
+
+    The flat form that plotting tools and plain SQL need.
+    """
     table = levels.level_table(read_records(spark, data_dir))
     return write_table(table, output or new_folder(spark, "levels"), "levels")
 
@@ -35,116 +38,196 @@ def region_extract(
     region: levels.Region = UPPER_INDO_PACIFIC,
     output: str | None = None,
 ) -> DataFrame:
-    """Write `extract`: the measurements of one region, period and depth range."""
+    """Write `extract`: the measurements of one region, period and depth range.
+
+    For users to download. The region may cross the date line, as the default one does.
+    """
     extract = levels.extract(read_records(spark, data_dir), region)
     return write_table(extract, output or new_folder(spark, "extract"), "extract")
 
 
 def standard_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every profile interpolated to the standard pressures."""
+    """Every profile interpolated to the standard pressures.
+
+    Floats sample at different pressures and cannot be compared or averaged otherwise. Values are
+    linear between valid levels and never extrapolated.
+    """
     return levels.on_standard_levels(read_records(spark, data_dir))
 
 
 def mixed_layer_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep the well-mixed surface layer reaches in each profile."""
+    """How deep the well-mixed surface layer reaches in each profile.
+
+    The layer ends at the first level below 10 decibar whose temperature differs from that at 10
+    decibar by more than 0.2 degrees.
+    """
     return levels.mixed_layer(read_records(spark, data_dir))
 
 
 def level_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's fills, impossible values, inversions, spikes and stuck sensor."""
+    """Each profile's fills, impossible values, inversions, spikes and stuck sensor.
+
+    The store keeps raw values without flags, so this is the first screening. A spike stands out
+    from both neighbours by more than two degrees.
+    """
     return levels.checks(read_records(spark, data_dir))
 
 
 def density_and_heat_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density at every level of each profile, and the heat in its upper layers."""
+    """The density at every level of each profile, and the heat in its upper layers.
+
+    Density is in kg/m3 by EOS-80. Heat is in GJ/m2 above 300 and 700 decibar, and is repeated on
+    all levels of a profile.
+    """
     return levels.density_and_heat(read_records(spark, data_dir))
 
 
 def float_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every float with its lifetime, depth reached and last known position."""
+    """Every float with its lifetime, depth reached and last known position.
+
+    The table behind an overview map of the fleet.
+    """
     return fleet.summaries(read_records(spark, data_dir))
 
 
 def cycle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of cycles that are missing from each float's series."""
+    """The runs of cycles that are missing from each float's series.
+
+    Points to dives that were never transmitted or never loaded.
+    """
     return fleet.missing_cycles(read_records(spark, data_dir))
 
 
 def mission_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each float kept one mission setting."""
+    """The periods during which each float kept one mission setting.
+
+    Sampling changes with the mission, so series are best compared within a period. A setting that
+    returns starts a new one.
+    """
     return fleet.missions(read_records(spark, data_dir))
 
 
 def active_floats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, how many floats reported within the last thirty."""
+    """For each day, how many floats reported within the last thirty.
+
+    The size of the working fleet, together with each day's profiles and newly launched floats.
+    """
     return fleet.daily_activity(read_records(spark, data_dir))
 
 
 def holdings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store by project, float model and year, with subtotals."""
+    """The store by project, float model and year, with subtotals.
+
+    For a drill-down view. `depth` tells a subtotal from a group whose value is null.
+    """
     return fleet.holdings(read_records(spark, data_dir))
 
 
 def float_track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each float's way from surfacing to surfacing, with distances and speeds."""
+    """Each float's way from surfacing to surfacing, with distances and speeds.
+
+    Distances are along great circles. Implausible jumps stay in, so that wrong positions can be
+    found by their speed.
+    """
     return tracks.legs(read_records(spark, data_dir))
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each float's track, thinned to the points that are needed to draw it."""
+    """Each float's track, thinned to the points that are needed to draw it.
+
+    No fix that is left out lies more than a quarter of a degree from the line. Longitudes run on
+    across the date line.
+    """
     return tracks.simplified(read_records(spark, data_dir))
 
 
 def nearby_profile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of two floats' profiles within 50 km and ten days, to cross-check their sensors."""
+    """The pairs of two floats' profiles within 50 km and ten days, to cross-check their sensors.
+
+    Each pair appears once, with both salinities at 500 decibar.
+    """
     return proximity.encounters(read_records(spark, data_dir))
 
 
 def nearest_other_float(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every profile, the closest one that another float took within ten days."""
+    """For every profile, the closest one that another float took within ten days.
+
+    There is no limit on the distance, so large ones show where coverage is thin.
+    """
     return nearest.nearest_neighbours(read_records(spark, data_dir))
 
 
 def float_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of floats that are linked by chains of close encounters."""
+    """The groups of floats that are linked by chains of close encounters.
+
+    Within a group, sensors can be calibrated against each other. A group is named after its least
+    float.
+    """
     return proximity.encounter_groups(read_records(spark, data_dir))
 
 
 def gridded_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature and salinity by map cell, calendar month and standard pressure."""
+    """Mean temperature and salinity by map cell, calendar month and standard pressure.
+
+    Cells are five degrees wide, all years are taken together, and every profile weighs the same.
+    """
     return maps.climatology(read_records(spark, data_dir))
 
 
 def surface_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each surface temperature against what other floats measured in that place and season."""
+    """Each surface temperature against what other floats measured in that place and season.
+
+    A float's own profiles are kept out of its baseline, so that a faulty sensor cannot vouch for
+    itself.
+    """
     return maps.anomalies(read_records(spark, data_dir))
 
 
 def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly surface temperature maps, with holes filled from the sampled cells."""
+    """Monthly surface temperature maps, with holes filled from the sampled cells.
+
+    Values spread by up to eight one-degree cells. `first_round` is a cell's distance in steps from
+    a sampled one.
+    """
     return maps.gap_filled(read_records(spark, data_dir))
 
 
 def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles and floats per web map tile, at every zoom level."""
+    """Profiles and floats per web map tile, at every zoom level.
+
+    Feeds a zoomable density map, from zoom 0 to 10.
+    """
     return maps.tile_counts(read_records(spark, data_dir))
 
 
 def map_sample(spark: SparkSession, data_dir: str, *, size: int = 10, seed: int = 1) -> DataFrame:
-    """A repeatable random sample of profiles from every map cell."""
+    """A repeatable random sample of profiles from every map cell.
+
+    Keeps crowded places from swamping a plot. The same seed draws the same profiles.
+    """
     return maps.sample(read_records(spark, data_dir), size, seed)
 
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct profiles and floats per map cell and year, with totals."""
+    """Estimated distinct profiles and floats per map cell and year, with totals.
+
+    Works straight on the uncompacted store. The estimates have a standard error below one percent.
+    """
     return maps.coverage(read_records(spark, data_dir))
 
 
 def temperature_salinity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All measured levels, binned by temperature and salinity to show water masses."""
+    """All measured levels, binned by temperature and salinity to show water masses.
+
+    Bins are half a degree by an eighth of a salinity unit.
+    """
     return maps.water_mass_histogram(read_records(spark, data_dir))
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of temperature and salinity by latitude and depth."""
+    """The usual range of temperature and salinity by latitude and depth.
+
+    For colour scales and plausibility limits. Counts and extremes are exact, the three quantiles
+    estimated.
+    """
     return maps.level_quantiles(read_records(spark, data_dir))

@@ -93,7 +93,11 @@ def fetch_files(spark: SparkSession, data_dir: str, *, mirror: str | None = None
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard thirteen-column row of every listed file that is complete."""
+    """The standard thirteen-column row of every listed file that is complete.
+
+    Values are those of the file's first profile, unmasked. The update date is the entry's, because
+    the one in a file can be stale.
+    """
     return _convert_listed(spark, data_dir, PROFILE_CONVERTER)
 
 
@@ -107,17 +111,29 @@ def pending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_converter(
     spark: SparkSession, data_dir: str, *, converter: Converter = REVIEWED_SALINITY
 ) -> DataFrame:
-    """Apply a converter to the full listings; by default, one for reviewed files' salinity."""
+    """Apply a converter to the full listings; by default, one for reviewed files' salinity.
+
+    The result has the converter's schema, and a row for each entry for which every field has a
+    value.
+    """
     return _convert_listed(spark, data_dir, converter)
 
 
 def custom_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each listed profile to its time, depth and mean temperature while converting it."""
+    """Reduce each listed profile to its time, depth and mean temperature while converting it.
+
+    An example of conversion functions: they change units and reduce arrays, and a null result
+    keeps the row.
+    """
     return _convert_listed(spark, data_dir, PROFILE_DIGEST)
 
 
 def skipped_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write `skipped_files`: every reason for which a pending file gives no row."""
+    """Write `skipped_files`: every reason for which a pending file gives no row.
+
+    A file may be absent, unreadable or without profiles, or each of its variables missing or of
+    the wrong type.
+    """
     feed = TableFeed(spark, data_dir)
     pending = index.pending(feed.global_entries(), read_progress(spark, data_dir))
     versions = pending.select("path", "date_update").distinct()
@@ -127,14 +143,21 @@ def skipped_files(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 
 def index_file_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the full listings that disagree with the files themselves."""
+    """The fields of the full listings that disagree with the files themselves.
+
+    Covers time, position, float model, data centre and update date, to tell how far a search by
+    index can be trusted.
+    """
     feed = TableFeed(spark, data_dir)
     mismatches = validation.file_mismatches(feed.global_entries(), feed.archive())
     return mismatches.withColumnRenamed("position", "byte_offset")
 
 
 def unlisted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's files that no index lists, and the listed files that they are copies of."""
+    """The archive's files that no index lists, and the listed files that they are copies of.
+
+    Finds strays and leftovers that take up space. It deletes nothing.
+    """
     entries = index.entries(TableFeed(spark, data_dir).all_lines())
     return file_catalog.unlisted(_files(spark, data_dir), entries)
 
@@ -157,7 +180,11 @@ def listed_longitudes_json(
 def list_scan_profiles(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] = OVERVIEW_VARIABLES
 ) -> DataFrame:
-    """The named variables for every profile of the files in users' path lists."""
+    """The named variables for every profile of the files in users' path lists.
+
+    Unlike a load it takes all profiles, so it suits the files that hold a float's whole life. A
+    variable that a file lacks is null.
+    """
     feed = TableFeed(spark, data_dir)
     return file_contents.listed_profiles(feed.table("path_lists"), feed.archive(), names)
 
@@ -192,54 +219,86 @@ def folder_longitudes_export(
 def variable_catalog(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """The variables of every readable file, or the named ones, with dimensions and types."""
+    """The variables of every readable file, or the named ones, with dimensions and types.
+
+    Look here to see what a converter can extract.
+    """
     return file_catalog.variables(_files(spark, data_dir), names)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's format version, global attributes, dimensions and number of variables."""
+    """Each file's format version, global attributes, dimensions and number of variables.
+
+    Files that cannot be read get a row too, so this is also a health check of the archive.
+    """
     return file_catalog.datasets(_files(spark, data_dir))
 
 
 def file_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many files share each set of variables, and how many of them can be converted."""
+    """How many files share each set of variables, and how many of them can be converted.
+
+    Shows how the format drifts between producers, and what that costs the standard converter.
+    """
     return file_catalog.layouts(_files(spark, data_dir))
 
 
 def variable_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every numeric variable, its NaNs, fills, outliers and the range of its good values."""
+    """For every numeric variable, its NaNs, fills, outliers and the range of its good values.
+
+    Each value is judged by the fill value and valid range that its own file declares.
+    """
     return file_catalog.value_ranges(_files(spark, data_dir))
 
 
 def extract_variables(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] = PROCESSING_VARIABLES
 ) -> DataFrame:
-    """Every element of the named variables of every file, as one long table."""
+    """Every element of the named variables of every file, as one long table.
+
+    The variables may be of any rank and type; `indexes` gives an element's place along their
+    dimensions.
+    """
     return file_contents.elements(_files(spark, data_dir), names)
 
 
 def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-level quality flags, counted by data centre and processing mode."""
+    """The per-level quality flags, counted by data centre and processing mode.
+
+    The store keeps no flags, so this shows how much doubtful data it takes in.
+    """
     return file_contents.flag_counts(_files(spark, data_dir))
 
 
 def best_value_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A level table fit for science: adjusted values where there are any, and only good ones."""
+    """A level table fit for science: adjusted values where there are any, and only good ones.
+
+    Covers all profiles of all files. A value needs a good flag and must lie in its valid range; a
+    level without a good pressure is left out.
+    """
     return file_contents.best_values(_files(spark, data_dir))
 
 
 def history_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processing history inside the files, one row per record and profile."""
+    """The processing history inside the files, one row per record and profile.
+
+    Answers who did what to a profile, with which software, and when.
+    """
     return file_contents.history(_files(spark, data_dir))
 
 
 def failed_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each institution ran and failed each quality test."""
+    """How often each institution ran and failed each quality test.
+
+    The tests are decoded from the bit masks in the files' histories.
+    """
     return file_contents.quality_test_counts(_files(spark, data_dir))
 
 
 def latest_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calibration in force for each profile and sensor."""
+    """The calibration in force for each profile and sensor.
+
+    Of several, the one with the latest date counts, and then the one that was added last.
+    """
     return file_contents.calibrations(_files(spark, data_dir))
 
 

@@ -47,7 +47,10 @@ def index_line_numbers(
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each index's root, header size, number of entries and latest update."""
+    """Each index's root, header size, number of entries and latest update.
+
+    The quickest way to spot a download that was cut short or has lost its root.
+    """
     return index_reports.summarise(TableFeed(spark, data_dir).all_lines())
 
 
@@ -62,12 +65,18 @@ def index_table(spark: SparkSession, data_dir: str, *, text_path: str | None = N
 
 
 def index_preview(spark: SparkSession, data_dir: str, *, rows: int = 3) -> DataFrame:
-    """The first data lines of every index."""
+    """The first data lines of every index.
+
+    For a first look at an unfamiliar listing; the lines need not be well formed.
+    """
     return index_reports.preview(TableFeed(spark, data_dir).all_lines(), rows)
 
 
 def count_by_institution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each institution has in the full listings."""
+    """How many lines each institution has in the full listings.
+
+    Codes count as they are written, so stray spellings show up as rows of their own.
+    """
     table = index.named_columns(TableFeed(spark, data_dir).global_lines(), ["institution"])
     return table.groupBy("institution").agg(F.count("*").alias("n_lines"))
 
@@ -87,31 +96,48 @@ def weekly_index_report(
 
 
 def files_per_float(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries and files per data centre and float folder in the full listings."""
+    """Entries and files per data centre and float folder in the full listings.
+
+    Also tells how many of a float's files have been reviewed, and which one changed last.
+    """
     return index_reports.float_folders(TableFeed(spark, data_dir).global_entries())
 
 
 def update_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct update stamps, split into parts and compared with the checkpoint."""
+    """The distinct update stamps, split into parts and compared with the checkpoint.
+
+    Exposes bulk updates, which make large buckets, and dates that no calendar has.
+    """
     entries = TableFeed(spark, data_dir).global_entries()
     return index_reports.update_dates(entries, read_progress(spark, data_dir))
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is still to load, per institution."""
+    """What is still to load, per institution.
+
+    An entry is pending if it is strictly newer than the checkpoint. Use it to size the next
+    backfill.
+    """
     entries = TableFeed(spark, data_dir).global_entries()
     return index_reports.backlog(entries, read_progress(spark, data_dir))
 
 
 def update_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All entries of the full listings, numbered from the oldest update to the newest."""
+    """All entries of the full listings, numbered from the oldest update to the newest.
+
+    This is the order in which a backfill works. Equal dates are ordered by path.
+    """
     return index_reports.in_update_order(TableFeed(spark, data_dir).global_entries())
 
 
 def next_bucket(
     spark: SparkSession, data_dir: str, *, bucket_size: int = DEFAULT_BUCKET_SIZE
 ) -> DataFrame:
-    """The oldest pending entries, which a backfill would load next."""
+    """The oldest pending entries, which a backfill would load next.
+
+    The bucket closes at the date of the entry after the first `bucket_size`, and takes every entry
+    of that date.
+    """
     entries = TableFeed(spark, data_dir).global_entries()
     return buckets.first_bucket(entries, read_progress(spark, data_dir), bucket_size)
 
@@ -119,17 +145,29 @@ def next_bucket(
 def bucket_plan(
     spark: SparkSession, data_dir: str, *, bucket_size: int = DEFAULT_BUCKET_SIZE
 ) -> DataFrame:
-    """The whole sequence of buckets of a first load into an empty store."""
+    """The whole sequence of buckets of a first load into an empty store.
+
+    Each bucket starts where the last one ended, so the cutoffs are the points at which such a load
+    can stop and resume.
+    """
     return buckets.plan(TableFeed(spark, data_dir).global_entries(), BEFORE_ALL, bucket_size)
 
 
 def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after a measurement each institution last updates its files."""
+    """How long after a measurement each institution last updates its files.
+
+    Real-time and reviewed files are kept apart. The quantiles are exact; negative delays are only
+    counted.
+    """
     return index_reports.publication_delays(TableFeed(spark, data_dir).global_entries())
 
 
 def index_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Sort the full listings' lines into `quarantine` and `accepted`, and list all problems."""
+    """Sort the full listings' lines into `quarantine` and `accepted`, and list all problems.
+
+    A rejected line has one problem, which keeps it from being loaded. An accepted one may have
+    several doubts about its dates, its position or being listed twice.
+    """
     output = output or new_folder(spark, "validation")
     lines = TableFeed(spark, data_dir).global_lines()
     rejected = write_table(index.rejected_lines(lines), output, "quarantine")
@@ -140,14 +178,21 @@ def index_validation(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def weekly_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that each seven-day snapshot adds, drops or re-dates."""
+    """The files that each seven-day snapshot adds, drops or re-dates.
+
+    Each is compared with its listing's snapshot before; a broken one counts as an empty list.
+    """
     return index_changes.snapshot_differences(read_table(spark, data_dir, "weekly_indexes"))
 
 
 def merge_weekly_into_global(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Write `merged_listing`: the full listings brought up to date by all seven-day snapshots."""
+    """Write `merged_listing`: the full listings brought up to date by all seven-day snapshots.
+
+    Saves downloading the full listings again. Every path keeps its newest date, and none is
+    removed.
+    """
     feed = TableFeed(spark, data_dir)
     weekly_entries = index.entries(feed.snapshot_lines())
     merged = index_changes.merge_listings(feed.global_entries(), weekly_entries)
@@ -155,7 +200,10 @@ def merge_weekly_into_global(
 
 
 def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that first appear with a date that the loader has already passed."""
+    """The entries that first appear with a date that the loader has already passed.
+
+    These are what a load that trusted its checkpoint alone would miss.
+    """
     snapshots = read_table(spark, data_dir, "weekly_indexes")
     return index_changes.late_listings(snapshots, read_progress(spark, data_dir))
 

@@ -33,7 +33,12 @@ def global_backfill(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     buckets_per_load: int | None = None,
 ) -> DataFrame:
-    """Load all that is listed after the checkpoint; return the new rows with their cutoffs."""
+    """Load all that is listed after the checkpoint; return the new rows with their cutoffs.
+
+    Entries are taken oldest first, in buckets that never split an update date, so that the
+    checkpoint can be saved on the way. Nothing is deduplicated. Files that give no row and lines
+    that are no entries go to the store's reports.
+    """
     store = _continued_store(spark, data_dir, output)
     before = store.version
     backfill(TableFeed(spark, data_dir), store, bucket_size, buckets_per_load)
@@ -68,7 +73,11 @@ def backfill_restart(
 
 
 def weekly_update(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Append each listing's newest snapshot whole; return the new rows and the new checkpoint."""
+    """Append each listing's newest snapshot whole; return the new rows and the new checkpoint.
+
+    The checkpoint is not consulted, which is how entries with an old date get in. Rows that are
+    stored already are appended again.
+    """
     store = _continued_store(spark, data_dir, output)
     before = store.version
     weekly.load_newest(TableFeed(spark, data_dir), store)
@@ -79,7 +88,11 @@ def weekly_update(spark: SparkSession, data_dir: str, *, output: str | None = No
 def follow_weekly_index(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load a snapshot at each change that the polls see, into a store that starts empty."""
+    """Load a snapshot at each change that the polls see, into a store that starts empty.
+
+    Returns one row per snapshot that was due: how often it was loaded, how many entries it has and
+    how many rows it left. A stamp that comes back is loaded again.
+    """
     store = ProfileStore(spark, output or new_folder(spark, "store"))
     start_following(TableFeed(spark, data_dir), store).awaitTermination()
     loads = store.read(weekly.SNAPSHOT_LOADS).groupBy(*INDEX_KEY).agg(
@@ -93,7 +106,11 @@ def follow_weekly_index(
 def backfill_then_follow(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Catch up with the full listings, follow all polls, and describe the store per float."""
+    """Catch up with the full listings, follow all polls, and describe the store per float.
+
+    This is `halocline.sync.synchronise` over the folder's tables, followed by an inventory of the
+    store that both phases filled.
+    """
     begun = _continued_store(spark, data_dir, output)
     store = synchronise(spark, data_dir, begun.folder, begun.checkpoint_folder)
     return versions.holdings_per_float(store.profiles()).withColumn(
@@ -104,7 +121,11 @@ def backfill_then_follow(
 def weekly_new_versions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Append from all snapshots only the profile versions that the store lacks, and list them."""
+    """Append from all snapshots only the profile versions that the store lacks, and list them.
+
+    A version is a float, a cycle and an update date. Use this in place of the weekly loads to keep
+    overlapping snapshots from doubling rows.
+    """
     feed, store = TableFeed(spark, data_dir), _continued_store(spark, data_dir, output)
     appended = weekly.append_new_versions(feed.snapshot_lines(), feed.archive(), store)
     return appended.select(
@@ -115,21 +136,32 @@ def weekly_new_versions(
 def reload_missed_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Append and list the files that the checkpoint has passed but the store does not hold."""
+    """Append and list the files that the checkpoint has passed but the store does not hold.
+
+    A backfill never looks behind its checkpoint, so a failed download or a late listing would
+    otherwise be lost for good.
+    """
     feed, store = TableFeed(spark, data_dir), _continued_store(spark, data_dir, output)
     appended = maintenance.reload_missed(feed.global_entries(), feed.archive(), store)
     return appended.select("path", "date_update", *PROFILE_KEY, "juld", _n_levels())
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge the pending files into the current profiles, and list what happened to each."""
+    """Merge the pending files into the current profiles, and list what happened to each.
+
+    For a store that should hold one row per profile. A stored row is replaced only by a strictly
+    newer one, and none is deleted.
+    """
     feed, store = TableFeed(spark, data_dir), _continued_store(spark, data_dir, output)
     merged = maintenance.upsert_pending(feed.global_entries(), feed.archive(), store)
     return _outline(merged, "action")
 
 
 def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Rewrite the store with one row per profile, and list how many rows each had before."""
+    """Rewrite the store with one row per profile, and list how many rows each had before.
+
+    The row that stays has the newest update date and, among equals, was stored last.
+    """
     store = _continued_store(spark, data_dir, output)
     counts = versions.version_counts(store.profiles())
     maintenance.compact(store)
@@ -139,19 +171,30 @@ def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = No
 def export_profile_documents(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Export the whole store as JSON documents for web readers, and read the export back."""
+    """Export the whole store as JSON documents for web readers, and read the export back.
+
+    The documents use the readers' own field names. No value changes on the way, so the result
+    equals the store.
+    """
     output = output or new_folder(spark, "documents")
     documents.write_documents(read_table(spark, data_dir, "stored_profiles"), output)
     return documents.read_documents(spark, output)
 
 
 def profile_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's versions, with their periods and what each re-issue changed."""
+    """Each profile's versions, with their periods and what each re-issue changed.
+
+    Shows how often and how much data centres revise a profile. Values are compared as stored,
+    fills and NaN included.
+    """
     return versions.history(read_table(spark, data_dir, "stored_profiles"))
 
 
 def index_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles that are current, stale, not loaded or no longer listed."""
+    """The profiles that are current, stale, not loaded or no longer listed.
+
+    A cheap audit of the loader: float and cycle are taken from file names, so no file is opened.
+    """
     feed = TableFeed(spark, data_dir)
     return versions.reconcile(feed.global_entries(), feed.table("stored_profiles"))
 

@@ -18,7 +18,11 @@ from halocline.workspace import new_folder
 def stream_index_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The polls at which a seven-day listing had changed."""
+    """The polls at which a seven-day listing had changed.
+
+    Failed and repeated polls are ignored. A late poll takes its place in time, and may take a
+    change over from a later one.
+    """
     ledger, answers = _ledger(spark, output), stream_table(spark, data_dir, "index_polls")
     polls.start_change_detection(answers, ledger).awaitTermination()
     return polls.changes(ledger)
@@ -27,7 +31,10 @@ def stream_index_changes(
 def stream_distinct_entries(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """A work queue that holds each file version of the overlapping snapshots once."""
+    """A work queue that holds each file version of the overlapping snapshots once.
+
+    A version is a path with an update date. It is queued when first seen, and never again.
+    """
     ledger, snapshots = _ledger(spark, output), stream_table(spark, data_dir, "weekly_indexes")
     arrivals.start_queueing(snapshots, ledger).awaitTermination()
     return ledger.read(arrivals.QUEUE)
@@ -36,7 +43,11 @@ def stream_distinct_entries(
 def stream_file_arrivals(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Convert profile files as they land in the archive, and list what became of each."""
+    """Convert profile files as they land in the archive, and list what became of each.
+
+    Gets new data in without waiting for an index. Files that give no row are set aside with their
+    reasons.
+    """
     ledger, files = _ledger(spark, output), stream_table(spark, data_dir, "archive_files")
     arrivals.start_converting(files, ledger).awaitTermination()
     converted = ledger.read(arrivals.converted_table()).select(
@@ -56,7 +67,11 @@ def stream_file_arrivals(
 def stream_entry_arrivals(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Whether each announced file version reached the archive on time, late or never."""
+    """Whether each announced file version reached the archive on time, late or never.
+
+    On time is from an hour before the announced date to a day after. An earlier file is taken for
+    an older copy.
+    """
     ledger = _ledger(spark, output)
     snapshots = stream_table(spark, data_dir, "weekly_indexes")
     files = stream_table(spark, data_dir, "archive_files")
@@ -67,7 +82,10 @@ def stream_entry_arrivals(
 def stream_latest_positions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Every float's latest position."""
+    """Every float's latest position.
+
+    Keeps a live map current. An old measurement that arrives late is counted but moves nothing.
+    """
     ledger, records = _ledger(spark, output), stream_table(spark, data_dir, "stored_profiles")
     live_views.start_latest_positions(records, ledger).awaitTermination()
     return live_views.LATEST_POSITIONS.read(ledger)
@@ -76,7 +94,10 @@ def stream_latest_positions(
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """How many records and floats each project updated in every seven-day window."""
+    """How many records and floats each project updated in every seven-day window.
+
+    A window starts at each UTC midnight, and rows count however late they come.
+    """
     ledger, records = _ledger(spark, output), stream_table(spark, data_dir, "stored_profiles")
     live_views.start_daily_updates(records, ledger).awaitTermination()
     return live_views.weekly_activity(ledger)
@@ -85,7 +106,10 @@ def stream_weekly_activity(
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Each float's unbroken reporting periods, between silences of more than thirty days."""
+    """Each float's unbroken reporting periods, between silences of more than thirty days.
+
+    Shows when a float fell silent and when it came back. A late row can join two periods into one.
+    """
     ledger, records = _ledger(spark, output), stream_table(spark, data_dir, "stored_profiles")
     live_views.start_reporting_slots(records, ledger).awaitTermination()
     return live_views.sessions(ledger)

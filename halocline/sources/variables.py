@@ -33,81 +33,85 @@ class Variable:
         return self.dimensions[int(self.first_only) : -1 if self.is_text else None]
 
 
-# The texts of the profile format and their lengths, by the dimensions that they run along.
-_TEXTS = {
-    (): {
-        "DATA_TYPE": 16,
-        "FORMAT_VERSION": 4,
-        "HANDBOOK_VERSION": 4,
-        "REFERENCE_DATE_TIME": 14,
-        "DATE_CREATION": 14,
-        "DATE_UPDATE": 14,
-    },
-    ("N_PROF",): {
-        "PLATFORM_NUMBER": 8,
-        "PROJECT_NAME": 64,
-        "PI_NAME": 64,
-        "DATA_CENTRE": 2,
-        "DC_REFERENCE": 32,
-        "DATA_STATE_INDICATOR": 4,
-        "PLATFORM_TYPE": 32,
-        "FLOAT_SERIAL_NO": 32,
-        "FIRMWARE_VERSION": 32,
-        "WMO_INST_TYPE": 4,
-        "POSITIONING_SYSTEM": 8,
-        "VERTICAL_SAMPLING_SCHEME": 256,
-    },
-    ("N_PROF", "N_PARAM"): {"STATION_PARAMETERS": 16},
-    ("N_HISTORY", "N_PROF"): {
-        "HISTORY_INSTITUTION": 4,
-        "HISTORY_STEP": 4,
-        "HISTORY_SOFTWARE": 4,
-        "HISTORY_SOFTWARE_RELEASE": 4,
-        "HISTORY_REFERENCE": 64,
-        "HISTORY_DATE": 14,
-        "HISTORY_ACTION": 4,
-        "HISTORY_PARAMETER": 16,
-        "HISTORY_QCTEST": 16,
-    },
-    ("N_PROF", "N_CALIB", "N_PARAM"): {
-        "PARAMETER": 16,
-        "SCIENTIFIC_CALIB_EQUATION": 256,
-        "SCIENTIFIC_CALIB_COEFFICIENT": 256,
-        "SCIENTIFIC_CALIB_COMMENT": 256,
-        "SCIENTIFIC_CALIB_DATE": 14,
-    },
-}
-
-# Its numbers and flags, by type and dimensions. `{}` stands for each sensor.
 SENSORS = ("PRES", "TEMP", "PSAL")
-_VALUES = {
-    ("int", ("N_PROF",)): "CYCLE_NUMBER CONFIG_MISSION_NUMBER",
-    ("double", ("N_PROF",)): "JULD JULD_LOCATION LATITUDE LONGITUDE",
-    ("char", ("N_PROF",)): "DIRECTION DATA_MODE JULD_QC POSITION_QC PROFILE_{}_QC",
-    ("float", ("N_PROF", "N_LEVELS")): "{} {}_ADJUSTED {}_ADJUSTED_ERROR",
-    ("char", ("N_PROF", "N_LEVELS")): "{}_QC {}_ADJUSTED_QC",
-    ("float", ("N_HISTORY", "N_PROF")): (
-        "HISTORY_START_PRES HISTORY_STOP_PRES HISTORY_PREVIOUS_VALUE"
-    ),
-}
-
 
-def _documented() -> dict[str, Variable]:
-    texts = [
-        Variable(name, "char", (*outer, "DATE_TIME" if length == 14 else f"STRING{length}"))
-        for outer, lengths in _TEXTS.items()
-        for name, length in lengths.items()
-    ]
-    values = [
-        Variable(name.format(sensor), data_type, dimensions)
-        for (data_type, dimensions), names in _VALUES.items()
-        for name in names.split()
-        for sensor in SENSORS
-    ]
-    return {variable.name: variable for variable in texts + values}
-
-
-DOCUMENTED = _documented()
+# The variables of the profile file format: name, type and dimensions.
+_FORMAT = (
+    # The file.
+    ("DATA_TYPE", "char", "STRING16"),
+    ("FORMAT_VERSION", "char", "STRING4"),
+    ("HANDBOOK_VERSION", "char", "STRING4"),
+    ("REFERENCE_DATE_TIME", "char", "DATE_TIME"),
+    ("DATE_CREATION", "char", "DATE_TIME"),
+    ("DATE_UPDATE", "char", "DATE_TIME"),
+    # Each profile.
+    ("PLATFORM_NUMBER", "char", "N_PROF STRING8"),
+    ("PROJECT_NAME", "char", "N_PROF STRING64"),
+    ("PI_NAME", "char", "N_PROF STRING64"),
+    ("STATION_PARAMETERS", "char", "N_PROF N_PARAM STRING16"),
+    ("CYCLE_NUMBER", "int", "N_PROF"),
+    ("DIRECTION", "char", "N_PROF"),
+    ("DATA_CENTRE", "char", "N_PROF STRING2"),
+    ("DC_REFERENCE", "char", "N_PROF STRING32"),
+    ("DATA_STATE_INDICATOR", "char", "N_PROF STRING4"),
+    ("DATA_MODE", "char", "N_PROF"),
+    ("PLATFORM_TYPE", "char", "N_PROF STRING32"),
+    ("FLOAT_SERIAL_NO", "char", "N_PROF STRING32"),
+    ("FIRMWARE_VERSION", "char", "N_PROF STRING32"),
+    ("WMO_INST_TYPE", "char", "N_PROF STRING4"),
+    ("JULD", "double", "N_PROF"),
+    ("JULD_QC", "char", "N_PROF"),
+    ("JULD_LOCATION", "double", "N_PROF"),
+    ("LATITUDE", "double", "N_PROF"),
+    ("LONGITUDE", "double", "N_PROF"),
+    ("POSITION_QC", "char", "N_PROF"),
+    ("POSITIONING_SYSTEM", "char", "N_PROF STRING8"),
+    ("PROFILE_PRES_QC", "char", "N_PROF"),
+    ("PROFILE_TEMP_QC", "char", "N_PROF"),
+    ("PROFILE_PSAL_QC", "char", "N_PROF"),
+    ("VERTICAL_SAMPLING_SCHEME", "char", "N_PROF STRING256"),
+    ("CONFIG_MISSION_NUMBER", "int", "N_PROF"),
+    # Each level.
+    ("PRES", "float", "N_PROF N_LEVELS"),
+    ("PRES_QC", "char", "N_PROF N_LEVELS"),
+    ("PRES_ADJUSTED", "float", "N_PROF N_LEVELS"),
+    ("PRES_ADJUSTED_QC", "char", "N_PROF N_LEVELS"),
+    ("PRES_ADJUSTED_ERROR", "float", "N_PROF N_LEVELS"),
+    ("TEMP", "float", "N_PROF N_LEVELS"),
+    ("TEMP_QC", "char", "N_PROF N_LEVELS"),
+    ("TEMP_ADJUSTED", "float", "N_PROF N_LEVELS"),
+    ("TEMP_ADJUSTED_QC", "char", "N_PROF N_LEVELS"),
+    ("TEMP_ADJUSTED_ERROR", "float", "N_PROF N_LEVELS"),
+    ("PSAL", "float", "N_PROF N_LEVELS"),
+    ("PSAL_QC", "char", "N_PROF N_LEVELS"),
+    ("PSAL_ADJUSTED", "float", "N_PROF N_LEVELS"),
+    ("PSAL_ADJUSTED_QC", "char", "N_PROF N_LEVELS"),
+    ("PSAL_ADJUSTED_ERROR", "float", "N_PROF N_LEVELS"),
+    # The processing history.
+    ("HISTORY_INSTITUTION", "char", "N_HISTORY N_PROF STRING4"),
+    ("HISTORY_STEP", "char", "N_HISTORY N_PROF STRING4"),
+    ("HISTORY_SOFTWARE", "char", "N_HISTORY N_PROF STRING4"),
+    ("HISTORY_SOFTWARE_RELEASE", "char", "N_HISTORY N_PROF STRING4"),
+    ("HISTORY_REFERENCE", "char", "N_HISTORY N_PROF STRING64"),
+    ("HISTORY_DATE", "char", "N_HISTORY N_PROF DATE_TIME"),
+    ("HISTORY_ACTION", "char", "N_HISTORY N_PROF STRING4"),
+    ("HISTORY_PARAMETER", "char", "N_HISTORY N_PROF STRING16"),
+    ("HISTORY_START_PRES", "float", "N_HISTORY N_PROF"),
+    ("HISTORY_STOP_PRES", "float", "N_HISTORY N_PROF"),
+    ("HISTORY_PREVIOUS_VALUE", "float", "N_HISTORY N_PROF"),
+    ("HISTORY_QCTEST", "char", "N_HISTORY N_PROF STRING16"),
+    # Calibrations.
+    ("PARAMETER", "char", "N_PROF N_CALIB N_PARAM STRING16"),
+    ("SCIENTIFIC_CALIB_EQUATION", "char", "N_PROF N_CALIB N_PARAM STRING256"),
+    ("SCIENTIFIC_CALIB_COEFFICIENT", "char", "N_PROF N_CALIB N_PARAM STRING256"),
+    ("SCIENTIFIC_CALIB_COMMENT", "char", "N_PROF N_CALIB N_PARAM STRING256"),
+    ("SCIENTIFIC_CALIB_DATE", "char", "N_PROF N_CALIB N_PARAM DATE_TIME"),
+)
+
+DOCUMENTED = {
+    name: Variable(name, data_type, tuple(dimensions.split()))
+    for name, data_type, dimensions in _FORMAT
+}
 
 
 def whole_variable(variable: str | Variable) -> Variable:

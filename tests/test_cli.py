@@ -16,6 +16,11 @@ def test_jobs_lists_every_job(capsys):
     assert listed == list(catalog.jobs())
 
 
+def test_jobs_describes_one_job(capsys):
+    cli.main(["jobs", "map_sample"])
+    assert capsys.readouterr().out.endswith("Options in Python: size, seed\n")
+
+
 def test_run_saves_a_jobs_result(spark, awkward, tmp_path):
     saved = str(tmp_path / "result")
     cli.main(["run", "index_summary", "--tables", awkward, "--save", saved], spark)

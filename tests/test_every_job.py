@@ -1,18 +1,31 @@
 """What holds for all ready-made jobs."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from halocline.plans import catalog
 from tests.support import tables
 from tests.support.side_by_side import run_cases
 
+JOB_LIST = Path(__file__).parents[1] / "docs" / "jobs.md"
+
 
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, tmp_path_factory):
     empty = tables.add_rows(tmp_path_factory.mktemp("empty"))
-    return run_cases(request, lambda name: catalog.jobs()[name](spark, empty).collect())
+
+    def run(name):
+        result = catalog.jobs()[name](spark, empty)
+        return result.dtypes, result.collect()
+
+    return run_cases(request, run)
 
 
 @pytest.mark.parametrize("name", catalog.jobs())
-def test_empty_tables_give_no_rows(on_empty_tables, name):
-    assert on_empty_tables[name].result() == []
+def test_empty_tables_give_the_documented_columns_and_no_rows(on_empty_tables, name):
+    columns, rows = on_empty_tables[name].result()
+    documented = re.search(rf"^\| `{name}` \|.*\| `(.*)` \|$", JOB_LIST.read_text(), re.MULTILINE)
+    assert ", ".join(map(" ".join, columns)) == documented[1]
+    assert rows == []

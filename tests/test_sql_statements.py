@@ -6,6 +6,7 @@ from halocline.plans import catalog, sql
 from tests.conftest import LIKE_A_CLUSTER
 from tests.support import duck
 from tests.support.compare import assert_same_rows
+from tests.support.garbled import write_garbled
 from tests.support.side_by_side import run_cases
 
 
@@ -22,6 +23,16 @@ def on_awkward(request, spark, awkward):
     return run_cases(request, lambda name: catalog.jobs()[name](session, awkward).toArrow())
 
 
+@pytest.fixture(scope="module")
+def garbled(tmp_path_factory):
+    return write_garbled(tmp_path_factory.mktemp("garbled"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def on_garbled(request, spark, garbled):
+    return run_cases(request, lambda name: catalog.jobs()[name](spark, garbled).toArrow())
+
+
 def assert_matches_statement(actual, data_dir, name):
     expected = duck.query(data_dir, sql.statement(name))
     assert actual.column_names == expected.column_names
@@ -37,3 +48,8 @@ def test_on_realistic_tables(on_realistic, realistic, name):
 @pytest.mark.parametrize("name", sql.names())
 def test_on_odd_rows_in_many_partitions(on_awkward, awkward, name):
     assert_matches_statement(on_awkward[name].result(), awkward, name)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_randomly_garbled_tables(on_garbled, garbled, name):
+    assert_matches_statement(on_garbled[name].result(), garbled, name)
