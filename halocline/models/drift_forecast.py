@@ -18,8 +18,6 @@ from halocline.operators.profiles import PROFILE_KEY
 from halocline.operators.relational import unnest
 from halocline.workspace import materialize
 
-# A faster leg comes from a wrong position, not from a current.
-_MAX_KM_PER_DAY = 100.0
 # Currents change, so a velocity is not carried on for longer than this.
 _MAX_DAYS = 30.0
 
@@ -86,5 +84,5 @@ def _legs(records: DataFrame) -> DataFrame:
 def _velocity(start: Column, end: Column) -> Column:
     days = end.juld - start.juld
     moved = [end.place[axis] - start.place[axis] for axis in range(3)]
-    plausible = geo.vector_length(moved) * geo.EARTH_RADIUS_KM < days * _MAX_KM_PER_DAY
+    plausible = geo.vector_length(moved) * geo.EARTH_RADIUS_KM < days * tracks.MAX_KM_PER_DAY
     return F.when(plausible, F.array(*(F.try_divide(step, days) for step in moved)))

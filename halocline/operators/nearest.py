@@ -57,8 +57,9 @@ def _split_by_answer(searchers: DataFrame, pairs: DataFrame) -> tuple[DataFrame,
         F.col("other.platform_number").alias("other_platform"),
         F.col("other.cycle_number").alias("other_cycle"),
     )
-    nearest = pairs.groupBy(*PROFILE_KEY).agg(F.min(choice).alias("nearest"))
-    searched = materialize(searchers.join(nearest.hint("merge"), PROFILE_KEY, "left"))
+    choices = pairs.select(*searchers.columns, choice.alias("choice"))
+    everyone = choices.unionByName(searchers, allowMissingColumns=True).groupBy(searchers.columns)
+    searched = materialize(everyone.agg(F.min("choice").alias("nearest")))
     answers = searched.where(F.col("nearest").isNotNull()).select(
         *PROFILE_KEY, "nearest.other_platform", "nearest.other_cycle", "nearest.distance_km"
     )

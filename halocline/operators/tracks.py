@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -17,6 +18,9 @@ from halocline.workspace import materialize
 
 _FLOAT, _ORDER = ["platform_number"], ["juld", "cycle_number"]
 
+# A faster leg comes from a wrong position, not from a current.
+MAX_KM_PER_DAY = 100.0
+
 # Distances this close to the greatest count as equal, and the earliest fix wins.
 _TIE_DEGREES = 1e-9
 
@@ -33,17 +37,10 @@ def along_track(points: DataFrame, **columns: ordering.Carried) -> DataFrame:
 
 def legs(records: DataFrame) -> DataFrame:
     """One row per step from a fix to the next: its length, its speed and the total so far."""
-    start = F.col("start")
-    here = F.struct("cycle_number", "juld", "latitude", "longitude")
-    length = geo.distance_km(start.latitude, start.longitude, F.col("latitude"), F.col("longitude"))
-    steps = (
-        along_track(track_points(records), start=ordering.previous(here))
-        .where(start.isNotNull())
-        .withColumns({"days": F.col("juld") - start.juld, "distance_km": length})
-    )
-    return along_track(steps, total_km=ordering.running_sum(F.col("distance_km"))).select(
+    travelled = along_track(_steps(records), total_km=ordering.running_sum(F.col("distance_km")))
+    return travelled.select(
         *PROFILE_KEY,
-        start.cycle_number.alias("from_cycle"),
+        F.col("start.cycle_number").alias("from_cycle"),
         "days",
         "distance_km",
         F.try_divide("distance_km", "days").alias("km_per_day"),
@@ -51,6 +48,53 @@ def legs(records: DataFrame) -> DataFrame:
     )
 
 
+def jumps(records: DataFrame, slack_km: float = 50.0) -> DataFrame:
+    """The fixes that a float could neither have reached nor left, on an otherwise sound track.
+
+    `slack_km` allows for imprecise positions, which matters between fixes at almost equal times.
+    """
+    here, before, after = _fix(), F.col("before"), F.col("after")
+
+    def is_possible(start: Column, end: Column) -> Column:
+        return _distance_km(start, end) <= slack_km + (end.juld - start.juld) * MAX_KM_PER_DAY
+
+    neighboured = along_track(
+        track_points(records), before=ordering.previous(here), after=ordering.following(here)
+    )
+    stray = ~is_possible(before, here) & ~is_possible(here, after) & is_possible(before, after)
+    return neighboured.where(stray).select(
+        *PROFILE_KEY,
+        "latitude",
+        "longitude",
+        _distance_km(before, here).alias("km_from_previous"),
+        _distance_km(here, after).alias("km_to_next"),
+    )
+
+
+def currents(records: DataFrame, degrees: int = 5, max_days: float = 30.0) -> DataFrame:
+    """The mean drift, in km per day east and north, of the legs that start in each map cell.
+
+    Legs weigh by their duration. Those that are too fast to be true, or so long that they may
+    have gone anywhere, are left out.
+    """
+    start, days = F.col("start"), F.col("days")
+    km_per_degree = math.radians(geo.EARTH_RADIUS_KM)
+    narrowing = F.cos(F.radians((start.latitude + F.col("latitude")) / 2))
+    east = geo.wrap_longitude(F.col("longitude") - start.longitude) * narrowing * km_per_degree
+    north = (F.col("latitude") - start.latitude) * km_per_degree
+    usable = (days <= max_days) & (F.col("distance_km") < days * MAX_KM_PER_DAY)
+    cell = [
+        geo.cell_latitude(start.latitude, degrees).alias("cell_lat"),
+        geo.cell_longitude(start.longitude, degrees).alias("cell_lon"),
+    ]
+    return _steps(records).where(usable).groupBy(*cell).agg(
+        F.count("*").alias("n_legs"),
+        F.count_distinct("platform_number").alias("n_floats"),
+        (F.sum(east) / F.sum(days)).alias("east_km_per_day"),
+        (F.sum(north) / F.sum(days)).alias("north_km_per_day"),
+    )
+
+
 def simplified(
     records: DataFrame, tolerance: float = 0.25, points_per_task: int = 100_000
 ) -> DataFrame:
@@ -93,6 +137,23 @@ def simplified(
     )
 
 
+def _fix() -> Column:
+    return F.struct("cycle_number", "juld", "latitude", "longitude")
+
+
+def _distance_km(start: Column, end: Column) -> Column:
+    return geo.distance_km(start.latitude, start.longitude, end.latitude, end.longitude)
+
+
+def _steps(records: DataFrame) -> DataFrame:
+    """Every fix but a float's first, with the one before as `start`, `days` and `distance_km`."""
+    start, here = F.col("start"), _fix()
+    linked = along_track(track_points(records), start=ordering.previous(here))
+    return linked.where(start.isNotNull()).withColumns(
+        {"days": here.juld - start.juld, "distance_km": _distance_km(start, here)}
+    )
+
+
 def _unwrapped_points(records: DataFrame) -> DataFrame:
     """Numbered fixes in a plane where a track runs on across the date line."""
     longitude = F.col("longitude")

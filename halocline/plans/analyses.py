@@ -132,6 +132,22 @@ def float_track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.legs(read_records(spark, data_dir))
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that are on the globe but impossibly far from their float's track.
+
+    They pass every range check, yet put a profile into the wrong cell of every map.
+    """
+    return tracks.jumps(read_records(spark, data_dir))
+
+
+def drift_currents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean current in each five-degree cell, as the floats' drift shows it.
+
+    A float spends most of a cycle at depth, so this is the current where it is parked.
+    """
+    return tracks.currents(read_records(spark, data_dir))
+
+
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each float's track, thinned to the points that are needed to draw it.
 

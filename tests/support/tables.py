@@ -343,6 +343,7 @@ def _odd_records() -> list[dict]:
             record(name, 1, project_name=name, platform_type=None)
             for name in ("", " ", "\U0001f30a", "Ｖ")
         ),
+        *(record("jumpy", n, latitude=y) for n, y in enumerate([40.0, -40.1, 40.2, 70.0, 70.1])),
         record("lost", 1, latitude=99999.0, project_name=None, float_serial_no='a"b,\\\né'),
         record("9001", 1),
         record("9001", 1, latitude=-0.0, temp=[NAN, 0.0, None]),
