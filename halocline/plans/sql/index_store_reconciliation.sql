@@ -7,10 +7,12 @@ WITH listed AS (
     GROUP BY 1, 2
 ),
 held AS (
-    SELECT platform_number, cycle_number, max(date_update) AS stored_update FROM stored_profiles GROUP BY ALL
+    SELECT platform_number, cycle_number, max(date_update) AS stored_update
+    FROM stored_profiles GROUP BY ALL
 )
 SELECT platform_number, cycle_number, listed_update, stored_update,
     CASE WHEN stored_update IS NULL THEN 'not_loaded' WHEN listed_update IS NULL THEN 'unlisted'
-        WHEN stored_update < listed_update THEN 'stale' WHEN stored_update = listed_update THEN 'current'
+        WHEN stored_update < listed_update THEN 'stale'
+        WHEN stored_update = listed_update THEN 'current'
         ELSE 'ahead' END AS state
 FROM listed FULL JOIN held USING (platform_number, cycle_number)

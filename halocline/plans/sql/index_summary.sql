@@ -4,5 +4,6 @@ SELECT l.index_url, l.modified, l.root,
     count(e.path) AS n_entries,
     max(e.date_update) AS latest_update
 FROM index_lines l LEFT JOIN entries e
-    ON e.index_url = l.index_url AND e.modified IS NOT DISTINCT FROM l.modified AND e.place = l.place
+    ON e.index_url = l.index_url AND e.modified IS NOT DISTINCT FROM l.modified
+        AND e.place = l.place
 GROUP BY ALL

@@ -16,7 +16,8 @@ WITH checked AS (
         FROM global_entries
     )
 )
-SELECT index_url, place AS byte_offset, problem, false AS rejected FROM checked WHERE problem IS NOT NULL
+SELECT index_url, place AS byte_offset, problem, false AS rejected
+FROM checked WHERE problem IS NOT NULL
 UNION ALL
 SELECT index_url, place,
     CASE WHEN root IS NULL THEN 'no_root' WHEN len(fields) <> 8 THEN 'field_count'

@@ -1,5 +1,6 @@
 WITH debuts AS (
-    SELECT index_url, path, date_update, min(modified) AS modified FROM weekly_entries GROUP BY 1, 2, 3
+    SELECT index_url, path, date_update, min(modified) AS modified
+    FROM weekly_entries GROUP BY 1, 2, 3
 ),
 judged AS (
     SELECT *, greatest((FROM checkpoint_now), (

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT platform_number, cycle_number, date_update, count(*) AS n_copies, max(record_id) AS new_id
+    SELECT platform_number, cycle_number, date_update, count(*) AS n_copies,
+        max(record_id) AS new_id
     FROM stored_profiles
     GROUP BY ALL
 ),
@@ -9,12 +10,14 @@ chain AS (
     FROM versions
     WINDOW by_date AS (PARTITION BY platform_number, cycle_number ORDER BY date_update)
 )
-SELECT chain.platform_number, chain.cycle_number, chain.date_update, version_no, replaced_at, n_copies,
+SELECT chain.platform_number, chain.cycle_number, chain.date_update, version_no, replaced_at,
+    n_copies,
     CASE WHEN version_no > 1 THEN a.latitude <> b.latitude OR a.longitude <> b.longitude END
         AS position_changed,
     CASE WHEN version_no > 1 THEN len(list_filter(
         list_zip(a.pres, b.pres, a.temp, b.temp, a.psal, b.psal),
-        lambda v: v[1] IS DISTINCT FROM v[2] OR v[3] IS DISTINCT FROM v[4] OR v[5] IS DISTINCT FROM v[6]
+        lambda v: v[1] IS DISTINCT FROM v[2] OR v[3] IS DISTINCT FROM v[4]
+            OR v[5] IS DISTINCT FROM v[6]
     ))::INTEGER END AS n_changed_levels
 FROM chain
     LEFT JOIN stored_profiles a ON a.record_id = old_id

@@ -5,7 +5,8 @@ checkpoint_now AS (
 raw_lines AS (
     SELECT index_url, NULL::VARCHAR AS modified, byte_offset AS place, line FROM global_index
     UNION ALL
-    SELECT index_url, modified, generate_subscripts(lines, 1), regexp_replace(unnest(lines), '\r$', '')
+    SELECT index_url, modified, generate_subscripts(lines, 1),
+        regexp_replace(unnest(lines), '\r$', '')
     FROM (SELECT *, string_split(coalesce(content, ''), chr(10)) AS lines FROM weekly_indexes)
 ),
 headed_lines AS (
@@ -46,7 +47,8 @@ weekly_entries AS (SELECT * FROM entries WHERE modified IS NOT NULL),
 records AS (
     SELECT *,
         CASE WHEN juld >= 0 AND juld < 999999
-            THEN TIMESTAMP '1950-01-01' + to_seconds(round(juld * 86400)::BIGINT) END AS observed_at,
+            THEN TIMESTAMP '1950-01-01' + to_seconds(round(juld * 86400)::BIGINT) END
+                AS observed_at,
         latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AS has_position,
         -- The position as map cells take it: the north pole just below 90, and 180 as -180.
         least(latitude, 89.5) AS map_lat,
@@ -90,7 +92,8 @@ interpolated AS (
         max(value) FILTER (quantity = 'temp') AS temp,
         max(value) FILTER (quantity = 'psal') AS psal
     FROM (
-        SELECT *, CASE WHEN p0 = p1 THEN v0 ELSE v0 + (v1 - v0) * (target - p0) / (p1 - p0) END AS value
+        SELECT *, CASE
+            WHEN p0 = p1 THEN v0 ELSE v0 + (v1 - v0) * (target - p0) / (p1 - p0) END AS value
         FROM brackets
     )
     WHERE value IS NOT NULL
@@ -113,7 +116,8 @@ contemporaries AS (
     SELECT a.platform_number AS platform_a, a.cycle_number AS cycle_a,
         b.platform_number AS platform_b, b.cycle_number AS cycle_b,
         2 * 6371 * atan2(
-            list_distance(a.place, b.place), list_distance(a.place, [-b.place[1], -b.place[2], -b.place[3]])
+            list_distance(a.place, b.place),
+            list_distance(a.place, [-b.place[1], -b.place[2], -b.place[3]])
         ) AS distance_km,
         abs(a.juld - b.juld) AS days_apart
     FROM globe_fixes a JOIN globe_fixes b ON b.juld BETWEEN a.juld - 11 AND a.juld + 11

@@ -1,5 +1,6 @@
 SELECT updated_at::DATE - to_days(age::INTEGER) AS window_start, project_name,
-    count(*) AS n_records, count(DISTINCT platform_number) AS n_floats, sum(len(pres))::BIGINT AS n_levels
+    count(*) AS n_records, count(DISTINCT platform_number) AS n_floats,
+    sum(len(pres))::BIGINT AS n_levels
 FROM (
     SELECT *, try_strptime(date_update, '%Y%m%d%H%M%S') AS updated_at, unnest(range(7)) AS age
     FROM stored_profiles

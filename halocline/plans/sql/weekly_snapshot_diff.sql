@@ -1,8 +1,10 @@
 WITH listed AS (
-    SELECT index_url, modified, path, max(date_update) AS new_update FROM weekly_entries GROUP BY ALL
+    SELECT index_url, modified, path, max(date_update) AS new_update
+    FROM weekly_entries GROUP BY ALL
 ),
 turns AS (
-    SELECT index_url, modified, lead(modified) OVER (PARTITION BY index_url ORDER BY modified) AS successor
+    SELECT index_url, modified,
+        lead(modified) OVER (PARTITION BY index_url ORDER BY modified) AS successor
     FROM weekly_indexes
 ),
 listed_before AS (
