@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,16 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each block holds up to `limit` bytes of `column`, or a single row."""
+def blocks(
+    batches: Iterable[pa.RecordBatch], columns: str | tuple[str, ...], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each block holds up to `limit` bytes of `columns`, or a single row."""
+    names = [columns] if isinstance(columns, str) else columns
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if batch.num_rows:
             rows = pa.concat_batches([*rest, batch]) if rest else batch
-            *full, last = portions(_weights(rows[column]), limit)
+            *full, last = portions(sum(_weights(rows[name]) for name in names), limit)
             yield from (rows[part] for part in full)
             rest = [rows[last]]
     yield from rest
@@ -43,15 +48,28 @@ def per_text(
 ) -> Callable[[Column | str], Column]:
     """Turn a function of an array of texts into a column function."""
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in portions(_weights(texts), limit):
                 yield compute(texts[part])
 
     # Otherwise Spark would run it once more for every filter on its result.
-    function = F.arrow_udf(run, result_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(run, result_type).asNondeterministic()
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its class, which workers need not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def _weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES

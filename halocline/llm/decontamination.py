@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.llm._arrays import list_array, owners_of, portions, ranges, struct_array
-from halocline.llm._blocks import block_bytes, per_text
+from halocline.llm._blocks import block_bytes, broadcast, per_text
 from halocline.llm._suffix_array import SuffixArray
 from halocline.llm._words import WITHOUT_PUNCTUATION, Words
 from halocline.llm.corpus import spare_name, with_fields
@@ -58,7 +58,7 @@ def find_contamination(
     found = spare_name(docs, "found")
     searched = docs.withColumn(found, F.lit(None).cast(_FOUND))
     for number, items in enumerate(_item_blocks(benchmark, benchmark_block_bytes)):
-        shared = docs.sparkSession.sparkContext.broadcast(_Items(items, window))
+        shared = broadcast(docs.sparkSession, _Items(items, window))
         search = per_text(partial(_search, items=shared), _FOUND, block_bytes(docs.sparkSession))
         # A checkpoint between the passes lets a task hold only one block at a time.
         searched = _merged(materialize(searched) if number else searched, found, search("text"))
