@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halocline.functions import geo
 from halocline.operators import ordering
+from halocline.operators.grid_search import SPACE, Grid, decisive_pairs, ranked_choice
 from halocline.operators.profiles import PROFILE_KEY
-from halocline.operators.proximity import SPACE, Grid, close_pairs, search_points
+from halocline.operators.proximity import search_points
 from halocline.operators.relational import join_lookup
 from halocline.workspace import materialize
 
@@ -39,7 +40,7 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
 
     radius_km = _starting_radius(searchers, days)
     while True:
-        pairs = close_pairs(searchers, points, radius_km, days)
+        pairs = decisive_pairs(searchers, points, Grid(radius_km, days), _open_if_nearer)
         found, searchers = _split_by_answer(searchers, pairs)
         settled.append(found)
         if radius_km > geo.HALF_CIRCUMFERENCE_KM or searchers.isEmpty():
@@ -49,15 +50,17 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
     return answered.unionByName(searchers.select(*PROFILE_KEY), allowMissingColumns=True)
 
 
+def _open_if_nearer(met: DataFrame) -> DataFrame:
+    """A box is opened only if it might beat the best choice that its searcher's boxes show."""
+    best = F.col("best")
+    ranked = met.withColumn("best", F.min("choice").over(Window.partitionBy(*PROFILE_KEY)))
+    judged = ranked.withColumn("open", best.isNull() | (F.col("floor") < best))
+    return judged.where(F.col("open") | (F.col("choice") == best)).drop("best")
+
+
 def _split_by_answer(searchers: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nearest of each searcher's pairs, and the searchers that have no pair."""
-    choice = F.struct(
-        "distance_km",
-        F.col("other.platform_number").alias("other_platform"),
-        F.col("other.cycle_number").alias("other_cycle"),
-    )
-    choices = pairs.select(*searchers.columns, choice.alias("choice"))
-    everyone = choices.unionByName(searchers, allowMissingColumns=True).groupBy(searchers.columns)
+    everyone = pairs.unionByName(searchers, allowMissingColumns=True).groupBy(searchers.columns)
     searched = materialize(everyone.agg(F.min("choice").alias("nearest")))
     answers = searched.where(F.col("nearest").isNotNull()).select(
         *PROFILE_KEY, "nearest.other_platform", "nearest.other_cycle", "nearest.distance_km"
@@ -98,8 +101,8 @@ def _nearest_at_shared_places(points: DataFrame, days: float) -> DataFrame | Non
     ranked = ordering.over_blocks(led, sweep, order, second=ordering.min_before(loser))
     leads_itself = least.platform_number == F.col("platform_number")
     other = F.when(leads_itself, F.col("second")).otherwise(least)
-    pairs = ranked.where(asks).withColumns({"other": other, "distance_km": F.lit(0.0)})
-    return pairs.dropna(subset="other")
+    choice = ranked_choice(F.lit(0.0), other).alias("choice")
+    return ranked.where(asks & other.isNotNull()).select(*points.columns, choice)
 
 
 def _starting_radius(points: DataFrame, days: float) -> float:

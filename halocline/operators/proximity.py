@@ -1,101 +1,19 @@
-"""Which fixes of different floats are close to each other in space and time.
-
-Fixes are hashed into a grid over time and the three coordinates of the unit sphere, so that
-date line and poles need no special care. A search first meets *visits*, one row for all that a
-float did in a cell, and only then the fixes of those visits that are another float's and within
-reach. The many fixes of a tethered platform are therefore never paired with each other.
-"""
+"""Which fixes, and which floats, came close to each other in space and time."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions import geo
 from halocline.operators import interpolation, profiles
 from halocline.operators.components import connected_components
+from halocline.operators.grid_search import SPACE, Grid, close_pairs, decisive_pairs
 from halocline.operators.relational import join_lookup
 from halocline.workspace import materialize
 
-SPACE = ("x", "y", "z")
-_AXES = (*SPACE, "juld")
-
-# Reaches are padded by this much, so that rounding cannot hide a pair at the very limit.
-_SLACK = 1e-9
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Cells that are wide enough for a search to touch at most two along each axis."""
-
-    radius_km: float
-    days: float
-
-    def reach(self, axis: str) -> float:
-        """How far a search extends along an axis."""
-        return (self.days if axis == "juld" else geo.chord(self.radius_km)) + _SLACK
-
-    def step(self, axis: str, shift: float = 0.0) -> Column:
-        """The number of the cell, along an axis, that holds a row's place moved by `shift`."""
-        width = self.reach(axis) * (2 if axis == "juld" else 3)
-        return F.floor((F.col(axis) + (1 + shift)) / width)
-
-    def own_cell(self) -> Column:
-        """The key of a row's cell."""
-        return F.xxhash64(*map(self.step, _AXES))
-
-    def with_reached_cells(self, points: DataFrame) -> DataFrame:
-        """Repeat each point for every `cell` that its search touches."""
-        spread = points
-        for axis in _AXES:
-            reach = self.reach(axis)
-            steps = F.sequence(self.step(axis, -reach), self.step(axis, reach))
-            spread = spread.withColumn(f"{axis}_step", F.explode(steps))
-        cell = F.xxhash64(*(f"{axis}_step" for axis in _AXES))
-        return spread.select(*points.columns, cell.alias("cell"))
-
-
-def close_pairs(
-    searchers: DataFrame, targets: DataFrame, radius_km: float, days: float, once: bool = False
-) -> DataFrame:
-    """Each searcher with every `other` target of another float within the radius and the days.
-
-    Both sides come from `search_points`. With `once`, the searcher's float must be the lesser.
-    """
-    grid = Grid(radius_km, days)
-    placed = targets.select(
-        grid.own_cell().alias("cell"),
-        F.col("platform_number").alias("other_float"),
-        F.struct("*").alias("other"),
-    )
-    other, own_float, other_float = F.col("other"), F.col("platform_number"), F.col("other_float")
-    visits = placed.groupBy("cell", "other_float").agg(
-        *(F.min(other[axis]).alias(f"{axis}_from") for axis in _AXES),
-        *(F.max(other[axis]).alias(f"{axis}_to") for axis in _AXES),
-    )
-
-    def gap(axis: str) -> Column:
-        at = F.col(axis)
-        return F.greatest(F.col(f"{axis}_from") - at, at - F.col(f"{axis}_to"), F.lit(0.0))
-
-    promising = (
-        (own_float < other_float if once else own_float != other_float)
-        & (gap("juld") <= grid.reach("juld"))
-        & (geo.vector_length([gap(axis) for axis in SPACE]) <= grid.reach("x"))
-    )
-    met = grid.with_reached_cells(searchers).join(visits.hint("merge"), "cell").where(promising)
-    distance = geo.arc_km([F.col(axis) for axis in SPACE], [other[axis] for axis in SPACE])
-    pairs = met.join(placed.hint("merge"), ["cell", "other_float"]).select(
-        *searchers.columns,
-        other,
-        F.abs(F.col("juld") - other.juld).alias("days_apart"),
-        distance.alias("distance_km"),
-    )
-    return pairs.where((F.col("days_apart") <= days) & (F.col("distance_km") <= radius_km))
-
 
 def search_points(records: DataFrame, *columns: str) -> DataFrame:
     """The store's fixes with their place on the unit sphere."""
@@ -110,7 +28,7 @@ def encounters(
     """Every close pair of two floats' fixes, once, with both salinities at one pressure."""
     with_salinity = interpolation.with_value_at(records, "salinity", "psal", pressure)
     points = search_points(with_salinity, "salinity")
-    return close_pairs(points, points, radius_km, days, once=True).select(
+    return close_pairs(points, points, Grid(radius_km, days, once=True)).select(
         F.col("platform_number").alias("platform_a"),
         F.col("cycle_number").alias("cycle_a"),
         F.col("other.platform_number").alias("platform_b"),
@@ -125,8 +43,8 @@ def encounters(
 def encounter_groups(records: DataFrame, radius_km: float = 50.0, days: float = 10.0) -> DataFrame:
     """Put every float in a group with all floats that a chain of encounters links it to."""
     points = search_points(records)
-    pairs = close_pairs(points, points, radius_km, days, once=True)
-    ends = F.col("platform_number").alias("a"), F.col("other.platform_number").alias("b")
+    pairs = decisive_pairs(points, points, Grid(radius_km, days, once=True), _open_while_unlinked)
+    ends = F.col("platform_number").alias("a"), F.col("choice.other_platform").alias("b")
     links = materialize(pairs.select(*ends).distinct())
 
     # One aggregation gathers what the store, the links and the components say about a float.
@@ -146,3 +64,12 @@ def encounter_groups(records: DataFrame, radius_km: float = 50.0, days: float =
     sizes = floats.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = join_lookup(floats, sizes, "group_id")
     return sized.select("platform_number", "group_id", "group_size", "n_links")
+
+
+def _open_while_unlinked(met: DataFrame) -> DataFrame:
+    """One encounter links two floats, so their boxes are opened only until one is known."""
+    floats, met = ["platform_number", "other_float"], materialize(met)
+    linking = met.dropna(subset="choice")
+    undecided = join_lookup(met, linking.select(floats).distinct(), floats, "anti")
+    decided = linking.withColumn("open", F.lit(False))
+    return decided.unionByName(undecided.withColumn("open", F.lit(True)))
