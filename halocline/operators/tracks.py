@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halocline.functions import geo
@@ -24,6 +24,9 @@ MAX_KM_PER_DAY = 100.0
 # Distances this close to the greatest count as equal, and the earliest fix wins.
 _TIE_DEGREES = 1e-9
 
+# Fixes are compared with their neighbours in overlapping stretches of this many.
+_STRETCH_FIXES = 4096
+
 
 def track_points(records: DataFrame) -> DataFrame:
     """The store's fixes, arranged for `along_track`."""
@@ -48,27 +51,43 @@ def legs(records: DataFrame) -> DataFrame:
     )
 
 
-def jumps(records: DataFrame, slack_km: float = 50.0) -> DataFrame:
+def jumps(records: DataFrame, slack_km: float = 50.0, max_run: int = 5) -> DataFrame:
     """The fixes that a float could neither have reached nor left, on an otherwise sound track.
 
-    `slack_km` allows for imprecise positions, which matters between fixes at almost equal times.
+    A fix is a jump if it lies in a run of up to `max_run` between two fixes that connect with each
+    other but not with it, unless more of the fixes around agree with it than with the earlier of
+    the two. Its distances are to the nearest two such fixes. `slack_km` allows for imprecise
+    positions, which matters between fixes at almost equal times.
     """
-    here, before, after = _fix(), F.col("before"), F.col("after")
+    here, around, place = F.col("fix"), F.col("around"), F.col("place")
 
     def is_possible(start: Column, end: Column) -> Column:
-        return _distance_km(start, end) <= slack_km + (end.juld - start.juld) * MAX_KM_PER_DAY
-
-    neighboured = along_track(
-        track_points(records), before=ordering.previous(here), after=ordering.following(here)
+        return _distance_km(start, end) <= slack_km + F.abs(end.juld - start.juld) * MAX_KM_PER_DAY
+
+    def support(fix: Column) -> Column:
+        return F.size(F.filter(around, lambda other: is_possible(fix, other)))
+
+    # Nearly all fixes can be reached from each of those before them, and drop out here.
+    back, before, after = F.col("back"), F.col("before"), F.col("after")
+    unreached = (
+        _with_neighbours(records, 2 * max_run)
+        .withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(max_run))))
+        .withColumn("before", F.get(around, place - back))
+        .where(~is_possible(before, here))
     )
-    stray = ~is_possible(before, here) & ~is_possible(here, after) & is_possible(before, after)
-    return neighboured.where(stray).select(
-        *PROFILE_KEY,
-        "latitude",
-        "longitude",
+    stray = (
+        unreached.withColumn("ahead", F.explode(F.sequence(F.lit(1), max_run + 1 - back)))
+        .withColumn("after", F.get(around, place + F.col("ahead")))
+        .where(~is_possible(here, after) & is_possible(before, after))
+        .where(support(here) <= support(before))
+    )
+    distances = F.struct(
         _distance_km(before, here).alias("km_from_previous"),
         _distance_km(here, after).alias("km_to_next"),
     )
+    about = [*PROFILE_KEY, "latitude", "longitude"]
+    nearest = F.min_by(distances, F.struct("back", "ahead")).alias("nearest")
+    return stray.select("*", "fix.*").groupBy(about).agg(nearest).select(*about, "nearest.*")
 
 
 def currents(records: DataFrame, degrees: int = 5, max_days: float = 30.0) -> DataFrame:
@@ -154,6 +173,19 @@ def _steps(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_neighbours(records: DataFrame, reach: int) -> DataFrame:
+    """Each `fix` with the array of those `around` it, up to `reach` each way, and its `place`."""
+    seq = F.col("seq")
+    numbered = along_track(track_points(records), seq=ordering.row_number())
+    first, own, last = (F.floor((seq + shift) / _STRETCH_FIXES) for shift in (-reach, 0, reach))
+    overlapping = numbered.withColumn("stretch", F.explode(F.sequence(first, last)))
+    near = Window.partitionBy(*_FLOAT, "stretch").orderBy(seq).rowsBetween(-reach, reach)
+    gathered = overlapping.withColumn("around", F.collect_list(_fix()).over(near))
+    place = F.least(seq - 1, F.lit(reach)).cast("int").alias("place")
+    once = gathered.where(F.col("stretch") == own)
+    return once.select(*_FLOAT, _fix().alias("fix"), "around", place)
+
+
 def _unwrapped_points(records: DataFrame) -> DataFrame:
     """Numbered fixes in a plane where a track runs on across the date line."""
     longitude = F.col("longitude")

@@ -135,7 +135,8 @@ def float_track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that are on the globe but impossibly far from their float's track.
 
-    They pass every range check, yet put a profile into the wrong cell of every map.
+    They pass every range check, yet put a profile into the wrong cell of every map. Up to five in
+    a row are found.
     """
     return tracks.jumps(read_records(spark, data_dir))
 

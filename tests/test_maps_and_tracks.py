@@ -8,8 +8,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from halocline.operators import fleet, index_reports, levels, tracks
+from halocline.operators import fleet, grid_search, index_reports, levels, proximity, tracks
 from halocline.plans import analyses, sql
 from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import read_records
@@ -119,6 +120,73 @@ def test_nearest_among_many_floats_that_report_the_very_same_place(spark, tmp_pa
     assert_same_rows(analyses.nearest_other_float(spark, data_dir), expected, tolerance=1e-7)
 
 
+@pytest.fixture(scope="module")
+def busy_platforms(tmp_path_factory):
+    """Platforms that swing, stand still or repeat one fix, some just in reach of each other."""
+    chance = random.Random(11)
+    moorings = {
+        "swinging": (10.0, 179.99, 0.03, 30),
+        "neighbour": (10.2, 179.95, 0.03, 30),
+        "still": (10.1, 179.7, 0.0, 30),
+        "stuck": (10.1, 179.7, 0.0, 0),
+        "barely": (10.705, 179.95, 0.03, 30),
+        "beyond": (9.485, 179.99, 0.03, 30),
+    }
+    rows = [
+        record(
+            name,
+            cycle,
+            juld=25000.0 + chance.randint(0, 4 * days) / 4,
+            latitude=north + chance.uniform(-swing, swing),
+            longitude=(east + chance.uniform(-swing, swing) + 180) % 360 - 180,
+        )
+        for name, (north, east, swing, days) in moorings.items()
+        for cycle in range(400)
+    ]
+    return tables.add_rows(tmp_path_factory.mktemp("busy"), stored_profiles=numbered(rows))
+
+
+@pytest.mark.parametrize("name", ["nearest_other_float", "float_encounter_groups"])
+def test_boxes_of_busy_platforms_lose_no_answer(spark, busy_platforms, monkeypatch, name):
+    monkeypatch.setattr(grid_search, "_BOX_FIXES", 6)
+    expected = duck.query(busy_platforms, sql.statement(name))
+    assert_same_rows(getattr(analyses, name)(spark, busy_platforms), expected, tolerance=1e-7)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_pairs_of_one_crowded_cell_spread_over_many_tasks(spark, tmp_path):
+    rows = [record(name, cycle, juld=25000.0) for name in "ab" for cycle in range(1000)]
+    records = read_records(spark, tables.add_rows(tmp_path, stored_profiles=numbered(rows)))
+    tasks = proximity.encounters(records).groupBy(F.spark_partition_id())
+    per_task = [n_pairs for _, n_pairs in tasks.count().collect()]
+    assert sum(per_task) == 1000**2
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_planted_runs_of_wrong_positions_are_found_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracks, "_STRETCH_FIXES", 7)
+    far, farther, nowhere = (-40.0, 20.0), (60.0, -100.0), (0.0, 0.0)
+    wrong = {5: far, 20: far, 21: farther, 35: far, 36: farther, 37: nowhere}
+    wrong |= dict.fromkeys([50, 51, 52, 65, 67], nowhere)
+    places = [wrong.get(cycle, (10.0, 100 + cycle / 10)) for cycle in range(80)]
+    rows = [record("a", n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)]
+    # A float that is launched again elsewhere has one impossible leg, but no wrong position.
+    rows += [record("moved", n, longitude=100.0 if n < 10 else -30.0) for n in range(20)]
+    data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows))
+    found = analyses.position_jumps(spark, data_dir)
+    assert_same_rows([row[:4] for row in as_tuples(found)], [("a", n, *wrong[n]) for n in wrong])
+    assert_same_rows(found, duck.query(data_dir, sql.statement("position_jumps")), tolerance=1e-7)
+
+
+def test_a_planted_current_is_recovered_despite_a_jump(spark, tmp_path):
+    step = 10 / math.radians(6371)
+    rows = [record("a", n, latitude=1 - n * step, longitude=1 + 3 * n * step) for n in range(10)]
+    rows[4] |= {"latitude": -50.0}
+    data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows))
+    assert_same_rows(analyses.drift_currents(spark, data_dir), [(0, 0, 7, 1, 3.0, -1.0)], 1e-3)
+
+
 def test_grid_gap_fill(spark, data_dir):
     statement = """
         SELECT month, floor(map_lat)::INT, floor(map_lon)::INT, avg(surface_temp), count(*)
