@@ -24,6 +24,8 @@ from halocline.operators import interpolation, levels, profiles
 from halocline.operators.maps import CELL
 from halocline.workspace import materialize
 
+CELL_DEGREES, RADIUS_KM = 3, 1000.0
+
 _FIELD = ["variable", "pres"]
 _MAP = [*_FIELD, "year", "month"]
 _TILE = ["tile_lat", "tile_lon"]
@@ -39,14 +41,15 @@ _Columns = dict[str, np.ndarray]
 
 def analyse(
     records: DataFrame,
-    pressures: Sequence[int] = (interpolation.SURFACE_PRESSURE, 500),
-    degrees: int = 3,
-    radius_km: float = 1000.0,
+    pressures: Sequence[int] = interpolation.STANDARD_PRESSURES,
+    degrees: int = CELL_DEGREES,
+    radius_km: float = RADIUS_KM,
 ) -> DataFrame:
     """One row per variable, pressure, month and grid cell within `radius_km` of a sampled cell.
 
     `value` is the estimate at the cell's centre and `error` its standard error. `n_profiles`
-    counts the cell's own profiles, and `scale_km` is the fitted correlation length.
+    counts the cell's own profiles, `scale_km` is the fitted correlation length, and `background`
+    is what latitude and season alone would predict.
     """
     if _TILE_DEGREES % degrees:
         raise ValueError(f"The cell size must divide {_TILE_DEGREES} degrees.")
@@ -68,9 +71,10 @@ def analyse(
     )
     counted = solved.join(observed.select(*_MAP, *CELL, "n_profiles"), [*_MAP, *CELL], "left")
     at_centre = _background_features(F.col("cell_lat") + degrees / 2)
-    value = least_squares.prediction(F.col("fit"), at_centre) + F.col("anomaly")
+    background = least_squares.prediction(F.col("fit"), at_centre).alias("background")
+    value = (background + F.col("anomaly")).alias("value")
     mapped = counted.fillna({"n_profiles": 0}).join(backgrounds, _FIELD)
-    return mapped.select(*_MAP, *CELL, value.alias("value"), "error", "n_profiles", "scale_km")
+    return mapped.select(*_MAP, *CELL, value, "error", "n_profiles", "scale_km", background)
 
 
 def _cell_means(records: DataFrame, pressures: Sequence[int], degrees: int) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +39,7 @@ def clusters(
     rows = materialize(_complete_vectors(records, pressures, ["temp", "psal"]))
     places = range(2 * len(pressures))
     raw = [F.col("values")[i] for i in places]
-    means, spreads = rows.agg(F.array(*map(F.avg, raw)), F.array(*map(F.stddev_pop, raw))).first()
+    means, spreads = rows.agg(F.array(*map(F.avg, raw)), F.array(*map(_spread, raw))).first()
     scaled = [(x - mean) / sd if sd else F.lit(0.0) for x, mean, sd in zip(raw, means, spreads)]
     points = rows.withColumn("scaled", F.array(*scaled))
     points = points.withColumn("features", array_to_vector(F.col("scaled")))
@@ -68,12 +68,15 @@ def vertical_modes(
     """
     rows = _complete_vectors(records, pressures, ["temp"])
     temps = [F.col("values")[i] for i in range(len(pressures))]
-    n, means, triangle = rows.agg(
-        F.count("*"), F.array(*map(F.avg, temps)), least_squares.covariances(temps)
+    n, means, spreads, triangle = rows.agg(
+        F.count("*"),
+        F.array(*map(F.avg, temps)),
+        F.array(*map(_spread, temps)),
+        least_squares.covariances(temps),
     ).first()
 
     spark = records.sparkSession
-    if n < 2 or not any(triangle):
+    if n < 2 or not any(spreads):
         return spark.createDataFrame([], _MODES_SCHEMA)
 
     covariance = least_squares.symmetric(np.array(triangle), len(pressures)) * n / (n - 1)
@@ -119,6 +122,11 @@ def trends(records: DataFrame, degrees: int = 10) -> DataFrame:
     )
 
 
+def _spread(value: Column) -> Column:
+    """Aggregate: the standard deviation, without the rounding noise that a constant can get."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+
+
 def _complete_vectors(
     records: DataFrame, pressures: Sequence[int], quantities: Sequence[str]
 ) -> DataFrame:

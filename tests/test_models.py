@@ -18,6 +18,11 @@ KEY = ["platform_number", "cycle_number"]
 FORECAST_START_JULD = 26114
 
 
+@pytest.fixture(autouse=True)
+def in_many_partitions(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def frame(result):
     return result.toArrow().to_pandas()
 
@@ -51,12 +56,13 @@ def test_water_mass_clusters(spark, data_dir, realistic):
     assert data_dir != realistic or (own**2).sum() < 0.15 * scaled.size
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_identical_profiles_form_one_cluster_and_have_no_modes(spark, tmp_path):
     data_dir = tables.add_rows(
-        tmp_path, stored_profiles=numbered([record("a", n) for n in range(7)])
+        tmp_path, stored_profiles=numbered([record("a", n) for n in range(1000)])
     )
     clusters = learning.water_mass_clusters(spark, data_dir).select("cluster", "distance")
-    assert_same_rows(clusters, [(0, 0.0)] * 7)
+    assert_same_rows(clusters, [(0, 0.0)] * 1000)
     assert learning.temperature_modes(spark, data_dir).isEmpty()
 
 
@@ -156,6 +162,37 @@ def test_ocean_code_model(spark, data_dir, realistic):
     assert (known.ocean == known.predicted_ocean).mean() > 0.95
 
 
+def test_held_out_flags_and_letters_change_no_prediction(spark, realistic, tmp_path):
+    def relabelled_line(row):
+        fields = row["line"].split(",")
+        if len(fields) == 8 and fields[1][-1:] in ("0", "5") and fields[4] in ("A", "I", "P"):
+            fields[4] = "I"
+        return row | {"line": ",".join(fields)}
+
+    def relabelled_file(row):
+        file = netcdf_files.read(row["content"])
+        if by_hand.is_complete(file) and by_hand.has(file, "TEMP_QC"):
+            if by_hand.at(file, "CYCLE_NUMBER", 0) % 5 == 0:
+                flags = by_hand.values(file, "TEMP_QC")
+                file.having(TEMP_QC=[["4" if f in "1234" else f for f in own] for own in flags])
+                unused = set(file.variables) - {*by_hand.PROFILE_VARIABLES, "TEMP_QC"}
+                return row | {"content": netcdf_files.write(file.without(*unused))}
+        return row
+
+    lines, files = (tables.read_rows(realistic, name) for name in ("global_index", "archive_files"))
+    same = tables.add_rows(tmp_path / "same", global_index=lines, archive_files=files)
+    changed = tables.add_rows(
+        tmp_path / "changed",
+        global_index=list(map(relabelled_line, lines)),
+        archive_files=list(map(relabelled_file, files)),
+    )
+    jobs = {learning.ocean_code_model: "ocean", learning.bad_level_classifier: "flagged_bad"}
+    for job, label in jobs.items():
+        before, after = (job(spark, folder).toArrow() for folder in (same, changed))
+        assert len(after[label].unique()) < len(before[label].unique())
+        assert_same_rows(after.drop_columns(label), before.drop_columns(label), tolerance=1e-9)
+
+
 def test_next_position_forecast(spark, data_dir, realistic):
     statement = """
         SELECT platform_number, cycle_number, latitude, longitude,
@@ -224,15 +261,29 @@ def test_objective_analysis_recovers_a_field_where_nothing_was_measured(spark, t
 def test_objective_analysis_map_accounts_for_every_profile(spark, data_dir):
     statement = """SELECT i.pres, count(i.temp) AS temp, count(i.psal) AS psal
         FROM interpolated i SEMI JOIN fixes USING (platform_number, cycle_number)
-        WHERE i.pres IN (10, 500) GROUP BY 1"""
+        GROUP BY 1"""
     maps = frame(learning.objective_analysis_map(spark, data_dir))
     counts = maps.groupby(["pres", "variable"]).n_profiles.sum().reset_index()
-    assert_same_rows(
-        counts.values.tolist(), duck.with_terms(data_dir, statement).melt("pres").values.tolist()
-    )
+    expected = duck.with_terms(data_dir, statement).melt("pres")
+    assert_same_rows(counts.values.tolist(), expected.values.tolist())
     assert np.isfinite(maps.value).all() and (maps.error >= 0).all()
 
 
+def test_objective_analysis_beats_its_background_on_held_out_profiles(spark, realistic):
+    statement = """
+        SELECT i.pres, year(observed_at) AS year, month(observed_at) AS month, i.temp, i.psal,
+            floor(map_lat / 3) * 3 AS cell_lat, floor(map_lon / 3) * 3 AS cell_lon
+        FROM interpolated i JOIN fixes USING (platform_number, cycle_number)
+        WHERE cycle_number % 5 = 0"""
+    cell = ["pres", "year", "month", "cell_lat", "cell_lon"]
+    held_out = duck.with_terms(realistic, statement).melt(cell, value_name="measured").dropna()
+    training = read_records(spark, realistic).where("cycle_number % 5 != 0")
+    maps = frame(objective_analysis.analyse(training)).merge(held_out, on=["variable", *cell])
+    misses = maps[["value", "background"]].sub(maps.measured, axis=0).abs()
+    typical = misses.groupby(maps.variable).mean()
+    assert len(maps) > 1000 and (typical.value < 0.9 * typical.background).all()
+
+
 def test_salinity_drift_is_found_and_corrected(spark, tmp_path):
     chance, drifts = random.Random(8), {
         "salty": 0.1,
@@ -245,20 +296,27 @@ def test_salinity_drift_is_found_and_corrected(spark, tmp_path):
             psal = 34.7 + drift * cycle * 10 / 365.25 + chance.gauss(0, 0.002) + 3 * (cycle == 30)
             east = 179.0 if platform < "e" else -179.0
             rows.append(record(platform, cycle, psal=[psal] * 5, longitude=east))
+            if platform == "fresh":
+                rows[-1]["pres"] = [5.0, 15.0, 120.0, 600.0, 1000.0]
     newer = netcdf_files.profile_file("salty", 60).having(JULD=26200.25, LONGITUDE=-179.0)
-    files = [("R60.nc", datetime(2022, 1, 1, tzinfo=UTC), netcdf_files.write(newer))]
+    # A stray copy of an old version, which arrived late and would put its profile off the map.
+    stray = netcdf_files.profile_file("a", 7).without("PSAL_ADJUSTED")
+    stray.having(DATE_UPDATE="20200101000000", LATITUDE=99999.0)
+    arrival = datetime(2022, 1, 1, tzinfo=UTC)
+    files = [(f"R{n}.nc", arrival, netcdf_files.write(f)) for n, f in enumerate([newer, stray])]
     data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows), archive_files=files)
 
     found = frame(learning.salinity_drift_calibration(spark, data_dir))
     assert len(found) == len(rows) + 1
-    assert set(found[found.is_drifting].platform_number) == {"salty", "fresh"}
-    true_error = found.platform_number.map(drifts).fillna(0) * found.cycle_number * 10 / 365.25
+    alone, found = (found[(found.platform_number == "alone") == it] for it in (True, False))
+    assert alone[["offset", "is_drifting", "correction"]].isna().all(axis=None)
+    assert set(found[found.is_drifting.astype(bool)].platform_number) == {"salty", "fresh"}
+    true_error = found.platform_number.map(drifts) * found.cycle_number * 10 / 365.25
     assert np.allclose(found.correction, -true_error, atol=0.003)
-    assert found[found.platform_number == "alone"].offset.isna().all()
     assert found.centre_correction.dropna().tolist() == pytest.approx([0.01], abs=1e-5)
 
 
 def test_salinity_drift_calibration_takes_odd_rows(spark, awkward):
     found = frame(learning.salinity_drift_calibration(spark, awkward).drop("observed_at"))
     assert not found.duplicated(KEY).any()
-    assert np.isfinite(found.correction).all()
+    assert np.isfinite(found.correction).equals(found.is_drifting.notna())
