@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from halocline.functions import stamps
 from halocline.operators import index, index_reports, ordering
 from halocline.operators.index import INDEX_KEY
-from halocline.operators.relational import join_lookup
+from halocline.operators.relational import join_lookup, keep_latest
 
 POLL_COLUMNS = ["poll_id", "index_url", "polled_at", "modified"]
+_POLL_ORDER = ["polled_at", "poll_id"]
 
 
 def snapshot_differences(snapshots: DataFrame) -> DataFrame:
@@ -77,12 +78,25 @@ def is_change(previous: str = "previous_modified") -> Column:
     return ~F.col("modified").eqNullSafe(F.col(previous))
 
 
+def last_polls(polls: DataFrame) -> DataFrame:
+    """The latest poll of each listing."""
+    return keep_latest(polls, ["index_url"], _POLL_ORDER)
+
+
+def listings_out_of_order(last: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The listings for which an answer has arrived that is older than their last poll."""
+    turn = F.struct(*_POLL_ORDER)
+    oldest = arrived.dropna(subset="modified").groupBy("index_url").agg(F.min(turn).alias("oldest"))
+    return last.join(oldest, "index_url").where(F.col("oldest") < turn).select("index_url")
+
+
 def link_polls(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Fit newly arrived polls into the history of their listings.
 
-    `known` holds the earlier polls, each with the `previous_modified` stamp. The result holds
-    the new polls and the known ones that a late poll has now come before; `was_change` tells
-    whether a poll counted as a change until now. Failed and repeated polls add nothing.
+    `known` holds the earlier polls, each with the `previous_modified` stamp; for a listing with no
+    late poll, its last one is enough. The result holds the new polls and the known ones that a late
+    poll has now come before; `was_change` tells whether a poll counted as a change until now.
+    Failed and repeated polls add nothing.
     """
     answered = arrived.where(F.col("modified").isNotNull()).select(*POLL_COLUMNS)
     history = known.join(answered.select("index_url").distinct(), "index_url", "semi")
@@ -93,16 +107,16 @@ def link_polls(known: DataFrame, arrived: DataFrame) -> DataFrame:
         .groupBy(*POLL_COLUMNS)
         .agg(F.max("before").alias("before"))
     )
-    order = ["polled_at", "poll_id"]
     linked = ordering.over_blocks(
-        ordering.range_blocks(polls, "index_url", *order),
+        ordering.range_blocks(polls, "index_url", *_POLL_ORDER),
         ["index_url"],
-        order,
+        _POLL_ORDER,
         previous_modified=ordering.previous(F.col("modified")),
     )
-    unchanged = F.col("before").isNotNull() & F.col("before.previous_modified").eqNullSafe(
-        F.col("previous_modified")
-    )
+    # A known poll with none before it here keeps the link that it has.
+    previous = F.col("previous_modified")
+    same_link = previous.isNull() | previous.eqNullSafe(F.col("before.previous_modified"))
+    unchanged = F.col("before").isNotNull() & same_link
     was_change = F.coalesce("before.was_change", F.lit(False))
     return linked.where(~unchanged).select(
         *POLL_COLUMNS, "previous_modified", was_change.alias("was_change")

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halocline.workspace import child
+from halocline.workspace import child, names_in
+
+# Every so many commits also hold the whole state, so that opening reads only the latest few.
+_SUMMARY_EVERY = 16
 
 
 class Table(NamedTuple):
@@ -43,7 +46,10 @@ class Table(NamedTuple):
 
 
 class Ledger:
-    """The tables under `folder`. Commits and stream offsets are kept in `checkpoint_folder`."""
+    """The tables under `folder`. Commits and stream offsets are kept in `checkpoint_folder`.
+
+    `version` is the number of commits so far.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, checkpoint_folder: str | None = None
@@ -51,31 +57,20 @@ class Ledger:
         self.spark, self.folder = spark, folder
         self.checkpoint_folder = checkpoint_folder or child(folder, "checkpoint")
         self._log = child(self.checkpoint_folder, "commits")
-        # Makes the log of a new ledger, and leaves an existing one alone.
-        self._line("").limit(0).write.mode("ignore").text(self._log)
-        lines = spark.read.text(self._log, recursiveFileLookup=True).collect()
-        self._commits = sorted((json.loads(row.value) for row in lines), key=lambda c: c["version"])
-        if [c["version"] for c in self._commits] != list(range(1, self.version + 1)):
-            raise RuntimeError(f"Commits in {self._log} are missing, or two writers ran at once.")
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return len(self._commits)
+        self.version = 0
+        self._marks: dict[str, Any] = {}
+        # Each table's folders, with the version that added them.
+        self._parts: dict[str, dict[str, int]] = {}
+        for commit in self._recent_commits():
+            self._apply(commit)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last saved under a name."""
-        saved = (c["marks"][name] for c in reversed(self._commits) if name in c["marks"])
-        return next(saved, default)
+        return self._marks.get(name, default)
 
     def parts(self, table: Table, since: int = 0) -> list[str]:
         """The folders that make up a table, or those of them committed after a version."""
-        paths = []
-        for commit in self._commits[since:]:
-            if table.name in commit["replaced"]:
-                paths = []
-            paths += commit["parts"].get(table.name, [])
-        return paths
+        return [path for path, added in self._parts.get(table.name, {}).items() if added > since]
 
     def read(self, table: Table, since: int = 0) -> DataFrame:
         """A table's committed rows, or those written after a version. A new table is empty."""
@@ -95,12 +90,35 @@ class Ledger:
             "replaced": changes.replaced,
             "marks": changes.marks,
         }
-        name = f"{commit['version']:010d}-{uuid.uuid4().hex}"
-        self._line(json.dumps(commit)).write.text(child(self._log, name))
-        self._commits.append(commit)
-
-    def _line(self, text: str) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(F.lit(text))
+        if commit["version"] % _SUMMARY_EVERY == 0:
+            commit["before"] = {"marks": self._marks, "parts": self._parts}
+        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(commit)))
+        line.write.text(child(self._log, f"{commit['version']:010d}-{uuid.uuid4().hex}"))
+        self._apply(commit)
+
+    def _apply(self, commit: dict) -> None:
+        if before := commit.get("before"):
+            self._marks, self._parts = before["marks"], before["parts"]
+        for name in commit["replaced"]:
+            self._parts[name] = {}
+        for name, paths in commit["parts"].items():
+            self._parts[name] = self._parts.get(name, {}) | dict.fromkeys(paths, commit["version"])
+        self._marks |= commit["marks"]
+        self.version = commit["version"]
+
+    def _recent_commits(self) -> list[dict]:
+        """The end of the log, from far enough back to hold a summary or the very first commit."""
+        unread = sorted(name for name in names_in(self.spark, self._log) if name[0].isdigit())
+        commits = []
+        while unread and not any("before" in commit for commit in commits):
+            latest = [child(self._log, name) for name in unread[-_SUMMARY_EVERY:]]
+            commits += [json.loads(row.value) for row in self.spark.read.text(latest).collect()]
+            del unread[-_SUMMARY_EVERY:]
+        commits.sort(key=lambda commit: commit["version"])
+        first = commits[0]["version"] if unread else 1
+        if [commit["version"] for commit in commits] != list(range(first, first + len(commits))):
+            raise RuntimeError(f"Commits in {self._log} are missing, or two writers ran at once.")
+        return commits
 
 
 class Transaction:

@@ -57,7 +57,7 @@ class RemoteFeed:
         return index.classify_lines(materialize(lines), self.root)
 
     def polls(self) -> DataFrame:
-        """Ask for the stamp of every seven-day listing, once per micro-batch."""
+        """Ask for the stamp of every seven-day listing, in parallel, once per micro-batch."""
         ticks = self.spark.readStream.load(
             format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
         )
@@ -78,7 +78,7 @@ class RemoteFeed:
     def _urls(self, urls: Sequence[str], per_row_of: DataFrame | None = None) -> DataFrame:
         rows = self.spark.range(1, numPartitions=1) if per_row_of is None else per_row_of
         distinct = F.lit(sorted(set(urls))).cast("array<string>")
-        return rows.select(F.explode(distinct).alias("index_url"))
+        return self._spread(rows.select(F.explode(distinct).alias("index_url")))
 
     def _spread(self, work: DataFrame) -> DataFrame:
         tasks = self.connections or self.spark.sparkContext.defaultParallelism

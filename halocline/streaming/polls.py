@@ -14,11 +14,12 @@ from halocline.sources.tables import SCHEMAS
 from halocline.streaming.sinks import KeyedTable, start_committing
 from halocline.workspace import materialize
 
-# A late poll has to find its place among all earlier ones, so the state is the whole history.
-# It is kept as a table: as one state value per listing it would grow without bound.
-POLLS = KeyedTable(
-    Table("polls", f"{SCHEMAS['index_polls']}, previous_modified string"), ["poll_id"]
-)
+_LINKED_POLL = f"{SCHEMAS['index_polls']}, previous_modified string"
+
+# A poll that arrives in order needs only its listing's last one. A late poll has to find its place
+# in the whole history, which is kept as a table: as a state value it would grow without bound.
+LAST_POLLS = Table("last_polls", _LINKED_POLL)
+POLLS = KeyedTable(Table("polls", _LINKED_POLL), ["index_url", "poll_id"])
 
 
 def start_change_detection(
@@ -49,8 +50,19 @@ def start_following(feed: Feed, store: ProfileStore, interval: str | None = None
 
 
 def _record(transaction: Transaction, arrived: DataFrame) -> DataFrame:
-    known = POLLS.read(transaction.ledger)
+    ledger = transaction.ledger
     # Live polls are asked as the batch is computed, which must happen only once.
-    linked = materialize(index_changes.link_polls(known, materialize(arrived)))
-    POLLS.upsert(transaction, linked)
+    arrived = materialize(arrived)
+    # A ledger that has kept only the history gets its last polls from there, once.
+    saved = ledger.read(LAST_POLLS) if ledger.parts(LAST_POLLS) else POLLS.read(ledger)
+    known = last = index_changes.last_polls(saved)
+    disordered = index_changes.listings_out_of_order(last, arrived)
+    if needs_history := not disordered.isEmpty():
+        history = POLLS.read(ledger).join(disordered, "index_url", "semi")
+        known = last.join(disordered, "index_url", "anti").unionByName(history)
+
+    linked = materialize(index_changes.link_polls(known, arrived))
+    POLLS.upsert(transaction, linked, may_rewrite=needs_history)
+    either = last.join(linked, "poll_id", "anti").unionByName(linked.drop("was_change"))
+    transaction.replace(LAST_POLLS, index_changes.last_polls(either))
     return linked

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,16 @@ from halocline.sources.ledger import Ledger, Table, Transaction
 from halocline.workspace import child
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream keeps its first number of state partitions for life. It gets this many unless the
+# session has chosen its shuffle partitions.
+_STATE_PARTITIONS = 64
+
+# State never expires here, so it belongs on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.shuffle.partitions": str(_STATE_PARTITIONS),
+}
 
 
 def start_committing(
@@ -44,19 +54,10 @@ def start_committing(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=child(ledger.checkpoint_folder, "streams", name))
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State never expires here, so it belongs on disk, in as many parts as there are cores."""
-    return {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A ledger table with one row per key.
@@ -79,16 +80,19 @@ class KeyedTable:
         newest = self._newest(rows) if len(ledger.parts(self.table)) > 1 else rows
         return newest.drop("written_at_version")
 
-    def upsert(self, changes: Transaction, changed: DataFrame) -> None:
-        """Insert or replace rows. `changed` has each key at most once."""
+    def upsert(self, changes: Transaction, changed: DataFrame, may_rewrite: bool = True) -> None:
+        """Insert or replace rows. `changed` has each key at most once.
+
+        Without `may_rewrite`, no stored row is read, however many parts there are.
+        """
         ledger = changes.ledger
         rows = changed.withColumn("written_at_version", F.lit(ledger.version))
-        if len(ledger.parts(self.table)) < self.max_parts:
-            changes.append(self._versioned, rows)
-        else:
+        if may_rewrite and len(ledger.parts(self.table)) >= self.max_parts:
             stored = ledger.read(self._versioned)
             both = rows.select(stored.columns).union(stored)
             changes.replace(self._versioned, self._newest(both))
+        else:
+            changes.append(self._versioned, rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self.keys, ["written_at_version"]).select(rows.columns)

@@ -34,7 +34,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds, on any file system that Spark can read. A missing one holds nothing."""
+    system, path = _open(spark, folder)
+    return [s.getPath().getName() for s in system.listStatus(path)] if system.exists(path) else []
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, fixing their content, partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class WorkingTables:
+    """Parquet tables in a new folder of their own, for results that are read in parts.
+
+    Unlike a checkpoint, such a table lets later steps read only the columns and rows they need.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder = spark, new_folder(spark, purpose)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and return them as read back."""
+        path = child(self._folder, uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables that this object has written, once nothing reads them any more."""
+        system, path = _open(self._spark, self._folder)
+        system.delete(path, True)
+
+
+def _open(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

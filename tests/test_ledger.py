@@ -46,3 +46,20 @@ def test_ledger_refuses_a_log_that_two_writers_added_to_at_once(spark, tmp_path)
         writer.begin().commit()
     with pytest.raises(RuntimeError, match="two writers"):
         Ledger(spark, str(tmp_path))
+
+
+def test_opening_a_ledger_needs_only_a_summary_and_the_commits_after_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halocline.sources.ledger._SUMMARY_EVERY", 3)
+    numbers, ledger = Table("numbers", "id bigint"), Ledger(spark, str(tmp_path))
+    for step in range(7):
+        changes = ledger.begin()
+        (changes.replace if step == 1 else changes.append)(numbers, spark.range(step, step + 1))
+        changes.marks[f"step {step % 5}"] = step
+        changes.commit()
+    for early in tmp_path.glob("checkpoint/commits/000000000[1-4]-*/part-*"):
+        early.write_text("spoilt by the test")
+
+    reopened = Ledger(spark, str(tmp_path))
+    assert (reopened.version, reopened.mark("step 2"), reopened.mark("step 1")) == (7, 2, 6)
+    assert_same_rows(reopened.read(numbers), zip(range(1, 7)))
+    assert_same_rows(reopened.read(numbers, since=3), zip(range(3, 7)))

@@ -1,12 +1,15 @@
 """Arrival order, batch boundaries and restarts do not change what a stream ends up with."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from halocline.plans import loads, streams
 from halocline.sources.ledger import Ledger
+from halocline.sources.tables import stream_table
+from halocline.streaming import polls
 from tests.support import tables
 from tests.support.compare import assert_same_rows
 
@@ -58,3 +61,24 @@ def test_three_shuffled_deliveries_with_two_crashes_equal_one_batch(spark, awkwa
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         streams.stream_latest_positions(spark, str(tmp_path))
+
+
+def test_polls_that_arrive_in_order_read_no_history(spark, tmp_path):
+    def deliver(*rows):
+        data_dir = tables.add_rows(tmp_path / "data", index_polls=list(rows))
+        answers = stream_table(spark, data_dir, "index_polls")
+        polls.start_change_detection(answers, ledger).awaitTermination()
+
+    ledger = Ledger(spark, str(tmp_path / "out"))
+    deliver((1, "a", 10, "x"), (2, "a", 20, "x"), (3, "b", 10, "x"))
+    (folder,) = ledger.parts(polls.POLLS.table)
+    history = {file: file.read_bytes() for file in Path(folder).glob("part-*")}
+    for file in history:
+        file.write_text("spoilt by the test")
+    deliver((2, "a", 20, "x"), (4, "a", 30, "x"), (5, "a", 40, "y"), (6, "b", 5, None))
+    deliver((7, "a", 50, "y"), (8, "b", 50, "z"))
+
+    for file, content in history.items():
+        file.write_bytes(content)
+    changes = polls.changes(ledger).select("poll_id", "previous_modified")
+    assert_same_rows(changes, [(1, None), (3, None), (5, "x"), (8, "x")])
