@@ -10,6 +10,7 @@ from netrc import netrc
 
 from pyspark.sql import SparkSession
 
+from halocline.loading.backfill import DEFAULT_BUCKETS_PER_LOAD
 from halocline.operators.buckets import DEFAULT_BUCKET_SIZE
 from halocline.plans.catalog import jobs
 from halocline.session import build_session
@@ -52,7 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--every", metavar="INTERVAL", help='keep polling, for example every "1 day"')
     sync.add_argument("--root", metavar="URL", help="a mirror that replaces the listings' root")
     sync.add_argument("--bucket-size", type=int, default=DEFAULT_BUCKET_SIZE)
-    sync.add_argument("--buckets-per-load", type=int, help="buckets between two checkpoints")
+    sync.add_argument(
+        "--buckets-per-load",
+        type=int,
+        default=DEFAULT_BUCKETS_PER_LOAD,
+        help="buckets between two checkpoints",
+    )
     sync.add_argument("--retry-skipped", action="store_true", help="first retry skipped files")
     sync.add_argument("--connections", type=int, help="the number of parallel downloads")
     sync.add_argument("--netrc", metavar="FILE", help="FTP logins; the default is anonymous")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -12,17 +11,17 @@ from halocline.loading.store import Load, ProfileStore
 from halocline.operators import buckets, index
 from halocline.operators.relational import join_lookup
 from halocline.sources.feeds import Feed
-from halocline.workspace import materialize, new_folder
+from halocline.workspace import WorkingTables
 
-# About this many entries are loaded between two checkpoints.
-_ENTRIES_PER_LOAD = 1_000_000
+# The buckets between two checkpoints, and so the most work that a stop can cost.
+DEFAULT_BUCKETS_PER_LOAD = 100
 
 
 def backfill(
     feed: Feed,
     store: ProfileStore,
     bucket_size: int = buckets.DEFAULT_BUCKET_SIZE,
-    buckets_per_load: int | None = None,
+    buckets_per_load: int = DEFAULT_BUCKETS_PER_LOAD,
 ) -> None:
     """Load every entry that is newer than the store's checkpoint.
 
@@ -37,46 +36,44 @@ def written_loads(
     feed: Feed,
     store: ProfileStore,
     bucket_size: int = buckets.DEFAULT_BUCKET_SIZE,
-    buckets_per_load: int | None = None,
+    buckets_per_load: int = DEFAULT_BUCKETS_PER_LOAD,
 ) -> Iterator[Load]:
     """Write the loads of a backfill one by one; commit each before asking for the next.
 
     One bucket is far too little work for a cluster, so a load takes `buckets_per_load` of them
-    in a single Spark job and saves the last one's cutoff.
+    in a single Spark job and saves the last one's cutoff. That pace is the same at any size.
     """
-    lines, archive, progress = feed.global_lines(), feed.archive(), store.progress
-    pending = index.pending(index.entries(lines), progress).select("path", "date_update")
-    pending = materialize(pending)
-    n_pending = pending.count()
-    if not n_pending and store.unreported(lines).isEmpty():
+    if buckets_per_load < 1:
+        raise ValueError("A load must take at least one bucket.")
+    pending, rejected = index.pending_and_rejected(feed.global_lines(), store.progress)
+    archive, n_pending = feed.archive(), pending.count()
+    if not n_pending and store.unreported(rejected).isEmpty():
         return
 
     load = store.begin()
-    load.report_rejected(lines)
+    load.report_rejected(rejected)
     if not n_pending:
         yield load
         return
 
-    most_buckets = math.ceil(n_pending / (bucket_size + 1))
-    if buckets_per_load is None:
-        usual = math.ceil(_ENTRIES_PER_LOAD / (bucket_size + 1))
-        buckets_per_load = max(usual, math.ceil(most_buckets / (archive.max_loads or math.inf)))
     labelled = join_lookup(pending, buckets.bucket_dates(pending, bucket_size), "date_update")
-    fits_one_load = most_buckets <= buckets_per_load
-    for entries in [labelled] if fits_one_load else _split_into_loads(labelled, buckets_per_load):
-        extracted = load.extract(entries.select("path", "date_update", "cutoff"), archive)
+    fits_one_load = n_pending <= buckets_per_load * (bucket_size + 1)
+    for entries in [labelled] if fits_one_load else _split(labelled, archive, buckets_per_load):
+        extracted = load.extract(entries.drop("bucket"), archive)
         load.add(extracted)
         load.advance_past(extracted)
         yield load
         load = store.begin()
 
 
-def _split_into_loads(labelled: DataFrame, buckets_per_load: int) -> Iterator[DataFrame]:
-    # Written in bucket order, so that each load reads just its own row groups.
-    spark = labelled.sparkSession
-    folder = new_folder(spark, "backfill-plan")
-    labelled.orderBy("bucket", "path").write.parquet(folder)
-    planned = spark.read.schema(labelled.schema).parquet(folder)
-    n_buckets = planned.agg(F.max("bucket")).first()[0]
-    for first in range(1, n_buckets + 1, buckets_per_load):
-        yield planned.where(F.col("bucket").between(first, first + buckets_per_load - 1))
+def _split(labelled: DataFrame, archive: Archive, buckets_per_load: int) -> Iterator[DataFrame]:
+    """The entries of each load. All files are located at once, rather than load by load."""
+    working = WorkingTables(labelled.sparkSession, "backfill-plan")
+    try:
+        # Written in bucket order, so that each load reads just its own row groups.
+        planned = working.save(archive.locate(labelled).orderBy("bucket", "path"))
+        n_buckets = planned.agg(F.max("bucket")).first()[0]
+        for first in range(1, n_buckets + 1, buckets_per_load):
+            yield planned.where(F.col("bucket").between(first, first + buckets_per_load - 1))
+    finally:
+        working.remove()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halocline.functions import stamps
 from halocline.loading.store import SKIPPED_FILES, ProfileStore
 from halocline.operators import index, profiles, versions
 from halocline.operators.converter import skipped
@@ -41,14 +42,35 @@ def upsert_pending(entries: DataFrame, archive: Archive, store: ProfileStore) ->
 def reload_missed(entries: DataFrame, archive: Archive, store: ProfileStore) -> DataFrame:
     """Append and return the files that the checkpoint has passed but that were never stored.
 
-    `entries` may be those of an index or the store's own report of skipped files. A file counts
-    as missed unless its profile is stored with the same or a newer date. The checkpoint stays.
+    A file counts as missed unless its profile is stored with the same or a newer date, so this also
+    works for rows that an earlier loader stored without their path. The checkpoint stays.
     """
-    stamp = F.col("date_update")
-    passed = entries.where(stamp <= store.progress).select("path", "date_update").distinct()
+    passed = _unstored(entries.where(F.col("date_update") <= store.progress), store)
     records = store.converter.convert(passed, archive, "path")
     missed = versions.newer_than_stored(records, store.profiles())
     load = store.begin()
     appended = load.append(store.table, missed)
     load.commit()
     return appended
+
+
+def retry_skipped(archive: Archive, store: ProfileStore) -> None:
+    """Try the files in the store's report of skipped files again, whatever its converter.
+
+    Afterwards the report lists just the versions that still give no row, with their latest reasons.
+    A file that a later load has stored is not fetched again. The checkpoint stays.
+    """
+    if store.parts(SKIPPED_FILES):
+        load = store.begin()
+        extracted = load.extract(_unstored(store.read(SKIPPED_FILES), store), archive)
+        load.append(store.table, store.converter.records(extracted, "path", "date_update"))
+        load.replace(SKIPPED_FILES, skipped(extracted))
+        load.commit()
+
+
+def _unstored(entries: DataFrame, store: ProfileStore) -> DataFrame:
+    """The distinct file versions whose path is not stored with the same or a newer date."""
+    stamp = F.col("date_update")
+    stored = store.profiles().groupBy("path").agg(stamps.latest(stamp).alias("stored"))
+    listed = entries.select("path", stamp).distinct().join(stored, "path", "left")
+    return listed.where(F.isnull("stored") | (F.col("stored") < stamp)).drop("stored")

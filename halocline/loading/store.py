@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from halocline.operators.converter import PROBLEMS_TYPE, PROFILE_CONVERTER, Conv
 from halocline.sources.archive import Archive
 from halocline.sources.documents import DocumentDatabase
 from halocline.sources.ledger import Ledger, Table, Transaction
-from halocline.workspace import materialize
+from halocline.workspace import WorkingTables
 
-SKIPPED_FILES = Table("skipped_files", f"path string, date_update string, problems {PROBLEMS_TYPE}")
+SKIPPED_FILES = Table(
+    "skipped_files", f"path string, date_update string, problems {PROBLEMS_TYPE}, error string"
+)
 REJECTED_LINES = Table(
     "rejected_lines",
     "index_url string, modified string, position bigint, line string, problem string",
 )
 
-# Where a stored row came from: its file, and the bucket or the snapshot that listed it.
-_ORIGIN = ("path", "cutoff", "index_url", "modified")
+# Where a stored row came from: its entry, and the bucket or the snapshot that listed it.
+_ORIGIN = ("path", "date_update", "cutoff", "index_url", "modified")
 
 
 class ProfileStore(Ledger):
@@ -75,16 +79,28 @@ class ProfileStore(Ledger):
             load.commit()
 
     def publish(self) -> None:
-        """Send the database the rows that it has not confirmed yet, and then the checkpoint."""
+        """Send the database the rows that it has not confirmed yet, and then the checkpoint.
+
+        The database is a log of all that was ever stored: rows that a compaction or an upsert only
+        rewrites are not sent again, and those that it drops are not taken back.
+        """
         confirmed = self.mark("published", 0)
         if self.database is None or confirmed == self.version:
             return
-        unsent = self.profiles(since=confirmed)
-        self.database.append_profiles(unsent.select("record_id", *self.converter.names))
+        if self.mark("store_id") is None:
+            # Saved before anything is sent, so that a repeated attempt uses the same ids.
+            self._save_marks(store_id=uuid.uuid4().hex[:16])
+        unsent = self.profiles(since=confirmed).select("record_id", *self.converter.names)
+        if (first_unsent := self.mark("first_unsent_id")) is not None:
+            unsent = unsent.where(F.col("record_id") >= first_unsent)
+        self.database.append_profiles(unsent, self.mark("store_id"))
         self.database.save_progress(self.spark, self.progress)
-        receipt = Transaction(self)
-        receipt.marks["published"] = self.version + 1
-        receipt.commit()
+        self._save_marks(published=self.version + 1, first_unsent_id=self.mark("next_record_id"))
+
+    def _save_marks(self, **marks: object) -> None:
+        changes = Transaction(self)
+        changes.marks.update(marks)
+        changes.commit()
 
 
 class Load(Transaction):
@@ -93,15 +109,16 @@ class Load(Transaction):
     def __init__(self, store: ProfileStore) -> None:
         super().__init__(store)
         self.store = store
+        self._working = WorkingTables(store.spark, "load")
         self.marks["next_record_id"] = store.mark("next_record_id", 1)
 
     def extract(self, entries: DataFrame, archive: Archive) -> DataFrame:
         """Fetch and decode the entries' files.
 
-        The result is materialized: a download that was repeated after the loss of an executor
-        might end differently, and leave an entry both stored and skipped, or neither.
+        The result is kept until the commit: a download that was repeated after the loss of an
+        executor might end differently, and leave an entry both stored and skipped, or neither.
         """
-        return materialize(self.store.converter.extract_listed(entries, archive))
+        return self._working.save(self.store.converter.extract_listed(entries, archive))
 
     def add(self, extracted: DataFrame) -> None:
         """Store every extracted entry that gives a row, and report every other one."""
@@ -138,4 +155,5 @@ class Load(Transaction):
 
     def commit(self) -> None:
         super().commit()
+        self._working.remove()
         self.store.publish()

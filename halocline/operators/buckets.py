@@ -68,7 +68,7 @@ def bucket_dates(
 
 def plan(entries: DataFrame, progress: str, size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """One row per bucket after a checkpoint, with its dates and its entries and files counted."""
-    pending = index.pending(entries, progress).select("path", "date_update")
+    pending = materialize(index.pending(entries, progress).select("path", "date_update"))
     labelled = join_lookup(pending, bucket_dates(pending, size), "date_update")
     buckets = materialize(
         labelled.groupBy("bucket", "cutoff").agg(

@@ -3,12 +3,14 @@
     depth = Converter([
         Field("float_id", "string", first_profile("PLATFORM_NUMBER")),
         Field("deepest", "double", first_profile("PRES"), convert=F.array_max),
+        Field("oxygen", "array<double>", first_profile("DOXY")),
+        Field("temp", "array<double>", (first_profile("TEMP"), first_profile("TEMP_QC")), mask),
         Field("name", "string", from_entry(lambda entry: file_name(entry.path))),
     ])
     depth.convert(entries, archive)
 
 An entry gives a row only if every extractor gives a value. However many fields there are, each
-file is fetched and decoded once.
+file is fetched and decoded once, and not at all if the entry alone rules it out.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from halocline.sources import netcdf
-from halocline.sources.archive import Archive, open_listed
-from halocline.sources.variables import Variable, first_profile
+from halocline.sources.archive import NOT_FOUND, Archive, open_listed
+from halocline.sources.variables import AnyVariable, FileVariable, first_profile
 
 PROBLEMS_TYPE = "array<struct<variable string, reason string>>"
 
@@ -54,6 +56,9 @@ class EntryExtractor:
         return self.expression(Entry(F.col("path"), F.col("date_update")))
 
 
+Extractor = FileVariable | EntryExtractor
+
+
 def from_entry(expression: Callable[[Entry], Column]) -> EntryExtractor:
     """Extract from the entry instead of its file. A null result means that there is no value."""
     return EntryExtractor(expression)
@@ -65,12 +70,24 @@ class Field:
 
     `convert` is any function of columns, a pandas UDF included. It gets the extracted value,
     with 32-bit floats widened exactly, and only for entries that give a row. It may return null.
+    With a tuple of extractors, it gets one argument for each.
+
+    Without `convert`, a variable that is known only by name gives its numbers or texts, whichever
+    `data_type` asks for: all of them for an array, and otherwise the first.
     """
 
     name: str
     data_type: str | DataType
-    extractor: Variable | EntryExtractor
-    convert: Callable[[Column], Column] | None = None
+    extractor: Extractor | tuple[Extractor, ...]
+    convert: Callable[..., Column] | None = None
+
+    def __post_init__(self) -> None:
+        if len(self.extractors) != 1 and self.convert is None:
+            raise ValueError(f"Field {self.name} needs a function that combines its extractors.")
+
+    @property
+    def extractors(self) -> tuple[Extractor, ...]:
+        return self.extractor if isinstance(self.extractor, tuple) else (self.extractor,)
 
 
 class Converter:
@@ -81,9 +98,9 @@ class Converter:
         self.names = [field.name for field in self.fields]
         if len({name.lower() for name in self.names}) < len(self.names):
             raise ValueError(f"Field names must differ, whatever their case: {self.names}")
-        self._variables = {
-            _raw_name(f): f.extractor for f in self.fields if isinstance(f.extractor, Variable)
-        }
+        wanted = (e for f in self.fields for e in f.extractors if isinstance(e, FileVariable))
+        self._columns = {variable: f"_raw_{n}" for n, variable in enumerate(wanted)}
+        self._variables = {column: variable for variable, column in self._columns.items()}
 
     @property
     def schema(self) -> StructType:
@@ -112,18 +129,28 @@ class Converter:
         return read.select(*kept, *self._variables, problems.alias("problems"))
 
     def extract_listed(self, entries: DataFrame, archive: Archive) -> DataFrame:
-        """Add raw values and `problems` to every entry. A bad file affects only its own entries."""
+        """Add raw values, `problems` and, for an absent file, the source's `error` to every entry.
+
+        A bad file affects only its own entries.
+        """
+        refusals = [
+            F.when(extractor.column().isNull(), _problem(F.lit(field.name), "no_value"))
+            for field in self.fields
+            for extractor in field.extractors
+            if isinstance(extractor, EntryExtractor)
+        ]
+        needed = F.coalesce(*refusals).isNull() if refusals else F.lit(True)
+        refused = F.array_distinct(F.array_compact(F.array(*refusals)))
         problems = F.coalesce("problems", _file_problem("absent"))
-        for field in self.fields:
-            if isinstance(field.extractor, EntryExtractor):
-                refused = F.array_append(problems, _problem(F.lit(field.name), "no_value"))
-                problems = F.when(field.extractor.column().isNull(), refused).otherwise(problems)
-        return open_listed(entries, archive, self.extract).withColumn("problems", problems)
+        error = F.when(F.isnull("problems"), NOT_FOUND).otherwise(F.col("error"))
+        return open_listed(entries, archive, self.extract, needed).withColumns(
+            {"problems": F.when(needed, problems).otherwise(refused), "error": F.when(needed, error)}
+        )
 
     def records(self, extracted: DataFrame, *keep: str) -> DataFrame:
         """The extracted rows without problems, under the declared schema."""
         complete = extracted.where(F.size("problems") == 0)
-        values = [_value(field) for field in self.fields]
+        values = [self._value(field) for field in self.fields]
         columns = []
         for value, found, declared in zip(values, complete.select(*values).schema, self.schema):
             if not _fits(found.dataType, declared.dataType):
@@ -134,29 +161,33 @@ class Converter:
             columns.append(value.cast(declared.dataType).alias(declared.name))
         return complete.select(*columns, *(name for name in keep if name not in self.names))
 
+    def _value(self, field: Field) -> Column:
+        def extracted(extractor: Extractor) -> Column:
+            if isinstance(extractor, EntryExtractor):
+                return extractor.column()
+            raw = F.col(self._columns[extractor])
+            if field.convert:
+                return raw.cast(netcdf.spark_type(extractor).replace("float", "double"))
+            return _as_declared(raw, field) if isinstance(extractor, AnyVariable) else raw
 
-def skipped(extracted: DataFrame) -> DataFrame:
-    """The extracted entries that give no row: their `path`, `date_update` and `problems`."""
-    return extracted.where(F.size("problems") > 0).select("path", "date_update", "problems")
+        values = list(map(extracted, field.extractors))
+        return field.convert(*values) if field.convert else values[0]
 
 
-def _raw_name(field: Field) -> str:
-    return f"_raw_{field.name}"
+def skipped(extracted: DataFrame) -> DataFrame:
+    """The extracted entries that give no row: `path`, `date_update`, `problems` and `error`."""
+    left_out = extracted.where(F.size("problems") > 0)
+    return left_out.select("path", "date_update", "problems", "error")
 
 
 def _as_type(data_type: str | DataType) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
 
 
-def _value(field: Field) -> Column:
-    if isinstance(field.extractor, EntryExtractor):
-        value = field.extractor.column()
-    elif field.convert:
-        widened = netcdf.spark_type(field.extractor).replace("float", "double")
-        value = F.col(_raw_name(field)).cast(widened)
-    else:
-        value = F.col(_raw_name(field))
-    return field.convert(value) if field.convert else value
+def _as_declared(described: Column, field: Field) -> Column:
+    declared = _as_type(field.data_type)
+    elements = described["texts" if "string" in declared.simpleString() else "numbers"]
+    return elements if isinstance(declared, ArrayType) else F.get(elements, 0)
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halocline.functions import text
+from halocline.functions import stamps, text
 from halocline.operators.converter import FILE_CONVERTER
 from halocline.operators.relational import join_lookup, unnest
 from halocline.sources import netcdf
-from halocline.sources.archive import Archive, open_listed
+from halocline.sources.archive import NOT_FOUND, Archive, open_listed
 from halocline.workspace import materialize
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """Each file's length and SHA-256 digest, which stand in for its bytes in any shuffle."""
     return files.select(
-        "path",
+        *files.drop("content").columns,
         F.when(F.col("content").isNull(), "failed").otherwise("fetched").alias("status"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.sha2("content", 256).alias("sha256"),
@@ -26,11 +26,33 @@ def fingerprints(files: DataFrame) -> DataFrame:
 
 
 def fetch_report(entries: DataFrame, archive: Archive) -> DataFrame:
-    """For every entry, whether its file was fetched, failed or not found, and its fingerprint."""
+    """For every entry, whether its file was fetched, failed or not found.
+
+    A fetched file has its fingerprint, and a failed one the `error` that the source gave.
+    """
     fetched = open_listed(entries.select("path", "date_update"), archive, fingerprints)
     return fetched.fillna({"status": "not_found"})
 
 
+def failure_causes(entries: DataFrame, archive: Archive) -> DataFrame:
+    """One row per listed path whose file is absent or unreadable, with the cause and a message."""
+
+    def examine(files: DataFrame) -> DataFrame:
+        n_bytes = F.octet_length("content").cast("bigint")
+        return netcdf.read_faults(files.withColumn("n_bytes", n_bytes))
+
+    latest = stamps.latest(F.col("date_update")).alias("latest_update")
+    paths = entries.groupBy("path").agg(F.count("*").alias("n_entries"), latest)
+    absence = F.when(F.isnull("absent"), "not_found").when(F.col("absent"), "failed")
+    examined = open_listed(paths, archive, examine).select(
+        "path",
+        F.coalesce(absence, "fault.cause").alias("cause"),
+        *("n_entries", "latest_update", "n_bytes"),
+        F.coalesce("error", "fault.message", F.lit(NOT_FOUND)).alias("error"),
+    )
+    return examined.dropna(subset="cause")
+
+
 def unlisted(files: DataFrame, entries: DataFrame) -> DataFrame:
     """The files that no entry lists, with the listed files that have the same bytes."""
     paths = entries.select("path").distinct().withColumn("listed", F.lit(True))

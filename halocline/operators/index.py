@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions import stamps, text
 from halocline.operators.relational import join_lookup
+from halocline.workspace import materialize
 
 INDEX_KEY = ["index_url", "modified"]
 
@@ -103,7 +104,7 @@ def entries(lines: DataFrame) -> DataFrame:
     return lines.where(is_entry()).select(
         *INDEX_KEY,
         "position",
-        F.concat_ws("/", "root", file).alias("path"),
+        _path().alias("path"),
         file.alias("file"),
         *inner,
         text.last_field(line).alias("date_update"),
@@ -115,6 +116,19 @@ def pending(listed: DataFrame, progress: str) -> DataFrame:
     return listed.where(F.col("date_update") > progress)
 
 
+def pending_and_rejected(lines: DataFrame, progress: str) -> tuple[DataFrame, DataFrame]:
+    """In one scan: the `path` and `date_update` of pending entries, and the lines to reject."""
+    stamp = text.last_field(F.col("line"))
+    entry = F.struct(_path().alias("path"), stamp.alias("date_update"))
+    judged = lines.where(is_data()).withColumn("loadable", is_entry())
+    sorted_out = judged.where(~F.col("loadable") | (stamp > progress)).select(
+        F.when(F.col("loadable"), entry).alias("entry"),
+        F.when(~F.col("loadable"), F.struct(*lines.columns)).alias("rejected"),
+    )
+    both = materialize(sorted_out)
+    return tuple(both.dropna(subset=name).select(f"{name}.*") for name in both.columns)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no entries, each with the first `problem` that applies."""
     problem = F.coalesce(*(F.when(~met, name) for name, met in _requirements().items()))
@@ -159,6 +173,10 @@ def _requirements() -> dict[str, Column]:
     }
 
 
+def _path() -> Column:
+    return F.concat_ws("/", "root", text.first_field(F.col("line")))
+
+
 def _root(comment: Column, override: str | None) -> Column:
     if override:
         return F.lit(override)

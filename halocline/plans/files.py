@@ -89,7 +89,21 @@ def fetch_files(spark: SparkSession, data_dir: str, *, mirror: str | None = None
     """
     feed = TableFeed(spark, data_dir, mirror)
     archive = UrlArchive() if mirror else feed.archive()
-    return file_catalog.fetch_report(feed.global_entries(), archive)
+    return file_catalog.fetch_report(feed.global_entries(), archive).drop("error")
+
+
+def failed_file_causes(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write `failed_files`: why each file that any index lists cannot be fetched or opened.
+
+    A download is worth repeating if it failed or left the file empty or cut short, but not if the
+    file is in another format. With `mirror`, the files are fetched from under that folder or URL.
+    """
+    feed = TableFeed(spark, data_dir, mirror)
+    archive = UrlArchive() if mirror else feed.archive()
+    causes = file_catalog.failure_causes(index.entries(feed.all_lines()), archive)
+    return write_table(causes, output or new_folder(spark, "failed"), "failed_files")
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,8 +269,8 @@ def extract_variables(
 ) -> DataFrame:
     """Every element of the named variables of every file, as one long table.
 
-    The variables may be of any rank and type; `indexes` gives an element's place along their
-    dimensions.
+    The variables may be of any rank and type, documented or not; `indexes` gives an element's place
+    along their dimensions.
     """
     return file_contents.elements(_files(spark, data_dir), names)
 

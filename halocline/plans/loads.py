@@ -6,23 +6,28 @@ given the same `output` again, a job goes on from where that store stands.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halocline.functions.stamps import BEFORE_ALL
 from halocline.loading import maintenance, weekly
-from halocline.loading.backfill import backfill, written_loads
+from halocline.loading.backfill import DEFAULT_BUCKETS_PER_LOAD, backfill, written_loads
 from halocline.loading.store import SKIPPED_FILES, ProfileStore
 from halocline.operators import buckets, index, versions
 from halocline.operators.buckets import DEFAULT_BUCKET_SIZE
 from halocline.operators.index import INDEX_KEY
+from halocline.operators.oxygen import OXYGEN_CONVERTER
 from halocline.operators.profiles import PROFILE_KEY, VERSION_KEY
 from halocline.sources import documents
 from halocline.sources.feeds import TableFeed
+from halocline.sources.remote import RemoteFeed
 from halocline.sources.tables import read_progress, read_table, table_path
+from halocline.sources.transport import Access
 from halocline.streaming.polls import start_following
 from halocline.sync import synchronise
-from halocline.workspace import new_folder
+from halocline.workspace import child, new_folder
 
 
 def global_backfill(
@@ -31,7 +36,7 @@ def global_backfill(
     *,
     output: str | None = None,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
-    buckets_per_load: int | None = None,
+    buckets_per_load: int = DEFAULT_BUCKETS_PER_LOAD,
 ) -> DataFrame:
     """Load all that is listed after the checkpoint; return the new rows with their cutoffs.
 
@@ -72,6 +77,19 @@ def backfill_restart(
     return audit.withColumn("final_progress", F.lit(store.progress))
 
 
+def oxygen_profile_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Backfill a store of quality-screened oxygen profiles, and return all that it holds.
+
+    Each row also has the profile's oxygen minimum and the pressure at which it first occurs. Files
+    without oxygen go to the store's report of skipped files.
+    """
+    store = ProfileStore(spark, output or new_folder(spark, "store"), converter=OXYGEN_CONVERTER)
+    backfill(TableFeed(spark, data_dir), store)
+    return store.profiles().select(store.converter.names)
+
+
 def weekly_update(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append each listing's newest snapshot whole; return the new rows and the new checkpoint.
 
@@ -118,6 +136,36 @@ def backfill_then_follow(
     )
 
 
+def remote_archive_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    global_urls: Sequence[str] = (),
+    weekly_urls: Sequence[str] = (),
+    access: Access = Access(),
+    database: documents.DocumentDatabase | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Bring a document database up to date, and return its documents and its checkpoint.
+
+    A backfill from the database's checkpoint is followed by a load of the newest seven-day
+    listings. Listings and files are downloaded if their URLs are given, and otherwise taken from
+    the folder's tables. Without a `database`, the documents go to JSON folders under `output`.
+    """
+    output = output or new_folder(spark, "store")
+    database = database or documents.DocumentDatabase.json_folders(child(output, "database"))
+    if global_urls or weekly_urls:
+        feed = RemoteFeed(spark, global_urls, weekly_urls, access)
+    else:
+        feed = TableFeed(spark, data_dir)
+    store = ProfileStore(spark, output, database=database)
+    store.start_from(database.load_progress(spark))
+    backfill(feed, store)
+    weekly.load_newest(feed, store)
+    progress = F.lit(database.load_progress(spark))
+    return database.read_profiles(spark).withColumn("final_progress", progress)
+
+
 def weekly_new_versions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

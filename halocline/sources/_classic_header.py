@@ -24,6 +24,11 @@ DTYPES = {
 _TYPE_NAMES = dict(enumerate(DTYPES, 1))
 _WIDTHS = {name: int(dtype[-1]) for name, dtype in DTYPES.items()}
 
+# How files of this format begin, and those of its HDF5-based successor.
+_CLASSIC_SIGNATURES = (b"CDF\x01", b"CDF\x02")
+_HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
+
+_HEADER_ERRORS = (ValueError, LookupError, struct.error)
 _DIMENSIONS, _VARIABLES, _ATTRIBUTES = 10, 11, 12
 _MAX_TEMPLATES, _MAX_MEMORIES = 16, 2048
 
@@ -59,7 +64,7 @@ class Dataset:
     """
 
     def __init__(self, content: bytes, memory: dict) -> None:
-        if content[:4] not in (b"CDF\x01", b"CDF\x02"):
+        if not content.startswith(_CLASSIC_SIGNATURES):
             raise ValueError("not classic NetCDF")
         if len(memory) > _MAX_MEMORIES:
             memory.clear()
@@ -80,8 +85,10 @@ class Dataset:
         extents = self._geometry.extents
         first = min(compress(self._offsets, extents), default=self._at)
         end = max(compress(map(add, self._offsets, extents), extents), default=0)
-        if first < self._at or end > len(content):
-            raise ValueError("values lie outside the file")
+        if first < self._at:
+            raise ValueError("values lie inside the header")
+        if end > len(content):
+            raise EOFError(f"The header declares {end} bytes, but the file has {len(content)}.")
 
     @property
     def attributes(self) -> list[Attribute]:
@@ -183,5 +190,22 @@ def try_open(content: bytes | None, memory: dict) -> Dataset | None:
     """The dataset in `content`, or None if it is absent, cut short or in another format."""
     try:
         return Dataset(content, memory) if content else None
-    except (ValueError, LookupError, struct.error):
+    except (*_HEADER_ERRORS, EOFError):
         return None
+
+
+def find_fault(content: bytes) -> tuple[str, str] | None:
+    """Why `content` cannot be opened, as a cause and a message; None if it can."""
+    if not content:
+        return "empty", "The file has no bytes."
+    if content.startswith(_HDF5_SIGNATURE):
+        return "hdf5", "The file is in the HDF5-based format."
+    if not content.startswith(_CLASSIC_SIGNATURES):
+        return "foreign", f"The file starts with {content[:8]!r}, unlike classic NetCDF."
+    try:
+        Dataset(content, {})
+    except _HEADER_ERRORS as error:
+        return "bad_header", f"The header is cut short or malformed: {error}"
+    except EOFError as error:
+        return "cut_data", str(error)
+    return None

@@ -7,71 +7,76 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halocline.operators.relational import join_salted
-from halocline.sources.transport import Access, Downloader
+from halocline.sources.lookup import BITMAP_WORDS, LOCATION, ParquetLookup, in_turn
+from halocline.sources.transport import Access, Downloader, ServerUnavailable
+from halocline.workspace import materialize
+
+NOT_FOUND = "The archive has no such file."
+_NO_CONTENT = "The archive's own download of this file failed."
 
-# The path filter of a table archive has at most this many 64-bit words, however many paths
-# it is asked for, which makes it safe to broadcast.
-_FILTER_WORDS = 2**21
 _DOWNLOAD_BATCH_BYTES = 16 * 2**20
 
 
 class Archive(Protocol):
     """A set of files that can be looked up by path."""
 
-    max_loads: int | None
-    """Into how many loads a backfill may be cut, if every lookup has a high fixed cost."""
+    def locate(self, listed: DataFrame) -> DataFrame:
+        """The same rows, with whatever makes it cheap to ask for parts of them later."""
 
-    def files(self, wanted: DataFrame) -> DataFrame:
-        """One row of `path` and `content` for each existing file that `wanted.path` names.
+    def files(self, wanted: DataFrame) -> list[DataFrame]:
+        """Exactly the existing files that `wanted.path` names, once each, in one or more portions.
 
-        Content is null where a download failed. Some other files may come along.
+        A row has `path`, `content` and `error`. Where a download failed, `content` is null and
+        `error` tells why. Portions are meant to be read one after the other.
         """
 
 
 @dataclass(frozen=True)
 class TableArchive:
-    """Files held in a table of `path` and `content`, one row per path.
+    """Files held in a Parquet table of `path`, `arrived_at` and `content`, one row per path.
 
-    Joining the table to the wanted paths would shuffle all its bytes. The paths are hashed
-    into a bitmap of bounded size instead, which filters the table while it is scanned. Every
-    load costs one such scan, so a backfill makes only a few, however large it is.
+    Bytes are read only from the data files that hold a wanted path, and are never shuffled.
     """
 
     table: DataFrame
-    max_loads: int | None = 4
+    bitmap_words: int = BITMAP_WORDS
+
+    def locate(self, listed: DataFrame) -> DataFrame:
+        return self._lookup().locate(listed)
 
-    def files(self, wanted: DataFrame) -> DataFrame:
-        slot = F.pmod(F.xxhash64("path"), F.lit(_FILTER_WORDS * 64))
-        word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-        flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
-        is_wanted = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
-        return self.table.select("path", "content").join(F.broadcast(bitmap), is_wanted, "semi")
+    def files(self, wanted: DataFrame) -> list[DataFrame]:
+        error = F.when(F.isnull("content"), _NO_CONTENT).alias("error")
+        return [found.select("path", "content", error) for found in self._lookup().fetch(wanted)]
+
+    def _lookup(self) -> ParquetLookup:
+        return ParquetLookup(self.table, ["path"], "arrived_at", self.bitmap_words)
 
 
 @dataclass(frozen=True)
 class UrlArchive:
     """Files fetched from where their paths point: FTP or web servers, or a shared file system.
 
-    `connections` is the number of download tasks; the default is one per core.
+    `connections` is the number of download tasks; the default is one per core. A file that cannot
+    be had affects only itself, but a server that cannot be reached or refuses the login fails the
+    job: otherwise a load would skip every file and move its checkpoint past them all.
     """
 
     access: Access = field(default_factory=Access)
     connections: int | None = None
-    max_loads: int | None = None
 
-    def files(self, wanted: DataFrame) -> DataFrame:
-        access = self.access
+    def locate(self, listed: DataFrame) -> DataFrame:
+        return listed
+
+    def files(self, wanted: DataFrame) -> list[DataFrame]:
+        access, columns = self.access, "path string, content binary, error string"
         tasks = self.connections or wanted.sparkSession.sparkContext.defaultParallelism
         # Paths are tiny next to their files, so Spark would not spread them out by itself.
         paths = wanted.select("path").distinct().repartition(tasks, F.xxhash64("path"))
-        return paths.mapInArrow(
-            lambda batches: _download(batches, access), "path string, content binary"
-        )
+        return [paths.mapInArrow(lambda batches: _download(batches, access), columns)]
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -82,28 +87,35 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
 
 def open_listed(
-    listed: DataFrame, archive: Archive, read: Callable[[DataFrame], DataFrame]
+    listed: DataFrame,
+    archive: Archive,
+    read: Callable[[DataFrame], DataFrame],
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add what `read` makes of each row's file; the new columns are null if there is no file.
 
     A file is fetched and read once however often it is listed, and only the result is shuffled.
+    With `needed`, it is fetched only if one of its rows meets that condition.
     """
-    return join_salted(listed, read(archive.files(listed)), ["path"], "left")
+    listed = materialize(listed)
+    portions = archive.files(listed if needed is None else listed.where(needed))
+    return join_salted(listed.drop(LOCATION), in_turn(map(read, portions)), ["path"], "left")
 
 
 def _download(batches: Iterator[pa.RecordBatch], access: Access) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("path", pa.string()), ("content", pa.binary())])
+    schema = pa.schema({"path": pa.string(), "content": pa.binary(), "error": pa.string()})
     rows, n_bytes = [], 0
     with Downloader(access) as downloader:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             try:
-                content = downloader.read(path)
+                rows.append({"path": path, "content": downloader.read(path)})
             except FileNotFoundError:
                 continue
-            except OSError:
-                content = None
-            rows.append({"path": path, "content": content})
-            n_bytes += len(path) + len(content or b"")
+            except ServerUnavailable:
+                raise
+            except OSError as error:
+                rows.append({"path": path, "error": str(error)})
+            n_bytes += sum(map(len, rows[-1].values()))
             if n_bytes >= _DOWNLOAD_BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0

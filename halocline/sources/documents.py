@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from halocline.functions.stamps import BEFORE_ALL
-from halocline.sources.tables import SCHEMAS
+from halocline.sources.tables import PROFILE_SCHEMA, SCHEMAS
+from halocline.workspace import child
 
 # The key under which web readers expect each column of the store.
 DOCUMENT_KEYS = {
@@ -48,16 +49,20 @@ def write_documents(records: DataFrame, folder: str) -> None:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported documents back under the store's own column names."""
     stored = StructType.fromDDL(SCHEMAS["stored_profiles"])
-    schema = StructType([StructField(DOCUMENT_KEYS[f.name], f.dataType) for f in stored])
-    return spark.read.json(folder, schema, mode="FAILFAST").toDF(*stored.names)
+    return spark.read.json(folder, _document_schema(stored), mode="FAILFAST").toDF(*stored.names)
+
+
+def _document_schema(stored: StructType) -> StructType:
+    return StructType([StructField(DOCUMENT_KEYS[f.name], f.dataType) for f in stored])
 
 
 @dataclass(frozen=True)
 class DocumentDatabase:
     """A collection of profiles and one for the checkpoint, behind any Spark data source.
 
-    Documents carry their `_id`, so a database that upserts on it takes a repeated write without
-    doubling anything. Options may hold credentials and are kept out of the printed form.
+    A document's `_id` is made of its store's id and its `record_id`. So a database that upserts on
+    it takes a repeated write without doubling anything, and no store overwrites another's
+    documents. Options may hold credentials and are kept out of the printed form.
     """
 
     format: str
@@ -74,9 +79,21 @@ class DocumentDatabase:
             {**server, "collection": PROGRESS_COLLECTION},
         )
 
-    def append_profiles(self, records: DataFrame) -> None:
-        """Add stored rows as documents."""
-        to_documents(records).write.save(format=self.format, mode="append", **self.profile_options)
+    @classmethod
+    def json_folders(cls, folder: str) -> DocumentDatabase:
+        """Both collections as JSON lines under a folder, ready for a bulk import."""
+        return cls("json", *({"path": child(folder, n)} for n in ("profiles", PROGRESS_COLLECTION)))
+
+    def append_profiles(self, records: DataFrame, store_id: str) -> None:
+        """Add the rows of a store as documents."""
+        named = records.withColumn("record_id", F.concat_ws("-", F.lit(store_id), "record_id"))
+        to_documents(named).write.save(format=self.format, mode="append", **self.profile_options)
+
+    def read_profiles(self, spark: SparkSession) -> DataFrame:
+        """The standard documents under the store's column names, after their `document_id`."""
+        stored = StructType.fromDDL(f"record_id string, {PROFILE_SCHEMA}")
+        reader = spark.read.format(self.format).schema(_document_schema(stored))
+        return reader.load(**self.profile_options).toDF("document_id", *stored.names[1:])
 
     def save_progress(self, spark: SparkSession, progress: str) -> None:
         """Save the checkpoint document."""

@@ -7,6 +7,7 @@ shuffled. Python only cuts values out of the files; all further work is left to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -17,14 +18,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halocline.functions.text import BLANKS
-from halocline.sources._classic_header import DTYPES, Attribute, Dataset, Declaration, try_open
-from halocline.sources.variables import Variable, whole_variable
+from halocline.sources._classic_header import (
+    DTYPES,
+    Attribute,
+    Dataset,
+    Declaration,
+    find_fault,
+    try_open,
+)
+from halocline.sources.variables import AnyVariable, FileVariable, Variable, whole_variable
 
 _SPARK_TYPES = {"byte": "tinyint", "char": "string", "short": "smallint"}
 _LIMITS = ("_FillValue", "valid_min", "valid_max")
 _VARIABLES_COLUMN = (
     "variables array<struct<name string, data_type string, dimensions array<string>>>"
 )
+_ANY_VARIABLE_TYPE = (
+    "struct<data_type string, dimensions array<string>, shape array<int>, "
+    "numbers array<double>, texts array<string>, fill_value double>"
+)
 
 _Slice = tuple[list[int], bytes]
 
@@ -32,8 +44,9 @@ _Slice = tuple[list[int], bytes]
 class _Batch:
     """The files of one Arrow batch, None where unreadable, and their distinct variable lists."""
 
-    def __init__(self, datasets: list[Dataset | None], schema: pa.Schema) -> None:
-        self.datasets, self._schema = datasets, schema
+    def __init__(self, contents: list[bytes | None], memory: dict, schema: pa.Schema) -> None:
+        datasets = [try_open(content, memory) for content in contents]
+        self.contents, self.datasets, self._schema = contents, datasets, schema
         distinct = {id(d.variables): d.variables for d in datasets if d}
         places = {key: place for place, key in enumerate(distinct)}
         self.layouts = list(distinct.values())
@@ -46,18 +59,20 @@ class _Batch:
         described = pa.array(map(describe, self.layouts), self._schema.field(column).type)
         return described.take(pa.array(self.layout_of_file, pa.int32()))
 
-    def slices(self, variable: Variable) -> list[_Slice | None]:
+    def values(self, column: str, variable: FileVariable) -> pa.Array:
         positions = {i: _position(layout, variable) for i, layout in enumerate(self.layouts)}
-        return [
-            None if position is None else dataset.values(position, variable.first_only)
-            for dataset, position in zip(self.datasets, map(positions.get, self.layout_of_file))
-        ]
+        held = list(zip(self.datasets, map(positions.get, self.layout_of_file)))
+        slices = [None if at is None else d.values(at, variable.first_only) for d, at in held]
+        if isinstance(variable, Variable):
+            return _nested_array(variable, slices)
+        described = [s and _described(d.variables[at], *s) for (d, at), s in zip(held, slices)]
+        return pa.array(described, self._schema.field(column).type)
 
 
 def read_variables(
-    files: DataFrame, variables: Iterable[str | Variable] | Mapping[str, Variable]
+    files: DataFrame, variables: Iterable[str | FileVariable] | Mapping[str, FileVariable]
 ) -> DataFrame:
-    """One row per file, with one column of nested arrays per variable.
+    """One row per file, with a column per variable: nested arrays, or an `AnyVariable`'s struct.
 
     Columns are named by the mapping's keys, or else by the variables in lower case. A column
     is null where the file lacks its variable. Texts are trimmed; flags and numbers are raw.
@@ -81,7 +96,7 @@ def read_variables(
             batch.per_file("n_profiles", lambda dataset: dataset.sizes.get("N_PROF", 0)),
             batch.per_layout("missing", missing),
             batch.per_layout("mistyped", mistyped),
-            *(_nested_array(variable, batch.slices(variable)) for variable in wanted),
+            *map(batch.values, variables, wanted),
         ]
 
     added = ["n_profiles int", "missing array<string>", "mistyped array<string>"]
@@ -110,6 +125,20 @@ def read_headers(files: DataFrame) -> DataFrame:
     return _scan(files, added, decode)
 
 
+def read_faults(files: DataFrame) -> DataFrame:
+    """One row per file. One that has content but is not `readable` gets a `fault`.
+
+    That has a `message`, and as its `cause` one of empty, hdf5, foreign, bad_header and cut_data.
+    """
+    fault = pa.struct({"cause": pa.string(), "message": pa.string()})
+
+    def decode(batch: _Batch) -> list[pa.Array]:
+        opened = zip(batch.contents, batch.datasets)
+        return [pa.array([None if d or c is None else find_fault(c) for c, d in opened], fault)]
+
+    return _scan(files, "fault struct<cause string, message string>", decode)
+
+
 def read_declarations(files: DataFrame) -> DataFrame:
     """One row per file, with its `variables` and their `shapes`; null unless it is `readable`."""
 
@@ -153,8 +182,10 @@ def read_numbers(files: DataFrame) -> DataFrame:
     return zipped.select(*kept, "about.*", "values")
 
 
-def spark_type(variable: Variable) -> str:
+def spark_type(variable: FileVariable) -> str:
     """The Spark type in which a variable is read."""
+    if isinstance(variable, AnyVariable):
+        return _ANY_VARIABLE_TYPE
     depth = len(variable.axes)
     return "array<" * depth + _SPARK_TYPES.get(variable.data_type, variable.data_type) + ">" * depth
 
@@ -169,12 +200,12 @@ def _scan(files: DataFrame, added: str, decode: Callable[[_Batch], list[pa.Array
         memory = {}
         for batch in batches:
             content = batch.column("content")
-            datasets = [try_open(data, memory) for data in content.to_pylist()]
+            opened = _Batch(content.to_pylist(), memory, arrow_schema)
             columns = [
                 *map(batch.column, kept_names),
                 content.is_null(),
-                pa.array([dataset is not None for dataset in datasets], pa.bool_()),
-                *decode(_Batch(datasets, arrow_schema)),
+                pa.array([dataset is not None for dataset in opened.datasets], pa.bool_()),
+                *decode(opened),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=arrow_schema.names)
 
@@ -185,10 +216,25 @@ def _signatures(layout: tuple[Declaration, ...]) -> list[tuple]:
     return [(declared.name, declared.data_type, declared.dimensions) for declared in layout]
 
 
-def _position(layout: tuple[Declaration, ...], variable: Variable) -> int | None:
-    signatures = _signatures(layout)
-    wanted = variable.name, variable.data_type, variable.dimensions
-    return signatures.index(wanted) if wanted in signatures else None
+def _position(layout: tuple[Declaration, ...], variable: FileVariable) -> int | None:
+    for position, (name, data_type, dimensions, _) in enumerate(layout):
+        if name == variable.name and variable.accepts(data_type, dimensions):
+            return position
+    return None
+
+
+def _described(declared: Declaration, shape: list[int], raw: bytes) -> dict:
+    """The value of an `AnyVariable` in one file."""
+    about = {"data_type": declared.data_type, "dimensions": declared.dimensions, "shape": shape}
+    if declared.data_type != "char":
+        numbers = np.frombuffer(raw, DTYPES[declared.data_type]).astype(np.float64)
+        return about | {"numbers": numbers, "fill_value": _limits(declared)[0]}
+    text = raw.decode("latin-1")
+    if not Variable(declared.name, declared.data_type, declared.dimensions).is_text:
+        return about | {"texts": list(text)}
+    *outer, width = shape
+    texts = [text[n * width : (n + 1) * width].strip(BLANKS) for n in range(math.prod(outer))]
+    return about | {"shape": outer, "texts": texts}
 
 
 def _nested_array(variable: Variable, slices: list[_Slice | None]) -> pa.Array:

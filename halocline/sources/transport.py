@@ -19,6 +19,14 @@ T = TypeVar("T")
 
 _FTP_FILE_UNAVAILABLE = "550"
 
+# Answers that concern the whole server: it is out of service, or does not accept the login.
+_FTP_SERVER_FAULTS = ("421", "530")
+_HTTP_SERVER_FAULTS = (401, 407, 502, 503, 504)
+
+
+class ServerUnavailable(OSError):
+    """No file at all can be had from a server."""
+
 
 def _web_connection(origin: str, timeout: float) -> HTTPConnection:
     address = urlsplit(origin)
@@ -46,7 +54,8 @@ class Access:
 class Downloader:
     """One task's connections, each opened once per server and reused.
 
-    Methods raise FileNotFoundError for a missing file, and OSError once all attempts failed.
+    Methods raise FileNotFoundError for a missing file. Once all attempts have failed they raise
+    ServerUnavailable if the server is to blame, and otherwise OSError.
     """
 
     def __init__(self, access: Access) -> None:
@@ -81,17 +90,25 @@ class Downloader:
         except FileNotFoundError:
             raise
         except (*ftplib.all_errors, HTTPException, ValueError) as error:
-            refused = isinstance(error, ftplib.error_perm)
-            if refused and str(error).startswith(_FTP_FILE_UNAVAILABLE):
+            connected, refused = origin in self._servers, isinstance(error, ftplib.error_perm)
+            if connected and refused and str(error).startswith(_FTP_FILE_UNAVAILABLE):
                 raise FileNotFoundError(url) from error
-            if origin in self._servers:
+            if connected:
                 self._servers.pop(origin).close()
             if refused or isinstance(error, ValueError) or attempt >= self._access.attempts:
-                raise OSError(f"Cannot read {url}: {error}") from error
+                failure = ServerUnavailable if _is_server_fault(error, connected) else OSError
+                raise failure(f"Cannot read {url}: {error}") from error
         time.sleep(self._access.retry_seconds * 2 ** (attempt - 1))
         return self._attempt(url, action, attempt + 1)
 
 
+def _is_server_fault(error: Exception, connected: bool) -> bool:
+    if not connected:
+        # An address that makes no sense is the fault of the line that lists it.
+        return not isinstance(error, ValueError)
+    return isinstance(error, ServerUnavailable) or str(error).startswith(_FTP_SERVER_FAULTS)
+
+
 def _split_url(url: str) -> tuple[str, str]:
     if "://" not in url:
         return "file://", url.removeprefix("file:")
@@ -145,6 +162,7 @@ class _FtpServer:
 class _WebServer:
     def __init__(self, origin: str, access: Access) -> None:
         self._client = access.web_client(origin, access.timeout_seconds)
+        self._client.connect()
 
     def read(self, path: str, start: int, length: int | None) -> bytes:
         last = "" if length is None else start + length - 1
@@ -174,7 +192,8 @@ class _WebServer:
             raise FileNotFoundError(path)
         past_the_end = HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE
         if response.status not in (HTTPStatus.OK, HTTPStatus.PARTIAL_CONTENT, past_the_end):
-            raise OSError(f"HTTP status {response.status}")
+            failure = ServerUnavailable if response.status in _HTTP_SERVER_FAULTS else OSError
+            raise failure(f"HTTP status {response.status}")
         return response, body
 
 

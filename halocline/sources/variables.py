@@ -1,4 +1,4 @@
-"""The documented variables of a profile file, with their types and dimensions."""
+"""Variables to read from profile files: the documented ones, and any other by its name."""
 
 from __future__ import annotations
 
@@ -32,6 +32,35 @@ class Variable:
         """The dimensions that become nested arrays, outermost first."""
         return self.dimensions[int(self.first_only) : -1 if self.is_text else None]
 
+    def accepts(self, data_type: str, dimensions: tuple[str, ...]) -> bool:
+        """Whether a file's variable of this name has the form that is wanted."""
+        return (data_type, dimensions) == (self.data_type, self.dimensions)
+
+
+@dataclass(frozen=True)
+class AnyVariable:
+    """A variable that is known by its name, and read in whatever form each file holds it.
+
+    Its value is a struct. `numbers`, as doubles, or else `texts` has all its elements in order, and
+    `shape` their count along each axis. `data_type`, `dimensions` and `fill_value` are as the file
+    declares them. Giving `numeric` or `dimensions` here narrows the forms that count.
+    """
+
+    name: str
+    numeric: bool | None = None
+    dimensions: tuple[str, ...] | None = None
+    first_only: bool = False
+
+    def accepts(self, data_type: str, dimensions: tuple[str, ...]) -> bool:
+        """Whether a file's variable of this name has a form that is wanted."""
+        return (
+            self.numeric in (None, data_type != "char")
+            and self.dimensions in (None, dimensions)
+            and len(Variable(self.name, data_type, dimensions).axes) >= self.first_only
+        )
+
+
+FileVariable = Variable | AnyVariable
 
 SENSORS = ("PRES", "TEMP", "PSAL")
 
@@ -114,18 +143,16 @@ DOCUMENTED = {
 }
 
 
-def whole_variable(variable: str | Variable) -> Variable:
-    """All values of a variable. Name a documented one, or describe any other in full."""
-    if isinstance(variable, Variable):
-        return variable
-    if variable not in DOCUMENTED:
-        raise ValueError(f"{variable} is not documented; pass Variable(name, type, dimensions).")
-    return DOCUMENTED[variable]
+def whole_variable(variable: str | FileVariable) -> FileVariable:
+    """All values of a variable. A name that is not documented gives an `AnyVariable`."""
+    if isinstance(variable, str):
+        return DOCUMENTED.get(variable) or AnyVariable(variable)
+    return variable
 
 
-def first_profile(variable: str | Variable) -> Variable:
+def first_profile(variable: str | FileVariable) -> FileVariable:
     """A variable's values at position 0 of its outermost dimension, usually `N_PROF`."""
     whole = whole_variable(variable)
-    if not whole.axes:
+    if isinstance(whole, Variable) and not whole.axes:
         raise ValueError(f"{whole.name} holds a single value; read it with whole_variable.")
     return replace(whole, first_only=True)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from halocline.loading.backfill import backfill
-from halocline.loading.maintenance import reload_missed
-from halocline.loading.store import SKIPPED_FILES, ProfileStore
+from halocline.loading import maintenance
+from halocline.loading.backfill import DEFAULT_BUCKETS_PER_LOAD, backfill
+from halocline.loading.store import ProfileStore
 from halocline.operators.buckets import DEFAULT_BUCKET_SIZE
 from halocline.operators.converter import PROFILE_CONVERTER, Converter
 from halocline.sources.documents import DocumentDatabase
@@ -22,7 +22,7 @@ def synchronise(
     *,
     interval: str | None = None,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
-    buckets_per_load: int | None = None,
+    buckets_per_load: int = DEFAULT_BUCKETS_PER_LOAD,
     converter: Converter = PROFILE_CONVERTER,
     database: DocumentDatabase | None = None,
     retry_skipped: bool = False,
@@ -45,7 +45,7 @@ def synchronise(
         store.start_from(database.load_progress(spark))
         store.publish()
     if retry_skipped:
-        reload_missed(store.read(SKIPPED_FILES), feed.archive(), store)
+        maintenance.retry_skipped(feed.archive(), store)
     backfill(feed, store, bucket_size, buckets_per_load)
     start_following(feed, store, interval).awaitTermination()
     return store

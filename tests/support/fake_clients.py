@@ -22,6 +22,7 @@ class FakeFtp:
     stamps: dict[str, str] = field(default_factory=dict)
     failures: dict[str, int] = field(default_factory=dict)
     account: tuple[str, ...] = ()
+    unreachable: tuple[str, ...] = ()
     n_connections: int = 0
     _transfer: tuple[io.BytesIO, int] | None = None
 
@@ -29,6 +30,8 @@ class FakeFtp:
         return self
 
     def connect(self, host: str, port: int, timeout: float) -> None:
+        if host in self.unreachable:
+            raise ConnectionRefusedError("refused by the test")
         self.n_connections += 1
 
     def login(self, *account: str) -> None:
@@ -77,6 +80,9 @@ class FakeWeb:
     def __call__(self, origin: str, timeout: float) -> FakeWeb:
         return self
 
+    def connect(self) -> None:
+        """There is nothing to connect to."""
+
     def request(self, method: str, path: str, headers: dict[str, str]) -> None:
         content = self.files.get(path, 404)
         status, body = (content, b"error page") if isinstance(content, int) else (200, content)

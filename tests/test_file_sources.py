@@ -1,11 +1,17 @@
 """Indexes, path lists and profile files on a file system give the same results as their tables."""
 
 import os
+from collections import Counter
 from urllib.parse import unquote
 
+import pytest
+
 from halocline.plans import files, indexes
 from halocline.sources import text_files
-from tests.support import tables
+from halocline.sources.archive import TableArchive, open_listed
+from halocline.sources.tables import read_table
+from halocline.workspace import materialize
+from tests.support import by_hand, tables
 from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.netcdf_files import profile_file, write
 
@@ -94,3 +100,58 @@ def test_variables_can_be_chosen_by_name(spark, awkward):
     elements = files.extract_variables(spark, awkward, names=["TEMP"])
     element = elements.where("path LIKE '%_prof.nc' AND indexes = '0,0'").drop("path")
     assert_same_rows(element, [("TEMP", "0,0", None, 18.031999588012695)])
+
+
+@pytest.mark.parametrize("bitmap_words, n_portions", [(1000, 1), (3, 2)])
+def test_an_archive_table_reads_only_wanted_rows_and_only_their_data_files(
+    spark, tmp_path, bitmap_words, n_portions
+):
+    for part in "abc":
+        rows = [(f"{part}{n}", n or None, f"{part}{n}".encode()) for n in range(200)]
+        tables.add_rows(tmp_path, archive_files=rows)
+    archive = TableArchive(read_table(spark, str(tmp_path), "archive_files"), bitmap_words)
+    present = ["a0", "a63", "a64", "c1", "c199"]
+    wanted = spark.createDataFrame(zip([*present, "a0", "none"]), ["path"])
+    portions = archive.files(wanted)
+    located = materialize(archive.locate(wanted))
+
+    # Made up for the test: from here on, any read of the second data file would fail.
+    unwanted = tmp_path / "archive_files.parquet" / "part-1.parquet"
+    unwanted.write_bytes(bytes(unwanted.stat().st_size))
+    assert len(portions) == n_portions
+    assert sorted(row.content.decode() for p in portions for row in p.collect()) == present
+    opened = open_listed(located, archive, lambda files: files.drop("error"))
+    assert_same_rows(opened, [*((p, p.encode()) for p in [*present, "a0"]), ("none", None)])
+
+
+def test_failed_file_causes_cover_exactly_the_unreadable_files(spark, data_dir):
+    known = by_hand.folder(data_dir)
+    entries = sorted(sum(known.snapshots.values(), known.entries), key=lambda e: e.date_update)
+    counts, latest = Counter(e.path for e in entries), {e.path: e.date_update for e in entries}
+    sizes = {path: len(data) for path, data in known.contents.items() if data is not None}
+    expected = [(p, n, latest[p], sizes.get(p)) for p, n in counts.items() if p not in known.readable]
+    report = files.failed_file_causes(spark, data_dir)
+    assert_same_rows(report.where("error != ''").drop("cause", "error"), expected)
+
+
+def test_each_kind_of_failure_gets_its_cause(spark, tmp_path):
+    # These files are corrupted on purpose.
+    whole = write(profile_file())
+    contents = {
+        "failed": None,
+        "empty": b"",
+        "hdf5": bytes.fromhex("894844460D0A1A0A00"),
+        "foreign": b"CDF",
+        "foreign version": b"CDF\x05" + whole[4:],
+        "bad_header": whole[:300],
+        "bad_header tag": whole[:11] + b"\x63" + whole[12:],
+        "cut_data": whole[:-40],
+    }
+    names = [*contents, "not_found"]
+    data_dir = tables.add_rows(
+        tmp_path,
+        global_index=tables.index_rows("full", [*tables.HEADER, *map(tables.line, names)]),
+        archive_files=[(f"{tables.ROOT}/{name}", 0, data) for name, data in contents.items()],
+    )
+    expected = [(f"{tables.ROOT}/{name}", name.split()[0]) for name in names]
+    assert_same_rows(files.failed_file_causes(spark, data_dir).select("path", "cause"), expected)

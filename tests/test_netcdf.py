@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halocline.operators import file_contents
 from halocline.operators.converter import PROFILE_CONVERTER, Converter, Field, from_entry, skipped
 from halocline.sources import netcdf
-from halocline.sources.archive import TableArchive
+from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import PROFILE_SCHEMA
-from halocline.sources.variables import DOCUMENTED, Variable, first_profile, whole_variable
+from halocline.sources.variables import (
+    DOCUMENTED,
+    AnyVariable,
+    Variable,
+    first_profile,
+    whole_variable,
+)
+from tests.support import tables
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.netcdf_files import File, Var, profile_file, write
 
@@ -70,8 +78,7 @@ def test_files_of_different_shapes_in_small_batches(spark, configure):
 
 def test_the_format_has_64_documented_variables():
     assert len(DOCUMENTED) == 64
-    with pytest.raises(ValueError, match="not documented"):
-        whole_variable("DOXY")
+    assert whole_variable("DOXY") == AnyVariable("DOXY")
     with pytest.raises(ValueError, match="single value"):
         first_profile("DATE_UPDATE")
 
@@ -81,9 +88,10 @@ def test_the_standard_converter_has_the_stores_schema(spark):
 
 
 @pytest.fixture
-def listed(spark):
+def listed(spark, tmp_path):
     oxygen = profile_file().having(DOXY=Var("short", ("N_PROF", "N_LEVELS"), [1, 2, 3, 4, 5]))
-    archive = TableArchive(as_files(spark, [write(oxygen), write(oxygen), write(profile_file())]))
+    files = [(str(n), 0, write(file)) for n, file in enumerate([oxygen, oxygen, profile_file()])]
+    archive = TableFeed(spark, tables.add_rows(tmp_path, archive_files=files)).archive()
     entries = [("0", "2021"), ("1", "2020"), ("2", "2021"), ("3", "2020")]
     return spark.createDataFrame(entries, ["path", "date_update"]), archive
 
@@ -105,9 +113,45 @@ def test_converter_with_an_undocumented_variable_and_a_pandas_function(listed):
     expected = [
         ("1", [("recent", "no_value")]),
         ("2", [("DOXY", "missing_variable")]),
-        ("3", [(None, "absent"), ("recent", "no_value")]),
+        ("3", [("recent", "no_value")]),
     ]
-    assert_same_rows(skipped(converter.extract_listed(*listed)).drop("date_update"), expected)
+    left_out = skipped(converter.extract_listed(*listed))
+    assert_same_rows(left_out.select("path", "problems"), expected)
+
+
+def test_fields_read_variables_by_name_alone_and_combine_them(listed):
+    def good_levels(oxygen, flags, path):
+        good = F.filter(oxygen["numbers"], lambda _, level: flags[level] == "1")
+        return F.concat_ws(" ", path, oxygen["data_type"], good.cast("array<string>"))
+
+    parts = first_profile("DOXY"), first_profile("TEMP_QC"), from_entry(lambda e: e.path)
+    converter = Converter(
+        [
+            Field("levels", "array<double>", first_profile("DOXY")),
+            Field("top", "double", whole_variable("DOXY")),
+            Field("good", "string", parts, good_levels),
+        ]
+    )
+    expected = [([1.0, 2.0, 3.0, 4.0, 5.0], 1.0, f"{path} short 1.0 2.0") for path in "01"]
+    assert_same_rows(converter.convert(*listed), expected)
+    with pytest.raises(ValueError, match="combines"):
+        Field("good", "string", parts)
+
+    entries, archive = listed
+    lists = entries.toDF("line", "list_name").where("line != '1'")
+    profiles = file_contents.listed_profiles(lists, archive, ["DOXY"])
+    levels = {"0": [1.0, 2.0, 3.0, 4.0, 5.0], "2": None}
+    assert_same_rows(profiles.select("path", "doxy.numbers"), list(levels.items()) * 2)
+
+
+def test_a_variable_read_by_name_has_the_elements_of_its_documented_form(spark):
+    files = as_files(spark, [write(profile_file()), None, write(profile_file(n_profiles=3))])
+    names = ["DATE_UPDATE", "JULD", "TEMP", "TEMP_QC", "HISTORY_DATE", "SCIENTIFIC_CALIB_DATE"]
+    by_name = file_contents.elements(files, list(map(AnyVariable, names)))
+    assert_same_rows(by_name, file_contents.elements(files, names))
+    assert_same_rows(file_contents.elements(as_files(spark, [TINY]), ["vx"]).limit(1), [
+        ("0", "vx", "0", None, 3.0)
+    ])
 
 
 def test_converter_refuses_fields_that_do_not_fit(listed):

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from halocline.operators.relational import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
-from halocline.plans import analyses, files, indexes
+from halocline.plans import analyses, files, indexes, loads
+from halocline.sources.feeds import TableFeed
 from tests.conftest import LIKE_A_CLUSTER
+from tests.support import tables
 from tests.support.compare import assert_same_rows
 
 
@@ -36,6 +38,24 @@ def test_files_are_decoded_once_and_their_bytes_never_move(spark, realistic, pla
     assert exchanges and not any("content#" in exchange for exchange in exchanges)
 
 
+@pytest.mark.parametrize("job", [files.profile_table, indexes.bucket_plan, loads.global_backfill])
+def test_the_full_listings_are_scanned_at_most_twice(spark, realistic, monkeypatch, job):
+    n_read, read_table = spark.sparkContext.accumulator(0), TableFeed.table
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def counted(feed, name):
+        rows = read_table(feed, name)
+        return rows.mapInArrow(count, rows.schema) if name == "global_index" else rows
+
+    monkeypatch.setattr(TableFeed, "table", counted)
+    job(spark, realistic).write.save(format="noop", mode="append")
+    assert 0 < n_read.value <= 2 * len(tables.read_rows(realistic, "global_index"))
+
+
 @pytest.mark.parametrize(
     "job", [
         indexes.index_table,

@@ -5,13 +5,15 @@ import time
 
 import pytest
 
-from halocline.loading import weekly
+from halocline.loading import maintenance, weekly
+from halocline.loading.backfill import backfill
 from halocline.loading.store import SKIPPED_FILES, ProfileStore
 from halocline.operators import file_catalog
+from halocline.plans import loads
 from halocline.sources.archive import UrlArchive
-from halocline.sources.documents import DocumentDatabase, read_documents
+from halocline.sources.documents import DocumentDatabase
 from halocline.sources.remote import RemoteFeed
-from halocline.sources.transport import Access, Downloader
+from halocline.sources.transport import Access, Downloader, ServerUnavailable
 from halocline.streaming.polls import start_following
 from halocline.sync import synchronise
 from tests.support import tables
@@ -51,7 +53,7 @@ def test_downloader_reads_from_a_web_server(takes_ranges):
         assert (downloader.size(url), downloader.modified(url)) == (6, "20220802030405")
         with pytest.raises(FileNotFoundError):
             downloader.read("https://one.example/none")
-        with pytest.raises(OSError, match="503"):
+        with pytest.raises(ServerUnavailable, match="503"):
             downloader.read("https://one.example/busy")
 
 
@@ -82,6 +84,48 @@ def test_url_archive_tells_fetched_failed_and_not_found_apart(spark, tmp_path):
     archive = UrlArchive(Access(ftp_client=server, retry_seconds=0))
     report = file_catalog.fetch_report(entries, archive)
     assert_same_rows(report.select("path", "status", "n_bytes"), expected)
+    errors = dict(report.select("path", "error").dropna().collect())
+    assert len(errors) == 2 and "reset by the test" in errors[f"{SERVER}/broken"]
+
+
+@pytest.mark.parametrize("fault", [{"account": LOGIN}, {"unreachable": ("one.example",)}])
+def test_a_server_that_cannot_be_used_fails_the_load_and_moves_nothing(spark, tmp_path, fault):
+    (tmp_path / "full").write_bytes(listing(a="20220301000000"))
+    access = Access(ftp_client=FakeFtp({"/dac/a.nc": b""}, **fault), retry_seconds=0)
+    with pytest.raises(Exception, match="ServerUnavailable"):
+        feed = RemoteFeed(spark, [f"{tmp_path}/full"], [], access)
+        backfill(feed, ProfileStore(spark, str(tmp_path / "store")))
+    assert ProfileStore(spark, str(tmp_path / "store")).version == 0
+
+
+def test_stores_never_share_an_id_and_send_each_row_under_one(spark, tmp_path, monkeypatch):
+    server = FakeFtp({f"/dac/{name}.nc": write(profile_file(name)) for name in "ab"})
+    database = DocumentDatabase.json_folders(str(tmp_path / "database"))
+    live = {"global_urls": [f"{SERVER}/full"], "access": Access(ftp_client=server)}
+
+    def run(store):
+        documents = loads.remote_archive_load(spark, "", database=database, output=store, **live)
+        return sorted((row.platform_number, row.document_id) for row in documents.collect())
+
+    server.files["/full"] = listing(a="20220301000000")
+    (first,) = run(f"{tmp_path}/first")
+
+    # The second store stops after it has sent its row, and so has to send it again.
+    server.files["/full"] = listing(a="20220301000000", b="20220302000000")
+    append = DocumentDatabase.append_profiles
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+
+        def append_then_stop(database, records, store_id):
+            append(database, records, store_id)
+            return 1 / records.isEmpty()
+
+        outage.setattr(DocumentDatabase, "append_profiles", append_then_stop)
+        run(f"{tmp_path}/second")
+    kept, sent, resent = run(f"{tmp_path}/second")
+    assert kept == first and sent == resent and sent[1] != first[1]
+
+    maintenance.compact(ProfileStore(spark, f"{tmp_path}/second", database=database))
+    assert database.read_profiles(spark).count() == 3
 
 
 @pytest.mark.parametrize("range_bytes", [97, 50_000, 10**6])
@@ -102,15 +146,14 @@ def test_synchronise_with_a_server_and_a_database(spark, tmp_path, monkeypatch):
     server = FakeFtp(files, {"/week": "20220402000000"}, account=LOGIN)
     access = Access({"one.example": LOGIN}, ftp_client=server)
     feed = RemoteFeed(spark, [f"{SERVER}/full"], [f"{SERVER}/week", f"{SERVER}/none"], access)
-    collection = str(tmp_path / "profiles")
-    database = DocumentDatabase("json", {"path": collection}, {"path": str(tmp_path / "progress")})
+    database = DocumentDatabase.json_folders(str(tmp_path / "database"))
     assert database.load_progress(spark) == "0" * 14
     database.save_progress(spark, tables.CHECKPOINT)
 
     def run():
         folders = str(tmp_path / "store"), str(tmp_path / "checkpoint")
         store = synchronise(spark, feed, *folders, database=database)
-        documents = read_documents(spark, collection)
+        documents = database.read_profiles(spark).drop("document_id")
         assert_same_rows(documents, store.profiles().select(documents.columns))
         assert_same_rows(store.read(SKIPPED_FILES).select("path"), [(f"{tables.ROOT}/gone.nc",)])
         floats = sorted(row.platform_number for row in documents.collect())
