@@ -9,7 +9,8 @@ mean over the spans. The mean tells a text full of abuse from a long one that qu
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -173,19 +174,27 @@ def _without_near_copies(
 def _marker_evidence(
     examples: list[np.ndarray], targets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of at least two texts, and the probability that each one marks label 1."""
-    present = [np.unique_counts(buckets).values for buckets in examples]
-    none = [np.empty(0, np.int32)]
-    everywhere = np.concatenate(none + present)
-    positive = np.sort(np.concatenate(none + [p for p, target in zip(present, targets) if target]))
-    buckets, n_texts = np.unique_counts(everywhere)
-    buckets, n_texts = buckets[n_texts > 1], n_texts[n_texts > 1]
-    n_positive = np.searchsorted(positive, buckets, "right") - np.searchsorted(positive, buckets)
+    """The buckets of at least two texts, and the probability that each one marks label 1.
+
+    A text testifies once for each distinct word, and so perhaps several times for a stem.
+    """
+
+    def pooled(parts: Iterable[np.ndarray]) -> np.ndarray:
+        return np.sort(np.concatenate([np.empty(0, np.int32), *parts], axis=None))
+
+    distinct = [pairs[:, np.unique(pairs[0], return_index=True)[1]] for pairs in examples]
+    buckets, n_texts = np.unique_counts(pooled(np.unique_counts(d).values for d in distinct))
+    buckets = buckets[n_texts > 1]
+    everywhere, positive = pooled(distinct), pooled(compress(distinct, targets))
+    n_seen, n_positive = (
+        np.searchsorted(seen, buckets, "right") - np.searchsorted(seen, buckets)
+        for seen in (everywhere, positive)
+    )
 
     usual = min((len(positive) + 1) / (len(everywhere) + 2), 0.75)
     log_odds = (
         math.log(_MARKER_SHARE)
         + n_positive * math.log(_MARKER_RELIABILITY / usual)
-        + (n_texts - n_positive) * math.log((1 - _MARKER_RELIABILITY) / (1 - usual))
+        + (n_seen - n_positive) * math.log((1 - _MARKER_RELIABILITY) / (1 - usual))
     )
     return buckets, sigmoid(log_odds)
