@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halocline.session import default_settings
-from halocline.workspace import child, new_folder
+from halocline.workspace import WorkingTables
 
 # Once a step's table is written, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -22,16 +21,9 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
     The tables survive the loss of any executor. They are removed when the block ends, so whatever
     is needed later must be materialized inside it.
     """
-    folder, numbers = new_folder(spark, purpose), count()
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = child(folder, str(next(numbers)))
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
+    tables = WorkingTables(spark, purpose)
     try:
         with default_settings(spark, _FREE_SHUFFLE_FILES):
-            yield save
+            yield tables.save
     finally:
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        tables.remove()

@@ -80,7 +80,7 @@ class Words:
         return [self.data[start:end] for start, end in spans]
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
-        """All words with a single space after each, and the bounds of the words in that."""
+        """All words with one space after each, and their bounds in that. No two may touch."""
         bounds = bounds_of(self.ends - self.starts + 1)
         gap_starts = np.concatenate([[0], self.ends + 1])
         gap_sizes = np.append(self.starts, len(self.data)) - gap_starts
