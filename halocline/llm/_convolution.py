@@ -81,10 +81,10 @@ class ConvolutionalNetwork:
         each word's vector.
         """
         layers, span, reach = self.layers, self.shape.span, max(self.shape.widths)
-        # Each text fills whole spans, with enough padding that no filter reaches the next one.
+        # Each text fills whole spans, after enough padding that no filter reaches it from another.
         n_spans = (counts + reach - 1) // span + 1
         starts, owners = bounds_of(n_spans)[:-1], owners_of(n_spans)
-        places, size = ranges(starts * span, counts), len(owners) * span
+        places, size = ranges(starts * span + reach - 1, counts), len(owners) * span
         padded = np.zeros((2, size + reach), np.int32)
         padded[0, places], padded[1, places] = rows
         vectors = self.embeddings.take(padded[0], axis=0) + self.embeddings.take(padded[1], axis=0)
