@@ -80,7 +80,9 @@ def _with_group(signed: DataFrame, max_distance: int, cell_size: int) -> DataFra
         raise ValueError(f"max_distance must be from 0 to {_golay.MAX_DISTANCE}.")
     distinct = materialize(signed.select("fingerprint").distinct())
     neighbours = _neighbours(distinct, max_distance, cell_size)
-    roots = connected_components(neighbours.mapInArrow(_spanning_links, "one long, other long"))
+    # Which links are chosen depends on the order of rows, so they are fixed before any shuffle.
+    links = materialize(neighbours.mapInArrow(_spanning_links, "one long, other long"))
+    roots = connected_components(links)
     rooted = join_lookup(signed, roots.toDF("fingerprint", "group"), "fingerprint", "left")
     return rooted.withColumn("group", F.coalesce("group", "fingerprint"))
 

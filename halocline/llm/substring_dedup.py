@@ -78,7 +78,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def _recurring_spans(texts: DataFrame, window: int, n_shards: int, limit: int) -> DataFrame:
     """For each `doc`, the spans of earlier text that it appears to repeat."""
     fingerprint = partial(_fingerprint, window=window, n_shards=n_shards, limit=limit)
-    windows = texts.mapInArrow(fingerprint, f"{CELLS}, linked boolean")
+    # In a fixed order, a task that runs again after a lost executor forms the same blocks.
+    ordered = texts.sortWithinPartitions("doc", "text")
+    windows = ordered.mapInArrow(fingerprint, f"{CELLS}, linked boolean")
     link = partial(_link_shard, n_shards=n_shards, limit=limit)
     links = by_shard(windows, n_shards).mapInArrow(link, CELLS)
     return by_shard(links, n_shards).mapInArrow(partial(_spans, window=window, limit=limit), _SPANS)
