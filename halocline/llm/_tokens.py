@@ -40,7 +40,8 @@ class TokenEncoder:
         examples = np.empty(len(hashes), np.int64)
         examples[numbers] = np.arange(len(words))
         starts, lengths = self._look_up(hashes, examples, words).take(numbers, axis=1)
-        return np.split(self._known_ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds[1:-1]])
+        ids = self._known_ids[ranges(starts, lengths)]
+        return np.split(ids, bounds_of(lengths)[words.bounds[1:-1]])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -73,7 +74,7 @@ class TokenEncoder:
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
+            some = [w.decode(errors="replace") for w in words[start : start + _WORDS_PER_CALL]]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             np.add.at(lengths, start + np.array(encoded.word_ids, np.int64), 1)

@@ -128,7 +128,8 @@ def _rewinds_from_earlier_parts(log: DataFrame) -> DataFrame:
     """For each part, the last event that took its conversation back to a turn before it."""
     rewind = F.when(F.col("kind").isin(*_REWINDING), F.struct("seq", "rank", "turn"))
     latest = log.groupBy("conv_id", "part").agg(F.max(rewind).alias("rewind"))
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy("conv_id").orderBy("part")
+    before = parts.rowsBetween(Window.unboundedPreceding, -1)
     carried = latest.withColumn("rewind", F.max("rewind").over(before)).dropna(subset="rewind")
     return carried.select("conv_id", "part", "rewind.*", F.lit("rewind").alias("kind"))
 

@@ -64,8 +64,8 @@ def find_contamination(
         searched = _merged(materialize(searched) if number else searched, found, search("text"))
 
     counted = with_fields(searched, F.col(found)).drop(found).withColumn("n_hit", _covered_words())
-    n_hit = F.col("n_hit")
-    return counted.withColumn("contaminated", (n_hit > 0) & (one_word_in * n_hit >= F.col("n_words")))
+    n_hit, n_words = F.col("n_hit"), F.col("n_words")
+    return counted.withColumn("contaminated", (n_hit > 0) & (one_word_in * n_hit >= n_words))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
@@ -119,7 +119,7 @@ class _Items:
 
 
 def _numbered(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words; the texts as their numbers from 1, each closed by 0; the texts' starts."""
+    """The distinct words; the texts as their numbers from 1, each closed by 0; their starts."""
     encoded = words.values().dictionary_encode()
     symbols = np.zeros(len(words) + len(words.counts), np.int32)
     symbols[np.arange(len(words)) + words.owners()] = encoded.indices.to_numpy() + 1

@@ -131,7 +131,9 @@ def _pieces(
                 yield piece
 
 
-def _pack(pieces: Iterator[_Piece], limits: Limits, max_gap: int | None) -> Iterator[pa.RecordBatch]:
+def _pack(
+    pieces: Iterator[_Piece], limits: Limits, max_gap: int | None
+) -> Iterator[pa.RecordBatch]:
     """Pack pool after pool. The last sequence of each is emptied into the next pool."""
     first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
     pool = list(islice(pieces, _POOL_SIZE))

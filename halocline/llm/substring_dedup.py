@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from halocline.llm._arrays import changes, list_array, portions, runs, struct_array
 from halocline.llm._blocks import block_bytes, blocks
 from halocline.llm._scratch import working_tables
-from halocline.llm._shards import CELLS, by_shard, records_of, scatter, shard_count, shard_of, unpack
+from halocline.llm._shards import (
+    CELLS,
+    by_shard,
+    records_of,
+    scatter,
+    shard_count,
+    shard_of,
+    unpack,
+)
 from halocline.llm._words import Words, combine, window_hashes
 from halocline.llm.corpus import WORD_PATTERN, document_order
 from halocline.operators.relational import join_lookup
@@ -88,7 +96,8 @@ def _recurring_spans(texts: DataFrame, window: int, n_shards: int, limit: int) -
 
 def _cut(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The words of each wanted span. A source has only so many spans, however often it recurs."""
-    by_source = wanted.groupBy("source").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    span = F.struct("start", "length")
+    by_source = wanted.groupBy("source").agg(F.collect_set(span).alias("spans"))
     sources = join_lookup(texts.select(F.col("doc").alias("source"), "text"), by_source, "source")
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
     spans = sources.withColumn("words", words).select("source", "words", F.inline("spans"))
@@ -180,7 +189,8 @@ def _clean_shard(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
 
     for block in blocks(documents(), "text", 2 * limit):
         words = Words(block["text"])
-        yield _without(block, words, _repeated_words(words, block["doc"].to_numpy(), earliest, limit))
+        repeated = _repeated_words(words, block["doc"].to_numpy(), earliest, limit)
+        yield _without(block, words, repeated)
 
 
 def _repeated_words(
@@ -196,13 +206,16 @@ def _repeated_words(
         owners = np.searchsorted(words.bounds, starts, "right") - 1
         further_on = starts - words.bounds[owners] > source_starts[passages]
         doc, source = docs[owners], sources[passages]
-        repeats = ((doc > source) | (doc == source) & further_on) & (stops <= words.bounds[owners + 1])
+        in_one_text = stops <= words.bounds[owners + 1]
+        repeats = in_one_text & ((doc > source) | (doc == source) & further_on)
         np.add.at(depth, starts[repeats], 1)
         np.add.at(depth, stops[repeats], -1)
     return np.cumsum(depth[:-1]) > 0
 
 
-def _occurrences(passages: list[bytes], joined: bytes, automaton_bytes: int) -> Iterator[np.ndarray]:
+def _occurrences(
+    passages: list[bytes], joined: bytes, automaton_bytes: int
+) -> Iterator[np.ndarray]:
     """Every occurrence as whole words: where the next word starts, and the passage's number."""
     # Latin-1 makes each byte one character, so that positions stay byte offsets.
     stream = " " + joined.decode("latin-1")

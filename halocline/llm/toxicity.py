@@ -33,7 +33,8 @@ def train_toxicity_model(
     `labels` has `doc_id` and the column `label`, 0 or 1. Rows with a null in either are ignored,
     and several labels of one document are put to a vote. Without any example, all scores are 0.5.
     """
-    return ConvolutionalNetwork(*labelled_sample(docs, labels, label, max_examples, max_bytes), shape)
+    texts, targets = labelled_sample(docs, labels, label, max_examples, max_bytes)
+    return ConvolutionalNetwork(texts, targets, shape)
 
 
 def score_toxicity(docs: DataFrame, model: ConvolutionalNetwork) -> DataFrame:
@@ -59,9 +60,9 @@ def calibrate_thresholds(
     Of equally good thresholds, the nearest to `default` is taken. A language needs `min_examples`
     of each label to get a row. A null language is calibrated as the one named by the empty text.
     """
-    step = F.ceil(F.col("score") * _STEPS).alias("step")
-    examples = scored.select("doc_id", _language(), step).join(known_labels(labels, label), "doc_id")
-    counts = examples.groupBy("lang", "step").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    binned = scored.select("doc_id", _language(), F.ceil(F.col("score") * _STEPS).alias("step"))
+    examples = binned.join(known_labels(labels, label), "doc_id").groupBy("lang", "step")
+    counts = examples.agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     # One row for each step from 0 on, so that a threshold can also lie where no score does.
     steps = F.explode(F.sequence(F.lit(0), F.lit(_STEPS))).alias("step")
     grid = counts.select("lang").distinct().select("lang", steps)
@@ -98,7 +99,8 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = 0.5) -
 def drop_toxic(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
     """Train and calibrate on the labelled documents, and keep the rows that are not rejected."""
     model = train_toxicity_model(docs, labels, label)
-    scored = score_toxicity(docs.select("doc_id", "lang", "text", F.struct("*").alias("doc")), model)
+    wrapped = docs.select("doc_id", "lang", "text", F.struct("*").alias("doc"))
+    scored = score_toxicity(wrapped, model)
     flagged = flag_toxic(scored.drop("text"), calibrate_thresholds(scored, labels, label))
     return flagged.where(~F.col("rejected")).select("doc.*")
 

@@ -11,7 +11,8 @@ from tests.llm import samples
 from tests.support.compare import as_dicts
 
 TEMPLATE = ChatTemplate()
-TRICKY = st.lists(st.sampled_from([*"\\<>/\n😀", "turn>", "<turn>", "</turn>", "<text>"])).map("".join)
+FRAGMENTS = [*"\\<>/\n😀", "turn>", "<turn>", "</turn>", "<text>"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def log(spark, events):
@@ -21,8 +22,8 @@ def log(spark, events):
 def conversations(parts) -> dict:
     found = {}
     for part in sorted(as_dicts(parts), key=lambda part: part["part"]):
-        turns = TEMPLATE.parse(part["text"])
-        masked = [TEMPLATE.unescape(part["text"][s["start"] : s["end"]]) for s in part["loss_spans"]]
+        rendered, turns = part["text"], TEMPLATE.parse(part["text"])
+        masked = [TEMPLATE.unescape(rendered[s["start"] : s["end"]]) for s in part["loss_spans"]]
         assert masked == [text for role, text in turns if role == "assistant"]
         assert part["n_turns"] == len(turns)
         found.setdefault(part["conv_id"], []).extend(turns)
@@ -70,10 +71,11 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark, turn
 
 def test_splitting_long_conversations_changes_nothing(spark, like_a_cluster):
     draw = random.Random(1)
+    roles = draw.choices(["user", "assistant", None], k=3000)
     kinds = ["message"] * 8 + ["delta"] * 8 + ["edit", "regenerate", "delete"]
     events = [
-        (n % 30, draw.randrange(40), draw.randrange(12), n % 7 // 6, draw.choice(kinds), role, str(n))
-        for n, role in enumerate(draw.choices(["user", "assistant", None], k=3000))
+        (n % 30, draw.randrange(40), draw.randrange(12), n % 7 // 6, kind, roles[n], str(n))
+        for n, kind in enumerate(draw.choices(kinds, k=3000))
     ]
     whole, split = (format_conversations(log(spark, events), turns_per_part=n) for n in (99, 2))
     assert split.count() == 6 * whole.count()
@@ -91,7 +93,8 @@ def test_odd_rows(spark):
         (1, 4, 0, 0, "typing", None, "unknown kind"),
         (2, 1, 0, 0, "delta", None, "never opened"),
     ]
-    assert conversations(format_conversations(samples.with_clashing_columns(log(spark, events)))) == {
+    parts = format_conversations(samples.with_clashing_columns(log(spark, events)))
+    assert conversations(parts) == {
         None: [("user", "no conversation")],
         1: [("", ""), ("assistant", "tied " + long)],
         2: [],

@@ -5,8 +5,8 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,8 +45,9 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
     docs, labels = frame(spark, documents), labels_of(spark, [(n, 1) for n in range(5000)])
     assert len(labelled_sample(docs, labels, "label", 1000, 10**6)[0]) == 101
     assert 19 <= len(labelled_sample(docs, labels, "label", 20, 10**6)[0]) <= 20
-    few, again = (labelled_sample(d, labels, "label", 1000, 305)[0] for d in (docs, docs.coalesce(1)))
-    assert len(few) == 30 and few == again
+    few, _ = labelled_sample(docs, labels, "label", 1000, 305)
+    assert len(few) == 30
+    assert few == labelled_sample(docs.coalesce(1), labels, "label", 1000, 305)[0]
 
 
 def test_labels_are_put_to_a_vote_and_nulls_ignored(spark):
@@ -120,7 +121,8 @@ def test_odd_rows_missing_labels_and_empty_tables(spark, name):
 def test_job_predicts_held_out_labels(spark, realistic, name):
     job, n_folds, fold = JOBS[name]
     larger = str(Path(realistic).with_name("sf0.1"))
-    rows, labels = job(spark, larger).toPandas(), dict(samples.stored(larger, "labels", "doc_id", name))
+    rows = job(spark, larger).toPandas()
+    labels = dict(samples.stored(larger, "labels", "doc_id", name))
     assert len(rows) == len(samples.stored(larger, "documents", "doc_id"))
     assert list(rows.held_out) == [zlib.crc32(b"%d" % i) % n_folds == fold for i in rows.doc_id]
     assert list(rows.predicted) == list(rows.score >= 0.3)
@@ -131,7 +133,7 @@ def test_job_predicts_held_out_labels(spark, realistic, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_held_out_labels_and_languages_change_no_score(spark, realistic, tmp_path, name):
     job, n_folds, fold = JOBS[name]
-    docs, labels = (pq.read_table(f"{realistic}/{t}.parquet").to_pandas() for t in ("documents", "labels"))
+    docs, labels = (pd.read_parquet(f"{realistic}/{t}.parquet") for t in ("documents", "labels"))
     labels[name] ^= [zlib.crc32(b"%d" % i) % n_folds == fold for i in labels.doc_id] * np.int32([1])
     labels.to_parquet(tmp_path / "labels.parquet")
     docs.assign(lang="xx", source="elsewhere").to_parquet(tmp_path / "documents.parquet")

@@ -40,7 +40,7 @@ def benchmark(spark, items):
     return frame(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
-@given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=9))
+@given(st.lists(st.integers(0, 2)), st.lists(st.integers(1, 3), min_size=1, max_size=9))
 def test_the_suffix_array_finds_every_occurrence(symbols, pattern):
     index = SuffixArray(np.array([*symbols, 0], np.int32), depth=9)
     (low,), (high,) = index.search(np.array(pattern), np.array([0]), np.array([len(pattern)]))

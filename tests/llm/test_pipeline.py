@@ -66,5 +66,5 @@ def test_most_of_a_realistic_corpus_is_packed(spark, realistic):
 
 def test_the_rest_of_the_library_does_not_depend_on_this_package():
     library = Path(corpus_pipeline.__file__).with_name("halocline")
-    others = [path for path in library.rglob("*.py") if "llm" not in path.relative_to(library).parts]
+    others = set(library.rglob("*.py")) - set(library.glob("llm/*.py"))
     assert others and not [path for path in others if "halocline.llm" in path.read_text()]

@@ -83,7 +83,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(1, 3000)
     staying = [(2, long + " end"), (4, "alone"), (6, None), (None, "no id")]
     going = [(3, long), (None, long), (4, "alone"), (7, ""), (None, "no id")]
-    kept = simhash.drop_near_duplicates(samples.with_clashing_columns(frame(spark, staying + going)))
+    docs = samples.with_clashing_columns(frame(spark, staying + going))
+    kept = simhash.drop_near_duplicates(docs)
     assert_same_rows(kept.select("doc_id", "text"), staying)
     samples.assert_columns_survive(kept)
 

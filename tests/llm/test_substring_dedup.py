@@ -58,14 +58,16 @@ def test_equals_brute_force(spark, tiny_blocks, window):
 def test_white_space_stays_and_no_match_spans_two_documents(spark):
     documents = [(1, "a b c d"), (2, " x\n\na  b\tc\ny "), (3, "q a b"), (4, "c r"), (5, None)]
     result = remove_repeated_passages(frame(spark, documents), window=3)
-    assert_same_rows(result.select("doc_id", "text"), [documents[0], (2, " x\n\ny "), *documents[2:]])
+    expected = dict(documents) | {2: " x\n\ny "}
+    assert_same_rows(result.select("doc_id", "text"), expected.items())
 
 
 def test_colliding_fingerprints_remove_nothing(spark, monkeypatch):
     hashes = substring_dedup.window_hashes
     monkeypatch.setattr(substring_dedup, "window_hashes", lambda *given: hashes(*given) << 60)
     documents = [(n, prose(n, 60)) for n in range(20)]
-    assert_same_rows(remove_repeated_passages(frame(spark, documents)).select("doc_id", "text"), documents)
+    result = remove_repeated_passages(frame(spark, documents))
+    assert_same_rows(result.select("doc_id", "text"), documents)
 
 
 def test_extra_columns_and_empty_tables(spark):
