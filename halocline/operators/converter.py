@@ -141,11 +141,11 @@ class Converter:
         ]
         needed = F.coalesce(*refusals).isNull() if refusals else F.lit(True)
         refused = F.array_distinct(F.array_compact(F.array(*refusals)))
-        problems = F.coalesce("problems", _file_problem("absent"))
+        found = F.coalesce("problems", _file_problem("absent"))
+        problems = F.when(needed, found).otherwise(refused)
         error = F.when(F.isnull("problems"), NOT_FOUND).otherwise(F.col("error"))
-        return open_listed(entries, archive, self.extract, needed).withColumns(
-            {"problems": F.when(needed, problems).otherwise(refused), "error": F.when(needed, error)}
-        )
+        opened = open_listed(entries, archive, self.extract, needed)
+        return opened.withColumns({"problems": problems, "error": F.when(needed, error)})
 
     def records(self, extracted: DataFrame, *keep: str) -> DataFrame:
         """The extracted rows without problems, under the declared schema."""

@@ -41,7 +41,8 @@ class ParquetLookup:
     def fetch(self, wanted: DataFrame) -> list[DataFrame]:
         """The table's rows with one of the wanted keys, once each, in one or more portions."""
         if LOCATION not in wanted.columns:
-            wanted = self._located().join(wanted.select(*self.keys).distinct(), [*self.keys], "semi")
+            distinct = wanted.select(*self.keys).distinct()
+            wanted = self._located().join(distinct, list(self.keys), "semi")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
         words = wanted.select(f"{LOCATION}.*").dropna(subset="file").groupBy("file", "word")
         span = F.min("micros").alias("first"), F.max("micros").alias("last")

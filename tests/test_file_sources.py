@@ -129,7 +129,7 @@ def test_failed_file_causes_cover_exactly_the_unreadable_files(spark, data_dir):
     entries = sorted(sum(known.snapshots.values(), known.entries), key=lambda e: e.date_update)
     counts, latest = Counter(e.path for e in entries), {e.path: e.date_update for e in entries}
     sizes = {path: len(data) for path, data in known.contents.items() if data is not None}
-    expected = [(p, n, latest[p], sizes.get(p)) for p, n in counts.items() if p not in known.readable]
+    expected = [(p, counts[p], latest[p], sizes.get(p)) for p in set(counts) - set(known.readable)]
     report = files.failed_file_causes(spark, data_dir)
     assert_same_rows(report.where("error != ''").drop("cause", "error"), expected)
 

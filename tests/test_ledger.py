@@ -48,7 +48,7 @@ def test_ledger_refuses_a_log_that_two_writers_added_to_at_once(spark, tmp_path)
         Ledger(spark, str(tmp_path))
 
 
-def test_opening_a_ledger_needs_only_a_summary_and_the_commits_after_it(spark, tmp_path, monkeypatch):
+def test_a_ledger_opens_from_a_summary_and_the_commits_after_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("halocline.sources.ledger._SUMMARY_EVERY", 3)
     numbers, ledger = Table("numbers", "id bigint"), Ledger(spark, str(tmp_path))
     for step in range(7):
