@@ -7,11 +7,14 @@ so a lost executor costs only part of one stage, and each intermediate corpus ca
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halocline.llm import decontamination, jobs, line_dedup, simhash, toxicity
 from halocline.llm.corpus import read_corpus
+from halocline.session import build_session
 from halocline.sources.tables import write_table
 from halocline.workspace import new_folder
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a text corpus into packed sequences.")
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
