@@ -65,6 +65,8 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def realistic() -> str:
     """Generated tables with realistic content."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

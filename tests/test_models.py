@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import UTC, datetime
 
 import numpy as np
@@ -174,7 +175,7 @@ def test_held_out_flags_and_letters_change_no_prediction(spark, realistic, tmp_p
         if by_hand.is_complete(file) and by_hand.has(file, "TEMP_QC"):
             if by_hand.at(file, "CYCLE_NUMBER", 0) % 5 == 0:
                 flags = by_hand.values(file, "TEMP_QC")
-                file.having(TEMP_QC=[["4" if f in "1234" else f for f in own] for own in flags])
+                file.having(TEMP_QC=[re.sub("[123]", "4", "".join(own)) for own in flags])
                 unused = set(file.variables) - {*by_hand.PROFILE_VARIABLES, "TEMP_QC"}
                 return row | {"content": netcdf_files.write(file.without(*unused))}
         return row
