@@ -32,7 +32,7 @@ from halocline.llm._scratch import working_tables
 from halocline.llm._shards import CELLS, by_shard, records_of, scatter, shard_count, shard_of, unpack
 from halocline.llm._words import combine
 from halocline.llm.corpus import WORD_PATTERN, document_order, spare_name, with_fields
-from halocline.operators.relational import join_lookup
+from halocline.sources.lookup import ParquetLookup, in_turn
 from halocline.workspace import materialize
 
 _LINE, _OTHER_LINE = ["doc", "number"], ["other_doc", "other_number"]
@@ -145,10 +145,10 @@ def _later_matches(
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines that do match one of their candidates."""
-    involved = pairs.select(_LINE).union(pairs.select(_OTHER_LINE)).distinct()
+    involved = pairs.select(_LINE).union(pairs.select(_OTHER_LINE))
     letters = "abcdefghijklmnopqrstuvwxyz"
     words = F.regexp_extract_all(F.translate("line", letters.upper(), letters), F.lit(WORD_PATTERN), 0)
-    found = join_lookup(lines, involved, _LINE, "left_semi")
+    found = in_turn(ParquetLookup(lines, _LINE).fetch(involved))
     sets = materialize(found.select(*_LINE, F.array_distinct(words).alias("words")))
     both = pairs.distinct().join(sets.toDF(*_OTHER_LINE, "others"), _OTHER_LINE).join(sets, _LINE)
     shared = F.size(F.array_intersect("words", "others")).cast("long")
