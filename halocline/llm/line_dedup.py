@@ -12,6 +12,7 @@ thus costs a few comparisons per line instead of all its pairs, and the result i
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from fractions import Fraction
@@ -29,7 +30,15 @@ from halocline.llm import _prefix_filter as filters
 from halocline.llm._arrays import bounds_of, ranges, struct_array, sums
 from halocline.llm._blocks import SMALL_BLOCK_BYTES, block_bytes, blocks, per_text
 from halocline.llm._scratch import working_tables
-from halocline.llm._shards import CELLS, by_shard, records_of, scatter, shard_count, shard_of, unpack
+from halocline.llm._shards import (
+    CELLS,
+    by_shard,
+    records_of,
+    scatter,
+    shard_count,
+    shard_of,
+    unpack,
+)
 from halocline.llm._words import combine
 from halocline.llm.corpus import WORD_PATTERN, document_order, spare_name, with_fields
 from halocline.sources.lookup import ParquetLookup, in_turn
@@ -146,8 +155,8 @@ def _later_matches(
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines that do match one of their candidates."""
     involved = pairs.select(_LINE).union(pairs.select(_OTHER_LINE))
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    words = F.regexp_extract_all(F.translate("line", letters.upper(), letters), F.lit(WORD_PATTERN), 0)
+    folded = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
     found = in_turn(ParquetLookup(lines, _LINE).fetch(involved))
     sets = materialize(found.select(*_LINE, F.array_distinct(words).alias("words")))
     both = pairs.distinct().join(sets.toDF(*_OTHER_LINE, "others"), _OTHER_LINE).join(sets, _LINE)
@@ -205,10 +214,11 @@ def _enter(
     n_shards: int,
     limit: int,
 ) -> Iterator[pa.RecordBatch]:
+    part_size = limit // 16
     for block in blocks(batches, "line", 2 * limit):
         by_lanes = defaultdict(list)
         for part in blocks([block], "line", SMALL_BLOCK_BYTES):
-            for lanes, entries in filters.prefix_entries(part, levels.value, threshold, limit // 16):
+            for lanes, entries in filters.prefix_entries(part, levels.value, threshold, part_size):
                 by_lanes[lanes].append(entries)
         yield from (_send(np.concatenate(parts), n_shards) for parts in by_lanes.values())
 
