@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halocline.functions import geo
+from halocline.operators.profiles import PROFILE_KEY
 from halocline.operators.relational import join_lookup
 from halocline.workspace import materialize
 
@@ -75,9 +76,9 @@ class Grid:
         in_reach = (_gap("juld") <= self.reach("juld")) & (_gap_in_space() <= self.reach("x"))
         return (own < other if self.once else own != other) & in_reach
 
-    def reaches(self, other: Column) -> Column:
-        """Whether a fix lies within a searcher's days and radius."""
-        return (_days_apart(other) <= self.days) & (_distance_km(other) <= self.radius_km)
+    def reaches_in_time(self, other: Column) -> Column:
+        """Whether a fix lies within a searcher's days."""
+        return F.abs(F.col("juld") - other.juld) <= self.days
 
 
 def close_pairs(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
@@ -91,9 +92,8 @@ def close_pairs(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFra
         met = _meet_crowd(searchers, boxes, grid)
         visits = met.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         pairs = pairs.union(visits.join(parts.hint("merge"), ["box", "part"]).select(pairs.columns))
-    other = F.col("other")
-    measures = {"days_apart": _days_apart(other), "distance_km": _distance_km(other)}
-    return pairs.where(grid.reaches(other)).withColumns(measures)
+    close = _measured(pairs, grid).where(F.col("choice").isNotNull()).drop("choice")
+    return close.withColumn("days_apart", F.abs(F.col("juld") - F.col("other.juld")))
 
 
 def decisive_pairs(
@@ -103,28 +103,32 @@ def decisive_pairs(
 
     Of the pairs in crowded cells, only those that `sift` asks for are formed. It gets one row for
     each searcher and box of an `other_float`, with a `floor` that no choice in the box is below,
-    and the least `choice` among a few of the box's fixes, if any is in reach. It adds `open`,
+    and one of the box's fixes as a `choice`, if that one is in reach. It adds `open`,
     whether the box needs a closer look, and may leave out rows that it has no use for.
     """
-    columns, choice = searchers.columns, _choice(F.col("other"), grid).alias("choice")
+    columns, is_large = searchers.columns, F.col("n_fixes") > _BOX_FIXES
+    n_tasks = int(searchers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs, members = _search_sparse_cells(searchers, targets, grid)
-    found, is_large = [pairs.select(*columns, choice)], F.col("n_fixes") > _BOX_FIXES
+    found = [_measured(pairs, grid)]
     if members is not None:
         boxes = materialize(_boxes(members, sampled=True))
         met = _meet_crowd(searchers, boxes, grid)
         while True:
-            sifted = materialize(sift(met.select(*columns, *_appraisal(grid))))
+            sifted = materialize(sift(_appraised(met, columns, grid)))
             # The samples say all there is to know about a box with a single place and time.
             opened = sifted.where(F.col("open") & F.col("has_extent"))
             small = join_lookup(opened.where(~is_large), members.select("box", "other"), "box")
-            found += [sifted.select(*columns, "choice"), small.select(*columns, choice)]
+            found += [sifted, _measured(small, grid)]
             descending = opened.where(is_large).select(*columns, F.col("box").alias("parent"))
             if descending.isEmpty():
                 break
             members = materialize(_split(members, boxes.where(is_large)))
             boxes = materialize(_boxes(members, sampled=True))
-            met = join_lookup(descending, boxes, "parent").where(grid.reaches_box())
-    return reduce(DataFrame.union, found).dropna(subset="choice")
+            # Each row is about to meet many boxes, so partitions must not be merged by size.
+            spread = descending.repartition(n_tasks, *PROFILE_KEY)
+            met = join_lookup(spread, boxes, "parent").where(grid.reaches_box())
+    choices = (part.select(*columns, "choice").dropna(subset="choice") for part in found)
+    return reduce(DataFrame.union, choices)
 
 
 def ranked_choice(distance_km: Column, other: Column) -> Column:
@@ -170,14 +174,14 @@ def _boxes(members: DataFrame, sampled: bool = False) -> DataFrame:
     """One row per box, with its bounds.
 
     A search's days cover one end of a cell, so they hold a fix of a box only if they hold its first
-    or its last. Those are sampled, and the fix that would win a tie.
+    or its last. Those are sampled, after the fix that would win a tie.
     """
     other = F.col("other")
     about = [F.min(other[axis]).alias(f"{axis}_from") for axis in _AXES]
     about += [F.max(other[axis]).alias(f"{axis}_to") for axis in _AXES]
     if sampled:
         ends = F.min_by(other, other.juld), F.max_by(other, other.juld)
-        about.append(F.array(*ends, F.min_by(other, other.cycle_number)).alias("samples"))
+        about.append(F.array(F.min_by(other, other.cycle_number), *ends).alias("samples"))
     grouped = members.groupBy("parent", "box", other.platform_number.alias("other_float"))
     return grouped.agg(F.count("*").alias("n_fixes"), *about)
 
@@ -196,30 +200,29 @@ def _split(members: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def _appraisal(grid: Grid) -> list[Column | str]:
-    samples = [F.col("samples")[n] for n in range(3)]
+def _appraised(met: DataFrame, columns: list[str], grid: Grid) -> DataFrame:
+    """What one sample and the bounds of each box tell its searcher."""
+    tie_winner, first, last = (F.col("samples")[n] for n in range(3))
+    timely = F.when(grid.reaches_in_time(tie_winner), tie_winner)
+    sample = timely.when(grid.reaches_in_time(first), first).otherwise(last)
     half_chord = F.least(F.greatest(_gap_in_space() - _ROUNDING, F.lit(0.0)) / 2, F.lit(1.0))
-    least_km = F.when(_extent(SPACE) == 0, _distance_km(samples[0])).otherwise(
+    least_km = F.when(_extent(SPACE) == 0, F.col("distance_km")).otherwise(
         2 * geo.EARTH_RADIUS_KM * F.asin(half_chord)
     )
-    return [
-        *("box", "other_float", "n_fixes"),
+    return _measured(met.withColumn("other", sample), grid).select(
+        *(*columns, "box", "other_float", "n_fixes", "choice"),
         (_extent(_AXES) > 0).alias("has_extent"),
-        ranked_choice(least_km, samples[-1]).alias("floor"),
-        F.least(*(_choice(sample, grid) for sample in samples)).alias("choice"),
-    ]
-
-
-def _choice(other: Column, grid: Grid) -> Column:
-    return F.when(grid.reaches(other), ranked_choice(_distance_km(other), other))
-
-
-def _distance_km(other: Column) -> Column:
-    return geo.arc_km([F.col(axis) for axis in SPACE], [other[axis] for axis in SPACE])
+        ranked_choice(least_km, tie_winner).alias("floor"),
+    )
 
 
-def _days_apart(other: Column) -> Column:
-    return F.abs(F.col("juld") - other.juld)
+def _measured(pairs: DataFrame, grid: Grid) -> DataFrame:
+    """Add the `distance_km` to the `other` fix, and that fix as a `choice` if it is in reach."""
+    other, distance = F.col("other"), F.col("distance_km")
+    arc = geo.arc_km([F.col(axis) for axis in SPACE], [other[axis] for axis in SPACE])
+    in_reach = grid.reaches_in_time(other) & (distance <= grid.radius_km)
+    choice = F.when(in_reach, ranked_choice(distance, other))
+    return pairs.withColumn("distance_km", arc).withColumn("choice", choice)
 
 
 def _gap(axis: str) -> Column:
