@@ -43,6 +43,12 @@ def blocks(
     yield from rest
 
 
+def text_blocks(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[pa.Array]:
+    """Slices of up to `limit` bytes, or of a single text. Nothing is copied."""
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    return (chunk[part] for chunk in chunks for part in portions(_weights(chunk), limit))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SMALL_BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -50,8 +56,7 @@ def per_text(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in portions(_weights(texts), limit):
-                yield compute(texts[part])
+            yield from map(compute, text_blocks(texts, limit))
 
     # Otherwise Spark would run it once more for every filter on its result.
     function = F.arrow_udf(run, result_type).asNondeterministic()

@@ -16,8 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from halocline.llm._arrays import bounds_of, owners_of, ranges
-from halocline.llm._blocks import SMALL_BLOCK_BYTES, blocks
+from halocline.llm._arrays import bounds_of, owners_of, ranges, runs
+from halocline.llm._blocks import SMALL_BLOCK_BYTES, text_blocks
 from halocline.llm._examples import sigmoid
 from halocline.llm._words import WITHOUT_PUNCTUATION, Words, window_hashes
 
@@ -44,7 +44,9 @@ class Architecture(NamedTuple):
 class ConvolutionalNetwork:
     """Fitted on creation to whole texts and their labels of 0 or 1."""
 
-    def __init__(self, texts: pa.Array, targets: np.ndarray, shape: Architecture = Architecture()):
+    def __init__(
+        self, texts: pa.ChunkedArray, targets: np.ndarray, shape: Architecture = Architecture()
+    ):
         self.shape, random = shape, np.random.default_rng(0)
         examples, targets = _without_near_copies(self._each_text(texts), targets)
         self.vocabulary, evidence = _marker_evidence(examples, targets)
@@ -64,8 +66,10 @@ class ConvolutionalNetwork:
             "output": np.repeat(np.float32([2, 0]), len(widths)),
             "intercept": np.float32([-3 if len(targets) else 0]),
         }
-        if len(targets):
-            self._fit([self._rows_of(buckets) for buckets in examples], targets, random)
+        for example in examples:
+            example[:] = self._rows_of(example)
+        if examples:
+            self._fit(examples, targets, random)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_rows": None}
@@ -145,10 +149,10 @@ class ConvolutionalNetwork:
         hashes = np.stack([words.hashes(), ~words.hashes(self.shape.stem_bytes)])
         return (hashes >> (64 - self.shape.bits)).astype(np.int32), words.counts
 
-    def _each_text(self, texts: pa.Array) -> list[np.ndarray]:
+    def _each_text(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         examples = []
-        for block in blocks([pa.record_batch({"text": texts})], "text", SMALL_BLOCK_BYTES):
-            buckets, counts = self._buckets(block["text"])
+        for block in text_blocks(texts, SMALL_BLOCK_BYTES):
+            buckets, counts = self._buckets(block)
             examples += np.hsplit(buckets, bounds_of(counts)[1:-1])
         return examples
 
@@ -180,11 +184,14 @@ def _marker_evidence(
     """
 
     def pooled(parts: Iterable[np.ndarray]) -> np.ndarray:
-        return np.sort(np.concatenate([np.empty(0, np.int32), *parts], axis=None))
+        joined = np.concatenate([np.empty(0, np.int32), *parts], axis=None)
+        joined.sort()
+        return joined
 
     distinct = [pairs[:, np.unique(pairs[0], return_index=True)[1]] for pairs in examples]
-    buckets, n_texts = np.unique_counts(pooled(np.unique_counts(d).values for d in distinct))
-    buckets = buckets[n_texts > 1]
+    buckets = pooled(np.unique_counts(pairs).values for pairs in distinct)
+    starts, n_texts = runs(buckets)
+    buckets = buckets[starts[n_texts > 1]]
     everywhere, positive = pooled(distinct), pooled(compress(distinct, targets))
     n_seen, n_positive = (
         np.searchsorted(seen, buckets, "right") - np.searchsorted(seen, buckets)

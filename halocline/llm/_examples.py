@@ -18,7 +18,7 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, name: str, max_examples: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
+) -> tuple[pa.ChunkedArray, np.ndarray]:
     """Whole texts and their labels, within both bounds and in a random but repeatable order.
 
     Copies of a text count once, so that no group of them can dominate the fit.
@@ -37,8 +37,8 @@ def labelled_sample(
             draws.append(draw)
             room -= size
     fitting = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-    sample = examples.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    sample = examples.join(F.broadcast(fitting), "draw", "left_semi").orderBy("draw").toArrow()
+    return sample["text"], sample["label"].to_numpy()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halocline.llm._arrays import bounds_of, changes, owners_of, runs, sums
-from halocline.llm._blocks import SMALL_BLOCK_BYTES, blocks, per_text
+from halocline.llm._blocks import SMALL_BLOCK_BYTES, per_text, text_blocks
 from halocline.llm._examples import labelled_sample, sigmoid
 from halocline.llm._words import PUNCTUATION_APART, Words, window_hashes
 
@@ -109,10 +109,10 @@ def features(texts: pa.Array, bits: int, max_n: int) -> tuple[np.ndarray, np.nda
     return distinct & (2**bits - 1), values, np.searchsorted(starts, bounds_of(totals))
 
 
-def _rows(texts: pa.Array, bits: int, max_n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _rows(texts: pa.ChunkedArray, bits: int, max_n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's features, followed by the constant one of the intercept."""
-    for block in blocks([pa.record_batch({"text": texts})], "text", SMALL_BLOCK_BYTES):
-        buckets, values, bounds = features(block["text"], bits, max_n)
+    for block in text_blocks(texts, SMALL_BLOCK_BYTES):
+        buckets, values, bounds = features(block, bits, max_n)
         for start, end in zip(bounds, bounds[1:]):
             with_intercept = np.append(buckets[start:end], 2**bits).astype(np.int32)
             yield with_intercept, np.append(values[start:end], np.float32(1))
