@@ -78,7 +78,10 @@ def _with_group(signed: DataFrame, max_distance: int, cell_size: int) -> DataFra
     """Add `group`, one fingerprint that stands for all that are linked."""
     if not 0 <= max_distance <= _golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_golay.MAX_DISTANCE}.")
-    distinct = materialize(signed.select("fingerprint").distinct())
+    # A fingerprint becomes about a hundred keys, so its partitions must not be merged by size.
+    n_tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = signed.select("fingerprint").distinct()
+    distinct = materialize(distinct.repartition(n_tasks, F.xxhash64("fingerprint")))
     neighbours = _neighbours(distinct, max_distance, cell_size)
     # Which links are chosen depends on the order of rows, so they are fixed before any shuffle.
     links = materialize(neighbours.mapInArrow(_spanning_links, "one long, other long"))
