@@ -47,20 +47,27 @@ def classify_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
 
     `root` replaces the header's root, to read the same files from a mirror.
     """
+    place = {"modified": F.lit(None).cast("string"), "position": F.col("byte_offset")}
+    return _with_kind(join_lookup(lines.withColumns(place), headers(lines, root), "index_url"))
+
+
+def headers(lines: DataFrame, root: str | None = None) -> DataFrame:
+    """For each `index_url`: its `column_line`, that line's offset `columns_at`, and its `root`."""
     line, offset = F.col("line"), F.col("byte_offset")
     is_comment = line.startswith("#")
-    headers = lines.groupBy("index_url").agg(
+    names_root = is_comment & line.contains(ROOT_MARKER)
+    firsts = lines.groupBy("index_url").agg(
         F.min(F.when(~is_comment & (line != ""), F.struct(offset, line))).alias("columns"),
-        F.min_by(line, F.when(is_comment & line.contains(ROOT_MARKER), offset)).alias("comment"),
+        F.min_by(line, F.when(names_root, offset)).alias("comment"),
+        # Minima of text alone make Spark sort every line. Beside a set, it groups by hashing.
+        F.collect_set(F.when(names_root, True)).alias("rooted"),
     )
-    headers = headers.select(
+    return firsts.select(
         "index_url",
         F.col("columns.byte_offset").alias("columns_at"),
         F.col("columns.line").alias("column_line"),
-        _root(F.col("comment"), root).alias("root"),
+        _root(F.when(F.size("rooted") > 0, F.col("comment")), root).alias("root"),
     )
-    placed = lines.withColumns({"modified": F.lit(None).cast("string"), "position": offset})
-    return _with_kind(join_lookup(placed, headers, "index_url"))
 
 
 def classify_snapshots(snapshots: DataFrame, root: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from halocline.operators import index
 from halocline.operators.relational import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, join_lookup
 from halocline.plans import analyses, files, indexes, loads
 from halocline.sources.feeds import TableFeed
+from halocline.sources.tables import read_table
 from tests.conftest import LIKE_A_CLUSTER
 from tests.support import tables
 from tests.support.compare import assert_same_rows
@@ -40,7 +42,7 @@ def test_files_are_decoded_once_and_their_bytes_never_move(spark, realistic, pla
 
 @pytest.mark.parametrize("job", [files.profile_table, indexes.bucket_plan, loads.global_backfill])
 def test_the_full_listings_are_scanned_at_most_twice(spark, realistic, monkeypatch, job):
-    n_read, read_table = spark.sparkContext.accumulator(0), TableFeed.table
+    n_read, open_table = spark.sparkContext.accumulator(0), TableFeed.table
 
     def count(batches):
         for batch in batches:
@@ -48,7 +50,7 @@ def test_the_full_listings_are_scanned_at_most_twice(spark, realistic, monkeypat
             yield batch
 
     def counted(feed, name):
-        rows = read_table(feed, name)
+        rows = open_table(feed, name)
         return rows.mapInArrow(count, rows.schema) if name == "global_index" else rows
 
     monkeypatch.setattr(TableFeed, "table", counted)
@@ -77,6 +79,11 @@ def test_work_along_a_profile_is_native_and_needs_one_shuffle(spark, realistic,
     assert "Python" not in plan
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, realistic, plan_of):
+    plan = plan_of(index.headers(read_table(spark, realistic, "global_index")))
+    assert operators(plan, "ObjectHashAggregate") and "Sort" not in plan
+
+
 def test_jobs_on_positions_do_not_read_the_measurements(spark, realistic, plan_of):
     (scan,) = operators(plan_of(analyses.map_tile_counts(spark, realistic)), "Scan parquet")
     assert "array<double>" not in scan
