@@ -15,10 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from halocline.llm._arrays import bounds_of, owners_of, ranges, runs
 from halocline.llm._blocks import SMALL_BLOCK_BYTES, text_blocks
 from halocline.llm._examples import sigmoid
+from halocline.llm._weights import read_arrays, write_arrays
 from halocline.llm._words import WITHOUT_PUNCTUATION, Words, window_hashes
 
 _BATCH_SIZE = 32
@@ -74,6 +76,22 @@ class ConvolutionalNetwork:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_rows": None}
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network as a new Parquet table, to score later corpora without any labels."""
+        words = {"vocabulary": self.vocabulary, "embeddings": self.embeddings}
+        write_arrays(spark, path, self.shape._asdict() | words | self.layers)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ConvolutionalNetwork:
+        """The network that `save` wrote. It gives exactly the same scores."""
+        arrays = read_arrays(spark, path)
+        shape = Architecture(*(arrays[name].tolist() for name in Architecture._fields))
+        shape = shape._replace(widths=tuple(shape.widths))
+        network = cls(pa.chunked_array([], pa.string()), np.empty(0), shape)
+        network.vocabulary, network.embeddings = arrays["vocabulary"], arrays["embeddings"]
+        network.layers = {name: arrays[name] for name in network.layers}
+        return network
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         buckets, counts = self._buckets(texts)
         return sigmoid(self.forward(self._rows_of(buckets), counts)[0].astype(np.float64))

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halocline.llm._arrays import bounds_of, changes, owners_of, runs, sums
 from halocline.llm._blocks import SMALL_BLOCK_BYTES, per_text, text_blocks
 from halocline.llm._examples import labelled_sample, sigmoid
+from halocline.llm._weights import read_arrays, write_arrays
 from halocline.llm._words import PUNCTUATION_APART, Words, window_hashes
 
 # Stands for any word that repeats the one before it, so that stuttering is learned only once.
@@ -65,6 +66,16 @@ class QualityClassifier:
 
         return docs.withColumn("score", per_text(probabilities, "double")(F.col("text")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table, to score later corpora without any labels."""
+        write_arrays(spark, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The model that `save` wrote. It gives exactly the same scores."""
+        arrays = read_arrays(spark, path)
+        return cls(**{name: a if a.ndim else a.item() for name, a in arrays.items()})
+
 
 def train_quality_classifier(
     docs: DataFrame,

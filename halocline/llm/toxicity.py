@@ -7,7 +7,7 @@ them, above all where labels are scarce, so the point of rejection is calibrated
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halocline.llm._blocks import broadcast, per_text
@@ -37,6 +37,11 @@ def train_toxicity_model(
     return ConvolutionalNetwork(texts, targets, shape)
 
 
+def load_toxicity_model(spark: SparkSession, path: str) -> ConvolutionalNetwork:
+    """A model that was trained earlier and written with its method `save`."""
+    return ConvolutionalNetwork.load(spark, path)
+
+
 def score_toxicity(docs: DataFrame, model: ConvolutionalNetwork) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the whole text alone.
 

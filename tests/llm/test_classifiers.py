@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from halocline.llm import jobs, toxicity
 from halocline.llm._convolution import Architecture, ConvolutionalNetwork
 from halocline.llm._examples import labelled_sample
-from halocline.llm.quality_classifier import features, train_quality_classifier
+from halocline.llm.quality_classifier import QualityClassifier, features, train_quality_classifier
 from tests.llm import samples
 from tests.llm.samples import frame, prose
 from tests.support.compare import assert_same_rows
@@ -93,6 +94,26 @@ def test_the_network_tells_abuse_from_a_quoted_insult_anywhere_in_a_text():
     assert together == pytest.approx(alone, abs=1e-5)
 
 
+def test_a_saved_network_scores_alike_and_is_never_overwritten(spark, tmp_path):
+    texts, path = pa.array([abusive(n, 50, n % 2 * 5) for n in range(60)]), str(tmp_path / "model")
+    network = ConvolutionalNetwork(texts[:40], np.arange(40) % 2.0, Architecture(widths=(1, 4)))
+    network.save(spark, path)
+    loaded = toxicity.load_toxicity_model(spark, path)
+    assert loaded.shape == network.shape
+    assert loaded.probabilities(texts).tolist() == network.probabilities(texts).tolist()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        network.save(spark, path)
+
+
+def test_a_saved_quality_classifier_scores_alike(spark, tmp_path):
+    docs = frame(spark, [(n, abusive(n, 50, n % 2 * 5)) for n in range(60)])
+    labels = labels_of(spark, [(n, n % 2) for n in range(40)])
+    model = train_quality_classifier(docs, labels, "label", bits=12, max_n=3)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityClassifier.load(spark, str(tmp_path / "model"))
+    assert_same_rows(loaded.score(docs), model.score(docs))
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     bands = {"en": (0.1, 0.9), "de": (0.05, 0.205), "fr": (0.695, 0.9), None: (0.795, 0.99)}
     rows = [(lang, band[n % 2], n % 2) for lang, band in bands.items() for n in range(30)]
