@@ -111,7 +111,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(_texts(spark, data_dir), tokenizer_dir).drop("token_ids")
+    return pack_documents(_texts(spark, data_dir), tokenizer_dir).drop("token_ids", "loss_mask")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_examples(docs, file, END_ID, SEQUENCE_LIMITS, max_gap=MAX_GAP).select(
         *("doc_id", "start", "length"),
         F.crc32("token_ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "n_loss", "token_ids"),
+        *("doc_tokens", "sequence_id", "offset", "n_loss", "token_ids", "loss_mask"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,7 +27,8 @@ from halocline.llm._blocks import block_bytes, blocks, broadcast
 from halocline.llm._tokens import TokenEncoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "n_loss", "sequence_id", "offset")
-_PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"token_ids": pa.binary()})
+_CONTENTS = ("token_ids", "loss_mask")
+_PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | dict.fromkeys(_CONTENTS, pa.binary()))
 _POOL_SIZE = 1024
 _SEQUENCES_PER_PARTITION = 2**32
 
@@ -41,24 +42,25 @@ class Limits(NamedTuple):
 
 
 class _Piece(NamedTuple):
-    """Consecutive ids of one example. The first `n_prompt` of them bear no loss."""
+    """Consecutive ids of one example, and whether each of them bears loss."""
 
     doc_id: int | None
     doc_tokens: int
     start: int
-    n_prompt: int
     ids: np.ndarray
+    mask: np.ndarray
 
     def demand(self) -> Limits:
-        return Limits(len(self.ids), 1, len(self.ids) - self.n_prompt)
+        return Limits(len(self.ids), 1, int(np.count_nonzero(self.mask)))
 
     def cut(self, room: Limits) -> tuple[_Piece, _Piece]:
         """The longest beginning that fits the room, and the rest."""
-        size = min(len(self.ids), room.tokens, self.n_prompt + room.loss_tokens)
-        n_prompt = min(self.n_prompt, size)
-        rest = {"start": self.start + size, "n_prompt": self.n_prompt - n_prompt}
-        head = self._replace(n_prompt=n_prompt, ids=self.ids[:size])
-        return head, self._replace(ids=self.ids[size:], **rest)
+        size = min(len(self.ids), room.tokens)
+        if np.count_nonzero(self.mask[:size]) > room.loss_tokens:
+            size = int(np.flatnonzero(self.mask[:size])[room.loss_tokens])
+        head = self._replace(ids=self.ids[:size], mask=self.mask[:size])
+        rest = self._replace(start=self.start + size, ids=self.ids[size:], mask=self.mask[size:])
+        return head, rest
 
 
 def pack_examples(
@@ -68,6 +70,7 @@ def pack_examples(
     limits: Limits = Limits(),
     prompt: Column | str | None = None,
     max_gap: int | None = None,
+    loss_spans: Column | str | None = None,
 ) -> DataFrame:
     """Tokenise each row and place it in a sequence. The result has one row per piece.
 
@@ -75,20 +78,29 @@ def pack_examples(
     stays in one piece unless it exceeds the limits by itself. With `max_gap`, an example is also
     cut to fill a sequence in which more tokens than that would stay free.
 
-    A piece has `doc_id`, `start` (in its example), `length`, `doc_tokens`, `n_loss` (its last so
-    many ids bear loss), `sequence_id`, `offset` (in the sequence, gapless from 0) and `token_ids`
-    (little-endian unsigned 32-bit numbers). Sequence ids are unique but not consecutive. Other
-    columns are left out. A null text or prompt is empty, and so every row gives at least `end_id`.
-    Ids are only passed on and may be null; a repeated row is packed again. An empty table gives no
-    rows. `tokenizer_file` need only be readable where the job is submitted.
+    For dialogues of several turns, `loss_spans` holds the spans (`start`, `end`, in characters) of
+    `text` that bear loss, as chat formatting gives them. No token crosses the edge of a span, and
+    `end_id` always bears loss. Spans may overlap, exceed the text and come in any order; one with a
+    null in it is ignored, and a null list stands for the whole text.
+
+    A piece has `doc_id`, `start` (in its example), `length`, `doc_tokens`, `n_loss`, `sequence_id`,
+    `offset` (in the sequence, gapless from 0), `token_ids` (little-endian unsigned 32-bit numbers)
+    and `loss_mask` (a byte for each id, 1 where it bears loss). Sequence ids are unique but not
+    consecutive. Other columns are left out. A null text or prompt is empty, and so every row gives
+    at least `end_id`. Ids are only passed on and may be null; a repeated row is packed again. An
+    empty table gives no rows. `tokenizer_file` need only be readable where the job is submitted.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
     spark = docs.sparkSession
     encoder = broadcast(spark, TokenEncoder(Path(tokenizer_file).read_text("utf-8")))
-    columns = docs.select("doc_id", "text", F.lit("") if prompt is None else prompt)
-    types = {"doc_id": "long", "text": "string", "prompt": "string"}
-    examples = columns.toDF(*types).select([F.col(name).cast(to) for name, to in types.items()])
+    optional = [F.lit(None) if column is None else column for column in (prompt, loss_spans)]
+    given = docs.select("doc_id", "text", *optional).toDF("doc_id", "text", "prompt", "spans")
+    examples = given.select(
+        F.col("doc_id").cast("long"),
+        *(F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("text", "prompt")),
+        F.col("spans").cast("array<struct<start long, end long>>"),
+    )
 
     tokenise = partial(_pieces, encoder=encoder, end_id=end_id, limit=block_bytes(spark))
 
@@ -96,23 +108,28 @@ def pack_examples(
         return _pack(tokenise(batches, limits), limits, max_gap)
 
     # In a fixed order, a task that runs again after a lost executor packs the same sequences.
-    ordered = examples.sortWithinPartitions(*types)
+    ordered = examples.sortWithinPartitions(examples.columns)
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """One row for each `sequence_id`: its `token_ids`, padded to `length`, and its `segments`.
+    """One row for each `sequence_id`: `token_ids` and `loss_mask` of `length`, and `segments`.
 
-    A segment has the `doc_id`, `offset`, `length` and `n_loss` of a piece, from which attention and
-    loss masks follow.
+    Padding bears no loss. A segment has the `offset`, `length`, `n_loss` and `doc_id` of a piece,
+    from which the attention mask follows.
     """
-    piece = F.struct("offset", "length", "n_loss", "doc_id", "token_ids")
+
+    def padded(name: str, filler: bytes) -> Column:
+        joined = F.aggregate(f"all.{name}", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+        return F.rpad(joined, len(filler) * length, F.lit(filler)).alias(name)
+
+    piece = F.struct("offset", "length", "n_loss", "doc_id", *_CONTENTS)
     gathered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
-    ids = F.aggregate("all.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return gathered.select(
         "sequence_id",
-        F.rpad(ids, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
-        F.transform("all", lambda segment: segment.dropFields("token_ids")).alias("segments"),
+        padded("token_ids", pad_id.to_bytes(4, "little")),
+        padded("loss_mask", bytes(1)),
+        F.transform("all", lambda segment: segment.dropFields(*_CONTENTS)).alias("segments"),
     )
 
 
@@ -122,15 +139,33 @@ def _pieces(
     """The examples, cut only as far as needed to fit an empty sequence."""
     end = np.array([end_id], "<u4")
     for block in blocks(batches, ("prompt", "text"), limit):
-        prompts, texts = (encoder.value.encode(block[name]) for name in ("prompt", "text"))
-        for doc_id, prompt, text in zip(block["doc_id"].to_pylist(), prompts, texts):
-            ids = np.concatenate([prompt, text, end])
-            rest = _Piece(doc_id, len(ids), 0, len(prompt), ids)
+        doc_ids, *contents = block.to_pydict().values()
+        examples = list(map(_stretches, *contents))
+        encoded = iter(encoder.value.encode(pa.array([*chain(*examples)], pa.large_string())))
+        for doc_id, stretches in zip(doc_ids, examples):
+            parts = [*islice(encoded, len(stretches)), end]
+            mask = np.repeat(np.arange(len(parts)) % 2 == 1, list(map(len, parts)))
+            rest = _Piece(doc_id, len(mask), 0, np.concatenate(parts), mask)
             while len(rest.ids):
                 piece, rest = rest.cut(limits)
                 yield piece
 
 
+def _stretches(text: str | None, prompt: str | None, spans: list[dict | None] | None) -> list[str]:
+    """An example's stretches without and with loss in turn. The first and the last are without."""
+    text, prompt = text or "", prompt or ""
+    if spans is None:
+        return [prompt, text, ""]
+    edges = [0]
+    for start, end in sorted((s["start"], s["end"]) for s in spans if s and None not in s.values()):
+        if end > max(start, edges[-1]):
+            if len(edges) > 1 and start <= edges[-1]:
+                edges[-1] = end
+            else:
+                edges += [max(start, 0), end]
+    return [prompt, "", *(text[start:end] for start, end in pairwise([*edges, len(text)]))]
+
+
 def _pack(
     pieces: Iterator[_Piece], limits: Limits, max_gap: int | None
 ) -> Iterator[pa.RecordBatch]:
@@ -147,7 +182,8 @@ def _pack(
             for piece in sequence:
                 length, _, n_loss = piece.demand()
                 numbers = piece.doc_id, piece.start, length, piece.doc_tokens, n_loss
-                rows.append((*numbers, sequence_id, offset, piece.ids.tobytes()))
+                contents = piece.ids.tobytes(), piece.mask.tobytes()
+                rows.append((*numbers, sequence_id, offset, *contents))
                 offset += length
         first_id += len(sequences)
         if rows:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from halocline.llm import _tokens, jobs
+from halocline.llm.chat import EVENT_TYPES, format_conversations
 from halocline.llm.packing import Limits, assemble_sequences, pack_examples
 from tests.llm import samples
 from tests.llm.samples import frame, prose
@@ -60,6 +61,11 @@ def unpacked(pieces) -> list[int]:
     return np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4").tolist()
 
 
+def bearing_loss(pieces) -> list[int]:
+    mask = b"".join(piece["loss_mask"] for piece in pieces)
+    return [token for token, bears in zip(unpacked(pieces), mask, strict=True) if bears]
+
+
 FRAGMENTS = [*" \t\n\x0b\x1c\x85 ́ΣİA1.'é😀\0", "'s", "the", "<|endoftext|>"]
 
 
@@ -94,12 +100,54 @@ def test_instruction_data_comes_back_whole_within_all_three_limits(spark, max_ga
         assert assert_gapless(own, "start") == own[0]["doc_tokens"]
         mask = [i >= p["length"] - p["n_loss"] for p in own for i in range(p["length"])]
         assert mask == [False] * len(ids_of(prompt)) + [True] * len(answer)
+        assert bearing_loss(own) == answer
         assert len(own) == 1 or max_gap == 0 or doc_id == -1
 
     demands = np.array([(piece["length"], 1, piece["n_loss"]) for piece in pieces]).sum(axis=0)
     assert len(sequences_within(pieces, limits)) <= 1.1 * max(demands / limits)
 
 
+@pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_formatted_dialogues_bear_loss_on_every_answer_and_nothing_else(spark, name):
+    # The turns are made up for the test.
+    limits, roles = Limits(tokens=512, segments=8, loss_tokens=96), ["user", "assistant"]
+    said = {n: [prose(n * 9 + turn, n * turn % 23) for turn in range(1 + n % 7)] for n in range(200)}
+    events = [
+        (n, turn, turn, 0, "message", roles[turn % 2], text)
+        for n, texts in said.items()
+        for turn, text in enumerate(texts)
+    ]
+    rendered = format_conversations(spark.createDataFrame(events, list(EVENT_TYPES)))
+    examples = rendered.withColumnRenamed("conv_id", "doc_id")
+    packed = pack_examples(examples, tokenizer_file(name), END, limits, loss_spans="loss_spans")
+
+    pieces = as_dicts(packed)
+    sequences_within(pieces, limits)
+    assert all(piece["n_loss"] == sum(piece["loss_mask"]) for piece in pieces)
+    by_dialogue = grouped(pieces, "doc_id", "start")
+    for n, texts in said.items():
+        answers = [token for text in texts[1::2] for token in ids_of(text, name)]
+        assert bearing_loss(by_dialogue[n]) == [*answers, END]
+
+
+def test_odd_loss_spans(spark):
+    cases = [
+        (None, "a b c d e"),
+        ([], ""),
+        ([(8, 99), (-5, 1)], "a e"),
+        ([(2, 5), (2, 5), (4, 7), (4, 5)], "b c d"),
+        ([None, (None, 3), (6, 2), (4, 5), (50, 60)], "c"),
+    ]
+    rows = [(n, "q", "a b c d e", spans) for n, (spans, _) in enumerate(cases)]
+    schema = "doc_id long, asked string, text string, marked array<struct<start int, end int>>"
+    examples = spark.createDataFrame(rows, schema).coalesce(1)
+    packed = pack_examples(examples, tokenizer_file(), END, prompt="asked", loss_spans="marked")
+    by_example = grouped(as_dicts(packed), "doc_id", "start")
+    for n, (_, marked) in enumerate(cases):
+        assert unpacked(by_example[n]) == [*ids_of("q a b c d e"), END]
+        assert bearing_loss(by_example[n]) == [*ids_of(marked), END]
+
+
 def test_examples_that_complement_each_other_share_a_sequence(spark):
     # By length alone, the examples of one kind would be taken first, and a third more be needed.
     rows = [(n, "a " * 49, "") for n in range(10)] + [(n, "a", "b " * 47) for n in range(10, 20)]
@@ -122,6 +170,7 @@ def test_odd_rows_and_assembled_sequences(spark, tiny_blocks):
     for row in as_dicts(assemble_sequences(result, 4096, pad_id=7)):
         own = sequences.pop(row["sequence_id"])
         assert unpacked([row]) == (unpacked(own) + [7] * 4096)[:4096]
+        assert bearing_loss([row]) == unpacked(own)
         assert [segment["doc_id"] for segment in row["segments"]] == [p["doc_id"] for p in own]
     assert not sequences
 
