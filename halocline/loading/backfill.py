@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from halocline.loading.store import Load, ProfileStore
 from halocline.operators import buckets, index
 from halocline.operators.relational import join_lookup
+from halocline.sources.archive import Archive
 from halocline.sources.feeds import Feed
 from halocline.workspace import WorkingTables
 
-# The buckets between two checkpoints, and so the most work that a stop can cost.
+# The buckets between two checkpoints, and so the most downloads and writes that a stop can cost.
 DEFAULT_BUCKETS_PER_LOAD = 100
 
+_LOAD = "load_number"
+_MIN_ENTRIES_PER_TASK = 2000
+
 
 def backfill(
     feed: Feed,
@@ -57,21 +62,47 @@ def written_loads(
         return
 
     labelled = join_lookup(pending, buckets.bucket_dates(pending, bucket_size), "date_update")
-    fits_one_load = n_pending <= buckets_per_load * (bucket_size + 1)
-    for entries in [labelled] if fits_one_load else _split(labelled, archive, buckets_per_load):
-        extracted = load.extract(entries.drop("bucket"), archive)
-        load.add(extracted)
-        load.advance_past(extracted)
-        yield load
-        load = store.begin()
+    if n_pending > buckets_per_load * (bucket_size + 1):
+        number = F.floor((F.col("bucket") - 1) / buckets_per_load)
+        yield from _several_loads(load, labelled.withColumn(_LOAD, number).drop("bucket"), archive)
+        return
+
+    extracted = load.extract(labelled.drop("bucket"), archive)
+    load.add(extracted)
+    load.advance_past(extracted)
+    yield load
 
 
-def _split(labelled: DataFrame, archive: Archive, buckets_per_load: int) -> Iterator[DataFrame]:
-    """The entries of each load. All files are located at once, rather than load by load."""
-    working = WorkingTables(labelled.sparkSession, "backfill-plan")
-    # Written in bucket order, so that each load reads just its own row groups.
-    planned = working.save(archive.locate(labelled).orderBy("bucket", "path"))
-    n_buckets = planned.agg(F.max("bucket")).first()[0]
-    for first in range(1, n_buckets + 1, buckets_per_load):
-        yield planned.where(F.col("bucket").between(first, first + buckets_per_load - 1))
+def _several_loads(first: Load, numbered: DataFrame, archive: Archive) -> Iterator[Load]:
+    """Write a load for each load number of the entries. All files are located at once.
+
+    The first load fetches only its own files, so that every run soon saves a checkpoint. An archive
+    that is read in bulk is then read once for all the others: load by load, each of them would go
+    through most of it again.
+    """
+    store = first.store
+    working = WorkingTables(store.spark, "backfill-plan")
+    planned = working.save(archive.locate(numbered))
+    # One row per load, like the ledger's own list of folders.
+    about = F.max("date_update").alias("cutoff"), F.count("*").alias("n_entries")
+    opening, *later = sorted(planned.groupBy(_LOAD).agg(*about).collect())
+    first.add(first.extract(planned.where(F.col(_LOAD) == 0).drop(_LOAD), archive))
+    first.advance_to(opening.cutoff)
+    yield first
+
+    if later:
+        rest = planned.where(F.col(_LOAD) > 0)
+        if archive.read_in_bulk:
+            rest = store.converter.extract_listed(rest, archive)
+        # A load's rows lie in a file for each core, so that the whole cluster can write it.
+        n_files = min(
+            len(later) * store.spark.sparkContext.defaultParallelism,
+            math.ceil(sum(step.n_entries for step in later) / _MIN_ENTRIES_PER_TASK),
+        )
+        rows_of = working.save_by(rest.repartitionByRange(n_files, _LOAD, "path"), _LOAD)
+        for step in later:
+            load, rows = store.begin(), rows_of(step[_LOAD])
+            load.add(rows if archive.read_in_bulk else load.extract(rows, archive))
+            load.advance_to(step.cutoff)
+            yield load
     working.remove()
