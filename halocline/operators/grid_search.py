@@ -1,18 +1,19 @@
 """Searches for fixes of other floats within a distance and a number of days.
 
 Fixes are hashed into a grid over time and the three coordinates of the unit sphere, so that
-date line and poles need no special care. A search first meets *boxes*, one row for all that a
-float did in a cell, and only then the fixes of those boxes that are another float's and within
-reach. The many fixes of a tethered platform are therefore never paired with each other.
+date line and poles need no special care. In a cell with few fixes a search meets them all. In a
+crowded one it first meets *boxes*, one row for all that a float did there, and only then the fixes
+of those boxes that are another float's and within reach. The many fixes of a tethered platform are
+therefore never paired with each other.
 
-A crowded cell is shared among tasks in proportion to its fixes. Where only some pairs matter, its
+A crowded cell with many searchers is shared among tasks. Where only some pairs matter, its
 large boxes are also split again and again, and a box is opened only while it could hold one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions import geo
 from halocline.operators.profiles import PROFILE_KEY
-from halocline.operators.relational import join_lookup
+from halocline.operators.relational import broadcast_if_small, join_lookup
 from halocline.workspace import materialize
 
 SPACE = ("x", "y", "z")
@@ -72,14 +73,32 @@ class Grid:
 
     def reaches_box(self) -> Column:
         """Whether a searcher may find a partner in a box."""
-        own, other = F.col("platform_number"), F.col("other_float")
-        in_reach = (_gap("juld") <= self.reach("juld")) & (_gap_in_space() <= self.reach("x"))
-        return (own < other if self.once else own != other) & in_reach
+        return self._reaches(F.col("other_float"), _gap)
+
+    def reaches_fix(self, other: Column) -> Column:
+        """Whether a fix may be a searcher's partner."""
+        return self._reaches(other.platform_number, lambda axis: F.abs(F.col(axis) - other[axis]))
 
     def reaches_in_time(self, other: Column) -> Column:
         """Whether a fix lies within a searcher's days."""
         return F.abs(F.col("juld") - other.juld) <= self.days
 
+    def _reaches(self, other_float: Column, gap: Callable[[str], Column]) -> Column:
+        own, apart = F.col("platform_number"), geo.vector_length([gap(axis) for axis in SPACE])
+        in_reach = (gap("juld") <= self.reach("juld")) & (apart <= self.reach("x"))
+        return (own < other_float if self.once else own != other_float) & in_reach
+
+
+def within_reach(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
+    """The targets that a searcher may reach, going by the bounds of each float's searchers.
+
+    Worth asking where few floats search among many: no other target can be part of a pair.
+    """
+    visits = grid.with_reached_cells(searchers).withColumnRenamed("platform_number", "other_float")
+    boxes = broadcast_if_small(visits.groupBy("parent", "other_float").agg(*_bounds(F.col)))
+    is_reached = (grid.own_cell() == F.col("parent")) & replace(grid, once=False).reaches_box()
+    return materialize(targets.join(boxes, is_reached, "semi"))
+
 
 def close_pairs(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
     """Each searcher with every `other` target that it reaches, `days_apart` and `distance_km`."""
@@ -154,15 +173,21 @@ def _search_sparse_cells(
     if not crowded.isEmpty():
         crowd = materialize(join_lookup(members, crowded, "parent", "semi"))
         members = join_lookup(members, crowded, "parent", "anti")
-    met = grid.with_reached_cells(searchers).join(_boxes(members).hint("merge"), "parent")
-    pairs = met.where(grid.reaches_box()).join(members.hint("merge"), ["parent", "box"])
+    met = grid.with_reached_cells(searchers).join(members.hint("merge"), "parent")
+    pairs = met.where(grid.reaches_fix(F.col("other")))
     return pairs.select(*searchers.columns, "other"), crowd
 
 
 def _meet_crowd(searchers: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
-    """Searchers with the boxes that they reach. A cell's searchers are salted by its size."""
-    n_salts = F.ceil(F.sum("n_fixes") / _CELL_FIXES).alias("n_salts")
-    cells, salts = boxes.groupBy("parent").agg(n_salts), F.col("n_salts")
+    """Searchers with the boxes that they reach.
+
+    A cell's boxes are copied for each salt of its searchers, so it gets many salts only if it has
+    both many fixes and many searchers.
+    """
+    sizes = boxes.groupBy("parent").agg(F.sum("n_fixes").alias("n_targets"))
+    visits = join_lookup(grid.with_reached_cells(searchers), sizes, "parent")
+    n_salts = F.ceil(F.least(F.count("*"), F.max("n_targets")) / _CELL_FIXES).alias("n_salts")
+    cells, salts = materialize(visits.groupBy("parent").agg(n_salts)), F.col("n_salts")
     visitors = join_lookup(grid.with_reached_cells(searchers), cells, "parent")
     salted = visitors.withColumn("salt", F.pmod(F.xxhash64(*searchers.columns), salts))
     copies = join_lookup(boxes, cells, "parent")
@@ -177,8 +202,7 @@ def _boxes(members: DataFrame, sampled: bool = False) -> DataFrame:
     or its last. Those are sampled, after the fix that would win a tie.
     """
     other = F.col("other")
-    about = [F.min(other[axis]).alias(f"{axis}_from") for axis in _AXES]
-    about += [F.max(other[axis]).alias(f"{axis}_to") for axis in _AXES]
+    about = _bounds(other.getField)
     if sampled:
         ends = F.min_by(other, other.juld), F.max_by(other, other.juld)
         about.append(F.array(F.min_by(other, other.cycle_number), *ends).alias("samples"))
@@ -186,6 +210,11 @@ def _boxes(members: DataFrame, sampled: bool = False) -> DataFrame:
     return grouped.agg(F.count("*").alias("n_fixes"), *about)
 
 
+def _bounds(place: Callable[[str], Column]) -> list[Column]:
+    ends = {"from": F.min, "to": F.max}
+    return [ends[end](place(axis)).alias(f"{axis}_{end}") for end in ends for axis in _AXES]
+
+
 def _split(members: DataFrame, boxes: DataFrame) -> DataFrame:
     """Move the fixes of these boxes into smaller ones: by place, or at a single place by time."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halocline.functions import geo
 from halocline.operators import ordering
-from halocline.operators.grid_search import SPACE, Grid, decisive_pairs, ranked_choice
+from halocline.operators.grid_search import SPACE, Grid, decisive_pairs, ranked_choice, within_reach
 from halocline.operators.profiles import PROFILE_KEY
 from halocline.operators.proximity import search_points
 from halocline.operators.relational import join_lookup
@@ -28,6 +28,7 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
 
     Whatever is nearest within a radius is nearest of all. So the search starts narrow, and only
     the fixes that found nothing search again, ever wider, until the whole globe is covered.
+    A wider search takes along only the fixes that its few searchers can reach.
     Ties go to the least float, then the least cycle.
     """
     if days <= 0:
@@ -38,14 +39,15 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
         found, searchers = _split_by_answer(searchers, ties)
         settled.append(found)
 
-    radius_km = _starting_radius(searchers, days)
+    radius_km, targets = _starting_radius(searchers, days), points
     while True:
-        pairs = decisive_pairs(searchers, points, Grid(radius_km, days), _open_if_nearer)
+        pairs = decisive_pairs(searchers, targets, Grid(radius_km, days), _open_if_nearer)
         found, searchers = _split_by_answer(searchers, pairs)
         settled.append(found)
         if radius_km > geo.HALF_CIRCUMFERENCE_KM or searchers.isEmpty():
             break
         radius_km *= _WIDENING
+        targets = within_reach(searchers, points, Grid(radius_km, days))
     answered = reduce(DataFrame.union, settled)
     return answered.unionByName(searchers.select(*PROFILE_KEY), allowMissingColumns=True)
 

@@ -10,7 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halocline.operators import fleet, grid_search, index_reports, levels, proximity, tracks
+from halocline.operators import (
+    fleet,
+    grid_search,
+    index_reports,
+    levels,
+    nearest,
+    proximity,
+    tracks,
+)
 from halocline.plans import analyses, sql
 from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import read_records
@@ -306,3 +314,35 @@ def test_density_and_heat_content(spark, data_dir):
     }
     for key, points in curves.groupby(["platform_number", "cycle_number"]):
         assert found[key] == pytest.approx((heat(points, 300), heat(points, 700)))
+
+
+def test_a_wider_search_takes_along_only_the_fixes_in_reach(spark, tmp_path, monkeypatch):
+    rows = [record(name, n, juld=20000.0 + 30 * n) for name in "ab" for n in range(100)]
+    rows += [record("far", 1, juld=20000.0, latitude=-10.0, longitude=rows[0]["longitude"] - 179)]
+    rows += [record("alone", 1, juld=10000.0)]
+    data_dir, n_targets = tables.add_rows(tmp_path, stored_profiles=numbered(rows)), []
+
+    def recording(searchers, targets, grid, sift):
+        n_targets.append(targets.count())
+        return grid_search.decisive_pairs(searchers, targets, grid, sift)
+
+    monkeypatch.setattr(nearest, "decisive_pairs", recording)
+    expected = duck.query(data_dir, sql.statement("nearest_other_float"))
+    assert_same_rows(analyses.nearest_other_float(spark, data_dir), expected, tolerance=1e-7)
+    assert len(n_targets) > 1 and max(n_targets[1:]) <= 2
+
+
+def test_the_boxes_of_a_crowd_are_not_copied_for_a_single_searcher(spark, tmp_path, monkeypatch):
+    rows = [record(f"f{n:04d}", 1, juld=25000.0) for n in range(2000)]
+    records = read_records(spark, tables.add_rows(tmp_path, stored_profiles=numbered(rows)))
+    points = proximity.search_points(records)
+    joined, join = [], type(points).join
+
+    def recording(left, right, *arguments):
+        joined.append(right)
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(points), "join", recording)
+    searcher = points.where(F.col("platform_number") == "f0000")
+    assert grid_search.close_pairs(searcher, points, grid_search.Grid(50, 10)).count() == 1999
+    assert max(side.count() for side in joined) <= len(rows)
