@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halocline.operators import file_contents
+from halocline.operators import file_catalog, file_contents
 from halocline.operators.converter import PROFILE_CONVERTER, Converter, Field, from_entry, skipped
 from halocline.sources import netcdf
 from halocline.sources.feeds import TableFeed
@@ -159,3 +159,26 @@ def test_converter_refuses_fields_that_do_not_fit(listed):
         Converter([Field("juld", "int", first_profile("JULD"))]).convert(*listed)
     with pytest.raises(ValueError, match="must differ"):
         Converter(Field(name, "double", first_profile("JULD")) for name in ("juld", "JULD"))
+
+
+@pytest.fixture
+def little_memory(monkeypatch):
+    """A scan fails if it decodes over 1,024 files at once, or several that exceed 4 MiB."""
+    scan = netcdf._scan
+
+    def limited(files, added, decode):
+        def decode_few(batch):
+            sizes = [len(content or b"") for content in batch.contents]
+            if len(sizes) > 1024 or (len(sizes) > 1 and sum(sizes) > 4 * 2**20):
+                raise ValueError(f"{len(sizes)} files with {sum(sizes)} bytes at once")
+            return decode(batch)
+
+        return scan(files, added, decode_few)
+
+    monkeypatch.setattr(netcdf, "_scan", limited)
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_the_variables_of_many_files_are_listed_a_few_files_at_a_time(spark):
+    listed = file_catalog.variables(as_files(spark, [TINY] * 2500))
+    assert_same_rows(listed, [(str(n), 0, "vx", "vx(dim=5)", "short") for n in range(2500)])
