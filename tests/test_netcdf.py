@@ -182,3 +182,10 @@ def little_memory(monkeypatch):
 def test_the_variables_of_many_files_are_listed_a_few_files_at_a_time(spark):
     listed = file_catalog.variables(as_files(spark, [TINY] * 2500))
     assert_same_rows(listed, [(str(n), 0, "vx", "vx(dim=5)", "short") for n in range(2500)])
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_quality_tests_are_counted_a_few_megabytes_at_a_time(spark):
+    file = profile_file(n_levels=1000).having(HISTORY_QCTEST=[["6"], ["4"], [""]])
+    counts = file_contents.quality_test_counts(as_files(spark, [write(file), None] * 120))
+    assert_same_rows(counts, [("VM", 1, 240, 0, 0), ("VM", 2, 240, 240, 120)])
