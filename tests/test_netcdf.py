@@ -189,3 +189,13 @@ def test_quality_tests_are_counted_a_few_megabytes_at_a_time(spark):
     file = profile_file(n_levels=1000).having(HISTORY_QCTEST=[["6"], ["4"], [""]])
     counts = file_contents.quality_test_counts(as_files(spark, [write(file), None] * 120))
     assert_same_rows(counts, [("VM", 1, 240, 0, 0), ("VM", 2, 240, 240, 120)])
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_a_very_large_file_is_decoded_alone_and_keeps_all_its_best_values(spark):
+    small = write(profile_file())
+    levels = as_tuples(file_contents.best_values(as_files(spark, [small])).drop("path"))
+    files = as_files(spark, [small, small + bytes(5 * 2**20), None, b"", small])
+    expected = [(path, *level) for path in "014" for level in levels]
+    assert expected
+    assert_same_rows(file_contents.best_values(files), expected)
