@@ -105,18 +105,19 @@ def datasets(files: DataFrame) -> DataFrame:
 
 def layouts(files: DataFrame) -> DataFrame:
     """Group readable files by their variables' names and types, to show schema drift."""
-    has_profiles = F.try_element_at("dimensions", F.lit("N_PROF")) > 0
+    with_profiles = F.filter("files", lambda file: file.n_profiles > 0)
+    in_version_2 = F.filter("files", lambda file: file.format_version == 2)
     # Files with the very same declarations are counted first; few such lists remain to sort.
-    declared = (
-        netcdf.read_headers(files)
-        .where("readable")
-        .groupBy("variables")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_if(has_profiles).alias("n_with_profiles"),
-            F.count_if(F.col("format_version") == 2).alias("n_version_2"),
-            F.min("path").alias("example_path"),
-        )
+    counted = netcdf.read_layouts(files).select(
+        "variables",
+        F.size("files").alias("n_files"),
+        F.size(with_profiles).alias("n_with_profiles"),
+        F.size(in_version_2).alias("n_version_2"),
+        F.array_min("files.path").alias("example_path"),
+    )
+    declared = counted.groupBy("variables").agg(
+        *(F.sum(name).alias(name) for name in ("n_files", "n_with_profiles", "n_version_2")),
+        F.min("example_path").alias("example_path"),
     )
     required = [
         F.struct(

@@ -199,3 +199,18 @@ def test_a_very_large_file_is_decoded_alone_and_keeps_all_its_best_values(spark)
     expected = [(path, *level) for path in "014" for level in levels]
     assert expected
     assert_same_rows(file_contents.best_values(files), expected)
+
+
+def test_layouts_are_grouped_without_a_list_of_variables_per_file(spark, monkeypatch):
+    profiles = [write(profile_file(version=version)) for version in (1, 2, 2)]
+    files = as_files(spark, [None, b"", *profiles, *[TINY] * 2500, *[None] * 2000])
+    grouped, group_by = [], type(files).groupBy
+
+    def recording(rows, *keys):
+        grouped.append(rows)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(files), "groupBy", recording)
+    census = file_catalog.layouts(files).drop("layout", "n_variables")
+    assert_same_rows(census, [(3, 3, 2, "2"), (2500, 0, 0, "10")])
+    assert max(rows.count() for rows in grouped) < 10
