@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halocline.functions import stamps
 from halocline.loading.store import Load, ProfileStore
 from halocline.operators import buckets, index
 from halocline.operators.relational import join_lookup
 from halocline.sources.archive import Archive
 from halocline.sources.feeds import Feed
-from halocline.workspace import WorkingTables
+from halocline.workspace import WorkingTables, materialize
 
-# The buckets between two checkpoints, and so the most downloads and writes that a stop can cost.
+# The buckets between two checkpoints, and so the most downloads that a stop can cost.
 DEFAULT_BUCKETS_PER_LOAD = 100
 
-_LOAD = "load_number"
-_MIN_ENTRIES_PER_TASK = 2000
+_LOAD = "_load"
+_MIN_ENTRIES_PER_TASK, _MAX_ENTRIES_PER_TASK = 2000, 40_000
 
 
 def backfill(
@@ -43,10 +44,10 @@ def written_loads(
     bucket_size: int = buckets.DEFAULT_BUCKET_SIZE,
     buckets_per_load: int = DEFAULT_BUCKETS_PER_LOAD,
 ) -> Iterator[Load]:
-    """Write the loads of a backfill one by one; commit each before asking for the next.
+    """Give the written loads of a backfill one by one; commit each before asking for the next.
 
     One bucket is far too little work for a cluster, so a load takes `buckets_per_load` of them
-    in a single Spark job and saves the last one's cutoff. That pace is the same at any size.
+    and saves the last one's cutoff. That pace is the same at any size.
     """
     if buckets_per_load < 1:
         raise ValueError("A load must take at least one bucket.")
@@ -61,48 +62,73 @@ def written_loads(
         yield load
         return
 
-    labelled = join_lookup(pending, buckets.bucket_dates(pending, bucket_size), "date_update")
-    if n_pending > buckets_per_load * (bucket_size + 1):
-        number = F.floor((F.col("bucket") - 1) / buckets_per_load)
-        yield from _several_loads(load, labelled.withColumn(_LOAD, number).drop("bucket"), archive)
-        return
-
-    extracted = load.extract(labelled.drop("bucket"), archive)
-    load.add(extracted)
-    load.advance_past(extracted)
+    dates = buckets.bucket_dates(pending, bucket_size)
+    number = F.floor((F.col("bucket") - 1) / buckets_per_load).alias(_LOAD)
+    dates = materialize(dates.select("date_update", "cutoff", number))
+    # One row per load, like the ledger's own list of folders.
+    ends = dates.groupBy(_LOAD).agg(stamps.latest(F.col("cutoff")).alias("cutoff"))
+    opening, *later = sorted(row.cutoff for row in ends.collect())
+
+    # The first load handles only its own entries, so that every run soon saves a checkpoint.
+    due = F.col("date_update") <= opening
+    entries = join_lookup(pending.where(due), dates.where(due).drop(_LOAD), "date_update")
+    load.add(load.extract(entries, archive))
+    load.advance_to(opening)
     yield load
 
+    if later:
+        rest = join_lookup(pending.where(~due), dates, "date_update")
+        working = WorkingTables(store.spark, "backfill-plan")
+        if archive.read_in_bulk:
+            write = _all_at_once(store, rest, archive, working, n_pending)
+        else:
+            write = _one_by_one(store, rest, archive, working, n_pending, len(later))
+        for load_number, cutoff in enumerate(later, 1):
+            load = write(load_number)
+            load.advance_to(cutoff)
+            yield load
+        working.remove()
 
-def _several_loads(first: Load, numbered: DataFrame, archive: Archive) -> Iterator[Load]:
-    """Write a load for each load number of the entries. All files are located at once.
 
-    The first load fetches only its own files, so that every run soon saves a checkpoint. An archive
-    that is read in bulk is then read once for all the others: load by load, each of them would go
-    through most of it again.
+def _all_at_once(
+    store: ProfileStore,
+    numbered: DataFrame,
+    archive: Archive,
+    working: WorkingTables,
+    n_entries: int,
+) -> Callable[[int], Load]:
+    """Decode and write the entries of all loads together, which leaves each load only its commit.
+
+    Load by load, each would go through most of the archive again and wait for jobs of its own.
     """
-    store = first.store
-    working = WorkingTables(store.spark, "backfill-plan")
-    planned = working.save(archive.locate(numbered))
-    # One row per load, like the ledger's own list of folders.
-    about = F.max("date_update").alias("cutoff"), F.count("*").alias("n_entries")
-    opening, *later = sorted(planned.groupBy(_LOAD).agg(*about).collect())
-    first.add(first.extract(planned.where(F.col(_LOAD) == 0).drop(_LOAD), archive))
-    first.advance_to(opening.cutoff)
-    yield first
+    extracted = working.save(store.converter.extract_listed(numbered, archive))
+    n_tasks = max(_n_tasks(store, n_entries, 1), math.ceil(n_entries / _MAX_ENTRIES_PER_TASK))
+    ranges = extracted.repartitionByRange(n_tasks, _LOAD, F.xxhash64("path"))
+    return store.write_ahead(ranges.sortWithinPartitions(_LOAD), _LOAD)
 
-    if later:
-        rest = planned.where(F.col(_LOAD) > 0)
-        if archive.read_in_bulk:
-            rest = store.converter.extract_listed(rest, archive)
-        # A load's rows lie in a file for each core, so that the whole cluster can write it.
-        n_files = min(
-            len(later) * store.spark.sparkContext.defaultParallelism,
-            math.ceil(sum(step.n_entries for step in later) / _MIN_ENTRIES_PER_TASK),
-        )
-        rows_of = working.save_by(rest.repartitionByRange(n_files, _LOAD, "path"), _LOAD)
-        for step in later:
-            load, rows = store.begin(), rows_of(step[_LOAD])
-            load.add(rows if archive.read_in_bulk else load.extract(rows, archive))
-            load.advance_to(step.cutoff)
-            yield load
-    working.remove()
+
+def _one_by_one(
+    store: ProfileStore,
+    numbered: DataFrame,
+    archive: Archive,
+    working: WorkingTables,
+    n_entries: int,
+    n_loads: int,
+) -> Callable[[int], Load]:
+    """Locate all files at once, but fetch and write those of a load only when it is asked for."""
+    located = working.save(archive.locate(numbered))
+    ranges = located.repartitionByRange(_n_tasks(store, n_entries, n_loads), _LOAD, "path")
+    entries_of = working.save_by(ranges, _LOAD)
+
+    def write(number: int) -> Load:
+        load = store.begin()
+        load.add(load.extract(entries_of(number), archive))
+        return load
+
+    return write
+
+
+def _n_tasks(store: ProfileStore, n_entries: int, n_jobs: int) -> int:
+    """Enough tasks for each job to use the whole cluster, unless they would be tiny."""
+    n_cores = store.spark.sparkContext.defaultParallelism
+    return min(n_jobs * n_cores, math.ceil(n_entries / _MIN_ENTRIES_PER_TASK))

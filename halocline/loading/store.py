@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,31 @@ class ProfileStore(Ledger):
     def begin(self) -> Load:
         return Load(self)
 
+    def write_ahead(self, extracted: DataFrame, by: str) -> Callable[[int], Load]:
+        """Write what `Load.add` would for several loads, and return a way to begin each of them.
+
+        The entries must be sorted by their load's number, in the column `by`, so that record ids
+        rise from load to load. No row is visible before its own load is committed.
+        """
+        first_id = self.mark("next_record_id", 1)
+        records = self.converter.records(extracted, *_origin(extracted), by)
+        records = records.withColumn("record_id", F.monotonically_increasing_id() + first_id)
+        stored, written = self.write_parts(self.table, records, by)
+        reported, _ = self.write_parts(SKIPPED_FILES, skipped(extracted, by), by)
+        # One row per load.
+        spans = written.groupBy(by).agg(F.min("record_id"), F.max("record_id")).collect()
+        ids = {number: (least, greatest) for number, least, greatest in spans}
+
+        def begin(number: int) -> Load:
+            load = self.begin()
+            if number in reported:
+                load.include(SKIPPED_FILES, reported[number])
+            if number in stored:
+                load.adopt(stored[number], *ids[number])
+            return load
+
+        return begin
+
     def start_from(self, progress: str, existing: str | None = None) -> None:
         """Let a new store take over from an earlier loader; an established one is left alone.
 
@@ -122,10 +148,19 @@ class Load(Transaction):
 
     def add(self, extracted: DataFrame) -> None:
         """Store every extracted entry that gives a row, and report every other one."""
-        origin = [name for name in _ORIGIN if name in extracted.columns]
-        self.append(self.store.table, self.store.converter.records(extracted, *origin))
+        self.append(self.store.table, self.store.converter.records(extracted, *_origin(extracted)))
         self.append(SKIPPED_FILES, skipped(extracted))
 
+    def adopt(self, path: str, least_id: int, greatest_id: int) -> None:
+        """Take in profiles that were written ahead, with new ids if theirs are taken by now."""
+        table = self.store.table
+        if least_id < self.marks["next_record_id"]:
+            rows = self.store.spark.read.schema(table.schema).parquet(path)
+            self.append(table, rows.drop("record_id"))
+        else:
+            self.include(table, path)
+            self.marks["next_record_id"] = greatest_id + 1
+
     def report_rejected(self, lines: DataFrame) -> None:
         """Report the classified lines that cannot be loaded, unless an earlier load has."""
         self.append(REJECTED_LINES, self.store.unreported(lines))
@@ -157,3 +192,7 @@ class Load(Transaction):
         super().commit()
         self._working.remove()
         self.store.publish()
+
+
+def _origin(extracted: DataFrame) -> list[str]:
+    return [name for name in _ORIGIN if name in extracted.columns]

@@ -34,14 +34,15 @@ class Table(NamedTuple):
         """The same table with further columns, which are null in rows written without them."""
         return Table(self.name, f"{self.schema}, {columns}")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows with exactly the declared columns; those that they lack are null."""
+    def conform(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Rows with exactly the declared columns and `keep`; those that they lack are null."""
         given = set(rows.columns)
         return rows.select(
             *(
                 (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in StructType.fromDDL(self.schema)
-            )
+            ),
+            *keep,
         )
 
 
@@ -82,6 +83,19 @@ class Ledger:
         """Start a set of changes."""
         return Transaction(self)
 
+    def write_parts(
+        self, table: Table, rows: DataFrame, by: str
+    ) -> tuple[dict[int, str], DataFrame]:
+        """Write a folder for each number in the column `by`, for later transactions to include.
+
+        Returns those folders by number, and all rows as written.
+        """
+        path, prefix = child(self.folder, table.name, uuid.uuid4().hex), f"{by}="
+        table.conform(rows, by).write.parquet(path, partitionBy=by)
+        names = [name for name in names_in(self.spark, path) if name.startswith(prefix)]
+        folders = {int(name.removeprefix(prefix)): child(path, name) for name in names}
+        return folders, self.spark.read.schema(table.plus(f"{by} bigint").schema).parquet(path)
+
     def record(self, changes: Transaction) -> None:
         """Make a transaction's changes visible, all at once."""
         commit = {
@@ -130,9 +144,13 @@ class Transaction:
         self.replaced: list[str] = []
         self.marks: dict[str, Any] = {}
 
+    def include(self, table: Table, path: str) -> None:
+        """Make a folder from `Ledger.write_parts` part of a table, without opening it."""
+        self.parts.setdefault(table.name, []).append(path)
+
     def attach(self, table: Table, path: str) -> DataFrame:
         """Make existing Parquet data part of a table without copying it, and return its rows."""
-        self.parts.setdefault(table.name, []).append(path)
+        self.include(table, path)
         return self.ledger.spark.read.schema(table.schema).parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
