@@ -30,6 +30,8 @@ TINY = bytes.fromhex(
     "00000003 0000000c 00000050 00030001 00040001 00058001"
 )
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def as_files(spark, contents):
     rows = [(str(number), content) for number, content in enumerate(contents)]
@@ -214,3 +216,32 @@ def test_layouts_are_grouped_without_a_list_of_variables_per_file(spark, monkeyp
     census = file_catalog.layouts(files).drop("layout", "n_variables")
     assert_same_rows(census, [(3, 3, 2, "2"), (2500, 0, 0, "10")])
     assert max(rows.count() for rows in grouped) < 10
+
+
+@pytest.fixture
+def small_deliveries(spark, configure, monkeypatch):
+    """The session has chosen no batch size, and a scan fails if it is sent over 3 MiB at once."""
+    configure({ARROW_BATCH_BYTES: "64m"})
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    split = netcdf._small_batches
+
+    def checked(batch):
+        if batch.nbytes > 3 * 2**20:
+            raise ValueError(f"{batch.nbytes} bytes were sent at once")
+        return batch
+
+    monkeypatch.setattr(netcdf, "_small_batches", lambda batches: split(map(checked, batches)))
+
+
+@pytest.mark.usefixtures("small_deliveries")
+def test_quality_tests_are_counted_from_small_deliveries_on_a_plain_session(spark):
+    file = profile_file(n_levels=1000).having(HISTORY_QCTEST=[["6"], ["4"], [""]])
+    counts = file_contents.quality_test_counts(as_files(spark, [write(file), None] * 120))
+    assert_same_rows(counts, [("VM", 1, 240, 0, 0), ("VM", 2, 240, 240, 120)])
+
+
+def test_a_scan_keeps_the_batch_size_that_the_session_has_chosen(spark, configure):
+    configure({ARROW_BATCH_BYTES: "33554432"})
+    chosen = spark.conf.get(ARROW_BATCH_BYTES)
+    netcdf.read_headers(as_files(spark, [TINY]))
+    assert spark.conf.get(ARROW_BATCH_BYTES) == chosen
