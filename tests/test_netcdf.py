@@ -245,3 +245,13 @@ def test_a_scan_keeps_the_batch_size_that_the_session_has_chosen(spark, configur
     chosen = spark.conf.get(ARROW_BATCH_BYTES)
     netcdf.read_headers(as_files(spark, [TINY]))
     assert spark.conf.get(ARROW_BATCH_BYTES) == chosen
+
+
+@pytest.mark.usefixtures("small_deliveries")
+def test_best_values_are_taken_from_small_deliveries_on_a_plain_session(spark):
+    small = write(profile_file())
+    levels = as_tuples(file_contents.best_values(as_files(spark, [small])).drop("path"))
+    files = as_files(spark, [small + bytes(2**17)] * 40)
+    expected = [(str(number), *level) for number in range(40) for level in levels]
+    assert expected
+    assert_same_rows(file_contents.best_values(files), expected)
