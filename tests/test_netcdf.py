@@ -1,6 +1,7 @@
 """The NetCDF scans and converters, on files made up and corrupted for the tests."""
 
 import random
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -255,3 +256,44 @@ def test_best_values_are_taken_from_small_deliveries_on_a_plain_session(spark):
     expected = [(str(number), *level) for number in range(40) for level in levels]
     assert expected
     assert_same_rows(file_contents.best_values(files), expected)
+
+
+@pytest.fixture
+def steady_memory(configure, monkeypatch):
+    """A scan fails if its task holds over 32 MiB of Python objects after any batch."""
+    configure({ARROW_BATCH_BYTES: "2m"})
+    split = netcdf._small_batches
+
+    def watched(batches):
+        tracemalloc.start()
+        try:
+            for batch in split(batches):
+                yield batch
+                held, _ = tracemalloc.get_traced_memory()
+                if held > 32 * 2**20:
+                    raise ValueError(f"{held} bytes are held between batches")
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(netcdf, "_small_batches", watched)
+
+
+@pytest.mark.usefixtures("steady_memory")
+@pytest.mark.parametrize("differing", ["attributes", "dimensions"])
+def test_best_values_of_files_whose_headers_all_differ_take_steady_memory(spark, differing):
+    # Each made-up file gets its own number in place of this mark.
+    file, mark = profile_file(), b"MARK"
+    if differing == "attributes":
+        file.variables["JULD"].attributes["comment"] = mark.decode().ljust(2**17)
+    else:
+        file.sizes["N_SAMPLES"] = int.from_bytes(mark)
+        file.having(**{f"EXTRA_{n}": Var("int", ("N_PROF",), n) for n in range(1000)})
+    content, numbers = write(file), range(1, 401)
+    assert content.count(mark) == 1
+    files = as_files(spark, [content.replace(mark, number.to_bytes(4)) for number in numbers])
+
+    plain = as_files(spark, [write(profile_file())])
+    levels = as_tuples(file_contents.best_values(plain).drop("path"))
+    expected = [(str(number - 1), *level) for number in numbers for level in levels]
+    assert expected
+    assert_same_rows(file_contents.best_values(files), expected)
