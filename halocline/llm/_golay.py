Shuffle SimHash fingerprints by bucket instead of by key

Symptom: The shuffle of simhash_near_dedup (simhash_groups) grew faster than the corpus: 65 MB for 0.10 GB and 427 MB for 0.51 GB, a power of 1.17.
Evidence: 388 of the 427 MB were one join, fed with about 107 Golay key rows per fingerprint (25.2 million rows). Another 15 MB appeared only at the larger size, where every row was shuffled to look up its group's least id.
Fix: Every Golay key now starts with an exact part, so a fingerprint travels to six buckets and gets its keys there; a crowded bucket is split into pairs of cells. Only groups of several rows are looked up. The groups are the same.
Effect: at 0.6 GB of input CPU 598 -> 468 s, shuffle 0.73 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 210 -> 42 MB; at 6 GB of input CPU 2272 -> 1681 s, shuffle 7.28 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 172 -> 101 MB; with hot keys, at 0.6 GB of input CPU 535 -> 428 s, shuffle 0.58 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 206 -> 42 MB.

@@ -4,14 +4,16 @@ The code is perfect: every 23-bit word lies within three bits of exactly one of
 codewords, the word's *home*. Flipping one bit leads to the same home or to one of five others.
 So a word has one or six *nearby* codewords, and they include the home of each word one bit away.
 
-A fingerprint is cut into three segments. Three differing bits either fall one into each segment,
-or leave one segment equal and another at most one bit off. Each of those cases has a table, keyed
-by the equal segment itself and the codeword indices of the others: over 30 bits in every table.
+A fingerprint is cut into two halves of three segments. Three differing bits leave one half at most
+one bit off, and so two of its segments equal: an *anchor*. Fingerprints with an equal anchor share
+a *bucket*. Their other four segments make two words, and one of those is at most one bit off too.
+A key is a bucket and a codeword index of one word: over 30 bits. As no key spans two buckets, a
+fingerprint can be sent to its six buckets first and be given its keys there.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
+from itertools import combinations
 
 import numpy as np
 
@@ -21,7 +23,10 @@ MAX_DISTANCE = 3
 _GENERATOR = 0b110001110101
 _WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
 # The lowest bit and the width of each segment.
-_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+SEGMENTS = ((0, 11), (11, 11), (22, 10), (32, 11), (43, 11), (54, 10))
+_SEGMENT_BITS = max(width for _, width in SEGMENTS)
+_N_WORDS = 2
+KEYS_PER_BUCKET = _N_WORDS * 2**_INDEX_BITS
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -51,27 +56,48 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
     return np.where(errors < 0, -1, (words[:, None] ^ errors) >> _CHECK_BITS)
 
 
+def buckets_of(segments: list, max_distance: int) -> list:
+    """The bucket under each anchor. The segments may be arrays or Spark columns."""
+    anchors = _anchors(max_distance)
+    return [
+        (segments[first] * 2**_SEGMENT_BITS + segments[second]) * len(anchors) + number
+        for number, (first, second) in enumerate(anchors)
+    ]
+
+
 def fuzzy_keys(
-    fingerprints: np.ndarray, max_distance: int, home_only: bool
+    fingerprints: np.ndarray, max_distance: int, home_only: bool, buckets: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, and the fingerprint that each belongs to.
+    """Keys, and the fingerprint that each belongs to: in the bucket given for it, or else in all.
 
     Of two fingerprints within `max_distance`, at least one has a home key of the other among its
     keys. As nearness is mutual, keys below a fingerprint's own home key are not needed for that.
     """
-    segments = [(fingerprints >> low) & (2**width - 1) for low, width in _SEGMENTS]
-    equal = [segment[:, None] for segment in segments]
-    near = [nearby_codewords(segment)[:, : 1 if home_only else None] for segment in segments]
-    tables = [[equal[first], near[second]] for first, second in permutations(range(3), 2)]
-    if max_distance == MAX_DISTANCE:
-        tables.append(near)
+    anchors = _anchors(max_distance)
+    if buckets is None:
+        buckets = np.concatenate(buckets_of(_segments(fingerprints), max_distance))
+        fingerprints = np.tile(fingerprints, len(anchors))
+    outside = np.array([[n for n in range(len(SEGMENTS)) if n not in pair] for pair in anchors])
+    segments = np.column_stack(_segments(fingerprints))
+    others = np.take_along_axis(segments, outside[buckets % len(anchors)], axis=1)
+    words = others[:, :_N_WORDS] << _SEGMENT_BITS | others[:, _N_WORDS:]
 
     found, owners = [], []
-    for number, (keys, *parts) in enumerate(tables):
-        for indices in parts:
-            # An unused place has all bits set, and so makes the whole key negative.
-            keys = (keys[:, :, None] << _INDEX_BITS | indices[:, None, :]).reshape(len(keys), -1)
-        wanted = keys >= keys[:, :1]
-        found.append(keys[wanted] * len(tables) + number)
+    for number, word in enumerate(words.T):
+        indices = nearby_codewords(word)[:, : 1 if home_only else None]
+        keys = buckets[:, None] * KEYS_PER_BUCKET + indices * _N_WORDS + number
+        wanted = indices >= indices[:, :1]
+        found.append(keys[wanted])
         owners.append(np.repeat(fingerprints, wanted.sum(axis=1)))
     return np.concatenate(found), np.concatenate(owners)
+
+
+def _anchors(max_distance: int) -> list[tuple[int, int]]:
+    """Pairs of segments, of which so many differing bits leave at least one equal."""
+    if max_distance < MAX_DISTANCE:
+        return [(0, 1), (2, 3), (4, 5)]
+    return [*combinations((0, 1, 2), 2), *combinations((3, 4, 5), 2)]
+
+
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    return [(fingerprints >> low) & (2**width - 1) for low, width in SEGMENTS]

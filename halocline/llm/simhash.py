@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints, which meet under Golay-code fuzzy keys.
 
-Equal fingerprints are merged first, so a group of copies costs one row. The distinct ones are
-joined on their fuzzy keys and verified by bit distance. The search is exact: no link is lost.
+Equal fingerprints are merged first, so a group of copies costs one row. The distinct ones are sent
+to a few buckets each, meet there under their fuzzy keys and are verified by bit distance. The
+search is exact: no link is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halocline.llm import _golay
-from halocline.llm._arrays import owners_of, ranges
+from halocline.llm._arrays import list_array, owners_of, portions, ranges
 from halocline.llm._blocks import per_text
 from halocline.llm._words import Words
 from halocline.llm.corpus import document_order
@@ -27,6 +28,7 @@ from halocline.workspace import materialize
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _ROWS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 2**17
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -50,8 +52,11 @@ def near_duplicate_groups(
     """
     signed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = _with_group(materialize(signed), max_distance, cell_size)
-    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return join_lookup(grouped, least, "group").select("doc_id", "fingerprint", "component_id")
+    groups = grouped.groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    # A row that is alone in its group has nothing to look up.
+    named = join_lookup(grouped, groups.where(F.col("n") > 1).drop("n"), "group", "left")
+    component_id = F.coalesce("least", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -78,40 +83,52 @@ def _with_group(signed: DataFrame, max_distance: int, cell_size: int) -> DataFra
     """Add `group`, one fingerprint that stands for all that are linked."""
     if not 0 <= max_distance <= _golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_golay.MAX_DISTANCE}.")
-    # A fingerprint becomes about a hundred keys, so its partitions must not be merged by size.
+    # A fingerprint becomes a row per bucket and cell, so partitions must not be merged by size.
     n_tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = signed.select("fingerprint").distinct()
     distinct = materialize(distinct.repartition(n_tasks, F.xxhash64("fingerprint")))
-    neighbours = _neighbours(distinct, max_distance, cell_size)
+    blocks = _blocks(distinct, max_distance, cell_size, n_tasks)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _spanning_links(_neighbours(batches, max_distance))
+
     # Which links are chosen depends on the order of rows, so they are fixed before any shuffle.
-    links = materialize(neighbours.mapInArrow(_spanning_links, "one long, other long"))
+    links = materialize(blocks.mapInArrow(link, "one long, other long"))
     roots = connected_components(links)
     rooted = join_lookup(signed, roots.toDF("fingerprint", "group"), "fingerprint", "left")
     return rooted.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
-def _neighbours(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """Rows of a `fingerprint` and some that are `near` it. Together they hold every link.
+def _blocks(distinct: DataFrame, max_distance: int, cell_size: int, n_tasks: int) -> DataFrame:
+    """Rows of a `bucket` and some of its `members`. Any two near fingerprints share a row.
 
-    The fingerprints at home under a crowded key are split into cells, and each visitor of the key
-    meets all of its cells, in different tasks.
+    A bucket with a crowded key is split into cells, and each pair of cells is a block of its own,
+    so that no task holds the whole crowd. Any other bucket is a single block.
     """
-
-    def keyed(home_only: bool) -> DataFrame:
-        find = partial(_keys, max_distance=max_distance, home_only=home_only)
-        return distinct.mapInArrow(find, "key long, fingerprint long")
-
-    sizes = keyed(True).groupBy("key").agg(F.ceil(F.count("*") / cell_size).alias("n_cells"))
-    crowded = materialize(sizes.where(F.col("n_cells") > 1))
-    homes, visitors = (join_lookup(keyed(home), crowded, "key", "left") for home in (True, False))
     n_cells, own = F.coalesce("n_cells", F.lit(1)), F.col("fingerprint")
-
-    cells = homes.groupBy("key", F.pmod(F.xxhash64(own), n_cells).alias("cell"))
-    members = cells.agg(F.collect_list(own).alias("members"))
-    visits = visitors.select("key", own, F.explode(F.sequence(F.lit(0), n_cells - 1)).alias("cell"))
-    met = visits.join(members, ["key", "cell"]).where(F.col("members") != F.array(own))
-    near = F.filter("members", lambda m: F.bit_count(m.bitwiseXOR(own)).between(1, max_distance))
-    return met.select(own, near.alias("near"))
+    segments = [F.shiftright(own, low).bitwiseAND(2**width - 1) for low, width in _golay.SEGMENTS]
+    buckets = F.array(_golay.buckets_of(segments, max_distance))
+    filed = distinct.withColumn("bucket", F.explode(buckets))
+
+    sized = join_lookup(filed, _crowded_buckets(filed, max_distance, cell_size), "bucket", "left")
+    visits = sized.withColumn("visited", F.explode(F.sequence(F.lit(0), n_cells - 1)))
+    cells = F.pmod(F.xxhash64(own), n_cells), F.col("visited")
+    block = (F.least(*cells) * n_cells + F.greatest(*cells)).alias("block")
+    dealt = visits.select("bucket", block, own).repartition(n_tasks, "bucket", "block")
+    gathered = dealt.groupBy("bucket", "block").agg(F.collect_list(own).alias("members"))
+    return gathered.where(F.size("members") > 1).drop("block")
+
+
+def _crowded_buckets(filed: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Each `bucket` that has a crowded key, with the `n_cells` that its fullest key needs."""
+    # Only a large bucket can have one, so the keys of the others are not counted.
+    large = filed.groupBy("bucket").count().where(F.col("count") > cell_size).select("bucket")
+    crowd = join_lookup(filed, large, "bucket", "semi")
+    find = partial(_keys, max_distance=max_distance, home_only=True)
+    sizes = crowd.mapInArrow(find, "key long, fingerprint long").groupBy("key").count()
+    crowded = sizes.where(F.col("count") > cell_size)
+    bucket = F.floor(F.col("key") / _golay.KEYS_PER_BUCKET).alias("bucket")
+    return crowded.groupBy(bucket).agg(F.ceil(F.max("count") / cell_size).alias("n_cells"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
@@ -137,11 +154,39 @@ def _keys(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            fingerprints = batch["fingerprint"].slice(start, _ROWS_AT_ONCE).to_numpy()
-            keys, owners = _golay.fuzzy_keys(fingerprints, max_distance, home_only)
+            rows = batch.slice(start, _ROWS_AT_ONCE)
+            fingerprints, buckets = rows["fingerprint"].to_numpy(), rows["bucket"].to_numpy()
+            keys, owners = _golay.fuzzy_keys(fingerprints, max_distance, home_only, buckets)
             yield pa.record_batch({"key": keys, "fingerprint": owners})
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Turn blocks into rows of a `fingerprint` and some that are `near` it, under one key."""
+    for batch in batches:
+        sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
+        for part in portions(sizes**2, _PAIRS_AT_ONCE):
+            members = batch["members"][part].flatten().to_numpy()
+            buckets = np.repeat(batch["bucket"][part].to_numpy(), sizes[part])
+            yield from _meet(members, buckets, max_distance)
+
+
+def _meet(members: np.ndarray, buckets: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Compare each fingerprint with those that are at home under its keys."""
+    keys, visitors = _golay.fuzzy_keys(members, max_distance, False, buckets)
+    homes, residents = _golay.fuzzy_keys(members, max_distance, True, buckets)
+    order = np.argsort(homes)
+    homes, residents = homes[order], residents[order]
+    starts = np.searchsorted(homes, keys)
+    counts = np.searchsorted(homes, keys, "right") - starts
+    for part in portions(counts, _PAIRS_AT_ONCE):
+        own, visits = visitors[part], owners_of(counts[part])
+        others = residents[ranges(starts[part], counts[part])]
+        distances = np.bitwise_count((own[visits] ^ others).astype(np.uint64))
+        is_near = (distances > 0) & (distances <= max_distance)
+        near = list_array(visits[is_near], len(own), pa.array(others[is_near]))
+        yield pa.record_batch({"fingerprint": own, "near": near})
+
+
 def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch's links by at most one per fingerprint, which connect the same."""
     for batch in batches:

@@ -7,9 +7,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from halocline.llm import _golay, jobs, simhash
+from halocline.operators.relational import BROADCAST_LIMIT_SETTING
 from tests.llm import samples
 from tests.llm.samples import frame, prose
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import rows_shuffled
 
 
 def fingerprint_by_hand(text, width=3) -> int:
@@ -72,6 +74,43 @@ def test_chains_and_crowds_equal_brute_force(spark, like_a_cluster, monkeypatch,
     assert_same_rows(unsigned(groups), components_by_hand(signed, max_distance))
 
 
+@pytest.fixture
+def written_fingerprints(monkeypatch):
+    """Each text is its own fingerprint, written out."""
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
+
+
+@pytest.mark.usefixtures("written_fingerprints")
+def test_a_fingerprint_is_shuffled_per_bucket_and_not_per_key(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text"))
+    assert 0 < rows_shuffled(spark, lambda: simhash.near_duplicate_groups(docs)) <= 16 * 2000
+
+
+@pytest.mark.usefixtures("written_fingerprints")
+def test_rows_without_duplicates_are_not_shuffled_to_get_their_own_id(spark, configure, capsys):
+    configure({BROADCAST_LIMIT_SETTING: "10000"})
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text"))
+    simhash.near_duplicate_groups(docs).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_crowd_is_split_into_small_blocks_that_hold_all_its_pairs(spark):
+    crowd = [sum(1 << bit for bit in bits) for bits in combinations(range(11), 3)]
+    distinct = spark.createDataFrame([(value,) for value in crowd], "fingerprint long")
+    blocks = [row.members for row in simhash._blocks(distinct, 3, cell_size=8, n_tasks=8).collect()]
+    assert max(map(len, blocks)) < len(crowd) / 4
+    met = {pair for members in blocks for pair in combinations(sorted(members), 2)}
+    assert met == set(combinations(sorted(crowd), 2))
+
+
+@pytest.mark.usefixtures("written_fingerprints")
+def test_null_and_repeated_ids_alone_and_in_groups(spark):
+    signed = [(None, 0xFF), (None, 0xFF00), (None, 0xFF01), (None, 0), (7, 1), (7, 1)]
+    signed += [(7, 0xFF << 32), (3, 0xFF << 48), (3, 0xFF << 48), (9, 2**63)]
+    docs = frame(spark, [(doc_id, str((v + 2**63) % 2**64 - 2**63)) for doc_id, v in signed])
+    assert_same_rows(unsigned(simhash.near_duplicate_groups(docs)), components_by_hand(signed))
+
+
 def test_odd_rows(spark):
     documents = [*samples.odd_documents(), (1, "two WORDS"), (2, "Two\nwords "), (3, "a b c d")]
     docs = samples.with_clashing_columns(frame(spark, documents))
