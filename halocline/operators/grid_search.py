@@ -32,6 +32,10 @@ _CELL_FIXES = 256
 _BOX_FIXES = 32
 # A box splits into this many pieces along its longest side, or its square along time.
 _PIECES = 4
+# A tile with more searchers is shared among tasks.
+_TILE_SEARCHERS = 8192
+# Searchers count as few while there are this many targets for each of their boxes.
+_TARGETS_PER_BOX = 32
 
 # Reaches are padded and gaps narrowed, so that rounding cannot hide a pair at the very limit.
 _SLACK, _ROUNDING = 1e-9, 1e-14
@@ -42,31 +46,41 @@ class Grid:
     """Cells that are wide enough for a search to touch at most two along each axis.
 
     With `once`, a pair is found only from the side of its lesser float.
+
+    Cells that are not crowded are joined in *tiles* of `tile_cells` along each axis. A searcher is
+    shuffled once per tile that it touches, so wider tiles trade copies for comparisons.
+    A full cell is not taken for crowded while its searchers make at most `direct_pairs` in it.
     """
 
     radius_km: float
     days: float
     once: bool = False
+    tile_cells: int = 1
+    direct_pairs: int = 0
 
     def reach(self, axis: str) -> float:
         """How far a search extends along an axis."""
         return (self.days if axis == "juld" else geo.chord(self.radius_km)) + _SLACK
 
-    def step(self, axis: str, shift: float = 0.0) -> Column:
+    def step(self, axis: str, shift: float = 0.0, span: int = 1) -> Column:
         """The number of the cell, along an axis, that holds a row's place moved by `shift`."""
-        width = self.reach(axis) * (2 if axis == "juld" else 3)
+        width = self.reach(axis) * (2 if axis == "juld" else 3) * span
         return F.floor((F.col(axis) + (1 + shift)) / width)
 
-    def own_cell(self) -> Column:
-        """The key of a row's cell."""
-        return F.xxhash64(*map(self.step, _AXES))
+    def own_cell(self, span: int = 1) -> Column:
+        """The key of a row's cell, with `span` cells along each axis taken as one."""
+        return F.xxhash64(*(self.step(axis, span=span) for axis in _AXES))
+
+    def own_box(self) -> Column:
+        """The key of all that a row's float did in its cell."""
+        return F.xxhash64(self.own_cell(), "platform_number")
 
-    def with_reached_cells(self, points: DataFrame) -> DataFrame:
+    def with_reached_cells(self, points: DataFrame, span: int = 1) -> DataFrame:
         """Repeat each point for every cell that its search touches, as the `parent` of boxes."""
         spread = points
         for axis in _AXES:
             reach = self.reach(axis)
-            steps = F.sequence(self.step(axis, -reach), self.step(axis, reach))
+            steps = F.sequence(self.step(axis, -reach, span), self.step(axis, reach, span))
             spread = spread.withColumn(f"{axis}_step", F.explode(steps))
         cell = F.xxhash64(*(f"{axis}_step" for axis in _AXES))
         return spread.select(*points.columns, cell.alias("parent"))
@@ -93,7 +107,11 @@ def within_reach(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFr
     """The targets that a searcher may reach, going by the bounds of each float's searchers.
 
     Worth asking where few floats search among many: no other target can be part of a pair.
+    Where many do, all targets are kept, because sorting them out shuffles more than the search.
     """
+    n_boxes = searchers.agg(F.approx_count_distinct(grid.own_box())).first()[0]
+    if n_boxes * _TARGETS_PER_BOX > targets.count():
+        return targets
     visits = grid.with_reached_cells(searchers).withColumnRenamed("platform_number", "other_float")
     boxes = broadcast_if_small(visits.groupBy("parent", "other_float").agg(*_bounds(F.col)))
     is_reached = (grid.own_cell() == F.col("parent")) & replace(grid, once=False).reaches_box()
@@ -165,19 +183,58 @@ def _search_sparse_cells(
     """The candidate pairs outside crowded cells, and the targets inside them if there are any."""
     members = targets.select(
         grid.own_cell().alias("parent"),
-        F.xxhash64(grid.own_cell(), "platform_number").alias("box"),
+        grid.own_box().alias("box"),
         F.struct("*").alias("other"),
     )
-    sizes = members.groupBy("parent").count()
-    crowded, crowd = materialize(sizes.where(F.col("count") > _CELL_FIXES).select("parent")), None
+    crowded, crowd = _crowded_cells(searchers, members, grid), None
     if not crowded.isEmpty():
         crowd = materialize(join_lookup(members, crowded, "parent", "semi"))
         members = join_lookup(members, crowded, "parent", "anti")
-    met = grid.with_reached_cells(searchers).join(members.hint("merge"), "parent")
+    if grid.tile_cells > 1:
+        met = _meet_in_tiles(searchers, members.select("other.*"), grid)
+    else:
+        met = grid.with_reached_cells(searchers).join(members.hint("merge"), "parent")
     pairs = met.where(grid.reaches_fix(F.col("other")))
     return pairs.select(*searchers.columns, "other"), crowd
 
 
+def _crowded_cells(searchers: DataFrame, members: DataFrame, grid: Grid) -> DataFrame:
+    """The full cells, except those of moderate size that only a few searchers visit."""
+    n_fixes = F.col("count")
+    full = materialize(members.groupBy("parent").count().where(n_fixes > _CELL_FIXES))
+    if not grid.direct_pairs or full.isEmpty():
+        return full.select("parent")
+    moderate = full.where(n_fixes <= _CELL_FIXES * _BOX_FIXES)
+    visits = join_lookup(grid.with_reached_cells(searchers), moderate, "parent")
+    work = visits.groupBy("parent").agg(F.sum(n_fixes).alias("n_pairs"))
+    quiet = work.where(F.col("n_pairs") <= grid.direct_pairs)
+    return materialize(full.join(quiet, "parent", "anti").select("parent"))
+
+
+def _meet_in_tiles(searchers: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
+    """Searchers with each `other` target within their days, in the tiles that they touch.
+
+    No tile has many targets, as its cells are not crowded. One with many searchers is salted.
+    """
+    n_tasks = int(searchers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = grid.with_reached_cells(searchers, grid.tile_cells)
+    members = targets.select(
+        grid.own_cell(grid.tile_cells).alias("parent"), F.struct("*").alias("other")
+    )
+    needed = visits.groupBy("parent").agg(F.ceil(F.count("*") / _TILE_SEARCHERS).alias("n_salts"))
+    busy, salts = materialize(needed.where(F.col("n_salts") > 1)), F.coalesce("n_salts", F.lit(1))
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = join_lookup(rows, busy, "parent", "left").withColumn("salt", salt)
+        # Few rows are about to make many pairs, so partitions must not be merged by size.
+        return salted.drop("n_salts").repartition(n_tasks, "parent", "salt")
+
+    visitors = dealt(visits, F.pmod(F.xxhash64(*PROFILE_KEY), salts))
+    copies = dealt(members, F.explode(F.sequence(F.lit(0), salts - 1)))
+    met = visitors.join(copies.hint("merge"), ["parent", "salt"])
+    return met.where(grid.reaches_in_time(F.col("other")))
+
+
 def _meet_crowd(searchers: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
     """Searchers with the boxes that they reach.
 

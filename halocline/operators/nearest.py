@@ -21,6 +21,10 @@ from halocline.workspace import materialize
 _MAX_CROWDING = 16
 _WIDENING = 4
 _MIN_RADIUS_KM = 0.001
+# Cells are nearly empty at that radius, so they are joined in tiles, which shrink as cells widen.
+_FIRST_TILE_CELLS = 3
+# This many pairs in a cell, about as many as the fullest sparse one makes, need no boxes.
+_DIRECT_PAIRS = 2**18
 
 
 def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
@@ -28,7 +32,7 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
 
     Whatever is nearest within a radius is nearest of all. So the search starts narrow, and only
     the fixes that found nothing search again, ever wider, until the whole globe is covered.
-    A wider search takes along only the fixes that its few searchers can reach.
+    Once the searchers are few, a search takes along only the fixes that they can reach.
     Ties go to the least float, then the least cycle.
     """
     if days <= 0:
@@ -40,13 +44,15 @@ def nearest_neighbours(records: DataFrame, days: float = 10.0) -> DataFrame:
         settled.append(found)
 
     radius_km, targets = _starting_radius(searchers, days), points
+    tile_cells = _FIRST_TILE_CELLS
     while True:
-        pairs = decisive_pairs(searchers, targets, Grid(radius_km, days), _open_if_nearer)
+        grid = Grid(radius_km, days, tile_cells=tile_cells, direct_pairs=_DIRECT_PAIRS)
+        pairs = decisive_pairs(searchers, targets, grid, _open_if_nearer)
         found, searchers = _split_by_answer(searchers, pairs)
         settled.append(found)
         if radius_km > geo.HALF_CIRCUMFERENCE_KM or searchers.isEmpty():
             break
-        radius_km *= _WIDENING
+        radius_km, tile_cells = radius_km * _WIDENING, max(tile_cells - 1, 1)
         targets = within_reach(searchers, points, Grid(radius_km, days))
     answered = reduce(DataFrame.union, settled)
     return answered.unionByName(searchers.select(*PROFILE_KEY), allowMissingColumns=True)
@@ -62,12 +68,15 @@ def _open_if_nearer(met: DataFrame) -> DataFrame:
 
 def _split_by_answer(searchers: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nearest of each searcher's pairs, and the searchers that have no pair."""
-    everyone = pairs.unionByName(searchers, allowMissingColumns=True).groupBy(searchers.columns)
-    searched = materialize(everyone.agg(F.min("choice").alias("nearest")))
+    # A searcher's place travels once, in its own row, and not with each of its choices.
+    places = searchers.select(*PROFILE_KEY, F.struct("juld", *SPACE).alias("place"))
+    everyone = pairs.select(*PROFILE_KEY, "choice").unionByName(places, allowMissingColumns=True)
+    outcome = F.min("choice").alias("nearest"), F.max("place").alias("place")
+    searched = materialize(everyone.groupBy(PROFILE_KEY).agg(*outcome))
     answers = searched.where(F.col("nearest").isNotNull()).select(
         *PROFILE_KEY, "nearest.other_platform", "nearest.other_cycle", "nearest.distance_km"
     )
-    return answers, searched.where(F.col("nearest").isNull()).drop("nearest")
+    return answers, searched.where(F.col("nearest").isNull()).select(*PROFILE_KEY, "place.*")
 
 
 def _nearest_at_shared_places(points: DataFrame, days: float) -> DataFrame | None:
@@ -80,7 +89,11 @@ def _nearest_at_shared_places(points: DataFrame, days: float) -> DataFrame | Non
     """
     juld, direction, width = F.col("juld"), F.col("direction"), 2 * days
     n_floats = F.count_distinct("platform_number").alias("n_floats")
-    counted = points.groupBy(*SPACE, F.floor(juld / width)).agg(n_floats)
+    # Fixes are counted by a hash first, and their floats only where there are enough of them.
+    spot = [*SPACE, F.floor(juld / width)]
+    hashed = points.withColumn("spot", F.xxhash64(*spot))
+    busy = hashed.groupBy("spot").count().where(F.col("count") > _MAX_CROWDING).select("spot")
+    counted = join_lookup(hashed, busy, "spot", "semi").groupBy(*spot).agg(n_floats)
     crowded = counted.where(F.col("n_floats") > _MAX_CROWDING)
     places = materialize(crowded.select(*SPACE).distinct())
     if places.isEmpty():

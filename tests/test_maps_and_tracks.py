@@ -24,6 +24,7 @@ from halocline.sources.feeds import TableFeed
 from halocline.sources.tables import read_records
 from tests.support import duck, tables
 from tests.support.compare import as_dicts, as_tuples, assert_same_rows
+from tests.support.shuffles import rows_shuffled
 from tests.support.tables import numbered, record
 
 
@@ -161,6 +162,14 @@ def test_boxes_of_busy_platforms_lose_no_answer(spark, busy_platforms, monkeypat
     assert_same_rows(getattr(analyses, name)(spark, busy_platforms), expected, tolerance=1e-7)
 
 
+def test_salted_tiles_beside_boxes_lose_no_answer(spark, busy_platforms, monkeypatch):
+    monkeypatch.setattr(grid_search, "_BOX_FIXES", 6)
+    monkeypatch.setattr(grid_search, "_TILE_SEARCHERS", 50)
+    monkeypatch.setattr(nearest, "_DIRECT_PAIRS", 0)
+    expected = duck.query(busy_platforms, sql.statement("nearest_other_float"))
+    assert_same_rows(analyses.nearest_other_float(spark, busy_platforms), expected, tolerance=1e-7)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_pairs_of_one_crowded_cell_spread_over_many_tasks(spark, tmp_path):
     rows = [record(name, cycle, juld=25000.0) for name in "ab" for cycle in range(1000)]
@@ -346,3 +355,64 @@ def test_the_boxes_of_a_crowd_are_not_copied_for_a_single_searcher(spark, tmp_pa
     searcher = points.where(F.col("platform_number") == "f0000")
     assert grid_search.close_pairs(searcher, points, grid_search.Grid(50, 10)).count() == 1999
     assert max(side.count() for side in joined) <= len(rows)
+
+
+def test_the_nearest_float_is_found_with_few_shuffled_rows_per_fix(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [
+        record(
+            f"f{n % 100}",
+            n,
+            juld=chance.uniform(25000, 25200),
+            latitude=chance.uniform(-60, 60),
+            longitude=chance.uniform(-180, 180),
+        )
+        for n in range(3000)
+    ]
+    data_dir = tables.add_rows(tmp_path, stored_profiles=numbered(rows))
+    n_shuffled = rows_shuffled(spark, lambda: analyses.nearest_other_float(spark, data_dir))
+    assert 0 < n_shuffled <= 12 * len(rows)
+
+
+def test_the_searchers_of_one_busy_tile_spread_over_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grid_search, "_TILE_SEARCHERS", 20)
+    rows = [record("tethered", n, juld=25000.0) for n in range(2000)]
+    rows += [record("passing", 1, juld=25000.0)]
+    records = read_records(spark, tables.add_rows(tmp_path, stored_profiles=numbered(rows)))
+    points = proximity.search_points(records)
+    passing = points.where(F.col("platform_number") == "passing")
+    pairs = grid_search.close_pairs(points, passing, grid_search.Grid(50, 10, tile_cells=3))
+    per_task = [n_pairs for _, n_pairs in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+@pytest.mark.parametrize(
+    ("n_searchers", "n_fixes", "is_crowded"), [(3, 300, False), (300, 300, True), (1, 9000, True)]
+)
+def test_only_a_moderate_cell_with_few_searchers_goes_without_boxes(
+    spark, tmp_path, n_searchers, n_fixes, is_crowded
+):
+    rows = [record(f"f{n}", n, juld=25000.0) for n in range(n_fixes)]
+    records = read_records(spark, tables.add_rows(tmp_path, stored_profiles=numbered(rows)))
+    points, grid = proximity.search_points(records), grid_search.Grid(50, 10, direct_pairs=10_000)
+    searchers = points.where(F.col("cycle_number") < n_searchers)
+    pairs, crowd = grid_search._search_sparse_cells(searchers, points, grid)
+    assert (crowd is not None) == is_crowded
+    assert pairs.count() == (0 if is_crowded else n_searchers * (n_fixes - 1))
+
+
+def test_nearest_with_null_keys_and_repeated_rows(spark, tmp_path):
+    fixes = [("a", 1, 0.0), (None, 1, 0.5), ("b", None, 1.0), ("b", 2, 3.0), (None, None, 3.0)]
+    rows = numbered(
+        [
+            record("", 0, juld=25000.0, latitude=0.0, longitude=east)
+            | {"platform_number": platform, "cycle_number": cycle}
+            for platform, cycle, east in fixes
+        ]
+    )
+    degree = math.radians(6371)
+    expected = [("a", 1, "b", None, degree), ("b", None, "a", 1, degree)]
+    expected += [("b", 2, "a", 1, 3 * degree), (None, 1, None, None, None), (None,) * 5]
+    data_dir = tables.add_rows(tmp_path, stored_profiles=rows + rows)
+    assert_same_rows(analyses.nearest_other_float(spark, data_dir), expected, tolerance=1e-7)
